@@ -15,11 +15,15 @@ WITH uses (link, target, day_id, value) AS (
     UNION ALL SELECT 'agent', 0, agent_id FROM agents
     UNION ALL SELECT 'number', day_id, client_no FROM registrations
 )
-SELECT link, count(*) AS row_count, count(*) - count(u.value) AS nulls,
+SELECT link, count(u.target) AS row_count, count(u.target) - count(u.value) AS nulls,
     count(u.value) - count(t.value) AS orphans,
     count(DISTINCT (u.day_id, upper(rtrim(u.value, ' '))))
         FILTER (u.value IS NOT NULL AND t.value IS NULL) AS missing_keys
-FROM uses u
+FROM unnest([
+    'sale_sessions.day_id', 'registrations.day_id', 'registrations.client_id', 'lots.day_id',
+    'lots.session_id', 'lots.agent_id', 'lots.auctioneer_id', 'lots.seller_no', 'lots.buyer_no'
+]) AS links (link)
+LEFT JOIN uses u USING (link)
 LEFT JOIN targets t ON t.target = u.target AND t.day_id = u.day_id
     AND upper(rtrim(t.value, ' ')) = upper(rtrim(u.value, ' '))
 GROUP BY link

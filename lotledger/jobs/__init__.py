@@ -41,6 +41,7 @@ from lotledger.jobs.staging import (
     csv_read_sheep_lots,
     csv_read_sheep_lots_literal,
     csv_strict_load,
+    receive_files,
 )
 
 __all__ = [
@@ -67,6 +68,7 @@ __all__ = [
     "lot_lookup",
     "open_sale_day",
     "publish_attendance",
+    "receive_files",
     "record_inserted_sales",
     "record_sale_results",
     "registration_balances",

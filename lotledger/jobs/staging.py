@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.ordered import with_neighbours
+from lotledger.schemas import TABLES
 from lotledger.session import side_by_side
 from lotledger.sources.books import Books, CountMismatch, OpenBooks
+from lotledger.sources.files import Location
 from lotledger.sources.scratch import checkpoint
 from lotledger.sources.uploads import (
     LAYOUTS,
@@ -14,12 +17,33 @@ from lotledger.sources.uploads import (
     data_lines,
     invalid_lines,
     judge_lines,
+    read_upload_folder,
     valid_lines,
 )
 
 ERROR_POLICIES = ("reject", "fail")
 
 
+def receive_files(spark: SparkSession, data_dir: str, *, inbox: str) -> DataFrame:
+    """Deliver the CSV files of an inbox to ``upload_files``, and list those that were new.
+
+    This is the one job that adds to the input folder, where ``upload_files.parquet`` must be a
+    folder or absent. Files are numbered by their time of change, and the inbox is left as it is.
+    """
+    path, columns = f"{data_dir}/upload_files.parquet", TABLES["upload_files"]
+    files, last_id = read_upload_folder(spark, inbox), 0
+    if Location(spark, path).exists():
+        received = Books(spark, data_dir)["upload_files"]
+        files = files.join(received, ["file_name", "received_at"], "left_anti")
+        last_id = received.agg(F.max("upload_id")).first()[0] or 0
+
+    arrival = ["received_at", "file_name"]
+    numbers = with_neighbours(files.select(F.lit(0).alias("all"), *arrival), ["all"], arrival)
+    numbered = files.join(numbers, arrival).withColumn("upload_id", last_id + F.col("position"))
+    numbered.select(*columns).write.mode("append").parquet(path)
+    return Books(spark, data_dir)["upload_files"].where(F.col("upload_id") > last_id)
+
+
 def csv_read_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the valid lines of the client files as a client id and a number."""
     return _read(Books(spark, data_dir), "clients", LAYOUTS["clients"])

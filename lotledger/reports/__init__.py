@@ -31,6 +31,7 @@ from lotledger.reports.network import (
     trading_rings,
 )
 from lotledger.reports.sold import (
+    ask_books,
     cattle_sold_report,
     session_sold_lots,
     sheep_sold_report,
@@ -52,6 +53,7 @@ __all__ = [
     "approx_distinct_buyers",
     "approx_heavy_buyers",
     "approx_price_quantiles",
+    "ask_books",
     "attendance_cohorts",
     "attendance_history",
     "attendance_refresh_literal",

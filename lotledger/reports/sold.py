@@ -50,6 +50,14 @@ def session_sold_lots(
     return sold_lots(Books(spark, data_dir)).where(is_id("session_id", *session_ids))
 
 
+def ask_books(
+    spark: SparkSession, data_dir: str, *, sql: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Answer a SQL query over the tables of the books and their views."""
+    define_views(spark, data_dir, year=year)
+    return spark.sql(sql)
+
+
 def define_views(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> None:
     """Name the books for ``spark.sql``, with ids that match however they are spelled.
 

@@ -81,20 +81,19 @@ def layouts_of(*kinds: str) -> dict[str, Layout]:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files under a folder as rows of ``upload_files``.
+    """The CSV files in a folder as rows of ``upload_files`` that have no ``upload_id`` yet.
 
     A name gives the day and kind: ``1621Clients.csv``, ``C1621.csv`` or ``S1621.csv``. Files with
-    other names get a null kind. Numbering the files is left to the caller.
+    other names are passed over.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     name = F.substring_index("path", "/", -1)
     kind = (
         F.when(name.rlike(r"(?i)\A[0-9]{1,18}clients\.csv\z"), "clients")
         .when(name.rlike(r"(?i)\Ac[0-9]{1,18}\.csv\z"), "cattle")
         .when(name.rlike(r"(?i)\As[0-9]{1,18}\.csv\z"), "sheep")
     )
+    files = spark.read.format("binaryFile").load(folder).where(kind.isNotNull())
     return files.select(
-        "path",
         F.regexp_substr(name, F.lit("[0-9]+")).try_cast("bigint").alias("day_id"),
         kind.alias("kind"),
         name.alias("file_name"),
