@@ -10,6 +10,7 @@ class Location:
     """A file or folder on the cluster's storage."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -46,10 +47,10 @@ class Location:
         finally:
             stream.close()
         if not self._files.rename(draft, self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+            raise OSError(f"could not create {self.path}")
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists() or not self._files.mkdirs(self._path):
-            raise OSError(f"could not create {self._path.toString()}")
+            raise OSError(f"could not create {self.path}")
         self._files.deleteOnExit(self._path)

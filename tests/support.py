@@ -1,17 +1,22 @@
 """Build small tables on disk, and compare results with SQL statements."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from lotledger.schemas import TABLES
+from lotledger.sources.files import Location
 from lotledger.sources.tables import VersionedTable
 from lotledger.statements import statement
 
@@ -75,6 +80,32 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
+def lines_of(result: DataFrame) -> list[str]:
+    """The rows of a result as short texts, with a dash for null."""
+    texts = (("-" if value is None else str(value) for value in row) for row in rows_of(result))
+    return [" ".join(row) for row in texts]
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping_before_commit(table: str, label_part: str = "") -> Iterator[None]:
+    """Make the job in the block fail once its files for a table are written but not committed."""
+    create_text = Location.create_text
+
+    def create_or_stop(location: Location, text: str) -> None:
+        *_, written_table, version, _ = location.path.split("/")
+        if written_table == table and label_part in version:
+            raise Stopped(location.path)
+        create_text(location, text)
+
+    with patch.object(Location, "create_text", create_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException), match=table):
+            yield
+
+
 def stored(spark, out_dir: Path | str, name: str) -> DataFrame:
     """An output table as a new reader finds it."""
     return VersionedTable(spark, f"{out_dir}/{name}").read()
