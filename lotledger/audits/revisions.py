@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.ids import SPECIES, with_text_keys
 from lotledger.functions.money import money_sum, or_zero
 from lotledger.operators.changes import CHANGE_ORDER
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach, with_keys_in
 from lotledger.operators.ordered import with_neighbours
 from lotledger.period import REPORT_YEAR
 from lotledger.plans.feeds import merged_lots, merged_registrations, priced_changes
+from lotledger.plans.parties import sold_lots
 from lotledger.plans.sold import sold_report
 from lotledger.schemas import LOT_KEY, MONEY
 from lotledger.sources.books import Books, OpenBooks
@@ -36,8 +37,8 @@ def lot_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
     changes = priced_changes(books["lot_changes"])
     once = changes.select(*LOT_KEY, *CHANGE_ORDER, "op", "buyer_no", "lot_price").distinct()
     versions = with_neighbours(once, LOT_KEY, CHANGE_ORDER, ["lot_price"])
-    stored = with_text_keys(books["lots"], "session_id").groupBy(*LOT_KEY)
-    stored_prices = stored.agg(money_sum("lot_price").alias("stored_price"))
+    stored = with_keys_in(with_text_keys(sold_lots(books), "session_id"), changes, LOT_KEY)
+    stored_prices = stored.groupBy(*LOT_KEY).agg(money_sum("lot_price").alias("stored_price"))
 
     is_first = F.col("position") == 1
     price_before = F.when(is_first, F.col("stored_price")).otherwise(F.col("previous.lot_price"))
@@ -58,7 +59,9 @@ def lot_history(spark: SparkSession, data_dir: str, *, out_dir: str | None = Non
 def report_restatement(spark: SparkSession, data_dir: str, *, year: int = REPORT_YEAR) -> DataFrame:
     """The rows of a year's sold reports that appear or vanish once the change feeds are booked."""
     books = Books(spark, data_dir)
-    corrected = books.with_tables(lots=merged_lots(books), registrations=merged_registrations(books))
+    corrected = books.with_tables(
+        lots=merged_lots(books), registrations=merged_registrations(books)
+    )
     before, after = sold_report(books, year), sold_report(corrected, year)
     is_before = F.col("is_before")
     return (

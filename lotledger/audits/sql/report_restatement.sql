@@ -5,6 +5,8 @@ WITH corrected AS (
 )
 SELECT * EXCLUDE (is_before), count(*) FILTER (is_before) AS copies_before,
     count(*) FILTER (NOT is_before) AS copies_after
-FROM (SELECT *, true AS is_before FROM {{plans/sold_report}} UNION ALL SELECT *, false FROM corrected)
+FROM (
+    SELECT *, true AS is_before FROM {{plans/sold_report}} UNION ALL SELECT *, false FROM corrected
+)
 GROUP BY ALL
 HAVING copies_before <> copies_after

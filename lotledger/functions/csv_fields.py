@@ -13,28 +13,23 @@ Converter = Callable[[Column], Column]
 
 NULL_MARK = "\\N"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SOUND_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# A comma and the field after it. Possessive quantifiers keep long lines off the regex stack.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"|([^",]*+))'
 
 
 def split_line(line: Column, quoted: Column) -> Column:
-    """The fields of a line with their quotes still on, or null if its quoting is broken."""
-    return F.when(~quoted | ~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_SOUND_LINE),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+    """The values of a line, trimmed and null where left out, or null if its quoting is broken."""
+    fields = F.concat(F.lit(","), line)
+    # No line holds a line end, so that can stand between the fields once their quotes are off.
+    unquoted = F.replace(F.regexp_replace(fields, _FIELD, "\n$1$2"), F.lit('""'), F.lit('"'))
+    texts = F.when(~quoted | ~line.contains('"'), F.split(line, ",")).when(
+        fields.rlike(rf"\A(?:{_FIELD})++\z"), F.split(F.substr(unquoted, F.lit(2)), "\n")
     )
+    return F.transform(texts, _value)
 
 
-def unquote(field: Column) -> Column:
-    """A field without its enclosing quotes, and with each doubled quote made one."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def null_if_blank(text: Column) -> Column:
-    """Null for the two ways in which a file leaves a value out."""
-    return F.when(~text.isin("", NULL_MARK), text)
+def _value(text: Column) -> Column:
+    return F.when(~F.trim(text).isin("", NULL_MARK), F.trim(text))
 
 
 def text_up_to(length: int) -> Converter:

@@ -1,7 +1,7 @@
 """Jobs that write: they load, merge and correct the books, and keep the figures derived from them.
 
-Each leaves its input as it is and writes versioned tables to ``out_dir``. Without one, it is a trial
-run whose tables last as long as the Spark application.
+A job leaves its input as it is and writes versioned tables to ``out_dir``. Without one, it is a
+trial run whose tables last as long as the Spark application.
 """
 
 from lotledger.jobs.attendance import (

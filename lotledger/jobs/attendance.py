@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import with_text_keys
+from lotledger.operators.joins import with_keys_in
 from lotledger.period import PERIOD_CLOSE, PERIOD_OPEN
 from lotledger.plans.attendance import recount, with_attendance
 from lotledger.plans.feeds import merged_registrations
@@ -52,7 +53,8 @@ def attendance_refresh(
     """Recount only the clients whom a registration change touches; others keep their count.
 
     The first run opens ``running_attendance`` with the counts at ``stored_as_of``. A change
-    touches the client it names and the one who held the number, even if it alters nothing.
+    touches the client it names and the one who held the number, even if it alters nothing. Run this
+    before the changes are merged into the registrations, which then forget the former holder.
     """
     books = OpenBooks(spark, data_dir, out_dir)
     table = books.output("running_attendance")
@@ -63,9 +65,9 @@ def attendance_refresh(
 
     label = books.run_label("attendance_refresh", ["registration_changes"], as_of)
     changes = with_text_keys(books["registration_changes"], "client_id")
-    holders = registrations(books).join(changes, REGISTRATION_KEY, "left_semi")
-    named = changes.select("client_id").union(holders.select("client_id")).distinct()
-    touched = table.read(before=label).join(named, "client_id", "left_semi")
+    holders = with_keys_in(registrations(books), changes, REGISTRATION_KEY)
+    named = changes.select("client_id").union(holders.select("client_id"))
+    touched = with_keys_in(table.read(before=label), named, ["client_id"])
 
     changed_books = books.with_tables(registrations=merged_registrations(books))
     recounted = recount(touched.withColumn("touched", F.lit(True)), changed_books, as_of)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import is_id, with_text_keys
-from lotledger.operators.changes import holds, last_changes, update_where
+from lotledger.operators.changes import holds, update_where
 from lotledger.operators.joins import attach
 from lotledger.plans.balances import SIDES, TOTALS, balances_of_registrations, client_totals
-from lotledger.plans.feeds import priced_changes
+from lotledger.plans.feeds import last_lot_changes
 from lotledger.schemas import LOT_KEY
 from lotledger.sources.books import Books, OpenBooks
 from lotledger.sources.tables import VersionedTable
@@ -122,7 +122,7 @@ def _lots_in_either_state(books: Books) -> DataFrame:
 
     A lot without changes counts in both, so the lot table is read only once.
     """
-    deciding = last_changes(priced_changes(books["lot_changes"]), LOT_KEY)
+    deciding = last_lot_changes(books["lot_changes"])
     stored = with_text_keys(books["lots"], "session_id")
     marked = attach(stored, deciding.select(*LOT_KEY, "op"), LOT_KEY, "left")
     sale = ["day_id", "seller_no", "buyer_no", "lot_price"]

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.functions.ids import SPECIES
+from lotledger.jobs.corrections import book_lot_changes, book_registration_changes
 from lotledger.jobs.intake import take_in
 from lotledger.period import PERIOD_CLOSE, REPORT_YEAR
 from lotledger.plans.attendance import with_attendance
 from lotledger.plans.balances import balances_of_clients, balances_of_registrations
-from lotledger.plans.feeds import merged_lots, merged_registrations
 from lotledger.plans.sold import sold_report
 from lotledger.schemas import BOOKS, PENDING
 from lotledger.session import side_by_side
@@ -43,14 +43,13 @@ def close_books(
 def _merge_feeds(books: OpenBooks, label: str) -> None:
     # No job changes clients or agents, so the input always has their latest state.
     delivered = Books(books.spark, books.data_dir)
-    tables = {
-        "registrations": merged_registrations(books),
-        "lots": merged_lots(books),
-        "yard_clients": delivered["yard_clients"],
-        "agents": delivered["agents"],
-    }
-    writes = (partial(books.output(name).replace, rows, label) for name, rows in tables.items())
-    side_by_side(books.spark, *writes)
+    side_by_side(
+        books.spark,
+        partial(book_registration_changes, books, label),
+        partial(book_lot_changes, books, label),
+        partial(books.output("yard_clients").replace, delivered["yard_clients"], label),
+        partial(books.output("agents").replace, delivered["agents"], label),
+    )
 
 
 def _publish_figures(books: OpenBooks, year: int, as_of: datetime) -> DataFrame:

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.ids import is_id
 from lotledger.functions.money import booked_price, computed_price
-from lotledger.operators.changes import delete_where, holds
-from lotledger.plans.feeds import merged_lots, merged_registrations
-from lotledger.schemas import LOT_KEY
+from lotledger.operators.changes import delete_where, holds, not_superseded
+from lotledger.plans.feeds import (
+    last_lot_changes,
+    last_registration_changes,
+    merged_lots,
+    merged_registrations,
+)
+from lotledger.schemas import LOT_KEY, REGISTRATION_KEY
 from lotledger.sources.books import CountMismatch, OpenBooks
+from lotledger.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -20,10 +26,9 @@ def record_sale_results(
 ) -> DataFrame:
     """Merge the ring-side inserts, updates and deletes into ``lots``, pricing lots as they sell.
 
-    Only the last change to a lot counts, so merging a feed twice equals merging it once.
+    Only the last change to a lot counts, whatever the order in which runs receive the changes.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    return books.output("lots").replace(merged_lots(books))
+    return book_lot_changes(OpenBooks(spark, data_dir, out_dir))
 
 
 def apply_registration_changes(
@@ -33,8 +38,7 @@ def apply_registration_changes(
 
     Only the last change to a number counts, and ``change_id`` names it.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    return books.output("registrations").replace(merged_registrations(books))
+    return book_registration_changes(OpenBooks(spark, data_dir, out_dir))
 
 
 def derive_lot_prices(
@@ -88,6 +92,20 @@ def withdraw_lot(
     return delete_lots(OpenBooks(spark, data_dir, out_dir), is_the_lot)
 
 
+def book_lot_changes(books: OpenBooks, label: str = "") -> DataFrame:
+    """Write ``lots`` with the feed merged in."""
+    offered = last_lot_changes(books["lot_changes"])
+    deciding = _admit(books.output("last_lot_changes"), offered, LOT_KEY, label)
+    return books.output("lots").replace(merged_lots(books, deciding), label)
+
+
+def book_registration_changes(books: OpenBooks, label: str = "") -> DataFrame:
+    """Write ``registrations`` with the feed merged in."""
+    offered = last_registration_changes(books["registration_changes"])
+    deciding = _admit(books.output("last_registration_changes"), offered, REGISTRATION_KEY, label)
+    return books.output("registrations").replace(merged_registrations(books, deciding), label)
+
+
 def delete_lots(books: OpenBooks, condition: Column) -> DataFrame:
     """Write ``lots`` without the matching rows, provided that the counts before and after agree."""
     lots = books["lots"]
@@ -100,3 +118,12 @@ def delete_lots(books: OpenBooks, condition: Column) -> DataFrame:
             raise CountMismatch(f"deleting {matching} of {before} lots left {after}")
 
     return books.output("lots").replace(delete_where(lots, condition), verify=verify)
+
+
+def _admit(applied: VersionedTable, offered: DataFrame, key: list[str], label: str) -> DataFrame:
+    """Record and return the offered changes, less those that an earlier run has overtaken.
+
+    Deletes are recorded too, or a straggler from before one would bring its row back.
+    """
+    earlier = applied.read_or_empty(offered.schema, before=label)
+    return applied.upsert(not_superseded(offered, earlier, key), key, label)

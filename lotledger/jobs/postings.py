@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import add_amounts, booked_price
+from lotledger.operators.joins import attach
 from lotledger.period import PERIOD_CLOSE
 from lotledger.plans.attendance import recount
 from lotledger.plans.balances import SIDES, TOTALS, postings, totals_by_client, totals_by_number
@@ -16,7 +17,6 @@ from lotledger.plans.parties import clients, registrations
 from lotledger.schemas import LOTS, MONEY, REGISTRATION_KEY, REGISTRATIONS, ddl
 from lotledger.session import side_by_side
 from lotledger.sources.books import OpenBooks
-from lotledger.sources.scratch import checkpoint
 from lotledger.sources.tables import VersionedTable
 
 _CLIENT_ID = {"client_id": "string"}
@@ -27,6 +27,7 @@ class Ledger:
 
     def __init__(self, books: OpenBooks, name: str):
         self._books = books
+        self._postings = books.output(f"{name}_postings")
         self._numbers = books.output(f"{name}_registration_balances")
         self._people = books.output(f"{name}_client_balances")
 
@@ -35,7 +36,7 @@ class Ledger:
 
     def post(self, lots: DataFrame, label: str) -> None:
         """Add the lots to both levels, writing only the accounts that move. A label counts once."""
-        amounts = checkpoint(postings(lots, self._books))
+        amounts = self._postings.append(postings(lots, self._books), label)
         side_by_side(
             self._books.spark,
             partial(_post, self._numbers, amounts, REGISTRATION_KEY, SIDES, label),
@@ -46,7 +47,7 @@ class Ledger:
         """Each registration's balances beside the totals of its client."""
         numbers = self._numbers.read_or_empty(ddl(REGISTRATIONS | dict.fromkeys(SIDES, MONEY)))
         people = self._people.read_or_empty(ddl(_CLIENT_ID | dict.fromkeys(TOTALS, MONEY)))
-        return numbers.join(people, "client_id").select(*REGISTRATIONS, *SIDES, *TOTALS)
+        return attach(numbers, people, ["client_id"]).select(*REGISTRATIONS, *SIDES, *TOTALS)
 
 
 class SalesDesk:
@@ -80,7 +81,7 @@ class SalesDesk:
     def post(self, lots: DataFrame, label: str) -> None:
         """Enter priced lots. A label counts once."""
         books, key = self._books, ["client_id"]
-        amounts = checkpoint(postings(lots, books))
+        amounts = books.output("recorded_postings").append(postings(lots, books), label)
         posted = clients(books).join(totals_by_client(amounts), key)
         moved = _added(self._people.read(before=label), posted, key, TOTALS)
         side_by_side(

@@ -18,8 +18,7 @@ from lotledger.plans.parties import (
     clients,
     registrations,
     sold_lots,
-    with_party,
-    with_sale_date,
+    with_party_and_date,
 )
 from lotledger.schemas import REGISTRATION_KEY
 from lotledger.session import side_by_side
@@ -95,7 +94,7 @@ def breed_recommendations(
     popularity = checkpoint(_shares(purchases, ["species"], "breed", "popularity"))
     leaning = _shares(purchases, ["client_id"], "species", "leaning")
 
-    # Of the breeds that a buyer has never bought, only each species' best sellers can make the list.
+    # Of the breeds that a buyer has never bought, only each species' best sellers can be chosen.
     by_sales = Window.partitionBy("species").orderBy(F.desc("popularity"), "breed")
     best_sellers = (
         popularity.withColumn("place", F.row_number().over(by_sales))
@@ -139,9 +138,9 @@ def _habits(visits: DataFrame, until: date, days: int) -> DataFrame:
 def _purchases_by_breed(books: Books, before: date) -> DataFrame:
     sales = with_text_keys(sold_lots(books), "breed").where(F.col("breed").isNotNull())
     by_number = sales.groupBy("day_id", "buyer_no", "species", "breed").count()
-    earlier = with_sale_date(by_number, books).where(F.col("sale_date") < before)
     return (
-        with_party(earlier, books, "buyer")
+        with_party_and_date(by_number, books, "buyer")
+        .where(F.col("sale_date") < before)
         .groupBy(F.col("buyer_id").alias("client_id"), "species", "breed")
         .agg(F.sum("count").alias("lots"))
     )

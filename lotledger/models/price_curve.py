@@ -6,11 +6,12 @@ lots there are.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from math import tau
 
-from pyspark.ml import Pipeline, PipelineModel
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from lotledger.operators.medians import medians_of_counts
 from lotledger.sources.scratch import checkpoint_measured
 
 # The commonest trait values get an effect of their own; any others are priced as average.
-MAX_TRAIT_VALUES = 2000
+MAX_EFFECTS = 2000
 
 # Effects are shrunk as if each had also been seen on this many lots of average price.
 _PRIOR_LOTS = 0.5
@@ -30,20 +31,32 @@ _PRIOR_LOTS = 0.5
 
 @dataclass(frozen=True)
 class PriceCurve:
-    """A fitted curve. ``model`` is None if there was nothing to learn from."""
+    """A fitted curve: a log price is the sum of a level, the timing and the traits' effects."""
 
     traits: Sequence[str]
     origin: date
     levels: dict[str, float | None]
-    model: PipelineModel | None
+    timing_weights: dict[str, float] = field(default_factory=dict)
+    effects: dict[str, float] = field(default_factory=dict)
 
     def with_expected_price(self, rows: DataFrame, day: str, name: str) -> DataFrame:
-        """Add a positive price for each row's species, traits and date. Traits may be unseen."""
-        if self.model is None:
-            return rows.withColumn(name, F.exp(_level(self.levels)))
-        scored = self.model.transform(_with_inputs(rows, self.traits, day, self.origin))
-        price = F.exp(_level(self.levels) + F.col("prediction"))
-        return scored.select(*rows.columns, price.alias(name))
+        """Add a positive price for each row's species, traits and date. Traits may be unseen.
+
+        Looking the effects up is several times faster than building a feature vector for each row.
+        There are never more than ``MAX_EFFECTS`` of them to broadcast.
+        """
+        timing = _timing(day, self.origin)
+        parts = [timing[shape] * weight for shape, weight in self.timing_weights.items()]
+        effects = rows.sparkSession.createDataFrame(
+            pa.table({"term": [*self.effects], "effect": [*self.effects.values()]}),
+            "term string, effect double",
+        )
+        priced = rows
+        for trait in self.traits:
+            known = F.broadcast(effects.toDF(f"{trait}_term", f"{trait}_effect"))
+            priced = priced.join(known, _term(trait) == F.col(f"{trait}_term"), "left")
+            parts.append(F.coalesce(f"{trait}_effect", F.lit(0.0)))
+        return priced.select(*rows.columns, F.exp(sum(parts, _level(self.levels))).alias(name))
 
 
 def fit_price_curve(lots: DataFrame, traits: Sequence[str], before: date) -> PriceCurve:
@@ -61,21 +74,27 @@ def fit_price_curve(lots: DataFrame, traits: Sequence[str], before: date) -> Pri
     cells, levels = checkpoint_measured(medians, lots=F.sum("lots"), **usual)
     lots_seen = levels.pop("lots")
     if not lots_seen:
-        return PriceCurve(traits, before, levels, None)
+        return PriceCurve(traits, before, levels)
 
+    timing = _timing("month", before)
+    examples = cells.withColumns(
+        {"terms": F.array(*map(_term, traits)), **timing, "label": log_price - _level(levels)}
+    )
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=MAX_TRAIT_VALUES),
-        VectorAssembler(inputCols=["effects", *_timing("month", before)], outputCol="features"),
+        CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=MAX_EFFECTS),
+        VectorAssembler(inputCols=[*timing, "has_term"], outputCol="features"),
         LinearRegression(
             weightCol="lots",
             solver="normal",
             regParam=_PRIOR_LOTS / lots_seen,
+            fitIntercept=False,
             standardization=False,
         ),
     ]
-    examples = _with_inputs(cells, traits, "month", before)
-    model = Pipeline(stages=stages).fit(examples.withColumn("label", log_price - _level(levels)))
-    return PriceCurve(traits, before, levels, model)
+    terms, _, regression = Pipeline(stages=stages).fit(examples).stages
+    weights = regression.coefficients.toArray().tolist()
+    effects = dict(zip(terms.vocabulary, weights[len(timing) :]))
+    return PriceCurve(traits, before, levels, dict(zip(timing, weights)), effects)
 
 
 def _level(levels: dict[str, float | None]) -> Column:
@@ -84,16 +103,15 @@ def _level(levels: dict[str, float | None]) -> Column:
     return F.coalesce(*known, F.lit(0.0))
 
 
-def _with_inputs(rows: DataFrame, traits: Sequence[str], day: str, origin: date) -> DataFrame:
-    """Add the timing columns and ``traits``, which names each trait's value within the species."""
-    terms = (F.format_string(f"%s/{name}/%s", "species", name) for name in traits)
-    return rows.withColumns({"traits": F.array(*terms), **_timing(day, origin)})
+def _term(trait: str) -> Column:
+    """Names a trait's value within a species. Null is a value of its own."""
+    return F.concat_ws("/", "species", F.lit(trait), F.col(trait).cast("string"))
 
 
 def _timing(day: str, origin: date) -> dict[str, Column]:
-    """For each species a level, a straight trend and a yearly wave of any phase."""
+    """For each species a shift, a straight trend and a yearly wave of any phase."""
     years = (month_number(day) - month_number(F.lit(origin))) / 12
-    shapes = {"level": 1.0, "trend": years, "sine": F.sin(years * tau), "cosine": F.cos(years * tau)}
+    shapes = {"shift": 1.0, "trend": years, "sin": F.sin(years * tau), "cos": F.cos(years * tau)}
     return {
         f"{species}_{name}": F.when(F.col("species") == species, shape).otherwise(0.0)
         for species in SPECIES

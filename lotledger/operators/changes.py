@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach, with_keys_in
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
@@ -46,6 +46,14 @@ def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return changes.groupBy(*key).agg(last.alias("_row")).select(*key, "_row.*")
 
 
+def not_superseded(deciding: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of one change per key, those that are no older than the change already applied to it."""
+    order = F.struct(*CHANGE_ORDER)
+    marks = with_keys_in(applied, deciding, key).select(*key, order.alias("_applied"))
+    compared = deciding.join(marks, list(key), "left")
+    return delete_where(compared, order < F.col("_applied")).drop("_applied")
+
+
 def merge(stored: DataFrame, deciding: DataFrame, key: Sequence[str]) -> DataFrame:
     """Apply one change per key: it removes the key's rows and, unless a delete, adds its own."""
     untouched = attach(stored, deciding.select(*key), key, "left_anti")

@@ -19,7 +19,7 @@ TOLERANCE = 0.01
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an undirected graph, its ``degree``, and the least node of its ``community``.
+    """Each ``node`` of an undirected graph, its ``degree``, and its ``community``'s least node.
 
     ``edges`` has ``source``, ``target`` and ``weight``. Repeated edges add up.
     """
@@ -47,7 +47,8 @@ def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, bo
         may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(3)) > 0
         chosen = F.when(may_move, F.col("best")).otherwise(F.col("community"))
         moved = _best_moves(links, nodes, total).withColumn("community", chosen)
-        moved, measured = checkpoint_measured(moved, gain=F.sum(F.col("gain").cast("decimal(28,3)")))
+        open_gain = F.sum(F.col("gain").cast("decimal(28,3)"))
+        moved, measured = checkpoint_measured(moved, gain=open_gain)
         nodes = moved.select(*nodes.columns)
         if 2 * (measured["gain"] or 0) < TOLERANCE * total:
             return nodes, sweep == 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotledger.operators.joins import attach
 from lotledger.sources.scratch import checkpoint, checkpoint_measured
 
-# Iterations that share a plan also share one shuffle of the edges, but long plans are slow to adapt.
+# Iterations in one plan share one shuffle of the edges, but a long plan is slow to optimise.
 _ITERATIONS_PER_CHECKPOINT = 5
 
 

@@ -23,6 +23,14 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur among the others. A hot key may be on either side.
+
+    If the others are few, Spark broadcasts their keys and the rows are not shuffled at all.
+    """
+    return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure the rows, and mark them for broadcast only if they prove small.
 

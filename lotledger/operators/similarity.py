@@ -36,12 +36,14 @@ def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         .where(F.col("distance") == 1)
     )
 
+    # A few rows may stand for a great many pairs, so their size must not set the number of tasks.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = equal.union(near.select(*link))
     for side in "ab":
-        tiles = F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1)
-        pairs = pairs.withColumn(f"tile_{side}", F.explode(tiles)).join(
-            _suffixed(members, side), [f"text_id_{side}", f"tile_{side}"]
-        )
+        tile = [f"text_id_{side}", f"tile_{side}"]
+        tiles = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
+        spread = pairs.withColumn(f"tile_{side}", tiles).repartition(tasks, *tile)
+        pairs = spread.join(_suffixed(members, side), tile)
     return pairs.where((F.col("distance") == 1) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance"
     )
@@ -68,7 +70,7 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
 
 
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """Every pair of sets whose Jaccard ``similarity`` reaches the threshold, and what is ``shared``.
+    """Every pair of sets with enough Jaccard ``similarity``, and how many tokens are ``shared``.
 
     ``members`` has a row for each ``id`` and ``token``. Sets under ``min_size`` take no part. Only
     pairs that pass exact filters are counted out, and no set is ever gathered into one row.
@@ -78,9 +80,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     sets = members.groupBy("id").agg(F.count("*").alias("size"), F.bit_xor(bit).alias("parity"))
     frequencies = members.groupBy("token").agg(F.count("*").alias("frequency"))
     described = attach(members, sets.where(F.col("size") >= min_size), ["id"])
-    ranked = running_totals(
-        attach(described, frequencies, ["token"]), ["id"], ["frequency", "token"], {"rank": F.lit(1)}
-    )
+    counted = attach(described, frequencies, ["token"])
+    ranked = running_totals(counted, ["id"], ["frequency", "token"], {"rank": F.lit(1)})
 
     shared = (
         _prefix_candidates(ranked, threshold, min_size)
@@ -105,7 +106,7 @@ def _prefix_candidates(ranked: DataFrame, threshold: Fraction, min_size: int) ->
     words then rule out most chance meetings: each bit in which they differ is an unshared token.
     """
     size = F.col("size")
-    ranked = ranked.select("id", "token", "size", "parity", (size - F.col("rank") + 1).alias("left"))
+    ranked = ranked.withColumn("left", size - F.col("rank") + 1)
     least_partner = F.greatest(F.lit(min_size), F.floor(size * float(threshold)))
     as_smaller = ranked.where(_suffices(F.col("left"), 2 * size, threshold))
     as_larger = ranked.where(_suffices(F.col("left"), size + least_partner, threshold))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import trailing_year
-from lotledger.operators.joins import attach
-from lotledger.plans.parties import attendances
+from lotledger.operators.joins import with_keys_in
+from lotledger.plans.parties import attendances, registrations
 from lotledger.sources.books import Books
 
 
@@ -17,17 +17,13 @@ def recent_attendances(books: Books, as_of: datetime) -> DataFrame:
 
 
 def with_attendance(clients: DataFrame, books: Books, as_of: datetime) -> DataFrame:
-    """Add ``attended``, never null, to a table of all or most clients."""
-    return _with_count(clients, recent_attendances(books, as_of))
+    """Add ``attended``, never null, to a table of clients."""
+    counts = recent_attendances(books, as_of).groupBy("client_id").count()
+    counted = clients.join(counts.toDF("client_id", "attended"), "client_id", "left")
+    return counted.fillna({"attended": 0})
 
 
 def recount(touched: DataFrame, books: Books, as_of: datetime) -> DataFrame:
     """Give a few clients a new ``attended``, without counting anybody else's registrations."""
-    ids = touched.select("client_id")
-    theirs = attach(recent_attendances(books, as_of), ids, ["client_id"], "left_semi")
-    return _with_count(touched.drop("attended"), theirs)
-
-
-def _with_count(clients: DataFrame, counted: DataFrame) -> DataFrame:
-    counts = counted.groupBy("client_id").agg(F.count("*").alias("attended"))
-    return clients.join(counts, "client_id", "left").fillna({"attended": 0})
+    theirs = with_keys_in(registrations(books), touched, ["client_id"])
+    return with_attendance(touched.drop("attended"), books.with_tables(registrations=theirs), as_of)

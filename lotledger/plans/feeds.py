@@ -22,19 +22,26 @@ def inserted_lots(lot_changes: DataFrame) -> DataFrame:
     return priced_changes(lot_changes).where(F.col("op") == "insert").select("change_id", *LOTS)
 
 
-def merged_lots(books: Books) -> DataFrame:
-    """The lot table once the last change to each lot has replaced all its stored rows."""
-    deciding = last_changes(priced_changes(books["lot_changes"]), LOT_KEY)
-    return merge(with_text_keys(books["lots"], "session_id"), deciding, LOT_KEY)
+def last_lot_changes(lot_changes: DataFrame) -> DataFrame:
+    """The change that decides each lot, priced."""
+    return last_changes(priced_changes(lot_changes), LOT_KEY)
 
 
-def deciding_registration_changes(registration_changes: DataFrame) -> DataFrame:
-    """The last change to each day and number, with its client respelled."""
+def last_registration_changes(registration_changes: DataFrame) -> DataFrame:
+    """The change that decides each day and number, with its client respelled."""
     return last_changes(with_text_keys(registration_changes, "client_id"), REGISTRATION_KEY)
 
 
-def merged_registrations(books: Books) -> DataFrame:
-    """The registrations after all changes, each with the ``change_id`` that set it, if any."""
+def merged_lots(books: Books, deciding: DataFrame | None = None) -> DataFrame:
+    """The lots after their deciding changes, by default those of the whole feed."""
+    if deciding is None:
+        deciding = last_lot_changes(books["lot_changes"])
+    return merge(with_text_keys(books["lots"], "session_id"), deciding, LOT_KEY)
+
+
+def merged_registrations(books: Books, deciding: DataFrame | None = None) -> DataFrame:
+    """Likewise the registrations, each with the ``change_id`` that set it, if any."""
+    if deciding is None:
+        deciding = last_registration_changes(books["registration_changes"])
     stored = registrations(books).withColumn("change_id", F.lit(None).cast("bigint"))
-    deciding = deciding_registration_changes(books["registration_changes"])
     return merge(stored, deciding, REGISTRATION_KEY)

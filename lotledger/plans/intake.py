@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import time_of_day
 from lotledger.functions.ids import SPECIES, lot_type_of, session_id, with_text_keys
 from lotledger.operators.changes import conform, first_per_key
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import attach, with_keys_in
 from lotledger.plans.parties import sessions
 from lotledger.schemas import LOT_KEY, LOTS
 from lotledger.sources.books import Books
@@ -101,7 +101,7 @@ def lines_to_add(lines: DataFrame, stored_keys: DataFrame) -> DataFrame:
     broadcast for that, so the table that they are loaded into is scanned but not shuffled.
     """
     key = stored_keys.columns
-    taken = attach(stored_keys, lines.select(*key).distinct(), key, "left_semi").distinct()
+    taken = with_keys_in(stored_keys, lines, key).distinct()
     return first_per_key(lines, key, LINE_KEY).join(taken, key, "left_anti")
 
 

@@ -66,8 +66,12 @@ def with_party(rows: DataFrame, books: Books, role: str, how: str = "inner") ->
     The client need not be on file. By default, rows whose number nobody held are dropped.
     """
     holders = registrations(books).where(F.col("client_id").isNotNull())
-    in_role = holders.withColumnsRenamed({"client_no": f"{role}_no", "client_id": f"{role}_id"})
-    return rows.join(in_role, ["day_id", f"{role}_no"], how)
+    return _join_in_role(rows, holders, role, how)
+
+
+def with_party_and_date(rows: DataFrame, books: Books, role: str) -> DataFrame:
+    """Add the role's client and the ``sale_date`` in one join, dropping rows that lack either."""
+    return _join_in_role(rows, attendances(books), role, "inner")
 
 
 def trades(lots: DataFrame, books: Books) -> DataFrame:
@@ -79,3 +83,8 @@ def trades(lots: DataFrame, books: Books) -> DataFrame:
     return between_clients.where(F.col("seller_id") != F.col("buyer_id")).select(
         "day_id", "seller_id", "buyer_id", "lots", "turnover"
     )
+
+
+def _join_in_role(rows: DataFrame, holders: DataFrame, role: str, how: str) -> DataFrame:
+    in_role = holders.withColumnsRenamed({"client_no": f"{role}_no", "client_id": f"{role}_id"})
+    return rows.join(in_role, ["day_id", f"{role}_no"], how)

@@ -7,7 +7,7 @@ from lotledger.functions.ids import with_text_keys
 from lotledger.functions.money import or_zero, ratio
 from lotledger.operators.joins import join_latest_before
 from lotledger.plans.balances import SIDES, totals_by_number
-from lotledger.plans.parties import attendances, clients, sold_lots, with_party, with_sale_date
+from lotledger.plans.parties import attendances, clients, sold_lots, with_party_and_date
 from lotledger.schemas import LOT_KEY, MONEY, REGISTRATION_KEY
 from lotledger.sources.books import Books
 
@@ -45,13 +45,13 @@ def resale_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     holding = ["client_id", "species", "breed"]
     purchases = (
-        with_party(with_sale_date(by_number, books), books, "buyer")
+        with_party_and_date(by_number, books, "buyer")
         .withColumnsRenamed({"buyer_id": "client_id", "sale_date": "bought_on"})
         .groupBy(*holding, "bought_on")
         .agg(ratio(F.sum("prices"), F.sum("lots")).alias("bought_price"))
     )
     sales = (
-        with_party(with_sale_date(taken, books), books, "seller")
+        with_party_and_date(taken, books, "seller")
         .withColumnRenamed("seller_id", "client_id")
         .select(*holding, *LOT_KEY, "sale_date", "unit_price")
     )

@@ -1,10 +1,10 @@
-"""Figures for which a close estimate will do, from sketches of fixed size where those are cheaper."""
+"""Figures for which a close estimate will do, from small sketches where those are cheaper."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import with_text_keys
-from lotledger.plans.parties import attendances, sold_lots, with_party, with_sale_date
+from lotledger.plans.parties import attendances, sold_lots, with_party, with_party_and_date
 from lotledger.sources.books import Books
 from lotledger.sources.scratch import checkpoint
 
@@ -22,7 +22,7 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = with_text_keys(sold_lots(books), "agent_id").where(F.col("agent_id").isNotNull())
     by_number = sales.groupBy("day_id", "buyer_no", "agent_id").count()
     by_year = (
-        with_party(with_sale_date(by_number, books), books, "buyer")
+        with_party_and_date(by_number, books, "buyer")
         .groupBy("agent_id", F.format_string("%04d", F.year("sale_date")).alias("year"))
         .agg(F.sum("count").alias("lots"), _sketch("buyer_id"))
     )

@@ -9,7 +9,7 @@ from lotledger.functions.money import money_sum, ratio
 from lotledger.operators.communities import find_communities
 from lotledger.operators.graphs import connected_components, earliest_arrivals, page_rank
 from lotledger.operators.joins import attach
-from lotledger.plans.parties import sold_lots, trades, with_party, with_sale_date
+from lotledger.plans.parties import sold_lots, trades, with_party, with_party_and_date
 from lotledger.sources.books import Books
 from lotledger.sources.scratch import checkpoint
 
@@ -38,7 +38,7 @@ def trading_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trading_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of clients linked, by chains of any length, through selling to each other both ways."""
+    """Groups of clients linked, by chains of any length, through selling to each other."""
     books = Books(spark, data_dir)
     upward = F.col("seller_id") < F.col("buyer_id")
     links = checkpoint(
@@ -80,9 +80,10 @@ def stock_movement_trace(
     """
     books = Books(spark, data_dir)
     by_numbers = sold_lots(books).groupBy("day_id", "species", "seller_no", "buyer_no").count()
-    since = with_sale_date(by_numbers, books).where(F.col("sale_date") >= suspect_date)
+    bought = with_party_and_date(by_numbers, books, "buyer")
+    since = bought.where(F.col("sale_date") >= suspect_date)
     moves = checkpoint(
-        with_party(with_party(since, books, "buyer"), books, "seller", "left").select(
+        with_party(since, books, "seller", "left").select(
             F.struct("species", F.col("seller_id").alias("client_id")).alias("source"),
             F.struct("species", F.col("buyer_id").alias("client_id")).alias("target"),
             F.col("sale_date").alias("time"),

@@ -7,7 +7,8 @@ FROM (
     SELECT day_id,
         EXISTS (FROM lots WHERE lots.day_id = r.day_id AND seller_no = client_no) AS offered,
         EXISTS (
-            FROM lots WHERE lots.day_id = r.day_id AND buyer_no = client_no AND lot_price IS NOT NULL
+            FROM lots
+            WHERE lots.day_id = r.day_id AND buyer_no = client_no AND lot_price IS NOT NULL
         ) AS bought
     FROM registrations r
 )

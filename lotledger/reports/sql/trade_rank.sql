@@ -12,7 +12,8 @@ WITH RECURSIVE edges AS (
     UNION ALL
     SELECT (SELECT max(iteration) + 1 FROM scores), client_id,
         0.15 / n + 0.85 * coalesce(passed, 0) + 0.85 / n * (
-            SELECT coalesce(sum(score), 0) FROM scores ANTI JOIN edges ON seller_id = scores.client_id
+            SELECT coalesce(sum(score), 0)
+            FROM scores ANTI JOIN edges ON seller_id = scores.client_id
         )
     FROM nodes
     LEFT JOIN (

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterable, Sequence
 from copy import copy
-from functools import partial
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,11 @@ class Books:
         self.spark = spark
         self.data_dir = data_dir
         self._stand_ins: dict[str, DataFrame] = {}
+        # Listing a table's files once gives all of a job's uses of it the same rows.
+        self._delivered = cache(self._read)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._stand_ins:
-            return self._stand_ins[name]
-        path = self.path(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
-        return VersionedTable(self.spark, path).read().select(*TABLES[name])
+        return self._stand_ins[name] if name in self._stand_ins else self._delivered(name)
 
     def with_tables(self, **stand_ins: DataFrame) -> Self:
         """The same books with these DataFrames in place of the stored tables of their names."""
@@ -60,6 +57,12 @@ class Books:
         """Refuse tables whose files don't have exactly the declared columns and types."""
         side_by_side(self.spark, *(partial(self._check, name) for name in names))
 
+    def _read(self, name: str) -> DataFrame:
+        path = self.path(name)
+        if path.endswith(".parquet"):
+            return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
+        return VersionedTable(self.spark, path).read().select(*TABLES[name])
+
     def _check(self, name: str) -> None:
         path = self.path(name)
         plain = path.endswith(".parquet")

@@ -5,8 +5,8 @@ SELECT upload_id, line_no, day_id, kind, line,
     CASE
         WHEN len(fields) <> 2 THEN 'layout'
         WHEN length(id) NOT BETWEEN 1 AND 5 OR id = '\N' THEN 'client_id'
-        WHEN (regexp_full_match(number, '[+-]?[0-9]+') AND client_no BETWEEN 0 AND 65535) IS NOT TRUE
-            THEN 'client_no'
+        WHEN (regexp_full_match(number, '[+-]?[0-9]+') AND client_no BETWEEN 0 AND 65535)
+            IS NOT TRUE THEN 'client_no'
     END AS reason
 FROM (
     SELECT *, string_split(line, ',') AS fields,

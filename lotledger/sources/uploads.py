@@ -13,10 +13,8 @@ from lotledger.functions.csv_fields import (
     digits_up_to,
     id_up_to,
     integer_between,
-    null_if_blank,
     split_line,
     text_up_to,
-    unquote,
 )
 
 LINE_KEY = ["upload_id", "line_no"]
@@ -155,14 +153,9 @@ def _field_texts(lines: DataFrame, layouts: Mapping[str, Layout], names: list[st
     texts = {}
     for name in names:
         positions = {kind: layouts[kind].positions.index(name) for kind in _kinds(name, layouts)}
-        field = F.get("fields", _by_kind(positions))
-        texts[f"{name}_text"] = F.trim(F.when(F.col("quoted"), unquote(field)).otherwise(field))
-    return (
-        lines.withColumn("quoted", quoted)
-        .withColumn("fields", split_line(F.col("line"), F.col("quoted")))
-        .withColumns({"fits_layout": F.array_size("fields").eqNullSafe(width), **texts})
-        .withColumns({column: null_if_blank(F.col(column)) for column in texts})
-    )
+        texts[f"{name}_text"] = F.get("fields", _by_kind(positions))
+    split = lines.withColumn("fields", split_line(F.col("line"), quoted))
+    return split.withColumns({"fits_layout": F.array_size("fields").eqNullSafe(width), **texts})
 
 
 def _spoils_line(name: str, layouts: Mapping[str, Layout]) -> Column:

@@ -1,7 +1,7 @@
 """Plain SQL statements of what the queries return, for checking them on small tables.
 
-Each is a DuckDB query in the ``sql`` folder of the package whose code it describes. They are written
-to be obviously right, not to scale. ``{{package/name}}`` stands for another statement.
+Each is a DuckDB query in the ``sql`` folder of the package whose code it describes. They are
+written to be obviously right, not to scale. ``{{package/name}}`` stands for another statement.
 """
 
 import re

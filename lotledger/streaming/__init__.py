@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files land.
 
-Each works through what has landed and returns its table; with ``follow`` it keeps running. No row is
-dropped for being late, and neither order, batching nor a restart changes the result.
+Each works through what has landed and returns its table; with ``follow`` it keeps running. No row
+is dropped for being late, and neither order, batching nor a restart changes the result.
 """
 
 from lotledger.streaming.access import stream_access_denials, stream_account_visits

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import slot_start
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import with_keys_in
 from lotledger.plans.policy import logged_events, with_verdict
 from lotledger.streaming.runner import StreamJob
 
@@ -16,7 +16,7 @@ _WRITES = ("INSERT", "UPDATE", "DELETE")
 def stream_access_denials(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow: bool = False
 ) -> DataFrame:
-    """Keep ``live_access_denials``: each account's hours with a refused action, and their counts."""
+    """Keep ``live_access_denials``: the counts of each account's hours with a refusal."""
     job = StreamJob("access_denials", spark, data_dir, out_dir, follow)
     key, is_denied = ["principal", "hour_start"], ~F.col("allowed")
     counts = (
@@ -51,8 +51,7 @@ def stream_account_visits(
     slots, visits = job.books.output("live_activity_slots"), job.books.output("live_visits")
 
     def update_visits(changed: DataFrame, label: str) -> None:
-        accounts = changed.select("principal").distinct()
-        their_slots = attach(slots.read(), accounts, ["principal"], "left_semi")
+        their_slots = with_keys_in(slots.read(), changed, ["principal"])
         visits.upsert(_join_into_visits(their_slots, gap_minutes), ["principal"], label)
 
     key = ["principal", "slot"]

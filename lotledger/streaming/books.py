@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.ids import SPECIES
 from lotledger.jobs.postings import Ledger
-from lotledger.operators.changes import merge
+from lotledger.operators.joins import with_keys_in
 from lotledger.period import PERIOD_CLOSE
 from lotledger.plans.attendance import recount, with_attendance
-from lotledger.plans.feeds import deciding_registration_changes
+from lotledger.plans.feeds import last_registration_changes, merged_registrations
 from lotledger.plans.intake import lines_to_add, lot_keys, presale_lots, with_session
 from lotledger.plans.parties import clients, registrations
 from lotledger.schemas import REGISTRATION_KEY
@@ -51,18 +51,19 @@ def stream_attendance(
     job = StreamJob("attendance", spark, data_dir, out_dir, follow)
     books, key = job.books, REGISTRATION_KEY
     stored, client_ids = registrations(books), clients(books).select("client_id")
-    deciding, attendance = books.output("live_registration_changes"), books.output("live_attendance")
+    deciding = books.output("live_registration_changes")
+    attendance = books.output("live_attendance")
     attendance.replace(with_attendance(client_ids, books, as_of), "opening")
 
     def recount_holders(changed: DataFrame, label: str) -> None:
         earlier = deciding.read_or_empty(changed.schema, before=label).select(*stored.columns)
         former = stored.union(earlier).join(changed, key, "left_semi")
-        holders = former.select("client_id").union(changed.select("client_id")).distinct()
-        touched = client_ids.join(holders, "client_id", "left_semi")
-        now = books.with_tables(registrations=merge(stored, deciding.read(), key))
+        holders = former.select("client_id").union(changed.select("client_id"))
+        touched = with_keys_in(client_ids, holders, ["client_id"])
+        now = books.with_tables(registrations=merged_registrations(books, deciding.read()))
         attendance.upsert(recount(touched, now, as_of), ["client_id"], label)
 
-    changes = deciding_registration_changes(job.feed("registration_changes"))
+    changes = last_registration_changes(job.feed("registration_changes"))
     job.maintain(deciding, changes, key, then=recount_holders)
     return attendance.read()
 

@@ -9,7 +9,7 @@ from lotledger.functions.dates import slot_start
 from lotledger.functions.ids import text_key, with_text_keys
 from lotledger.functions.money import or_zero
 from lotledger.operators.changes import CHANGE_ORDER, last_changes
-from lotledger.operators.joins import attach
+from lotledger.operators.joins import with_keys_in
 from lotledger.plans.feeds import priced_changes
 from lotledger.schemas import LOT_KEY
 from lotledger.streaming.runner import StreamJob
@@ -29,8 +29,7 @@ def stream_sale_board(
     states, board = job.books.output("live_lot_states"), job.books.output("live_sale_board")
 
     def update_board(changed: DataFrame, label: str) -> None:
-        sessions = changed.select("session_id").distinct()
-        their_lots = attach(states.read(), sessions, ["session_id"], "left_semi")
+        their_lots = with_keys_in(states.read(), changed, ["session_id"])
         board.upsert(_session_totals(their_lots), ["session_id"], label)
 
     changes = priced_changes(job.feed("lot_changes"))

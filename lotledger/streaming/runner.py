@@ -22,6 +22,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -99,6 +100,6 @@ class StreamJob:
                 f"as new files in a folder {table}.parquet"
             )
         rows = Books(self.books.spark, self.books.data_dir)[table]
-        files = max(rows.rdd.getNumPartitions(), MIN_BACKLOG_BATCHES)
+        files = MIN_BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         copy.replace(rows.repartition(files), label)
         return copy.folder(copy.versions[-1])

@@ -3,7 +3,8 @@ WITH events AS (
     FROM (SELECT DISTINCT * FROM access_log WHERE principal IS NOT NULL)
     WINDOW account AS (PARTITION BY principal ORDER BY logged_at)
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts_visit) OVER (PARTITION BY principal ORDER BY logged_at) AS visit
+    SELECT *,
+        count(*) FILTER (starts_visit) OVER (PARTITION BY principal ORDER BY logged_at) AS visit
     FROM events
 )
 SELECT principal, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS events,

@@ -1,7 +1,7 @@
 """Small books, made up for the tests, in which nearly every row is an odd case.
 
-Keys and instants come from tiny ranges, so repeats, ties, conflicts and dangling links are the rule.
-Values sit on the limits that the jobs draw. The account names and the garbled file lines are
+Keys and instants come from tiny ranges, so repeats, ties, conflicts and dangling links are the
+rule. Values sit on the limits that the jobs draw. The account names and the garbled file lines are
 invented too.
 """
 
@@ -121,8 +121,8 @@ class _Draws(random.Random):
         return self.one_of(text, text.upper(), text.lower()) + self.one_of("", "", "  ")
 
     def client(self) -> str | None:
-        regular = self.choice(CLIENTS[:5])
-        chosen = self.one_of(regular, regular, regular, self.choice([*CLIENTS, "Who00", " Kx00", ""]))
+        regular, anyone = self.choice(CLIENTS[:5]), self.choice([*CLIENTS, "Who00", " Kx00", ""])
+        chosen = self.one_of(regular, regular, regular, anyone)
         return self.respelled(chosen) if self.random() < 0.95 else None
 
     def agent(self) -> str | None:
@@ -184,7 +184,7 @@ class _Draws(random.Random):
 
     def upload(self, number: int) -> tuple:
         kind = self.one_of("clients", "cattle", "sheep")
-        lines = ["﻿header", *(self.line(kind) for _ in range(self.one_of(0, 1, 2, 25, 25)))]
+        lines = ["\ufeffheader", *(self.line(kind) for _ in range(self.one_of(0, 1, 2, 25, 25)))]
         text = "".join(line + self.one_of("\n", "\r\n") for line in lines)
         text = self.one_of(text, text, text, text, text[:-1], text[:-1], "")
         return number, self.one_of(7, 8, 9, 1619, 1620), kind, "file.csv", self.instant(), text

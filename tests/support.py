@@ -86,6 +86,11 @@ def lines_of(result: DataFrame) -> list[str]:
     return [" ".join(row) for row in texts]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan: as it was adapted if the result has been run, else as it would start."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 

@@ -13,7 +13,8 @@ from tests.yard import YARD
 
 
 def gus_sells_to_mia(change_id: int, price: str) -> dict:
-    return change(change_id, "insert", lot("C1619", 900, seller_no=57, buyer_no=56, lot_price=price))
+    sale = lot("C1619", 900, seller_no=57, buyer_no=56, lot_price=price)
+    return change(change_id, "insert", sale)
 
 
 def test_a_clients_totals_span_their_numbers_and_are_null_without_trade(spark, yard_dir):
@@ -54,8 +55,8 @@ def test_an_insert_is_recorded_once_despite_a_stop(spark, tmp_path, out_dir):
     accounts = jobs.record_inserted_sales(spark, data_dir, out_dir=out_dir)
     assert lines_of(accounts) == ["GUS01 5.00 - 2", "KIT03 - - 0", "MIA02 - 5.00 2", "NEW04 - - 0"]
     assert stored(spark, out_dir, "lots").count() == 6
-    numbers = stored(spark, out_dir, "registration_accounts").where("day_id = 1619")
-    assert lines_of(numbers) == ["1619 40 KIT03 - -", "1619 56 MIA02 - 5.00", "1619 57 GUS01 5.00 -"]
+    numbers = stored(spark, out_dir, "registration_accounts").where("day_id = 1619").drop("day_id")
+    assert lines_of(numbers) == ["40 KIT03 - -", "56 MIA02 - 5.00", "57 GUS01 5.00 -"]
 
 
 def test_a_lot_entered_by_hand_is_priced_and_posted(spark, yard_dir, out_dir):

@@ -1,5 +1,6 @@
 """Changing the lot table, and its key-ordered copy."""
 
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -7,10 +8,14 @@ import pyarrow.parquet as pq
 
 from lotledger import jobs
 from tests.support import (
+    NOON,
     assert_matches_statement,
+    change,
     lines_of,
+    lot,
     stopping_before_commit,
     stored,
+    write_books,
 )
 
 
@@ -21,6 +26,24 @@ def test_merging_twice_equals_merging_once(spark, awkward_dir, out_dir):
         assert_matches_statement(again, awkward_dir, f"jobs/{job.__name__}")
 
 
+def test_a_straggler_in_a_later_run_neither_overrides_nor_revives(spark, tmp_path, out_dir):
+    earlier, later = NOON - timedelta(hours=1), NOON + timedelta(hours=1)
+    first = [
+        change(1, "update", lot("C1", 1, breed="Kept")),
+        change(2, "delete", lot("C1", 2)),
+        change(3, "insert", lot("C1", 3, breed="Replaced")),
+    ]
+    second = [
+        change(4, "update", lot("C1", 1, breed="Stale"), earlier),
+        change(5, "insert", lot("C1", 2, breed="Stale"), earlier),
+        change(6, "update", lot("C1", 3, breed="Newest"), later),
+    ]
+    for name, feed in (("first", first), ("second", second)):
+        data_dir = write_books(tmp_path / name, lot_changes=feed)
+        lots = jobs.record_sale_results(spark, data_dir, out_dir=out_dir)
+    assert lines_of(lots.select("lot_no", "breed")) == ["1 Kept", "3 Newest"]
+
+
 def test_a_stopped_merge_leaves_the_previous_version(spark, awkward_dir, out_dir):
     jobs.withdraw_lot(spark, awkward_dir, out_dir=out_dir)
     with stopping_before_commit("lots"):
@@ -43,7 +66,7 @@ def test_files_of_the_layout_are_sorted_and_share_no_key(
 ):
     jobs.clustered_write(spark, awkward_dir, out_dir=out_dir)
     for species in ("cattle", "sheep"):
-        files = [pq.read_table(file) for file in Path(out_dir).rglob(f"species={species}/*.parquet")]
+        files = map(pq.read_table, Path(out_dir).rglob(f"species={species}/*.parquet"))
         keys = [list(zip(f["session_id"].to_pylist(), f["lot_no"].to_pylist())) for f in files]
         assert len(keys) > 1
         assert all(in_file == sorted(in_file) for in_file in keys)

@@ -168,9 +168,12 @@ def test_models_give_finite_answers_on_awkward_books_and_none_on_empty_ones(
         ),
     ],
 )
-def test_estimates_ignore_later_outcomes(spark, sample_dirs, tmp_path, model, estimate, name, altered):
+def test_estimates_ignore_later_outcomes(
+    spark, sample_dirs, tmp_path, model, estimate, name, altered
+):
     data_dir = sample_dirs["small"]
-    rows = f"FROM {name} WHERE NOT {LATER} UNION ALL SELECT * REPLACE ({altered}) FROM {name} WHERE {LATER}"
+    later_rows = f"SELECT * REPLACE ({altered}) FROM {name} WHERE {LATER}"
+    rows = f"FROM {name} WHERE NOT {LATER} UNION ALL {later_rows}"
     for file in Path(data_dir).glob("*.parquet"):
         if file.stem == name:
             pq.write_table(run_sql(data_dir, rows).cast(pq.read_schema(file)), tmp_path / file.name)

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
-from itertools import combinations, pairwise, product
+from itertools import combinations, pairwise, permutations, product
 from statistics import median
 
 import pandas as pd
@@ -63,7 +63,7 @@ def test_neighbours_span_blocks(spark, size):
 
 
 def test_medians_of_odd_even_and_repeated_values(frame):
-    groups = {"one": [5], "two": [1, 2], "tied": [1, 1, 1, 9], "split": [1, 1, 4, 4], "odd": [3, 1, 8]}
+    groups = dict(enumerate([[5], [1, 2], [3, 1, 8], [1, 1, 1, 9], [1, 1, 4, 4]]))
     rows = [(key, Decimal(value) / 100) for key, values in groups.items() for value in values]
     found = medians(frame(rows, "key", "value"), ["key"], "value")
     assert dict(rows_of(found)) == {key: Decimal(median(groups[key])) / 100 for key in groups}
@@ -72,7 +72,7 @@ def test_medians_of_odd_even_and_repeated_values(frame):
 def test_hops_follow_a_long_loop(frame):
     loop = [(node, (node + 1) % 10) for node in range(10)]
     found = shortest_hops(frame([*loop, *loop, (3, 3)], "source", "target"))
-    assert rows_of(found) == [(a, b, (b - a) % 10) for a, b in product(range(10), repeat=2) if a != b]
+    assert rows_of(found) == [(a, b, (b - a) % 10) for a, b in permutations(range(10), 2)]
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(frame):
@@ -108,7 +108,7 @@ def test_page_rank_equals_the_textbook_iteration(frame, iterations):
 
 
 def test_communities_are_the_cliques_of_a_necklace(frame):
-    cliques = [pair for start in range(0, 40, 8) for pair in combinations(range(start, start + 8), 2)]
+    cliques = [(a, b) for a, b in combinations(range(40), 2) if a // 8 == b // 8]
     threads = [(start + 7, (start + 8) % 40) for start in range(0, 40, 8)]
     edges = frame([(*pair, 1) for pair in cliques + threads], "source", "target", "weight")
     found = find_communities(edges).select("node", "community")
@@ -147,6 +147,7 @@ def test_similar_sets_misses_no_pair(frame, threshold, min_size):
         for (a, x), (b, y) in combinations(enumerate(sets), 2)
         if min(len(x), len(y)) >= min_size and len(x & y) >= Fraction(threshold) * len(x | y)
     ]
-    members = frame(((id_, token) for id_, held in enumerate(sets) for token in held), "id", "token")
+    rows = [(number, token) for number, tokens in enumerate(sets) for token in tokens]
+    members = frame(rows, "id", "token")
     assert expected
     assert rows_of(similar_sets(members, Fraction(threshold), min_size)) == expected

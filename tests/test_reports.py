@@ -8,6 +8,7 @@ import pytest
 
 from lotledger import audits, reports
 from lotledger.cli import main
+from lotledger.functions.ids import SPECIES
 from tests.support import lines_of, rows_of, run_sql
 
 
@@ -16,7 +17,8 @@ def test_sold_reports_name_all_four_parties(spark, yard_dir):
         "Dun 1 1000.50 Mia Kit Ann Ann",
         "Dun 14 45400.74 Mia Gus Ann Ann",
     ]
-    assert lines_of(reports.sheep_sold_report(spark, yard_dir)) == ["Dun 10 1000.00 Mia Gus Ann Ann"]
+    sheep = reports.sheep_sold_report(spark, yard_dir)
+    assert lines_of(sheep) == ["Dun 10 1000.00 Mia Gus Ann Ann"]
 
 
 def test_another_year_replaces_the_view_but_not_an_earlier_result(spark, yard_dir):
@@ -46,7 +48,7 @@ def test_every_sold_lot_is_in_one_report_or_among_the_exclusions(spark, awkward_
     ("total", "options", "expected"),
     [
         (reports.seller_total, {"number": "40", "lot_type": "BOTH"}, "40 both 2000.50"),
-        (reports.seller_total, {"number": 57, "lot_type": "both", "day_id": 1618}, "57 both 2000.00"),
+        (reports.buyer_total, {"lot_type": "both", "day_id": 1618}, "56 both 2000.00"),
         (reports.buyer_total, {"number": 65, "lot_type": "Cattle"}, "65 cattle 0.00"),
         (reports.buyer_total, {"number": 999, "lot_type": "sheep"}, "999 sheep 0.00"),
     ],
@@ -69,7 +71,7 @@ def test_old_totals_are_whole_and_need_both_species(spark, yard_dir):
 
 def test_pair_counts_equal_those_of_the_pairs_themselves(spark, awkward_dir):
     lots = rows_of(run_sql(awkward_dir, "SELECT species, seller_no FROM lots"))
-    sellers = ([number for kind, number in lots if kind == wanted] for wanted in ("cattle", "sheep"))
+    sellers = ([number for species, number in lots if species == wanted] for wanted in SPECIES)
     pairs = Counter(number for pair in product(*sellers) for number in set(pair) - {None})
     counted = reports.seller_pair_count(spark, awkward_dir).select("seller_no", "pairs")
     assert dict(rows_of(counted)) == pairs

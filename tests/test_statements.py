@@ -1,14 +1,35 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, by a plan that can scale."""
+
+import re
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.catalogue import QUERIES, STATED
-from tests.support import assert_matches_statement
+from tests.support import assert_matches_statement, plan_of
+
+# Products of tables, and rows sent through Python.
+HAZARDS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Gathers every DataFrame that is written, checkpoints included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_on_awkward_books(spark, awkward_dir, name):
-    assert_matches_statement(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+def test_matches_on_awkward_books(spark, awkward_dir, written, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_statement(result, awkward_dir, name)
+    assert not any(HAZARDS.search(plan_of(rows)) for rows in [*written, result])
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -58,7 +58,7 @@ def test_a_stream_resumes_mid_batch_and_picks_up_later_files(
 
 def test_a_late_event_joins_two_written_visits(spark, tmp_path, out_dir):
     def visits_after(*minutes: int) -> list[str]:
-        events = [(minute, NOON + timedelta(minutes=minute), "clerk", "update") for minute in minutes]
+        events = [(at, NOON + timedelta(minutes=at), "clerk", "update") for at in minutes]
         write_file(tmp_path / f"access_log.parquet/{minutes[0]}.parquet", "access_log", events)
         streaming.stream_account_visits(spark, str(tmp_path), out_dir=out_dir)
         return lines_of(stored(spark, out_dir, "live_visits").select("ended_at", "writes"))

@@ -57,7 +57,7 @@ def test_values_are_unquoted_trimmed_and_typed(spark, tmp_path):
 
 
 def test_lines_end_in_lf_or_crlf_and_empty_ones_keep_their_number(spark, tmp_path):
-    text = '﻿id,no\r\nab,1\r\n\r\n\n"cd",2\nef,3\r'
+    text = '\ufeffid,no\r\nab,1\r\n\r\n\n"cd",2\nef,3\r'
     data_dir = write_books(tmp_path, upload_files=[(1, 7, "clients", "7Clients.csv", NOON, text)])
     assert lines_of(jobs.csv_read_registrations(spark, data_dir)) == ["1 2 7 AB 1", '1 5 7 "CD" 2']
     assert lines_of(jobs.csv_bad_rows(spark, data_dir)) == ["1 6 clients client_no ef,3\r"]
