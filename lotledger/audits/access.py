@@ -20,9 +20,12 @@ from lotledger.sources.books import Books
 from lotledger.sources.scratch import checkpoint
 
 
-def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything each account and role may do, through any chain of roles."""
-    return privileges(Books(spark, data_dir)["access_grants"])
+def effective_privileges(
+    spark: SparkSession, data_dir: str, *, principal: str | None = None
+) -> DataFrame:
+    """Everything each account and role, or one of them, may do through any chain of roles."""
+    held = privileges(Books(spark, data_dir)["access_grants"])
+    return held if principal is None else held.where(F.col("principal") == principal)
 
 
 def access_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:

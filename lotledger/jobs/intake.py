@@ -172,20 +172,22 @@ def catalogue_lots(books: OpenBooks, label: str, species: Sequence[str] = SPECIE
 
 def _load(books: OpenBooks, label: str, judged: DataFrame, load: _Load) -> DataFrame:
     """Stage the lines, then send each to one place: the table, the rejected or the skipped."""
-    table, staged = side_by_side(
-        books.spark,
-        partial(books.own_copy, load.table),
-        partial(books.output(f"staged_{load.lines}").replace, judged, label),
-    )
-    lines = valid_lines(staged)
-    stored_keys = load.stored_keys(table.read(before=label))
-    new_lines = lines_to_add(lines, stored_keys)
-    skipped = lines_skipped(lines, new_lines, stored_keys.columns)
-    added, _, _ = side_by_side(
+    stored_keys = load.stored_keys(books[load.table])
+
+    def keep(state: str, lines: DataFrame) -> DataFrame:
+        return books.output(f"{state}_{load.lines}").replace(lines, label)
+
+    def choose_lines() -> tuple[DataFrame, DataFrame]:
+        staged = keep("staged", judged)
+        return staged, keep("added", lines_to_add(valid_lines(staged), stored_keys))
+
+    copy_table = partial(books.own_copy, load.table)
+    table, (staged, chosen) = side_by_side(books.spark, copy_table, choose_lines)
+    added, *_ = side_by_side(
         books.spark,
-        partial(table.append, load.as_rows(new_lines), label),
-        partial(books.output(f"rejected_{load.lines}").replace, invalid_lines(staged), label),
-        partial(books.output(f"skipped_{load.lines}").replace, skipped, label),
+        partial(table.append, load.as_rows(chosen), label),
+        partial(keep, "rejected", invalid_lines(staged)),
+        partial(keep, "skipped", lines_skipped(valid_lines(staged), chosen, stored_keys.columns)),
     )
     return added
 

@@ -21,11 +21,13 @@ TOLERANCE = 0.01
 def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, its ``degree``, and its ``community``'s least node.
 
-    ``edges`` has ``source``, ``target`` and ``weight``. Repeated edges add up.
+    ``edges`` has ``source``, ``target`` and ``weight``. Repeated edges add up. The search runs on
+    64-bit hashes of the nodes; should two ever collide, they would merely share a community.
     """
-    both_ways = edges.union(edges.select("target", "source", "weight"))
-    links, measured = checkpoint_measured(_summed(both_ways), total=F.sum("weight"))
-    members = _singletons(links)
+    both_ways = _summed(edges.union(edges.select("target", "source", "weight")))
+    graph, measured = checkpoint_measured(both_ways, total=F.sum("weight"))
+    members = _singletons(graph).withColumn("community", F.xxhash64("node"))
+    links = graph.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
     for level in range(MAX_LEVELS):
         placed, was_settled = _move_nodes(links, measured["total"] or 1, level)
         members = _relabelled(members, "community", placed)
@@ -41,14 +43,14 @@ def find_communities(edges: DataFrame) -> DataFrame:
 
 def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, bool]:
     """Place the nodes of one level, and tell whether they were best left on their own."""
-    nodes = _singletons(links)
+    nodes = checkpoint(_singletons(links))
+    open_gain = F.sum(F.col("gain").cast("decimal(28,3)"))
     for sweep in range(SWEEPS_PER_LEVEL):
         # A third of the nodes hold still in each sweep, or neighbours would swap places for ever.
         may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(3)) > 0
-        chosen = F.when(may_move, F.col("best")).otherwise(F.col("community"))
-        moved = _best_moves(links, nodes, total).withColumn("community", chosen)
-        open_gain = F.sum(F.col("gain").cast("decimal(28,3)"))
-        moved, measured = checkpoint_measured(moved, gain=open_gain)
+        chosen = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("community"))
+        moves = _best_moves(links, nodes, total).withColumn("community", chosen)
+        moved, measured = checkpoint_measured(moves, gain=open_gain)
         nodes = moved.select(*nodes.columns)
         if 2 * (measured["gain"] or 0) < TOLERANCE * total:
             return nodes, sweep == 0
@@ -58,26 +60,24 @@ def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, bo
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """Each node with the ``best`` community for it, and the ``gain`` in weight over its own."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    placed = attach(nodes, volumes, ["community"])
-    neighbours = placed.select(F.col("node").alias("target"), "community", "volume")
-    pulls = attach(links.where(F.col("source") != F.col("target")), neighbours, ["target"])
-    # Only the row for a node's own community carries its degree.
+    placed = attach(nodes, volumes, ["community"]).select("node", "community", "volume")
+    # A link of no weight to itself makes a node's own community one of its options.
+    stays = nodes.select("node", "node", F.lit(0))
+    reaches = links.where(F.col("source") != F.col("target")).union(stays)
     options = (
-        pulls.withColumnRenamed("source", "node")
-        .unionByName(placed.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("node", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.max("degree").isNotNull().alias("is_own"))
+        attach(reaches, placed.withColumnRenamed("node", "target"), ["target"])
+        .groupBy(F.col("source").alias("node"), F.col("community").alias("option"), "volume")
+        .agg(F.sum("weight").alias("weight"))
     )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    is_own = F.col("option") == F.col("community")
+    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     worth = F.col("weight") - F.col("degree") * (others / total)
-    preference = F.struct(worth, "is_own", F.xxhash64("community"))
     return (
-        attach(options, nodes.select("node", "degree"), ["node"])
-        .groupBy("node", "degree")
+        attach(options, nodes, ["node"])
+        .groupBy(*nodes.columns)
         .agg(
-            F.max(F.when(F.col("is_own"), F.col("community"))).alias("community"),
-            F.max_by("community", preference).alias("best"),
-            (F.max(worth) - F.max(F.when(F.col("is_own"), worth))).alias("gain"),
+            F.max_by("option", F.struct(worth, "option")).alias("best"),
+            (F.max(worth) - F.max(F.when(is_own, worth))).alias("gain"),
         )
     )
 

@@ -36,13 +36,11 @@ def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         .where(F.col("distance") == 1)
     )
 
-    # A few rows may stand for a great many pairs, so their size must not set the number of tasks.
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = equal.union(near.select(*link))
     for side in "ab":
         tile = [f"text_id_{side}", f"tile_{side}"]
         tiles = F.explode(F.sequence(F.lit(0), F.col(f"tiles_{side}") - 1))
-        spread = pairs.withColumn(f"tile_{side}", tiles).repartition(tasks, *tile)
+        spread = _spread(pairs.withColumn(f"tile_{side}", tiles), *tile)
         pairs = spread.join(_suffixed(members, side), tile)
     return pairs.where((F.col("distance") == 1) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), "distance"
@@ -57,9 +55,11 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     hash collisions, and no hash is shared by more texts than the alphabet has letters.
     """
     before, skipped = F.shiftright("place", 1), F.col("place") % 2
-    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
+    every_place = F.explode(F.sequence(F.lit(0), 2 * F.length("text")))
+    places = _spread(texts, "text_id").withColumn("place", every_place)
     rest = F.xxhash64(before, F.left("text", before), F.substr("text", before + skipped + 1))
-    variants = places.select("text_id", rest.alias("variant"))
+    # Spark takes exploded rows to be as small as their source, and might try to broadcast them.
+    variants = places.select("text_id", rest.alias("variant")).hint("merge")
     return (
         variants.toDF("text_id_a", "variant")
         .join(variants.toDF("text_id_b", "variant"), "variant")
@@ -129,5 +129,10 @@ def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that are about to multiply, over more tasks than their size would get."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:
     return rows.toDF(*(f"{column}_{side}" for column in rows.columns))

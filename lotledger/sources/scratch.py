@@ -5,14 +5,14 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lotledger.session import is_local
 from lotledger.sources.files import Location
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder is None and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return folder or tempfile.gettempdir()
 

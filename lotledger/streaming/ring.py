@@ -14,9 +14,6 @@ from lotledger.plans.feeds import priced_changes
 from lotledger.schemas import LOT_KEY
 from lotledger.streaming.runner import StreamJob
 
-# A stream's join is not adaptive, so one buyer's purchases are spread over this many keys by hand.
-WALK_IN_SALTS = 8
-
 
 def stream_sale_board(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, follow: bool = False
@@ -72,11 +69,13 @@ def stream_walk_in_purchases(
     out_dir: str | None = None,
     follow: bool = False,
     hours: int = 12,
+    salts: int = 8,
 ) -> DataFrame:
     """Pair purchases with walk-in registrations of the buyer's number, whichever arrives first.
 
     The two must be keyed in within some hours of each other. Each pair is appended once to
-    ``live_walk_in_purchases``.
+    ``live_walk_in_purchases``. A stream's join is not adaptive, so one buyer's purchases are spread
+    over ``salts`` keys by hand; that number must stay the same for the life of ``out_dir``.
     """
     job = StreamJob("walk_in_purchases", spark, data_dir, out_dir, follow)
     purchases = (
@@ -91,7 +90,7 @@ def stream_walk_in_purchases(
             F.col("buyer_no").alias("client_no"),
         )
         .dropDuplicates(["lot_change_id"])
-        .withColumn("salt", F.pmod(F.hash("lot_change_id"), F.lit(WALK_IN_SALTS)))
+        .withColumn("salt", F.pmod(F.hash("lot_change_id"), F.lit(salts)))
     )
     walk_ins = (
         job.feed("registration_changes")
@@ -104,7 +103,7 @@ def stream_walk_in_purchases(
             "client_no",
         )
         .dropDuplicates(["registration_change_id"])
-        .withColumn("salt", F.explode(F.lit(list(range(WALK_IN_SALTS)))))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     delay = F.col("registered_at") - F.col("bought_at")
     pairs = (

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schemas import TABLES, ddl
-from lotledger.session import configured
+from lotledger.session import configured, is_local
 from lotledger.sources.books import Books, OpenBooks
 from lotledger.sources.files import Location
 from lotledger.sources.tables import VersionedTable
@@ -61,7 +61,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.books.out_dir}/checkpoints/{self.name}")
             .foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
         )
-        with configured(self.books.spark, _STATE_SETTINGS):
+        with configured(self.books.spark, _state_defaults(self.books.spark)):
             query = (writer if self._follow else writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()
@@ -103,3 +103,12 @@ class StreamJob:
         files = MIN_BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         copy.replace(rows.repartition(files), label)
         return copy.folder(copy.versions[-1])
+
+
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the session has not chosen for itself."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a store of its own, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -1,10 +1,14 @@
 """Reading uploaded files. The garbled lines are made up for the tests."""
 
 import os
+from itertools import product
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger import jobs
+from lotledger.functions.csv_fields import split_line
 from lotledger.sources.books import Books
 from lotledger.sources.uploads import LAYOUTS, judge_lines
 from tests.support import NOON, lines_of, rows_of, stored, upload, write_books
@@ -96,3 +100,29 @@ def test_files_from_an_inbox_are_numbered_by_arrival_and_received_once(spark, tm
     assert receive("S7.csv", "notes.txt", "7Clients.csv") == ["1 7 sheep", "2 7 clients"]
     assert receive("c8.CSV") == ["3 8 cattle"]
     assert jobs.csv_read_sheep_lots(spark, data_dir).count() == 1
+
+
+def _split_by_hand(line: str) -> list[str | None] | None:
+    """Read a line one character at a time; None if its quoting is broken."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (character == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += character
+            state = "plain" if state in ("start", "plain") else "quoted"
+    values = [field.strip(" ") for field in fields]
+    return None if state == "quoted" else [None if v in ("", "\\N") else v for v in values]
+
+
+def test_every_short_line_splits_as_it_does_by_hand(spark):
+    pieces = ['"', ",", " ", "é", "\\N", "\r"]
+    lines = ["".join(line) for size in range(1, 7) for line in product(pieces, repeat=size)]
+    split = spark.createDataFrame(pa.table({"line": lines})).withColumn(
+        "values", split_line(F.col("line"), quoted=F.lit(True))
+    )
+    assert dict(rows_of(split)) == {line: _split_by_hand(line) for line in lines}
