@@ -31,6 +31,11 @@ class Ledger:
         self._numbers = books.output(f"{name}_registration_balances")
         self._people = books.output(f"{name}_client_balances")
 
+    def open(self) -> None:
+        """Post the stored lots as the opening balances, unless that has been done."""
+        if not self.has("opening"):
+            self.post(self._books["lots"], "opening")
+
     def has(self, label: str) -> bool:
         return self._numbers.has(label) and self._people.has(label)
 
@@ -105,8 +110,6 @@ def balances_incremental(
     """
     books = OpenBooks(spark, data_dir, out_dir)
     ledger = Ledger(books, "running")
-    if not ledger.has("opening"):
-        ledger.post(books["lots"], "opening")
     _post_new_inserts(books, "running_inserts", ledger)
     reached = totals_by_number(inserted_lots(books["lot_changes"]))
     return ledger.balances().join(reached, REGISTRATION_KEY, "left_semi")
@@ -126,7 +129,6 @@ def record_inserted_sales(
     """
     books = OpenBooks(spark, data_dir, out_dir)
     desk = SalesDesk(books, as_of)
-    desk.open()
     _post_new_inserts(books, "recorded_inserts", desk)
     return desk.client_accounts()
 
@@ -148,13 +150,14 @@ def enter_lots(
 def _post_new_inserts(books: OpenBooks, journal_name: str, accounts: Ledger | SalesDesk) -> None:
     """Add the feed's unseen inserts to a journal, then post each batch that the accounts lack.
 
-    The journal is written before any balance. An insert is thus in exactly one batch, and a batch
-    that a stop left half posted is finished even if the feed has moved on since.
+    An insert is posted only from the journal, where it is in exactly one batch. A batch that a stop
+    left half posted is thus finished even if the feed has moved on since.
     """
     journal = books.output(journal_name)
     inserts = inserted_lots(books["lot_changes"]).distinct()
     unseen = inserts.join(journal.read_or_empty(inserts.schema), "change_id", "left_anti")
-    journal.append(unseen, books.run_label(journal_name, ["lot_changes"]))
+    label = books.run_label(journal_name, ["lot_changes"])
+    side_by_side(books.spark, accounts.open, partial(journal.append, unseen, label))
     for batch in journal.versions:
         if not accounts.has(batch.label):
             accounts.post(journal.written(batch.label), batch.label)

@@ -28,6 +28,9 @@ MAX_EFFECTS = 2000
 # Effects are shrunk as if each had also been seen on this many lots of average price.
 _PRIOR_LOTS = 0.5
 
+# What a unit price can be. A trend carried to a mistyped date must not leave this range.
+_LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 999_999.99
+
 
 @dataclass(frozen=True)
 class PriceCurve:
@@ -56,7 +59,9 @@ class PriceCurve:
             known = F.broadcast(effects.toDF(f"{trait}_term", f"{trait}_effect"))
             priced = priced.join(known, _term(trait) == F.col(f"{trait}_term"), "left")
             parts.append(F.coalesce(f"{trait}_effect", F.lit(0.0)))
-        return priced.select(*rows.columns, F.exp(sum(parts, _level(self.levels))).alias(name))
+        price = F.exp(sum(parts, _level(self.levels)))
+        payable = F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
+        return priced.select(*rows.columns, payable.alias(name))
 
 
 def fit_price_curve(lots: DataFrame, traits: Sequence[str], before: date) -> PriceCurve:

@@ -73,16 +73,19 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """When each ``node`` is first ``reached`` along edges whose ``time`` strictly increases.
 
     ``starts`` gives the nodes that are reached from outside, and when. Each pass follows only the
-    edges of nodes that the pass before improved, and the loop ends when there are none.
+    edges of nodes that the pass before improved, and the loop ends when there are none. Every pass
+    reads ``edges``, so checkpoint them first.
     """
     found = starts.groupBy("node").agg(F.min("reached").alias("reached"))
     found = found.withColumn("improved", F.lit(True))
+    earliest_news = F.min(F.when(F.col("improved"), F.col("reached")))
     while True:
-        found, measured = checkpoint_measured(found, improved=F.bool_or("improved"))
-        if not measured["improved"]:
+        found, measured = checkpoint_measured(found, since=earliest_news)
+        if measured["since"] is None:
             return found.drop("improved")
+        in_play = edges.where(F.col("time") > measured["since"])
         frontier = found.where("improved").select(F.col("node").alias("source"), "reached")
-        onward = attach(edges, frontier, ["source"]).where(F.col("time") > F.col("reached"))
+        onward = attach(in_play, frontier, ["source"]).where(F.col("time") > F.col("reached"))
         offers = onward.select(F.col("target").alias("node"), "time")
         known, offered = F.min("reached"), F.min("time")
         found = (

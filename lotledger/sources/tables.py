@@ -79,9 +79,7 @@ class VersionedTable:
             for version in live
             if version.kind == "upsert"
         ]
-        if not upserts:
-            return rows
-        return _overlay(rows, reduce(DataFrame.union, upserts), key)
+        return _overlay(rows, upserts, key) if upserts else rows
 
     def read_or_empty(self, schema: StructType | str, before: str = "") -> DataFrame:
         """As ``read``, but without rows if nothing had been written yet."""
@@ -175,9 +173,11 @@ class VersionedTable:
         return rows.select(*schema.names)
 
 
-def _overlay(rows: DataFrame, upserts: DataFrame, key: list[str]) -> DataFrame:
+def _overlay(rows: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
     """For each key the rows of the newest upsert that has it, or else the stored ones."""
-    age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-    newest = upserts.withColumn("_age", age).where(F.col("_age") == 1)
-    untouched = rows.join(upserts, key, "left_anti")
-    return untouched.select(*rows.columns).union(newest.select(*rows.columns))
+    changed = reduce(DataFrame.union, upserts)
+    untouched = rows.join(changed, key, "left_anti")
+    if len(upserts) > 1:
+        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
+        changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
+    return untouched.select(*rows.columns).union(changed.select(*rows.columns))
