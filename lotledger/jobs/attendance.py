@@ -12,7 +12,7 @@ from lotledger.plans.attendance import recount, with_attendance
 from lotledger.plans.feeds import merged_registrations
 from lotledger.plans.parties import clients, registrations
 from lotledger.schemas import REGISTRATION_KEY
-from lotledger.sources.books import OpenBooks
+from lotledger.sources.books import OPENING, OpenBooks
 
 
 def publish_attendance(
@@ -61,7 +61,7 @@ def attendance_refresh(
     opening = with_attendance(clients(books), books, stored_as_of).select(
         "client_id", F.col("attended").alias("stored"), F.lit(False).alias("touched"), "attended"
     )
-    table.replace(opening, "opening")
+    table.replace(opening, OPENING)
 
     label = books.run_label("attendance_refresh", ["registration_changes"], as_of)
     changes = with_text_keys(books["registration_changes"], "client_id")

@@ -14,7 +14,10 @@ from lotledger.plans.balances import balances_of_clients, balances_of_registrati
 from lotledger.plans.sold import sold_report
 from lotledger.schemas import BOOKS, PENDING
 from lotledger.session import side_by_side
-from lotledger.sources.books import Books, OpenBooks
+from lotledger.sources.books import OpenBooks
+
+# No job changes these, so the input always has their latest state.
+_DIRECTORIES = ("yard_clients", "agents")
 
 
 def close_books(
@@ -33,7 +36,7 @@ def close_books(
     """
     books = OpenBooks(spark, data_dir, out_dir)
     books.check(*BOOKS, *PENDING)
-    label = books.run_label("close_books", [*BOOKS, *PENDING])
+    label = books.run_label("close_books", [*PENDING, *_DIRECTORIES])
 
     take_in(books, f"{label}-intake")
     _merge_feeds(books, f"{label}-feeds")
@@ -41,14 +44,12 @@ def close_books(
 
 
 def _merge_feeds(books: OpenBooks, label: str) -> None:
-    # No job changes clients or agents, so the input always has their latest state.
-    delivered = Books(books.spark, books.data_dir)
+    delivered = {name: books.delivered(name) for name in _DIRECTORIES}
     side_by_side(
         books.spark,
         partial(book_registration_changes, books, label),
         partial(book_lot_changes, books, label),
-        partial(books.output("yard_clients").replace, delivered["yard_clients"], label),
-        partial(books.output("agents").replace, delivered["agents"], label),
+        *(partial(books.output(name).replace, rows, label) for name, rows in delivered.items()),
     )
 
 

@@ -16,7 +16,6 @@ from lotledger.plans.feeds import (
 )
 from lotledger.schemas import LOT_KEY, REGISTRATION_KEY
 from lotledger.sources.books import CountMismatch, OpenBooks
-from lotledger.sources.tables import VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +27,8 @@ def record_sale_results(
 
     Only the last change to a lot counts, whatever the order in which runs receive the changes.
     """
-    return book_lot_changes(OpenBooks(spark, data_dir, out_dir))
+    books = OpenBooks(spark, data_dir, out_dir)
+    return book_lot_changes(books, books.state_label("results", ["lot_changes", "lots"]))
 
 
 def apply_registration_changes(
@@ -38,7 +38,9 @@ def apply_registration_changes(
 
     Only the last change to a number counts, and ``change_id`` names it.
     """
-    return book_registration_changes(OpenBooks(spark, data_dir, out_dir))
+    books = OpenBooks(spark, data_dir, out_dir)
+    label = books.state_label("changes", ["registration_changes", "registrations"])
+    return book_registration_changes(books, label)
 
 
 def derive_lot_prices(
@@ -92,17 +94,17 @@ def withdraw_lot(
     return delete_lots(OpenBooks(spark, data_dir, out_dir), is_the_lot)
 
 
-def book_lot_changes(books: OpenBooks, label: str = "") -> DataFrame:
+def book_lot_changes(books: OpenBooks, label: str) -> DataFrame:
     """Write ``lots`` with the feed merged in."""
     offered = last_lot_changes(books["lot_changes"])
-    deciding = _admit(books.output("last_lot_changes"), offered, LOT_KEY, label)
+    deciding = _admit(books, "lots", offered, LOT_KEY, label)
     return books.output("lots").replace(merged_lots(books, deciding), label)
 
 
-def book_registration_changes(books: OpenBooks, label: str = "") -> DataFrame:
+def book_registration_changes(books: OpenBooks, label: str) -> DataFrame:
     """Write ``registrations`` with the feed merged in."""
     offered = last_registration_changes(books["registration_changes"])
-    deciding = _admit(books.output("last_registration_changes"), offered, REGISTRATION_KEY, label)
+    deciding = _admit(books, "registrations", offered, REGISTRATION_KEY, label)
     return books.output("registrations").replace(merged_registrations(books, deciding), label)
 
 
@@ -120,10 +122,13 @@ def delete_lots(books: OpenBooks, condition: Column) -> DataFrame:
     return books.output("lots").replace(delete_where(lots, condition), verify=verify)
 
 
-def _admit(applied: VersionedTable, offered: DataFrame, key: list[str], label: str) -> DataFrame:
-    """Record and return the offered changes, less those that an earlier run has overtaken.
+def _admit(
+    books: OpenBooks, table: str, offered: DataFrame, key: list[str], label: str
+) -> DataFrame:
+    """Record and return the changes offered to a table, less those that a past run has overtaken.
 
     Deletes are recorded too, or a straggler from before one would bring its row back.
     """
-    earlier = applied.read_or_empty(offered.schema, before=label)
-    return applied.upsert(not_superseded(offered, earlier, key), key, label)
+    applied, decision = books.output(f"last_changes_to_{table}"), books.decision_label(label, table)
+    earlier = applied.read_or_empty(offered.schema, before=decision)
+    return applied.upsert(not_superseded(offered, earlier, key), key, decision)

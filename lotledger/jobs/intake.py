@@ -140,21 +140,24 @@ def take_in(books: OpenBooks, label: str) -> None:
 def open_days(books: OpenBooks, label: str) -> DataFrame:
     """Book the day requests and return their outcomes.
 
-    The outcomes are written first. Both tables follow from them, so a rerun can't mistake a day
-    that it added itself for one that existed, and leave its sessions out.
+    The outcomes are written first, and both tables follow from them. The days come last: a day
+    that exists is never opened again, so its sessions must be in place by then.
     """
+    decision = books.decision_label(label, "sale_sessions", "sale_days")
     outcomes, days, sessions = side_by_side(
         books.spark,
-        partial(books.output("request_outcomes").replace, request_outcomes(books), label),
+        partial(books.output("request_outcomes").replace, request_outcomes(books), decision),
         partial(books.own_copy, "sale_days"),
         partial(books.own_copy, "sale_sessions"),
     )
-    refused = outcomes.where(F.col("outcome") != "created").select("request_id", "outcome")
-    days.append(created_days(outcomes), label)
-    sessions.append(created_sessions(outcomes), label)
-    books.output("refused_requests").replace(
-        books["day_requests"].join(refused, "request_id"), label
+    refusals = outcomes.where(F.col("outcome") != "created").select("request_id", "outcome")
+    refused = books["day_requests"].join(refusals, "request_id")
+    side_by_side(
+        books.spark,
+        partial(books.output("refused_requests").replace, refused, decision),
+        partial(sessions.append, created_sessions(outcomes), label),
     )
+    days.append(created_days(outcomes), label)
     return outcomes
 
 
@@ -173,9 +176,10 @@ def catalogue_lots(books: OpenBooks, label: str, species: Sequence[str] = SPECIE
 def _load(books: OpenBooks, label: str, judged: DataFrame, load: _Load) -> DataFrame:
     """Stage the lines, then send each to one place: the table, the rejected or the skipped."""
     stored_keys = load.stored_keys(books[load.table])
+    decision = books.decision_label(label, load.table)
 
     def keep(state: str, lines: DataFrame) -> DataFrame:
-        return books.output(f"{state}_{load.lines}").replace(lines, label)
+        return books.output(f"{state}_{load.lines}").replace(lines, decision)
 
     def choose_lines() -> tuple[DataFrame, DataFrame]:
         staged = keep("staged", judged)

@@ -16,7 +16,7 @@ from lotledger.plans.feeds import inserted_lots
 from lotledger.plans.parties import clients, registrations
 from lotledger.schemas import LOTS, MONEY, REGISTRATION_KEY, REGISTRATIONS, ddl
 from lotledger.session import side_by_side
-from lotledger.sources.books import OpenBooks
+from lotledger.sources.books import OPENING, OpenBooks
 from lotledger.sources.tables import VersionedTable
 
 _CLIENT_ID = {"client_id": "string"}
@@ -33,8 +33,8 @@ class Ledger:
 
     def open(self) -> None:
         """Post the stored lots as the opening balances, unless that has been done."""
-        if not self.has("opening"):
-            self.post(self._books["lots"], "opening")
+        if not self.has(OPENING):
+            self.post(self._books["lots"], OPENING)
 
     def has(self, label: str) -> bool:
         return self._numbers.has(label) and self._people.has(label)
@@ -76,8 +76,8 @@ class SalesDesk:
         side_by_side(
             self._books.spark,
             partial(self._books.own_copy, "lots"),
-            partial(self._numbers.replace, numbers, "opening"),
-            partial(self._people.replace, people, "opening"),
+            partial(self._numbers.replace, numbers, OPENING),
+            partial(self._people.replace, people, OPENING),
         )
 
     def has(self, label: str) -> bool:

@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterable, Sequence
 from copy import copy
-from functools import cache, partial
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_folder
 from lotledger.sources.tables import VersionedTable
 
+# Labels the write that gives a table its starting rows.
+OPENING = "opening"
+
 
 class SchemaMismatch(ValueError):
     """A table's columns or types are not the declared ones."""
@@ -26,19 +29,21 @@ class CountMismatch(RuntimeError):
 class Books:
     """The tables in ``data_dir``, read lazily and as stored, under their declared schemas.
 
-    A table is either ``<name>.parquet``, a file or a folder of files, or ``<name>`` as a job wrote
-    it.
+    A table is ``<name>`` if a job has written one there, and otherwise ``<name>.parquet``, a
+    delivered file or folder of files.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self._stand_ins: dict[str, DataFrame] = {}
-        # Listing a table's files once gives all of a job's uses of it the same rows.
-        self._delivered = cache(self._read)
+        self._delivered: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._stand_ins[name] if name in self._stand_ins else self._delivered(name)
+        if name in self._stand_ins:
+            return self._stand_ins[name]
+        written = self._written(name)
+        return written.read().select(*TABLES[name]) if written.exists() else self.delivered(name)
 
     def with_tables(self, **stand_ins: DataFrame) -> Self:
         """The same books with these DataFrames in place of the stored tables of their names."""
@@ -47,26 +52,28 @@ class Books:
         return books
 
     def path(self, name: str) -> str:
-        """Where a table is stored."""
-        for path in (f"{self.data_dir}/{name}.parquet", f"{self.data_dir}/{name}"):
-            if Location(self.spark, path).exists():
-                return path
-        raise FileNotFoundError(f"{self.data_dir} has no table {name}")
+        """Where a table is delivered."""
+        return f"{self.data_dir}/{name}.parquet"
+
+    def delivered(self, name: str) -> DataFrame:
+        """A table as delivered. Its files are listed once, so every use sees the same rows."""
+        if name not in self._delivered:
+            reader = self.spark.read.schema(ddl(TABLES[name]))
+            self._delivered.setdefault(name, reader.parquet(self.path(name)))
+        return self._delivered[name]
 
     def check(self, *names: str) -> None:
         """Refuse tables whose files don't have exactly the declared columns and types."""
         side_by_side(self.spark, *(partial(self._check, name) for name in names))
 
-    def _read(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if path.endswith(".parquet"):
-            return self.spark.read.schema(ddl(TABLES[name])).parquet(path)
-        return VersionedTable(self.spark, path).read().select(*TABLES[name])
+    def _written(self, name: str) -> VersionedTable:
+        """The table as a job has written it, if one has."""
+        return VersionedTable(self.spark, f"{self.data_dir}/{name}")
 
     def _check(self, name: str) -> None:
-        path = self.path(name)
-        plain = path.endswith(".parquet")
-        stored = self.spark.read.parquet(path, mergeSchema=True) if plain else self[name]
+        if self._written(name).exists():
+            return
+        stored = self.spark.read.parquet(self.path(name), mergeSchema=True)
         declared, found = TABLES[name], dict(stored.dtypes)
         faults = [
             f"{column} is {found.get(column, 'absent')}, not {declared.get(column, 'absent')}"
@@ -89,12 +96,6 @@ class OpenBooks(Books):
         self.out_dir = out_dir or scratch_folder(spark)
         self._outputs: dict[str, VersionedTable] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
-        written = self.output(name)
-        if name in self._stand_ins or not written.exists():
-            return super().__getitem__(name)
-        return written.read().select(*TABLES[name])
-
     def output(self, name: str) -> VersionedTable:
         """A table of the output folder, written or not."""
         if name not in self._outputs:
@@ -105,7 +106,7 @@ class OpenBooks(Books):
         """The output's copy of an input table. It is made once; later runs only add to it."""
         table = self.output(name)
         if not table.exists():
-            table.replace(self[name], "opening")
+            table.replace(self[name], OPENING)
         return table
 
     def publish(self, label: str = "", /, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -121,6 +122,18 @@ class OpenBooks(Books):
 
     def state_label(self, job: str, tables: Sequence[str], *parameters: object) -> str:
         """A label for what is derived from these tables: it changes whenever one of them does."""
-        written = [self.output(name).versions[-1:] for name in tables]
-        delivered = [name for name in tables if not self.output(name).exists()]
-        return self.run_label(job, delivered, written, *parameters)
+        newest = {name: self._written(name).versions[-1:] for name in tables}
+        delivered = [name for name in tables if not newest[name]]
+        return self.run_label(job, delivered, newest, *parameters)
+
+    def decision_label(self, label: str, *tables: str) -> str:
+        """A label for what a run decides to do to these tables.
+
+        The run's own writes leave it as it is, so a resumed run carries out the decision that it
+        had made. If another run has written to them in between, it changes and so decides afresh.
+        """
+        earlier = (write for name in tables for write in self.output(name).versions_before(label))
+        return f"{label}-after{sum(write.label != OPENING for write in earlier)}"
+
+    def _written(self, name: str) -> VersionedTable:
+        return self.output(name) if self.output(name).exists() else super()._written(name)

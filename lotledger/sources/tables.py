@@ -64,6 +64,11 @@ class VersionedTable:
         """Whether a write with this label was committed."""
         return self._labelled(label) is not None
 
+    def versions_before(self, label: str) -> list[Version]:
+        """The writes that came before the one with this label; all of them if there is none."""
+        limit = self._labelled(label)
+        return [version for version in self.versions if limit is None or version < limit]
+
     def folder(self, version: Version) -> str:
         return f"{self.path}/{version.folder_name}"
 
@@ -156,8 +161,7 @@ class VersionedTable:
 
     def _live_versions(self, before: str = "") -> list[Version]:
         """The last full version and those after it."""
-        limit = self._labelled(before)
-        versions = [version for version in self.versions if limit is None or version < limit]
+        versions = self.versions_before(before)
         starts = [index for index, version in enumerate(versions) if version.kind == "full"]
         return versions[starts[-1] :] if starts else []
 

@@ -16,6 +16,7 @@ from lotledger.plans.intake import lines_to_add, lot_keys, presale_lots, with_se
 from lotledger.plans.parties import clients, registrations
 from lotledger.schemas import REGISTRATION_KEY
 from lotledger.session import side_by_side
+from lotledger.sources.books import OPENING
 from lotledger.sources.uploads import invalid_lines, judge_lines, layouts_of, valid_lines
 from lotledger.streaming.runner import StreamJob
 
@@ -53,7 +54,7 @@ def stream_attendance(
     stored, client_ids = registrations(books), clients(books).select("client_id")
     deciding = books.output("live_registration_changes")
     attendance = books.output("live_attendance")
-    attendance.replace(with_attendance(client_ids, books, as_of), "opening")
+    attendance.replace(with_attendance(client_ids, books, as_of), OPENING)
 
     def recount_holders(changed: DataFrame, label: str) -> None:
         earlier = deciding.read_or_empty(changed.schema, before=label).select(*stored.columns)

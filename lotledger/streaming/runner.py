@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schemas import TABLES, ddl
 from lotledger.session import configured, is_local
-from lotledger.sources.books import Books, OpenBooks
+from lotledger.sources.books import OpenBooks
 from lotledger.sources.files import Location
 from lotledger.sources.tables import VersionedTable
 
@@ -43,12 +43,12 @@ class StreamJob:
     def feed(self, table: str) -> DataFrame:
         """A table as a stream of its files, under its declared schema.
 
-        If ``<table>.parquet`` is a folder, it is read in place and new files may land in it. Any
-        other table is a backfill, which is cut once into a few files.
+        If ``<table>.parquet`` is a folder, it is read in place and new files may land in it. A
+        single file is a backfill, which is cut once into several.
         """
         spark, schema = self.books.spark, ddl(TABLES[table])
         folder = self.books.path(table)
-        if not (folder.endswith(".parquet") and Location(spark, folder).is_folder()):
+        if not Location(spark, folder).is_folder():
             folder = self._backfill_folder(table)
         files = len(spark.read.schema(schema).parquet(folder).inputFiles())
         per_batch = min(max(files // MIN_BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
@@ -99,7 +99,7 @@ class StreamJob:
                 f"{table} changed after its backfill began; to stream new rows, deliver them "
                 f"as new files in a folder {table}.parquet"
             )
-        rows = Books(self.books.spark, self.books.data_dir)[table]
+        rows = self.books.delivered(table)
         files = MIN_BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         copy.replace(rows.repartition(files), label)
         return copy.folder(copy.versions[-1])

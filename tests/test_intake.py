@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lotledger import jobs, reports
+from lotledger.jobs.intake import INTAKE_TABLES
 from tests.support import (
     NOON,
     assert_matches_statement,
@@ -50,12 +51,21 @@ def data_dir(tmp_path_factory) -> str:
     return write_books(tmp_path_factory.mktemp("pending"), **YARD, **PENDING)
 
 
-def test_a_stop_between_days_and_sessions_is_made_good(spark, data_dir, out_dir):
-    with stopping_before_commit("sale_sessions", "create_auction"):
+@pytest.fixture
+def redelivered_dir(tmp_path) -> str:
+    """The same input as another delivery, which makes a run of its own."""
+    return write_books(tmp_path / "again", **YARD, **PENDING)
+
+
+@pytest.mark.parametrize("next_input", ["data_dir", "redelivered_dir"])
+def test_a_stop_between_sessions_and_days_is_made_good(
+    spark, data_dir, out_dir, request, next_input
+):
+    with stopping_before_commit("sale_days", "create_auction"):
         jobs.create_auction(spark, data_dir, out_dir=out_dir)
-    assert stored(spark, out_dir, "sale_days").count() == 4
+    assert stored(spark, out_dir, "sale_sessions").count() == 8
 
-    jobs.create_auction(spark, data_dir, out_dir=out_dir)
+    jobs.create_auction(spark, request.getfixturevalue(next_input), out_dir=out_dir)
     assert stored(spark, out_dir, "sale_days").count() == 4
     assert lines_of(stored(spark, out_dir, "sale_sessions").where("day_id > 1620")) == [
         "C1621 1621 cattle 12:00:00",
@@ -65,6 +75,20 @@ def test_a_stop_between_days_and_sessions_is_made_good(spark, data_dir, out_dir)
     assert lines_of(refused) == ["2 duplicate", "3 exists", "4 unknown_type"]
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [(jobs.create_auction, "sale_sessions", 8), (jobs.load_presale_lots, "lots", 7)],
+)
+def test_a_stopped_run_adds_nothing_that_another_has_added_since(
+    spark, data_dir, redelivered_dir, out_dir, job, table, rows
+):
+    with stopping_before_commit(table, job.__name__):
+        job(spark, data_dir, out_dir=out_dir)
+    job(spark, redelivered_dir, out_dir=out_dir)
+    job(spark, data_dir, out_dir=out_dir)
+    assert stored(spark, out_dir, table).count() == rows
+
+
 def test_a_day_opened_by_hand_exists_from_then_on(spark, yard_dir, out_dir):
     def open_day(lot_type: str) -> list[str]:
         day = {"day_id": 1621, "sale_date": date(2020, 9, 27), "lot_type": lot_type}
@@ -135,3 +159,11 @@ def test_closing_survives_a_stop_at_every_stage_and_a_rerun(spark, data_dir, out
     files = set(Path(out_dir).rglob("*"))
     assert lines_of(jobs.close_books(spark, data_dir, out_dir=out_dir)) == closed
     assert set(Path(out_dir).rglob("*")) == files
+
+
+def test_the_next_close_needs_only_what_is_new(spark, data_dir, tmp_path, out_dir):
+    jobs.close_books(spark, data_dir, out_dir=out_dir)
+    news = YARD | dict.fromkeys(INTAKE_TABLES)
+    news["lot_changes"] = [change(3, "delete", lot("S1621", 1))]
+    closed = jobs.close_books(spark, write_books(tmp_path / "news", **news), out_dir=out_dir)
+    assert lines_of(closed)[::3] == ["GUS01 Gus 46400.74 - 3", "NEW04 Noor - - 1"]
