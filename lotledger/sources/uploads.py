@@ -19,6 +19,8 @@ from lotledger.functions.csv_fields import (
 
 LINE_KEY = ["upload_id", "line_no"]
 
+_LINES_PER_SHARE = 1000
+
 
 @dataclass(frozen=True)
 class Field:
@@ -119,8 +121,10 @@ def judge_lines(files: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
     """
     used = set(chain.from_iterable(layout.names for layout in layouts.values()))
     fields = {name: field for name, field in FIELDS.items() if name in used}
-    texts = _field_texts(data_lines(files.where(F.col("kind").isin(*layouts))), layouts, [*fields])
-    typed = texts.withColumns(
+    # Parsing a line costs far more than moving it, so a long file is shared among tasks first.
+    lines = data_lines(files.where(F.col("kind").isin(*layouts)))
+    lines = lines.repartition("upload_id", F.floor(F.col("line_no") / _LINES_PER_SHARE))
+    typed = _field_texts(lines, layouts, [*fields]).withColumns(
         {name: field.convert(F.col(f"{name}_text")) for name, field in fields.items()}
     )
     faults = [

@@ -78,9 +78,28 @@ def stream_walk_in_purchases(
     over ``salts`` keys by hand; that number must stay the same for the life of ``out_dir``.
     """
     job = StreamJob("walk_in_purchases", spark, data_dir, out_dir, follow)
-    purchases = (
-        job.feed("lot_changes")
-        .where((F.col("op") != "delete") & F.col("buyer_no").isNotNull())
+    leeway = timedelta(hours=hours)
+    purchases = _purchases(job.feed("lot_changes"), salts)
+    walk_ins = _walk_ins(job.feed("registration_changes"), leeway, salts)
+    delay = F.col("registered_at") - F.col("bought_at")
+    pairs = (
+        purchases.join(walk_ins, ["day_id", "client_no", "bought_on", "salt"])
+        .where(F.abs(delay) <= leeway)
+        .select(
+            "lot_change_id",
+            "registration_change_id",
+            *LOT_KEY,
+            "client_id",
+            (delay > timedelta(0)).alias("registered_after"),
+        )
+    )
+    return job.maintain(job.books.output("live_walk_in_purchases"), pairs)
+
+
+def _purchases(lot_changes: DataFrame, salts: int) -> DataFrame:
+    """Each change that names a buyer, once, under its date and one salt."""
+    return (
+        lot_changes.where((F.col("op") != "delete") & F.col("buyer_no").isNotNull())
         .select(
             F.col("change_id").alias("lot_change_id"),
             F.col("changed_at").alias("bought_at"),
@@ -90,11 +109,16 @@ def stream_walk_in_purchases(
             F.col("buyer_no").alias("client_no"),
         )
         .dropDuplicates(["lot_change_id"])
-        .withColumn("salt", F.pmod(F.hash("lot_change_id"), F.lit(salts)))
+        .withColumn("bought_on", F.col("bought_at").cast("date"))
+        .withColumn("salt", F.pmod(F.xxhash64("lot_change_id"), F.lit(salts)))
     )
-    walk_ins = (
-        job.feed("registration_changes")
-        .where(F.col("op") == "insert")
+
+
+def _walk_ins(registration_changes: DataFrame, leeway: timedelta, salts: int) -> DataFrame:
+    """Each new registration under every salt and every date on which a purchase could match it."""
+    first, last = ((F.col("registered_at") + step).cast("date") for step in (-leeway, leeway))
+    return (
+        registration_changes.where(F.col("op") == "insert")
         .select(
             F.col("change_id").alias("registration_change_id"),
             F.col("changed_at").alias("registered_at"),
@@ -103,21 +127,9 @@ def stream_walk_in_purchases(
             "client_no",
         )
         .dropDuplicates(["registration_change_id"])
+        .withColumn("bought_on", F.explode(F.sequence(first, last)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    delay = F.col("registered_at") - F.col("bought_at")
-    pairs = (
-        purchases.join(walk_ins, ["day_id", "client_no", "salt"])
-        .where(F.abs(delay) <= timedelta(hours=hours))
-        .select(
-            "lot_change_id",
-            "registration_change_id",
-            *LOT_KEY,
-            "client_id",
-            (delay > timedelta(0)).alias("registered_after"),
-        )
-    )
-    return job.maintain(job.books.output("live_walk_in_purchases"), pairs)
 
 
 def _session_totals(lots: DataFrame) -> DataFrame:
