@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import UnionType
@@ -21,6 +22,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then show its first rows or save all of them."""
     options = vars(build_parser().parse_args(arguments))
     command, data_dir, save, rows = map(options.pop, ("command", "data_dir", "save", "rows"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lotledger").setLevel(logging.INFO)
     result = command(build_session(), data_dir, **options)
     if save:
         result.write.parquet(save)

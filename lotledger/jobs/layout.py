@@ -1,14 +1,14 @@
 """A copy of the lot table in key order, which does the work of an index.
 
-Parquet records the least and greatest value of each row group and page. Once rows are sorted by
-session and lot number, a filter on both skips everything that can't hold the key.
+Once rows are sorted by session and lot number, each file holds one range of keys. A small table of
+those ranges tells a lookup which files to open, and Parquet's own statistics which pages to read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import parse_number, text_key, with_text_keys
@@ -20,7 +20,7 @@ from lotledger.sources.books import CountMismatch, OpenBooks
 
 def clustered_write(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``clustered_lots``, one folder per species in key order, and sum up each session."""
-    lots = clustered_lots(OpenBooks(spark, data_dir, out_dir))
+    lots, _ = _current_layout(OpenBooks(spark, data_dir, out_dir))
     return lots.groupBy("species", "session_id").agg(
         F.count("*").alias("lots"),
         F.min("lot_no").alias("first_lot"),
@@ -40,15 +40,25 @@ def lot_lookup(
 
     The layout in ``out_dir`` is used if it is up to date, and built first if it isn't.
     """
-    return find_lots(clustered_lots(OpenBooks(spark, data_dir, out_dir)), keys)
-
-
-def clustered_lots(books: OpenBooks) -> DataFrame:
-    """The key-ordered copy of the current lots, which is written if they have changed.
-
-    No two files share a key, so all copies of one lot lie in one file.
+    lots, ranges = _current_layout(OpenBooks(spark, data_dir, out_dir))
+    # Only the arguments are respelled, so that the tests below reach the scan.
+    wanted = [
+        (text_key(F.lit(session)), F.lit(parse_number(number)).cast("bigint"))
+        for session, number in keys
+    ]
+    may_hold = _any(F.struct(*key).between(F.col("first"), F.col("last")) for key in wanted)
+    # A key lies in the range of one file of each species at most.
+    files = [file.file_name for file in ranges.where(may_hold).collect()]
+    is_wanted = _any((lots.session_id == session) & (lots.lot_no == no) for session, no in wanted)
+    return lots.where(F.col("_metadata.file_name").isin(files) & is_wanted)
+
+
+def _current_layout(books: OpenBooks) -> tuple[DataFrame, DataFrame]:
+    """The key-ordered lots and the key range of each file, written anew if the lots have changed.
+
+    No two files of a species share a key, so all copies of one lot lie in one file.
     """
-    lots = books["lots"]
+    lots, label = books["lots"], books.state_label("layout", ["lots"])
 
     def verify(written: DataFrame) -> None:
         read, kept = side_by_side(books.spark, lots.count, written.count)
@@ -57,20 +67,15 @@ def clustered_lots(books: OpenBooks) -> DataFrame:
 
     order = ["species", *LOT_KEY]
     ordered = with_text_keys(lots, "session_id").repartitionByRange(*order)
-    return books.output("clustered_lots").refresh(
-        ordered.sortWithinPartitions(*order),
-        books.state_label("layout", ["lots"]),
-        partition_by=["species"],
-        verify=verify,
+    clustered = books.output("clustered_lots").refresh(
+        ordered.sortWithinPartitions(*order), label, partition_by=["species"], verify=verify
     )
+    key = F.struct(*LOT_KEY)
+    ranges = clustered.groupBy("species", "_metadata.file_name").agg(
+        F.min(key).alias("first"), F.max(key).alias("last")
+    )
+    return clustered, books.output("clustered_lot_ranges").refresh(ranges, label)
 
 
-def find_lots(clustered: DataFrame, keys: Sequence[tuple[str, str]]) -> DataFrame:
-    """The rows with these keys. Only the arguments are respelled, so the test reaches the scan."""
-    numbered = ((session, parse_number(number)) for session, number in keys)
-    matches = (
-        (F.col("session_id") == text_key(F.lit(session))) & (F.col("lot_no") == lot_no)
-        for session, lot_no in numbered
-        if lot_no is not None
-    )
-    return clustered.where(reduce(or_, matches, F.lit(False)))
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))

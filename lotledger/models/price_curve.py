@@ -64,24 +64,28 @@ class PriceCurve:
         return priced.select(*rows.columns, payable.alias(name))
 
 
-def fit_price_curve(lots: DataFrame, traits: Sequence[str], before: date) -> PriceCurve:
-    """Learn from the lots with a positive ``unit_price`` and a ``sale_date`` before a date."""
-    cell = ["species", *traits, "month"]
+def monthly_prices(lots: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The ``median`` of the positive unit prices, and their ``lots``, by month and traits."""
+    cell = ["species", *traits, "sale_month"]
     by_price = (
-        lots.where((F.col("sale_date") < before) & (F.col("unit_price") > 0))
-        .withColumn("month", F.trunc("sale_date", "month"))
+        lots.where(F.col("unit_price") > 0)
+        .withColumn("sale_month", F.trunc("sale_date", "month"))
         .groupBy(*cell, "unit_price")
         .count()
     )
-    medians = medians_of_counts(by_price, cell, "unit_price", F.sum("count").alias("lots"))
+    return medians_of_counts(by_price, cell, "unit_price", F.sum("count").alias("lots"))
+
+
+def fit_price_curve(medians: DataFrame, traits: Sequence[str], origin: date) -> PriceCurve:
+    """Learn from ``monthly_prices``. The trend is measured from ``origin``."""
     log_price = F.log("median")
     usual = {name: F.avg(F.when(F.col("species") == name, log_price)) for name in SPECIES}
     cells, levels = checkpoint_measured(medians, lots=F.sum("lots"), **usual)
     lots_seen = levels.pop("lots")
     if not lots_seen:
-        return PriceCurve(traits, before, levels)
+        return PriceCurve(traits, origin, levels)
 
-    timing = _timing("month", before)
+    timing = _timing("sale_month", origin)
     examples = cells.withColumns(
         {"terms": F.array(*map(_term, traits)), **timing, "label": log_price - _level(levels)}
     )
@@ -99,7 +103,7 @@ def fit_price_curve(lots: DataFrame, traits: Sequence[str], before: date) -> Pri
     terms, _, regression = Pipeline(stages=stages).fit(examples).stages
     weights = regression.coefficients.toArray().tolist()
     effects = dict(zip(terms.vocabulary, weights[len(timing) :]))
-    return PriceCurve(traits, before, levels, dict(zip(timing, weights)), effects)
+    return PriceCurve(traits, origin, levels, dict(zip(timing, weights)), effects)
 
 
 def _level(levels: dict[str, float | None]) -> Column:

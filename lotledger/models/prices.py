@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.ids import with_text_keys
 from lotledger.models.chances import with_probability
-from lotledger.models.price_curve import fit_price_curve
-from lotledger.operators.medians import medians
+from lotledger.models.price_curve import PriceCurve, fit_price_curve, monthly_prices
 from lotledger.period import TRAINING_END
 from lotledger.plans.parties import unit_priced_lots, with_sale_date
 from lotledger.schemas import LOT_KEY
 from lotledger.sources.books import Books
+from lotledger.sources.scratch import checkpoint
 
 CATALOGUE_TRAITS = ("breed", "sex", "age")
 
@@ -22,7 +22,7 @@ def price_model(
 ) -> DataFrame:
     """Estimate the unit price of later lots from their catalogue entry and their date."""
     lots = unit_priced_lots(Books(spark, data_dir))
-    curve = fit_price_curve(lots, CATALOGUE_TRAITS, training_end)
+    curve = _catalogue_curve(lots, training_end)
     later = lots.where(F.col("sale_date") >= training_end)
     priced = curve.with_expected_price(later, "sale_date", "predicted_price")
     return priced.select(*LOT_KEY, "species", "unit_price", "predicted_price")
@@ -35,7 +35,7 @@ def pass_in_model(
     books = Books(spark, data_dir)
     offered = books["lots"].where((F.col("reserve") > 0) & F.col("passed_in").isNotNull())
     lots = with_sale_date(with_text_keys(offered, "breed"), books)
-    curve = fit_price_curve(lots, CATALOGUE_TRAITS, training_end)
+    curve = _catalogue_curve(lots, training_end)
 
     # Squashing keeps a mistyped reserve from steering the fit; rounding lets examples be merged.
     margin = F.round(F.tanh(F.log(F.col("reserve") / F.col("expected_price"))), 3)
@@ -55,15 +55,21 @@ def price_forecast(
     ``actual_price`` shows what the month brought, where that is known.
     """
     lots = unit_priced_lots(Books(spark, data_dir)).where(F.col("breed").isNotNull())
-    curve = fit_price_curve(lots, ["breed"], training_end)
-
+    prices = checkpoint(monthly_prices(lots, ["breed"]))
     first_month = training_end.replace(day=1)
+    history = prices.where(F.col("sale_month") < first_month)
+    curve = fit_price_curve(history, ["breed"], first_month)
+
     horizon = F.array(*(F.add_months(F.lit(first_month), ahead) for ahead in range(months)))
-    series = lots.where(F.col("sale_date") < training_end).select("species", "breed").distinct()
+    series = history.select("species", "breed").distinct()
     wanted = series.withColumn("sale_month", F.explode(horizon))
-
-    later = lots.where(F.col("sale_date") >= first_month)
-    by_month = later.withColumn("sale_month", F.trunc("sale_date", "month"))
-    known = wanted.join(medians(by_month, wanted.columns, "unit_price"), wanted.columns, "left")
-    actual = known.select(*wanted.columns, F.col("median").cast("double").alias("actual_price"))
+    actual = wanted.join(prices, wanted.columns, "left").select(
+        *wanted.columns, F.col("median").cast("double").alias("actual_price")
+    )
     return curve.with_expected_price(actual, "sale_month", "forecast_price")
+
+
+def _catalogue_curve(lots: DataFrame, training_end: date) -> PriceCurve:
+    earlier = lots.where(F.col("sale_date") < training_end)
+    prices = monthly_prices(earlier, CATALOGUE_TRAITS)
+    return fit_price_curve(prices, CATALOGUE_TRAITS, training_end)

@@ -11,7 +11,7 @@ from lotledger.operators.joins import attach
 from lotledger.sources.scratch import checkpoint, checkpoint_measured
 
 # Iterations in one plan share one shuffle of the edges, but a long plan is slow to optimise.
-_ITERATIONS_PER_CHECKPOINT = 5
+_ITERATIONS_PER_CHECKPOINT = 10
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from lotledger.sources.scratch import checkpoint
 # Items with one text are paired in tiles of about this many by this many, spread over all tasks.
 TILE_SIZE = 500
 
+_CHUNK_LENGTH = 512
+
 
 def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` whose ``text`` is equal or one edit apart, with the ``distance``.
@@ -32,8 +34,8 @@ def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataF
         _one_edit_candidates(texts)
         .join(_suffixed(texts, "a"), "text_id_a")
         .join(_suffixed(texts, "b"), "text_id_b")
-        .withColumn("distance", F.levenshtein("text_a", "text_b", 1))
-        .where(F.col("distance") == 1)
+        .where(_differ_only_after(F.col("before"), F.col("text_a"), F.col("text_b")))
+        .withColumn("distance", F.lit(1))
     )
 
     pairs = equal.union(near.select(*link))
@@ -54,21 +56,54 @@ def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     replacement, and a character against a gap an insertion. So every match is a true pair but for
     hash collisions, and no hash is shared by more texts than the alphabet has letters.
     """
-    before, skipped = F.shiftright("place", 1), F.col("place") % 2
-    every_place = F.explode(F.sequence(F.lit(0), 2 * F.length("text")))
-    places = _spread(texts, "text_id").withColumn("place", every_place)
-    rest = F.xxhash64(before, F.left("text", before), F.substr("text", before + skipped + 1))
+    text, length = F.col("text"), F.col("length")
+    places = (
+        _spread(texts, "text_id")
+        .withColumns({"length": F.length(text), "reversed": F.reverse(text)})
+        .withColumns({"forwards": _chunks(text), "backwards": _chunks(F.col("reversed"))})
+        .withColumn("place", F.explode(F.sequence(F.lit(0), 2 * length)))
+    )
+    # Even places are gaps and odd ones characters.
+    before, after = F.shiftright("place", 1), F.shiftright(2 * length - F.col("place"), 1)
+    rest = F.xxhash64(_start_hash("forwards", before), _start_hash("backwards", after))
     # Spark takes exploded rows to be as small as their source, and might try to broadcast them.
-    variants = places.select("text_id", rest.alias("variant")).hint("merge")
+    variants = places.select("text_id", rest, before).hint("merge")
+    key = ["rest", "before"]
     return (
-        variants.toDF("text_id_a", "variant")
-        .join(variants.toDF("text_id_b", "variant"), "variant")
+        variants.toDF("text_id_a", *key)
+        .join(variants.toDF("text_id_b", *key), key)
         .where(F.col("text_id_a") < F.col("text_id_b"))
-        .select("text_id_a", "text_id_b")
-        .distinct()
+        .groupBy("text_id_a", "text_id_b")
+        .agg(F.min("before").alias("before"))
+    )
+
+
+def _differ_only_after(before: Column, a: Column, b: Column) -> Column:
+    """Whether two texts are the same but for one place, which follows so many characters."""
+    after = F.greatest(F.length(a), F.length(b)) - before - 1
+    return (
+        (F.abs(F.length(a) - F.length(b)) <= 1)
+        & (F.left(a, before) == F.left(b, before))
+        & (F.right(a, after) == F.right(b, after))
     )
 
 
+def _chunks(text: Column) -> Column:
+    """A text in chunks, each with a hash of all that comes before it."""
+
+    def chunk(start: Column) -> Column:
+        characters = F.substr(text, start + 1, F.lit(_CHUNK_LENGTH))
+        return F.struct(F.xxhash64(F.left(text, start)).alias("before"), characters.alias("own"))
+
+    return F.transform(F.sequence(F.lit(0), F.length(text), F.lit(_CHUNK_LENGTH)), chunk)
+
+
+def _start_hash(chunks: str, length: Column) -> Column:
+    """A hash of the first so many characters that reads one chunk, however long the text is."""
+    chunk = F.get(chunks, (length / _CHUNK_LENGTH).cast("int"))
+    return F.xxhash64(chunk.before, F.left(chunk.own, length % _CHUNK_LENGTH))
+
+
 def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
     """Every pair of sets with enough Jaccard ``similarity``, and how many tokens are ``shared``.
 

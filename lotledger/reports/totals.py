@@ -13,6 +13,7 @@ from lotledger.functions.ids import LOT_TYPES, SPECIES, lot_type_of, parse_lot_t
 from lotledger.functions.money import add_amounts, money_sum, or_zero
 from lotledger.operators.joins import attach
 from lotledger.sources.books import Books
+from lotledger.sources.scratch import checkpoint
 
 ROLES = ("seller", "buyer")
 
@@ -91,7 +92,7 @@ def seller_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
     sheep with all other cattle.
     """
     counts = (F.count_if(F.col("species") == species).alias(species) for species in SPECIES)
-    by_seller = Books(spark, data_dir)["lots"].groupBy("seller_no").agg(*counts)
+    by_seller = checkpoint(Books(spark, data_dir)["lots"].groupBy("seller_no").agg(*counts))
     all_cattle, all_sheep = (by_seller.agg(F.sum(species)).scalar() for species in SPECIES)
     cattle, sheep = F.col("cattle"), F.col("sheep")
     return by_seller.where(F.col("seller_no").isNotNull()).select(

@@ -6,6 +6,7 @@ A table takes one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from lotledger.sources.files import Location
 
+logger = logging.getLogger(__name__)
+
 COMMIT_FILE = "_commit.json"
 
 # After this many upserts the table is written out whole, which bounds what a reader must merge.
@@ -153,6 +156,7 @@ class VersionedTable:
         description = {"schema": rows.schema.jsonValue(), "key": list(key)}
         self._commit_file(version).create_text(json.dumps(description))
         self.versions.append(version)
+        logger.info("committed %s", self.folder(version))
         return written
 
     def _labelled(self, label: str) -> Version | None:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: file feeds, a checkpoint, and sinks that take a batch once."""
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A query copies the session's settings as it starts, so only one may borrow them at a time.
+_STARTING = Lock()
+
 
 class StreamJob:
     """One streaming query, with its checkpoint beside its tables in the output folder.
@@ -61,7 +65,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.books.out_dir}/checkpoints/{self.name}")
             .foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
         )
-        with configured(self.books.spark, _state_defaults(self.books.spark)):
+        with _STARTING, configured(self.books.spark, _state_defaults(self.books.spark)):
             query = (writer if self._follow else writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()

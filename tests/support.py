@@ -126,13 +126,14 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns, types and rows that the named statement gives."""
+def assert_matches_statement(result: DataFrame, data_dir: str, name: str) -> int:
+    """The result has the columns, types and rows that the statement gives. Returns their number."""
     found, expected = result.toArrow(), run_sql(data_dir, statement(name))
     shape, expected_shape = _shape(found), _shape(expected)
     assert shape == expected_shape, f"{shape} is not {expected_shape}"
     for row, expected_row in zip(rows_of(found), rows_of(expected)):
         assert all(map(_same, row, expected_row)), f"{row} is not {expected_row}"
+    return found.num_rows
 
 
 def _shape(table: pa.Table) -> str:

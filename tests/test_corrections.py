@@ -5,6 +5,7 @@ from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from lotledger import jobs
 from tests.support import (
@@ -73,14 +74,24 @@ def test_files_of_the_layout_are_sorted_and_share_no_key(
         assert all(earlier[-1] < later[0] for earlier, later in pairwise(sorted(keys)))
 
 
-def test_a_lookup_reuses_the_layout_and_pushes_its_keys_into_the_scan(
-    spark, yard_dir, out_dir, capsys
+def test_a_lookup_reuses_the_layout_and_opens_one_file(
+    spark, yard_dir, out_dir, many_partitions, capsys
 ):
     jobs.clustered_write(spark, yard_dir, out_dir=out_dir)
-    files = set(Path(out_dir).rglob("*"))
+    files = list(Path(out_dir, "clustered_lots").rglob("*.parquet"))
+    assert len(files) > 2
+    for file in files:
+        if 889 not in pq.read_table(file)["lot_no"].to_pylist():
+            # Ruined on purpose: opening it would now fail.
+            file.write_bytes(bytes(file.stat().st_size))
+
     found = jobs.lot_lookup(spark, yard_dir, out_dir=out_dir, keys=[("c1619 ", "0889")])
     assert lines_of(found.select("session_id", "lot_price")) == ["C1619 45400.74"]
-    assert set(Path(out_dir).rglob("*")) == files
-
+    assert len(list(Path(out_dir, "clustered_lots").iterdir())) == 1
     found.explain("formatted")
     assert "EqualTo(session_id,C1619), EqualTo(lot_no,889)" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keys", [[], [("C1619", "889.0")], [("C1619", "500"), ("X1", "1")]])
+def test_keys_that_match_nothing_give_no_rows(spark, yard_dir, keys):
+    assert jobs.lot_lookup(spark, yard_dir, keys=keys).isEmpty()

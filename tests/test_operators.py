@@ -91,7 +91,7 @@ def test_an_arrival_by_a_longer_but_earlier_path_opens_more_edges(frame):
     assert rows_of(found) == [("a", 0), ("b", 1), ("c", 2), ("d", 3), ("e", 4)]
 
 
-@pytest.mark.parametrize("iterations", [0, 1, 7])
+@pytest.mark.parametrize("iterations", [0, 1, 12])
 def test_page_rank_equals_the_textbook_iteration(frame, iterations):
     weights = {0: {1: 3, 2: 1}, 1: {0: 2, 3: 5}, 2: {}, 3: {}, 4: {0: 1}}
     scores = dict.fromkeys(weights, 1 / 5)
@@ -131,8 +131,8 @@ def test_one_edit_pairs_among_all_short_texts_and_a_crowd_of_equal_ones(frame):
 
 
 def test_an_edit_is_found_anywhere_in_a_long_text(frame):
-    text = "".join(random.Random(1).choices("abcdefgh", k=3000))
-    variants = [text, "x" + text, text[:1500] + "y" + text[1501:], text[:-1], "zz" + text[2:]]
+    text = "".join(random.Random(1).choices("abcdefgh", k=200 * 512))
+    variants = [text, "x" + text, text[:1024] + "y" + text[1025:], text[:-1], "zz" + text[2:]]
     found = pairs_within_one_edit(frame(enumerate(variants), "id", "text"))
     assert rows_of(found) == [(0, 1, 1), (0, 2, 1), (0, 3, 1)]
 

@@ -28,7 +28,8 @@ def written(monkeypatch) -> list[DataFrame]:
 @pytest.mark.parametrize("name", STATED)
 def test_matches_on_awkward_books(spark, awkward_dir, written, name):
     result = QUERIES[name](spark, awkward_dir)
-    assert_matches_statement(result, awkward_dir, name)
+    compared = assert_matches_statement(result, awkward_dir, name)
+    assert compared > 0
     assert not any(HAZARDS.search(plan_of(rows)) for rows in [*written, result])
 
 
