@@ -8,10 +8,12 @@ from lotledger.audits.access import (
     grant_usage,
 )
 from lotledger.audits.integrity import (
+    double_registrations,
     duplicate_clients,
     duplicate_lot_keys,
     lot_number_gaps,
     lots_profile,
+    misplaced_lots,
     orphan_references,
 )
 from lotledger.audits.revisions import catalogue_revision_diff, lot_history, report_restatement
@@ -20,6 +22,7 @@ from lotledger.audits.sales import (
     irregular_sales,
     price_outliers,
     sold_report_exclusions,
+    unbooked_catalogue_results,
 )
 
 __all__ = [
@@ -28,6 +31,7 @@ __all__ = [
     "change_permission_audit",
     "day_reconciliation",
     "denied_bursts",
+    "double_registrations",
     "duplicate_clients",
     "duplicate_lot_keys",
     "effective_privileges",
@@ -36,8 +40,10 @@ __all__ = [
     "lot_history",
     "lot_number_gaps",
     "lots_profile",
+    "misplaced_lots",
     "orphan_references",
     "price_outliers",
     "report_restatement",
     "sold_report_exclusions",
+    "unbooked_catalogue_results",
 ]

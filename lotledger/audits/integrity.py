@@ -10,7 +10,7 @@ from lotledger.functions.money import or_zero
 from lotledger.operators.ordered import with_neighbours
 from lotledger.operators.similarity import pairs_within_one_edit
 from lotledger.plans.intake import lot_keys
-from lotledger.plans.parties import clients
+from lotledger.plans.parties import clients, registrations, sessions
 from lotledger.schemas import LOT_KEY, LOTS
 from lotledger.sources.books import Books
 
@@ -84,6 +84,38 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def misplaced_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lots whose day or species is not their session's, although both links may resolve.
+
+    Numbers are looked up on the lot's own day, so a wrong one posts the sale to strangers.
+    """
+    books = Books(spark, data_dir)
+    held = sessions(books).select("session_id", "day_id", "species")
+    lots = books["lots"].select(*LOT_KEY, "lot_price", "day_id", "species")
+    compared = lots.join(
+        held.toDF("session_key", "session_day_id", "session_species"),
+        text_key("session_id") == F.col("session_key"),
+    )
+    wrong_day = F.col("day_id") != F.col("session_day_id")
+    wrong_species = F.col("species") != F.col("session_species")
+    return compared.where(wrong_day | wrong_species).drop("session_key")
+
+
+def double_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients who held several numbers on one day, each of which counts as an attendance."""
+    return (
+        registrations(Books(spark, data_dir))
+        .where(F.col("client_id").isNotNull())
+        .groupBy("day_id", "client_id")
+        .agg(
+            F.count("*").alias("numbers"),
+            F.min("client_no").alias("first_no"),
+            F.max("client_no").alias("last_no"),
+        )
+        .where(F.col("numbers") > 1)
+    )
+
+
 def duplicate_lot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots stored more than once, and what they add to balances beyond a single sale.
 

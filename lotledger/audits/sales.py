@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.ids import text_key, with_text_keys
-from lotledger.functions.money import money_sum, or_zero
-from lotledger.operators.changes import holds
-from lotledger.operators.joins import attach, broadcast_if_small
+from lotledger.functions.ids import SPECIES, text_key, with_text_keys
+from lotledger.functions.money import computed_price, money_sum, or_zero
+from lotledger.operators.changes import holds, last_per_key
+from lotledger.operators.joins import attach, broadcast_if_small, with_keys_in
 from lotledger.operators.medians import medians
+from lotledger.plans.intake import lot_keys, with_session
 from lotledger.plans.parties import (
     agents,
     checked_registrations,
@@ -19,6 +20,8 @@ from lotledger.plans.parties import (
 )
 from lotledger.schemas import LOT_KEY, MONEY
 from lotledger.sources.books import Books
+from lotledger.sources.scratch import checkpoint
+from lotledger.sources.uploads import LINE_KEY, judge_lines, layouts_of, valid_lines
 
 
 def sold_report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +92,21 @@ def irregular_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where(F.greatest(*flags)).select(*LOT_KEY, "lot_price", *flags)
 
 
+def unbooked_catalogue_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that a lot's newest catalogue line records, but for which the books hold no price.
+
+    Loading a catalogue drops its results, so these are lost unless someone keys them in.
+    """
+    books = Books(spark, data_dir)
+    lines = with_session(valid_lines(judge_lines(books["upload_files"], layouts_of(*SPECIES))))
+    result = [*LOT_KEY, *LINE_KEY, "buyer_no", "unit_price", "lot_price"]
+    priced = lines.withColumn("lot_price", computed_price()).select(*result, "passed_in")
+    is_sale = F.col("lot_price").isNotNull() & ~holds(F.col("passed_in"))
+    sales = checkpoint(last_per_key(priced, LOT_KEY, LINE_KEY).where(is_sale).select(*result))
+    booked = with_keys_in(lot_keys(sold_lots(books)), sales, LOT_KEY).distinct()
+    return sales.join(booked, LOT_KEY, "left_anti")
+
+
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 3) -> DataFrame:
     """Unit prices more than a factor away from their breed's median for the year.
 

@@ -40,10 +40,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*key).agg(first.alias("_row")).select(*key, "_row.*")
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key, found in the same way. Works on streams too."""
+    last = F.max_by(_other_columns(rows, key), F.struct(*order))
+    return rows.groupBy(*key).agg(last.alias("_row")).select(*key, "_row.*")
+
+
 def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The change that decides each key, whatever the order of arrival. Works on streams too."""
-    last = F.max_by(_other_columns(changes, key), F.struct(*CHANGE_ORDER))
-    return changes.groupBy(*key).agg(last.alias("_row")).select(*key, "_row.*")
+    """The change that decides each key, whatever the order of arrival."""
+    return last_per_key(changes, key, CHANGE_ORDER)
 
 
 def not_superseded(deciding: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
