@@ -10,12 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.money import money_sum
-from lotledger.plans.parties import (
-    checked_registrations,
-    clients,
-    known_registrations,
-    registrations,
-)
+from lotledger.plans.parties import checked_registrations, clients, registrations
 from lotledger.schemas import REGISTRATION_KEY
 from lotledger.sources.books import Books
 
@@ -43,8 +38,8 @@ def totals_by_number(lots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def postings(lots: DataFrame, books: Books) -> DataFrame:
     """What these lots add to each registration that they reach."""
-    posted = totals_by_number(lots).join(known_registrations(books), REGISTRATION_KEY)
-    return posted.select(*REGISTRATION_KEY, "client_id", *SIDES)
+    reached = totals_by_number(lots).join(registrations(books), REGISTRATION_KEY)
+    return reached.join(clients(books), "client_id").select(*REGISTRATION_KEY, "client_id", *SIDES)
 
 
 def totals_by_client(by_registration: DataFrame) -> DataFrame:

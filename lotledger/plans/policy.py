@@ -53,13 +53,15 @@ def covering_rights() -> list[Column]:
 
 def logged_events(access_log: DataFrame) -> DataFrame:
     """Each event once, with action and object in their compared spelling. Works on streams too."""
-    return access_log.select(
+    events = access_log.select(
         "event_id",
         "logged_at",
         "principal",
         F.upper("action_name").alias("action_name"),
         F.lower("object_name").alias("object_name"),
-    ).distinct()
+    )
+    # Copies are identical. A stream need only remember their id; a batch hashes whole rows faster.
+    return events.dropDuplicates(["event_id"]) if events.isStreaming else events.distinct()
 
 
 def with_verdict(actions: DataFrame, access_grants: DataFrame) -> DataFrame:

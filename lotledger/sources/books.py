@@ -102,6 +102,10 @@ class OpenBooks(Books):
             self._outputs.setdefault(name, VersionedTable(self.spark, f"{self.out_dir}/{name}"))
         return self._outputs[name]
 
+    def has_written(self, label: str) -> bool:
+        """Whether any output table that is in use holds a write with this label."""
+        return any(table.has(label) for table in self._outputs.values())
+
     def own_copy(self, name: str) -> VersionedTable:
         """The output's copy of an input table. It is made once; later runs only add to it."""
         table = self.output(name)

@@ -60,9 +60,13 @@ class StreamJob:
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Run the query, passing each micro-batch to the handler."""
+        progress = Location(self.books.spark, f"{self.books.out_dir}/checkpoints/{self.name}")
+        if self.books.has_written(f"{self.name}-0") and not progress.exists():
+            # Numbering would start again, and new batches would be taken for ones already stored.
+            raise FileNotFoundError(f"{progress.path} is lost: start afresh in a new output folder")
         writer = (
             stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", f"{self.books.out_dir}/checkpoints/{self.name}")
+            .option("checkpointLocation", progress.path)
             .foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
         )
         with _STARTING, configured(self.books.spark, _state_defaults(self.books.spark)):

@@ -78,3 +78,19 @@ def test_a_backfill_runs_in_several_batches_and_must_not_change(spark, tmp_path,
     write_books(tmp_path / "in", lot_changes=changes[:1])
     with pytest.raises(ValueError, match="changed after its backfill began"):
         streaming.stream_entry_rate(spark, data_dir, out_dir=out_dir)
+
+
+def test_tables_without_their_checkpoint_are_not_added_to(spark, yard_dir, out_dir):
+    VersionedTable(spark, f"{out_dir}/live_entry_rate").replace(spark.range(1), "entry_rate-0")
+    with pytest.raises(FileNotFoundError, match="is lost"):
+        streaming.stream_entry_rate(spark, yard_dir, out_dir=out_dir)
+
+
+@pytest.mark.parametrize(("stream", "feeds"), [case[:2] for case in STREAMS])
+def test_a_stream_with_no_files_yet_gives_no_rows(spark, tmp_path, stream, feeds):
+    data_dir = write_books(tmp_path, **dict.fromkeys(feeds))
+    for feed in feeds:
+        (tmp_path / f"{feed}.parquet").mkdir()
+    assert_matches_statement(
+        stream(spark, data_dir), write_books(tmp_path / "empty"), f"streaming/{stream.__name__}"
+    )
