@@ -30,8 +30,9 @@ _HABITS = ["absence", *(f"visits_in_{days}" for days in _RECENT_SPANS)]
 
 _KMEANS_STARTS = 3
 
-# The market's taste counts for as much as this many of a buyer's own purchases.
-_MARKET_PURCHASES = 10
+# The market's taste counts for as much as this many of a buyer's own purchases. The figure was
+# chosen on the last months of the training period.
+_MARKET_PURCHASES = 30
 
 
 def client_return_model(
@@ -87,7 +88,7 @@ def breed_recommendations(
 ) -> DataFrame:
     """Choose the breeds to advertise to each buyer: those they are most likely to buy next.
 
-    A breed scores the buyer's own purchases of it, plus a few purchases' worth of its popularity in
+    A breed scores the buyer's own purchases of it, plus some purchases' worth of its popularity in
     the species that they buy. So regulars get their favourites and newcomers the market's.
     """
     purchases = checkpoint(_purchases_by_breed(Books(spark, data_dir), training_end))

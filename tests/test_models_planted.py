@@ -131,7 +131,7 @@ def test_regulars_get_their_favourites_and_newcomers_the_best_sellers(spark, tmp
         "K2 1 RARE",
         "K2 2 DUN",
         "K3 1 DUN",
-        "K3 2 GREY",
+        "K3 2 ROAN",
         "K4 1 DOWN",
         "K4 2 DUN",
     ]
