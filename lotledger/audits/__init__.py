@@ -18,6 +18,7 @@ from lotledger.audits.integrity import (
 )
 from lotledger.audits.revisions import catalogue_revision_diff, lot_history, report_restatement
 from lotledger.audits.sales import (
+    balance_drift,
     day_reconciliation,
     irregular_sales,
     price_outliers,
@@ -27,6 +28,7 @@ from lotledger.audits.sales import (
 
 __all__ = [
     "access_log_audit",
+    "balance_drift",
     "catalogue_revision_diff",
     "change_permission_audit",
     "day_reconciliation",

@@ -10,7 +10,7 @@ from lotledger.functions.money import or_zero
 from lotledger.operators.ordered import with_neighbours
 from lotledger.operators.similarity import pairs_within_one_edit
 from lotledger.plans.intake import lot_keys
-from lotledger.plans.parties import clients, registrations, sessions
+from lotledger.plans.parties import compared_names, registrations, sessions
 from lotledger.schemas import LOT_KEY, LOTS
 from lotledger.sources.books import Books
 
@@ -152,9 +152,7 @@ def lot_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client records whose names are equal or one typo apart, ignoring case and extra spaces."""
-    name = F.regexp_replace(F.trim(F.lower("full_name")), " +", " ")
-    named = clients(Books(spark, data_dir)).select("client_id", name).toDF("id", "text")
-    pairs = pairs_within_one_edit(named.where(F.col("text") != ""))
+    pairs = pairs_within_one_edit(compared_names(Books(spark, data_dir)))
     return pairs.toDF("client_a", "client_b", "distance")
 
 

@@ -1,6 +1,6 @@
 """Sales that need a second look: untraceable, unposted, irregular or oddly priced."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import SPECIES, text_key, with_text_keys
@@ -8,6 +8,13 @@ from lotledger.functions.money import computed_price, money_sum, or_zero
 from lotledger.operators.changes import holds, last_per_key
 from lotledger.operators.joins import attach, broadcast_if_small, with_keys_in
 from lotledger.operators.medians import medians
+from lotledger.plans.balances import (
+    ACCOUNT_KEY,
+    SIDES,
+    accounts_of_both_levels,
+    postings,
+    totals_by_client,
+)
 from lotledger.plans.intake import lot_keys, with_session
 from lotledger.plans.parties import (
     agents,
@@ -95,18 +102,46 @@ def irregular_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def unbooked_catalogue_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that a lot's newest catalogue line records, but for which the books hold no price.
 
-    Loading a catalogue drops its results, so these are lost unless someone keys them in.
+    Loading a catalogue drops its results, so these are lost unless someone keys them in. A line
+    records a sale if it has a unit price and is not passed in. Its ``lot_price`` is null if a
+    quantity or weight is missing.
     """
     books = Books(spark, data_dir)
     lines = with_session(valid_lines(judge_lines(books["upload_files"], layouts_of(*SPECIES))))
     result = [*LOT_KEY, *LINE_KEY, "buyer_no", "unit_price", "lot_price"]
     priced = lines.withColumn("lot_price", computed_price()).select(*result, "passed_in")
-    is_sale = F.col("lot_price").isNotNull() & ~holds(F.col("passed_in"))
+    is_sale = F.col("unit_price").isNotNull() & ~holds(F.col("passed_in"))
     sales = checkpoint(last_per_key(priced, LOT_KEY, LINE_KEY).where(is_sale).select(*result))
     booked = with_keys_in(lot_keys(sold_lots(books)), sales, LOT_KEY).distinct()
     return sales.join(booked, LOT_KEY, "left_anti")
 
 
+def balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose stored balances differ from those worked out afresh from the lots.
+
+    Null differs from zero. A drift is stored minus fresh, with null taken as zero. Accounts that
+    only one side has are compared too.
+    """
+    books = Books(spark, data_dir)
+    posted = checkpoint(postings(books["lots"], books).drop("full_name"))
+    states = {
+        "stored": accounts_of_both_levels(books["stored_balances"], books["stored_totals"]),
+        "fresh": accounts_of_both_levels(posted, totals_by_client(posted)),
+    }
+    stored, fresh = (rows.withColumn("state", F.lit(state)) for state, rows in states.items())
+
+    def amount(state: str, side: str) -> Column:
+        return F.max(F.when(F.col("state") == state, F.col(side))).alias(f"{state}_{side}")
+
+    figures = []
+    for side in SIDES:
+        drift = or_zero(amount("stored", side)) - or_zero(amount("fresh", side))
+        figures += [*(amount(state, side) for state in states), or_zero(drift).alias(f"{side}_drift")]
+    compared = stored.union(fresh).groupBy(*ACCOUNT_KEY).agg(*figures)
+    as_stored, afresh = (F.array(*(f"{state}_{side}" for side in SIDES)) for state in states)
+    return compared.where(as_stored != afresh)
+
+
 def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 3) -> DataFrame:
     """Unit prices more than a factor away from their breed's median for the year.
 

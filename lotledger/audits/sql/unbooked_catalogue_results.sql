@@ -11,4 +11,4 @@ WITH newest AS (
 )
 SELECT session_id, lot_no, upload_id, line_no, buyer_no, unit_price, lot_price
 FROM newest ANTI JOIN {{plans/sales}} USING (session_id, lot_no)
-WHERE lot_price IS NOT NULL AND passed_in IS NOT TRUE
+WHERE unit_price IS NOT NULL AND passed_in IS NOT TRUE

@@ -5,16 +5,18 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from types import UnionType
 from typing import get_args, get_origin
 
 from lotledger import audits, jobs, models, reports, streaming
 from lotledger.session import build_session
+from lotledger.sources.typed_lots import TypedLot, parse_lot
 
 _READERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    tuple[str, str]: lambda text: text.rpartition(":")[::2],
+    TypedLot: parse_lot,
 }
 
 
@@ -67,4 +69,12 @@ def _how_to_read(annotation: type) -> dict:
         return {"nargs": "+", **_how_to_read(get_args(annotation)[0])}
     if annotation is bool:
         return {"action": "store_true"}
+    if get_origin(annotation) is tuple:
+        return {"type": partial(_read_fields, get_args(annotation))}
     return {"type": _READERS.get(annotation, annotation)}
+
+
+def _read_fields(types: Sequence[type], text: str) -> tuple:
+    """A tuple written with colons, as in ``C1619:101``."""
+    fields = zip(types, text.rsplit(":", len(types) - 1), strict=True)
+    return tuple(_READERS.get(kind, kind)(field) for kind, field in fields)

@@ -4,11 +4,7 @@ A job leaves its input as it is and writes versioned tables to ``out_dir``. With
 trial run whose tables last as long as the Spark application.
 """
 
-from lotledger.jobs.attendance import (
-    attendance_refresh,
-    attendance_trailing_year,
-    publish_attendance,
-)
+from lotledger.jobs.attendance import attendance_refresh, attendance_trailing_year
 from lotledger.jobs.balances import (
     balances_after_corrections,
     client_balances,
@@ -17,7 +13,8 @@ from lotledger.jobs.balances import (
     reset_balances,
     reset_client_totals,
 )
-from lotledger.jobs.closing import close_books
+from lotledger.jobs.calls import load_chosen_days
+from lotledger.jobs.closing import book_deliveries, close_books
 from lotledger.jobs.corrections import (
     apply_registration_changes,
     delete_passed_in_lots,
@@ -33,7 +30,13 @@ from lotledger.jobs.intake import (
     sale_day_intake,
 )
 from lotledger.jobs.layout import clustered_write, lot_lookup
-from lotledger.jobs.postings import balances_incremental, record_inserted_sales
+from lotledger.jobs.merging import merge_duplicate_clients
+from lotledger.jobs.postings import (
+    balances_incremental,
+    enter_lots,
+    keep_ledger,
+    record_inserted_sales,
+)
 from lotledger.jobs.staging import (
     csv_bad_rows,
     csv_read_cattle_lots,
@@ -50,6 +53,7 @@ __all__ = [
     "attendance_trailing_year",
     "balances_after_corrections",
     "balances_incremental",
+    "book_deliveries",
     "client_balances",
     "client_balances_literal",
     "close_books",
@@ -63,11 +67,14 @@ __all__ = [
     "csv_strict_load",
     "delete_passed_in_lots",
     "derive_lot_prices",
+    "enter_lots",
+    "keep_ledger",
+    "load_chosen_days",
     "load_presale_lots",
     "load_registrations",
     "lot_lookup",
+    "merge_duplicate_clients",
     "open_sale_day",
-    "publish_attendance",
     "receive_files",
     "record_inserted_sales",
     "record_sale_results",

@@ -5,41 +5,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.functions.dates import trailing_year
 from lotledger.functions.ids import with_text_keys
+from lotledger.jobs.ledger import Ledger
 from lotledger.operators.joins import with_keys_in
-from lotledger.period import PERIOD_CLOSE, PERIOD_OPEN
-from lotledger.plans.attendance import recount, with_attendance
+from lotledger.period import or_now
 from lotledger.plans.feeds import merged_registrations
-from lotledger.plans.parties import clients, registrations
+from lotledger.plans.parties import registrations
 from lotledger.schemas import REGISTRATION_KEY
-from lotledger.sources.books import OPENING, OpenBooks
+from lotledger.sources.books import OpenBooks
 
 
-def publish_attendance(
+def attendance_trailing_year(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Write ``client_attendance``: every client with their registrations in the past year.
+    """Count every client's registrations in the past year, and store them in ``stored_totals``.
 
     The year ends at ``as_of``, which is now unless it is given.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    as_of = as_of or spark.range(1).select(F.localtimestamp()).first()[0]
-    return books.output("client_attendance").replace(with_attendance(clients(books), books, as_of))
-
-
-def attendance_trailing_year(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    as_of: datetime = PERIOD_CLOSE,
-) -> DataFrame:
-    """Publish attendance as at the close of the reporting period, and return the counts."""
-    return publish_attendance(spark, data_dir, out_dir=out_dir, as_of=as_of).drop("full_name")
+    ledger = Ledger(OpenBooks(spark, data_dir, out_dir))
+    return ledger.count_attendance(or_now(spark, as_of)).select("client_id", "attended")
 
 
 def attendance_refresh(
@@ -47,29 +36,30 @@ def attendance_refresh(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    stored_as_of: datetime = PERIOD_OPEN,
-    as_of: datetime = PERIOD_CLOSE,
+    stored_as_of: datetime | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Recount only the clients whom a registration change touches; others keep their count.
 
-    The first run opens ``running_attendance`` with the counts at ``stored_as_of``. A change
+    If ``stored_totals`` has no counts yet, it opens with those at ``stored_as_of``. A change
     touches the client it names and the one who held the number, even if it alters nothing. Run this
     before the changes are merged into the registrations, which then forget the former holder.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    table = books.output("running_attendance")
-    opening = with_attendance(clients(books), books, stored_as_of).select(
-        "client_id", F.col("attended").alias("stored"), F.lit(False).alias("touched"), "attended"
-    )
-    table.replace(opening, OPENING)
+    books, as_of = OpenBooks(spark, data_dir, out_dir), or_now(spark, as_of)
+    ledger = Ledger(books)
+    if not ledger.has_attendance():
+        ledger.count_attendance(stored_as_of or as_of)
 
-    label = books.run_label("attendance_refresh", ["registration_changes"], as_of)
+    label = books.run_label("attendance_refresh", ["registration_changes"], trailing_year(as_of))
     changes = with_text_keys(books["registration_changes"], "client_id")
     holders = with_keys_in(registrations(books), changes, REGISTRATION_KEY)
     named = changes.select("client_id").union(holders.select("client_id"))
-    touched = with_keys_in(table.read(before=label), named, ["client_id"])
-
     changed_books = books.with_tables(registrations=merged_registrations(books))
-    recounted = recount(touched.withColumn("touched", F.lit(True)), changed_books, as_of)
-    table.upsert(recounted, ["client_id"], label)
-    return table.read()
+    recounted = ledger.recount(named, changed_books, as_of, label).select("client_id", "attended")
+
+    stored = ledger.people.read(before=label).select("client_id", F.col("attended").alias("stored"))
+    return stored.join(recounted, "client_id", "left").select(
+        *stored.columns,
+        F.col("attended").isNotNull().alias("touched"),
+        F.coalesce("attended", "stored").alias("attended"),
+    )

@@ -6,28 +6,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import is_id, with_text_keys
-from lotledger.operators.changes import holds, update_where
+from lotledger.jobs.ledger import Ledger, Opening
+from lotledger.operators.changes import holds
 from lotledger.operators.joins import attach
-from lotledger.plans.balances import SIDES, TOTALS, balances_of_registrations, client_totals
+from lotledger.plans.balances import SIDES, balances_of_registrations, client_totals
 from lotledger.plans.feeds import last_lot_changes
 from lotledger.schemas import LOT_KEY
 from lotledger.sources.books import Books, OpenBooks
-from lotledger.sources.tables import VersionedTable
 
 
 def registration_balances(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Write ``registration_balances``: each day's numbers with the amounts sold and bought."""
-    books = OpenBooks(spark, data_dir, out_dir)
-    balances = balances_of_registrations(books["lots"], books)
-    return books.output("registration_balances").replace(balances)
+    """Restate ``stored_balances`` from the lots: what each day's numbers sold and bought."""
+    return Ledger(OpenBooks(spark, data_dir, out_dir)).restate_registrations()
 
 
 def client_balances(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Write ``client_balances``: each client's lifetime trade under all their numbers."""
-    books = OpenBooks(spark, data_dir, out_dir)
-    return books.output("client_balances").replace(_lifetime_totals(books))
+    """Restate ``stored_totals`` from the lots: each client's trade under all their numbers."""
+    return Ledger(OpenBooks(spark, data_dir, out_dir)).restate_clients().drop("attended")
 
 
 def client_balances_literal(
@@ -74,47 +71,60 @@ def reset_balances(
     spark: SparkSession,
     data_dir: str,
     *,
+    day_id: int,
+    client_nos: Sequence[int],
     out_dir: str | None = None,
-    day_id: int = 1619,
-    client_nos: Sequence[int] = (56, 57),
 ) -> DataFrame:
     """Set the stored balances of some of a day's numbers back to null.
 
-    Writes the next version of ``registration_balances``, and returns it with ``was_reset``.
+    Writes the next version of ``stored_balances``, and returns it with ``was_reset``. A folder
+    without a ledger opens one from the lots.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    table = books.output("registration_balances")
-    if not table.exists():
-        table.replace(balances_of_registrations(books["lots"], books))
-    return _reset(table, SIDES, _is_chosen(day_id, client_nos))
+    ledger = _current_ledger(OpenBooks(spark, data_dir, out_dir))
+    chosen = is_number(day_id, client_nos)
+    ledger.reset_registrations(chosen)
+    return ledger.numbers.read().withColumn("was_reset", holds(chosen))
 
 
 def reset_client_totals(
     spark: SparkSession,
     data_dir: str,
     *,
+    client_ids: Sequence[str] = (),
+    day_id: int | None = None,
+    client_nos: Sequence[int] = (),
     out_dir: str | None = None,
-    client_ids: Sequence[str] | None = None,
-    day_id: int = 1619,
-    client_nos: Sequence[int] = (56, 57),
 ) -> DataFrame:
     """Set the stored lifetime totals of some clients back to null.
 
-    Without ``client_ids``, they are the holders of some of a day's numbers. Writes the next version
-    of ``client_balances``, and returns it with ``was_reset``.
+    Name them by ``client_ids``, or as the holders of some of a day's numbers. Writes the next
+    version of ``stored_totals``, and returns it with ``was_reset``.
     """
+    if not client_ids and (day_id is None or not client_nos):
+        raise ValueError("name the clients by client_ids, or by day_id and client_nos")
     books = OpenBooks(spark, data_dir, out_dir)
-    table = books.output("client_balances")
-    if not table.exists():
-        table.replace(_lifetime_totals(books))
-    if client_ids is None:
-        holders = books["registrations"].where(_is_chosen(day_id, client_nos)).dropna()
-        client_ids = [holder.client_id for holder in holders.take(len(client_nos))]
-    return _reset(table, TOTALS, is_id("client_id", *client_ids))
+    ledger = _current_ledger(books)
+    chosen = is_id("client_id", *client_ids) if client_ids else is_holder(books, day_id, client_nos)
+    ledger.reset_clients(chosen)
+    return ledger.people.read().drop("attended").withColumn("was_reset", holds(chosen))
+
+
+def is_number(day_id: int, client_nos: Sequence[int]) -> Column:
+    """Whether a registration is one of these numbers of the day."""
+    return (F.col("day_id") == day_id) & F.col("client_no").isin(list(client_nos))
+
 
+def is_holder(books: Books, day_id: int, client_nos: Sequence[int]) -> Column:
+    """Whether a client holds one of these numbers of the day."""
+    holders = books["registrations"].where(is_number(day_id, client_nos)).dropna()
+    return is_id("client_id", *(holder.client_id for holder in holders.take(len(client_nos))))
 
-def _lifetime_totals(books: Books) -> DataFrame:
-    return client_totals(books["lots"], books, dict(zip(TOTALS, map(F.col, SIDES))))
+
+def _current_ledger(books: OpenBooks) -> Ledger:
+    ledger = Ledger(books)
+    ledger.open(Opening.LOTS)
+    ledger.post_journal()
+    return ledger
 
 
 def _lots_in_either_state(books: Books) -> DataFrame:
@@ -129,12 +139,3 @@ def _lots_in_either_state(books: Books) -> DataFrame:
     return marked.select(
         *sale, F.lit(True).alias("before"), F.col("op").isNull().alias("after")
     ).union(deciding.select(*sale, F.lit(False), F.lit(True)))
-
-
-def _is_chosen(day_id: int, client_nos: Sequence[int]) -> Column:
-    return (F.col("day_id") == day_id) & F.col("client_no").isin(*client_nos)
-
-
-def _reset(table: VersionedTable, amounts: Sequence[str], chosen: Column) -> DataFrame:
-    cleared = update_where(table.read(), chosen, dict.fromkeys(amounts, F.lit(None)))
-    return table.replace(cleared).withColumn("was_reset", holds(chosen))

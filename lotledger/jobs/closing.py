@@ -1,66 +1,127 @@
 """Close the books: book everything that is pending and publish what follows from it."""
 
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotledger.functions.ids import SPECIES
+from lotledger.functions.money import or_zero
 from lotledger.jobs.corrections import book_lot_changes, book_registration_changes
-from lotledger.jobs.intake import take_in
-from lotledger.period import PERIOD_CLOSE, REPORT_YEAR
-from lotledger.plans.attendance import with_attendance
-from lotledger.plans.balances import balances_of_clients, balances_of_registrations
+from lotledger.jobs.intake import load_files, take_in
+from lotledger.jobs.ledger import Ledger
+from lotledger.jobs.merging import without_absorbed
+from lotledger.period import or_now
+from lotledger.plans.parties import registrations
 from lotledger.plans.sold import sold_report
 from lotledger.schemas import BOOKS, PENDING
 from lotledger.session import side_by_side
-from lotledger.sources.books import OpenBooks
+from lotledger.sources.books import Books, OpenBooks
+from lotledger.sources.scratch import scratch_folder
 
-# No job changes these, so the input always has their latest state.
+# No job adds to these, so the input always has their latest state.
 _DIRECTORIES = ("yard_clients", "agents")
 
+_DELIVERED = ("upload_files", "registration_changes", "lot_changes")
+
 
 def close_books(
     spark: SparkSession,
     data_dir: str,
     *,
     out_dir: str | None = None,
-    year: int = REPORT_YEAR,
-    as_of: datetime = PERIOD_CLOSE,
+    year: int | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Book requests, files and both change feeds, then publish balances, attendance and reports.
 
-    ``out_dir`` ends up with a complete set of books, which any report can take as its input, and
-    with ``registration_balances``, ``client_balances`` and the year's two sold reports. A stopped
-    run resumes at its first unfinished write. Returns each client's balances and attendance.
+    ``out_dir`` ends up with a complete set of books, which any report can take as its input, with
+    the ledger restated, and with the year's two sold reports. ``as_of`` is now and ``year`` is that
+    of ``as_of``, unless they are given. A stopped run resumes at its first unfinished write.
+    Returns each client's balances and attendance.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
+    books, as_of = OpenBooks(spark, data_dir, out_dir), or_now(spark, as_of)
     books.check(*BOOKS, *PENDING)
     label = books.run_label("close_books", [*PENDING, *_DIRECTORIES])
 
     take_in(books, f"{label}-intake")
-    _merge_feeds(books, f"{label}-feeds")
-    return _publish_figures(books, year, as_of)
+    side_by_side(spark, partial(_merge_feeds, books, label), partial(_copy_directories, books))
+    accounts, _ = side_by_side(
+        spark,
+        partial(Ledger(books).restate, as_of),
+        partial(_publish_reports, books, year or as_of.year),
+    )
+    return accounts
+
+
+def book_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cutoffs: Sequence[datetime] = (),
+) -> DataFrame:
+    """Book files and change feeds delivery by delivery, and return each day's control totals.
+
+    A delivery is what was received before its cutoff and is not booked yet; the last one has no
+    cutoff. Each is a run of its own on the books as the one before left them, and its totals are
+    taken from the written tables and kept in ``delivery_totals``. A delivery whose cutoff is on
+    record there is closed, so whatever turns up late goes with the last one.
+    """
+    out_dir, totals = out_dir or scratch_folder(spark), []
+    for number, cutoff in enumerate([*sorted(cutoffs), None], 1):
+        day_totals = _book_delivery(OpenBooks(spark, data_dir, out_dir), cutoff)
+        totals.append(day_totals.select(F.lit(number).alias("delivery"), "*"))
+    return reduce(DataFrame.union, totals)
+
+
+def _book_delivery(books: OpenBooks, cutoff: datetime | None) -> DataFrame:
+    totals = books.output("delivery_totals")
+    closed = books.run_label("closed", [], cutoff)
+    if totals.has(closed):
+        return totals.written(closed)
+    if cutoff:
+        in_time = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+        books = books.with_tables(**{name: books[name].where(in_time) for name in _DELIVERED})
+    label = books.run_label("delivery", _DELIVERED, cutoff)
+    load_files(books, f"{label}-intake")
+    _merge_feeds(books, label)
+    state = books.state_label("open", ["registrations", "lots"])
+    return totals.replace(_day_totals(books), closed if cutoff else state)
 
 
 def _merge_feeds(books: OpenBooks, label: str) -> None:
-    delivered = {name: books.delivered(name) for name in _DIRECTORIES}
-    side_by_side(
-        books.spark,
-        partial(book_registration_changes, books, label),
-        partial(book_lot_changes, books, label),
-        *(partial(books.output(name).replace, rows, label) for name, rows in delivered.items()),
-    )
+    feeds = (book_registration_changes, book_lot_changes)
+    side_by_side(books.spark, *(partial(book, books, f"{label}-feeds") for book in feeds))
+
 
+def _copy_directories(books: OpenBooks) -> None:
+    label = books.run_label("directories", _DIRECTORIES)
+    yard_clients = without_absorbed(books.delivered("yard_clients"), books)
+    books.output("yard_clients").replace(yard_clients, label)
+    books.output("agents").replace(books.delivered("agents"), label)
 
-def _publish_figures(books: OpenBooks, year: int, as_of: datetime) -> DataFrame:
-    label = books.state_label("figures", list(BOOKS), year, as_of)
+
+def _publish_reports(books: OpenBooks, year: int) -> None:
     reports = {
         f"{species}_sold_report": sold_report(books, year, [species]).drop("species")
         for species in SPECIES
     }
-    published = books.publish(
-        label, registration_balances=balances_of_registrations(books["lots"], books), **reports
+    books.publish(books.state_label("reports", list(BOOKS), year), **reports)
+
+
+def _day_totals(books: Books) -> DataFrame:
+    """Each day's registrations, clients, lots, sold lots and turnover."""
+    attending = registrations(books).groupBy("day_id")
+    people = attending.agg(
+        F.count("*").alias("registrations"), F.count_distinct("client_id").alias("clients")
+    )
+    offered = books["lots"].groupBy("day_id")
+    sales = offered.agg(
+        F.count("*").alias("lots"),
+        F.count("lot_price").alias("lots_sold"),
+        F.sum("lot_price").alias("turnover"),
     )
-    totals = balances_of_clients(published["registration_balances"], books)
-    return books.output("client_balances").refresh(with_attendance(totals, books, as_of), label)
+    return people.join(sales, "day_id", "full").fillna(0).withColumn("turnover", or_zero("turnover"))

@@ -1,25 +1,70 @@
 """Change the stored lots and registrations. Each job writes the table's next version."""
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.ids import is_id
-from lotledger.functions.money import booked_price, computed_price
-from lotledger.operators.changes import delete_where, holds, not_superseded
+from lotledger.functions.ids import with_text_keys
+from lotledger.functions.money import computed_price
+from lotledger.jobs.journal import InsertJournal
+from lotledger.operators.changes import (
+    conform,
+    delete_where,
+    holds,
+    not_yet_applied,
+    update_where,
+)
 from lotledger.plans.feeds import (
     last_lot_changes,
     last_registration_changes,
     merged_lots,
     merged_registrations,
 )
-from lotledger.schemas import LOT_KEY, REGISTRATION_KEY
-from lotledger.sources.books import CountMismatch, OpenBooks
+from lotledger.schemas import (
+    LOT_KEY,
+    LOTS,
+    REGISTRATION_KEY,
+    STORED_LOT_KEY,
+    WRITTEN_REGISTRATIONS,
+)
+from lotledger.session import side_by_side
+from lotledger.sources.books import Books, CountMismatch, OpenBooks
+from lotledger.sources.tables import FOLD, GONE, VersionedTable
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Feed:
+    """A change feed, and how its changes go into their table."""
+
+    name: str
+    table: str
+    columns: Mapping[str, str]
+    key: list[str]
+    stored_key: list[str]
+    last_changes: Callable[[DataFrame], DataFrame]
+    merged: Callable[[Books, DataFrame], DataFrame]
+
+
+_LOT_FEED = _Feed(
+    "lot_changes", "lots", LOTS, LOT_KEY, STORED_LOT_KEY, last_lot_changes, merged_lots
+)
+_REGISTRATION_FEED = _Feed(
+    "registration_changes",
+    "registrations",
+    WRITTEN_REGISTRATIONS,
+    REGISTRATION_KEY,
+    REGISTRATION_KEY,
+    last_registration_changes,
+    merged_registrations,
+)
+
+
 def record_sale_results(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
@@ -28,7 +73,8 @@ def record_sale_results(
     Only the last change to a lot counts, whatever the order in which runs receive the changes.
     """
     books = OpenBooks(spark, data_dir, out_dir)
-    return book_lot_changes(books, books.state_label("results", ["lot_changes", "lots"]))
+    book_lot_changes(books, books.run_label("results", ["lot_changes"]))
+    return with_text_keys(books["lots"], "session_id")
 
 
 def apply_registration_changes(
@@ -39,8 +85,9 @@ def apply_registration_changes(
     Only the last change to a number counts, and ``change_id`` names it.
     """
     books = OpenBooks(spark, data_dir, out_dir)
-    label = books.state_label("changes", ["registration_changes", "registrations"])
-    return book_registration_changes(books, label)
+    book_registration_changes(books, books.run_label("changes", ["registration_changes"]))
+    merged = conform(books.output("registrations").read(), WRITTEN_REGISTRATIONS)
+    return with_text_keys(merged, "client_id").drop("upload_id")
 
 
 def derive_lot_prices(
@@ -52,9 +99,10 @@ def derive_lot_prices(
     """
     books = OpenBooks(spark, data_dir, out_dir)
     lots = books["lots"]
-    books.output("lots").replace(lots.withColumn("lot_price", booked_price()))
-
     stored, computed = F.col("lot_price"), F.col("computed_price")
+    filled = update_where(lots, stored.isNull(), {"lot_price": computed_price()})
+    books.output("lots").replace(filled)
+
     status = (
         F.when(stored.isNull() & computed.isNull(), "unpriced")
         .when(stored.isNull(), "derived")
@@ -82,30 +130,46 @@ def delete_passed_in_lots(
 
 
 def withdraw_lot(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    out_dir: str | None = None,
-    session_id: str = "C1619",
-    lot_no: int = 101,
+    spark: SparkSession, data_dir: str, *, session_id: str, lot_no: int, out_dir: str | None = None
 ) -> DataFrame:
-    """Delete every copy of one lot, however its session is spelled, and return the other lots."""
-    is_the_lot = is_id("session_id", session_id) & (F.col("lot_no") == lot_no)
-    return delete_lots(OpenBooks(spark, data_dir, out_dir), is_the_lot)
+    """Delete every copy of one lot, however its session is spelled, and return the other lots.
+
+    Only the key is written; no stored file is read or rewritten. Balances are not reversed.
+    """
+    books = OpenBooks(spark, data_dir, out_dir)
+    withdraw(books, session_id, lot_no)
+    return books["lots"]
+
 
+def withdraw(books: OpenBooks, session_id: str, lot_no: int, label: str = "") -> None:
+    """Delete one key from ``lots``. A label counts once."""
+    key = {"session_id": F.lit(session_id), "lot_no": F.lit(lot_no)}
+    lot = conform(books.spark.range(1, numPartitions=1).withColumns(key), LOTS)
+    books.own_copy("lots").upsert(lot.withColumn(GONE, F.lit(True)), STORED_LOT_KEY, label)
 
-def book_lot_changes(books: OpenBooks, label: str) -> DataFrame:
-    """Write ``lots`` with the feed merged in."""
-    offered = last_lot_changes(books["lot_changes"])
-    deciding = _admit(books, "lots", offered, LOT_KEY, label)
-    return books.output("lots").replace(merged_lots(books, deciding), label)
+
+def book_lot_changes(books: OpenBooks, label: str) -> None:
+    """Merge the feed's new changes into ``lots``, and enter its inserts in the journal."""
+    journal = InsertJournal(books)
+    journal.store_lots()
+    side_by_side(
+        books.spark,
+        partial(_book_feed, books, _LOT_FEED, label),
+        partial(journal.record_feed, label, merged=True),
+    )
 
 
-def book_registration_changes(books: OpenBooks, label: str) -> DataFrame:
-    """Write ``registrations`` with the feed merged in."""
-    offered = last_registration_changes(books["registration_changes"])
-    deciding = _admit(books, "registrations", offered, REGISTRATION_KEY, label)
-    return books.output("registrations").replace(merged_registrations(books, deciding), label)
+def book_registration_changes(books: OpenBooks, label: str) -> None:
+    """Merge the feed's new changes into ``registrations``."""
+    _book_feed(books, _REGISTRATION_FEED, label)
+
+
+def booked_changes(books: OpenBooks, table: str) -> VersionedTable:
+    """The last change booked to each key of a table.
+
+    Deletes are kept too, or a straggler or an old file would bring their rows back.
+    """
+    return books.output(f"last_changes_to_{table}")
 
 
 def delete_lots(books: OpenBooks, condition: Column) -> DataFrame:
@@ -122,13 +186,28 @@ def delete_lots(books: OpenBooks, condition: Column) -> DataFrame:
     return books.output("lots").replace(delete_where(lots, condition), verify=verify)
 
 
-def _admit(
-    books: OpenBooks, table: str, offered: DataFrame, key: list[str], label: str
-) -> DataFrame:
-    """Record and return the changes offered to a table, less those that a past run has overtaken.
-
-    Deletes are recorded too, or a straggler from before one would bring its row back.
-    """
-    applied, decision = books.output(f"last_changes_to_{table}"), books.decision_label(label, table)
-    earlier = applied.read_or_empty(offered.schema, before=decision)
-    return applied.upsert(not_superseded(offered, earlier, key), key, decision)
+def _book_feed(books: OpenBooks, feed: _Feed, label: str) -> None:
+    """Record the changes that are newer than those booked, and then apply them."""
+    _apply_last_recorded(books, feed)
+    booked, deciding = booked_changes(books, feed.table), feed.last_changes(books[feed.name])
+    if booked.exists():
+        deciding = not_yet_applied(deciding, booked.read(), feed.key)
+        if booked.has(label) or deciding.isEmpty():
+            return
+    booked.upsert(deciding, feed.key, label)
+    _apply_last_recorded(books, feed)
+
+
+def _apply_last_recorded(books: OpenBooks, feed: _Feed) -> None:
+    """Bring the table up to the recorded changes, even if the run that recorded them stopped."""
+    booked, table = booked_changes(books, feed.table), books.output(feed.table)
+    last = booked.newest()
+    if last is None or last.label == FOLD or table.has(last.label):
+        return
+    deciding = booked.written(last.label)
+    if table.exists():
+        flagged = deciding.withColumn(GONE, F.col("op") == "delete")
+        rows = conform(flagged, {**feed.columns, GONE: "boolean"})
+        table.upsert(rows, feed.stored_key, last.label)
+    else:
+        table.replace(conform(feed.merged(books, deciding), feed.columns), last.label)

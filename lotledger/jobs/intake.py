@@ -1,18 +1,21 @@
 """Open sale days and load their clients and catalogues.
 
 Every write carries the run's label, so a run that was stopped carries on with the first write that
-it had not finished, and a run that was completed adds nothing when it is repeated.
+it had not finished. A file that has been booked is recorded, and is never read again.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.ids import LOT_TYPES, SPECIES, parse_lot_type
+from lotledger.jobs.corrections import booked_changes
+from lotledger.operators.changes import conform
+from lotledger.period import or_now
 from lotledger.plans.intake import (
     created_days,
     created_sessions,
@@ -23,34 +26,48 @@ from lotledger.plans.intake import (
     request_outcomes,
     with_session,
 )
-from lotledger.schemas import REGISTRATION_KEY, REGISTRATIONS
+from lotledger.plans.parties import sessions
+from lotledger.schemas import REGISTRATION_KEY, WRITTEN_REGISTRATIONS
 from lotledger.session import side_by_side
 from lotledger.sources.books import CountMismatch, OpenBooks
-from lotledger.sources.uploads import invalid_lines, judge_lines, layouts_of, valid_lines
+from lotledger.sources.uploads import (
+    LINE_KEY,
+    invalid_lines,
+    judge_lines,
+    layouts_of,
+    valid_lines,
+)
 
 INTAKE_INPUTS = ("day_requests", "upload_files")
 INTAKE_TABLES = ("sale_days", "sale_sessions", "registrations", "lots")
 
 _COUNTED_ENTRIES = ("registrations", *SPECIES)
 
+# What tells one received file from another, without reading it.
+_RECEIPT = ["upload_id", "day_id", "kind", "file_name", "received_at"]
+
 
 @dataclass(frozen=True)
 class _Load:
     """Where one sort of uploaded line goes, and how it is matched with what is stored there."""
 
-    lines: str
+    name: str
+    kinds: Sequence[str]
     table: str
+    with_key: Callable[[DataFrame], DataFrame]
     stored_keys: Callable[[DataFrame], DataFrame]
     as_rows: Callable[[DataFrame], DataFrame]
 
 
 _CLIENT_LOAD = _Load(
-    lines="client_lines",
+    name="client",
+    kinds=["clients"],
     table="registrations",
+    with_key=lambda lines: lines,
     stored_keys=lambda registrations: registrations.select(*REGISTRATION_KEY),
-    as_rows=lambda lines: lines.select(*REGISTRATIONS, "upload_id"),
+    as_rows=lambda lines: conform(lines, WRITTEN_REGISTRATIONS),
 )
-_CATALOGUE_LOAD = _Load(lines="lot_lines", table="lots", stored_keys=lot_keys, as_rows=presale_lots)
+_CATALOGUE_LOAD = _Load("lot", SPECIES, "lots", with_session, lot_keys, presale_lots)
 
 
 def create_auction(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -67,52 +84,57 @@ def open_sale_day(
     spark: SparkSession,
     data_dir: str,
     *,
-    out_dir: str,
-    day_id: int,
-    sale_date: date,
-    lot_type: str = "both",
+    days: Sequence[tuple[date, int, str]],
+    out_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Open one sale day by hand, with sessions that start now, and return the outcome."""
-    request = spark.range(1).select(
-        F.col("id").alias("request_id"),
-        F.lit(day_id).cast("bigint").alias("day_id"),
-        F.lit(sale_date).cast("date").alias("sale_date"),
-        F.lit(parse_lot_type(lot_type)).alias("lot_type"),
-        F.localtimestamp().alias("requested_at"),
+    """Open sale days by hand, each given as date, id and lot type, and list all days and sessions.
+
+    The sessions start at ``as_of``, which is now unless it is given. A day that exists stays as it
+    is. A day without sessions is listed once, with nulls.
+    """
+    days = [(sale_date, day_id, parse_lot_type(lot_type)) for sale_date, day_id, lot_type in days]
+    requested_at = or_now(spark, as_of)
+    requests = spark.createDataFrame(
+        [(number, *day, requested_at) for number, day in enumerate(days)],
+        "request_id long, sale_date date, day_id long, lot_type string, requested_at timestamp_ntz",
     )
-    books = OpenBooks(spark, data_dir, out_dir).with_tables(day_requests=request)
-    return open_days(books, books.run_label("open_sale_day", [], day_id, sale_date, lot_type))
+    books = OpenBooks(spark, data_dir, out_dir).with_tables(day_requests=requests)
+    open_days(books, books.run_label("open_sale_day", [], days))
+    return books["sale_days"].join(sessions(books), "day_id", "left")
 
 
 def load_registrations(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, day_id: int | None = None
 ) -> DataFrame:
     """Append the new numbers in the client files to ``registrations``, and return that table.
 
-    ``upload_id`` names the file that added a row. Also writes ``rejected_client_lines`` and
-    ``skipped_client_lines``.
+    With ``day_id``, only that day's files are loaded. ``upload_id`` names the file that added a
+    row. Also adds to ``rejected_client_lines`` and ``skipped_client_lines``.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    register_clients(books, books.run_label("load_registrations", ["upload_files"]))
-    return books.output("registrations").read()
+    books = _with_chosen_files(OpenBooks(spark, data_dir, out_dir), ["clients"], day_id)
+    register_clients(books, books.run_label("load_registrations", ["upload_files"], day_id))
+    return conform(books.output("registrations").read(), WRITTEN_REGISTRATIONS).drop("change_id")
 
 
 def load_presale_lots(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, lot_type: str = "both"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    lot_type: str = "both",
+    day_id: int | None = None,
 ) -> DataFrame:
     """Append the new lots in the catalogues to ``lots``, results unset, and return those added.
 
-    Also writes ``rejected_lot_lines``, ``skipped_lot_lines`` and ``lot_counts``, the number of
-    lots of each species before and after.
+    With ``day_id``, only that day's files are loaded. Also adds to ``rejected_lot_lines`` and
+    ``skipped_lot_lines``, and writes ``lot_counts``, the lots of each species before and after.
     """
     species = LOT_TYPES[parse_lot_type(lot_type)]
-    books = OpenBooks(spark, data_dir, out_dir)
-    label = books.run_label("load_presale_lots", ["upload_files"], species)
-    added = catalogue_lots(books, label, species)
-
-    lots = books.output("lots")
-    counts = _before_and_after(lots.read(before=label), lots.read(), "species")
-    books.output("lot_counts").replace(counts, label)
+    books = _with_chosen_files(OpenBooks(spark, data_dir, out_dir), species, day_id)
+    label = books.run_label("load_presale_lots", ["upload_files"], species, day_id)
+    added = catalogue_lots(books, label)
+    count_lots(books, added, label)
     return added
 
 
@@ -133,8 +155,13 @@ def sale_day_intake(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def take_in(books: OpenBooks, label: str) -> None:
     """Book all requests and files. Days and sessions are written before the rows that need them."""
     open_days(books, label)
+    load_files(books, label)
+
+
+def load_files(books: OpenBooks, label: str) -> list[DataFrame]:
+    """Book all new files, and return the registrations and the lots added."""
     loads = (partial(load, books, label) for load in (register_clients, catalogue_lots))
-    side_by_side(books.spark, *loads)
+    return side_by_side(books.spark, *loads)
 
 
 def open_days(books: OpenBooks, label: str) -> DataFrame:
@@ -144,7 +171,7 @@ def open_days(books: OpenBooks, label: str) -> DataFrame:
     that exists is never opened again, so its sessions must be in place by then.
     """
     decision = books.decision_label(label, "sale_sessions", "sale_days")
-    outcomes, days, sessions = side_by_side(
+    outcomes, days, sale_sessions = side_by_side(
         books.spark,
         partial(books.output("request_outcomes").replace, request_outcomes(books), decision),
         partial(books.own_copy, "sale_days"),
@@ -155,47 +182,87 @@ def open_days(books: OpenBooks, label: str) -> DataFrame:
     side_by_side(
         books.spark,
         partial(books.output("refused_requests").replace, refused, decision),
-        partial(sessions.append, created_sessions(outcomes), label),
+        partial(sale_sessions.append, created_sessions(outcomes), label),
     )
     days.append(created_days(outcomes), label)
     return outcomes
 
 
 def register_clients(books: OpenBooks, label: str) -> DataFrame:
-    """Book the client files and return the registrations added."""
-    judged = judge_lines(books["upload_files"], layouts_of("clients"))
-    return _load(books, label, judged, _CLIENT_LOAD)
+    """Book the new client files and return the registrations added."""
+    return _load(books, label, _CLIENT_LOAD)
+
 
+def catalogue_lots(books: OpenBooks, label: str) -> DataFrame:
+    """Book the new catalogues and return the lots added."""
+    return _load(books, label, _CATALOGUE_LOAD)
 
-def catalogue_lots(books: OpenBooks, label: str, species: Sequence[str] = SPECIES) -> DataFrame:
-    """Book the catalogues of these species and return the lots added."""
-    judged = with_session(judge_lines(books["upload_files"], layouts_of(*species)))
-    return _load(books, label, judged, _CATALOGUE_LOAD)
 
+def taken_lot_keys(books: OpenBooks, lines: DataFrame) -> DataFrame:
+    """Keys that no catalogue may add: at least all such keys of the sessions of these lines."""
+    return _taken_keys(books, _CATALOGUE_LOAD, lines)
 
-def _load(books: OpenBooks, label: str, judged: DataFrame, load: _Load) -> DataFrame:
-    """Stage the lines, then send each to one place: the table, the rejected or the skipped."""
-    stored_keys = load.stored_keys(books[load.table])
-    decision = books.decision_label(label, load.table)
 
-    def keep(state: str, lines: DataFrame) -> DataFrame:
-        return books.output(f"{state}_{load.lines}").replace(lines, decision)
+def count_lots(books: OpenBooks, added: DataFrame, label: str) -> None:
+    """Write ``lot_counts``, from one scan of the written table and the lots that were added."""
+    counts = _before_and_after(added, books["lots"], "species")
+    counts = counts.withColumn("before", F.col("after") - F.col("before"))
+    books.output("lot_counts").replace(counts, label)
 
-    def choose_lines() -> tuple[DataFrame, DataFrame]:
-        staged = keep("staged", judged)
-        return staged, keep("added", lines_to_add(valid_lines(staged), stored_keys))
 
-    copy_table = partial(books.own_copy, load.table)
-    table, (staged, chosen) = side_by_side(books.spark, copy_table, choose_lines)
-    added, *_ = side_by_side(
+def _with_chosen_files(books: OpenBooks, kinds: Sequence[str], day_id: int | None) -> OpenBooks:
+    files = books["upload_files"].where(F.col("kind").isin(*kinds))
+    if day_id is not None:
+        files = files.where(F.col("day_id") == day_id)
+    return books.with_tables(upload_files=files)
+
+
+def _load(books: OpenBooks, label: str, load: _Load) -> DataFrame:
+    """Stage the lines of new files, and send each to the table, the rejected or the skipped."""
+    booked = books.output(f"booked_{load.name}_files")
+    files = books["upload_files"].where(F.col("kind").isin(*load.kinds))
+    if booked.exists(before=label):
+        files = files.join(booked.read(before=label), _RECEIPT, "left_anti")
+        first_new = files.agg(F.min("upload_id")).first()[0]
+        if first_new is None:
+            return books[load.table].limit(0)
+        # This bound reaches the scan, so that the text of old files is mostly left unread.
+        files = files.where(F.col("upload_id") >= first_new)
+
+    def report(state: str, lines: DataFrame) -> None:
+        table = books.output(f"{state}_{load.name}_lines")
+        if table.exists():
+            lines = lines.join(table.read(), LINE_KEY, "left_anti")
+        table.append(lines, label)
+
+    judged = load.with_key(judge_lines(files, layouts_of(*load.kinds)))
+    decision = books.decision_label(label, f"booked_{load.name}_files")
+    stage = partial(books.output(f"staged_{load.name}_lines").replace, judged, decision)
+    table, staged = side_by_side(books.spark, partial(books.own_copy, load.table), stage)
+
+    lines, taken = valid_lines(staged), _taken_keys(books, load, staged)
+    added, _ = side_by_side(
         books.spark,
-        partial(table.append, load.as_rows(chosen), label),
-        partial(keep, "rejected", invalid_lines(staged)),
-        partial(keep, "skipped", lines_skipped(valid_lines(staged), chosen, stored_keys.columns)),
+        partial(table.append, load.as_rows(lines_to_add(lines, taken)), label),
+        partial(report, "rejected", invalid_lines(staged)),
+    )
+    side_by_side(
+        books.spark,
+        partial(report, "skipped", lines_skipped(lines, added, taken.columns)),
+        partial(booked.append, files.select(*_RECEIPT), label),
     )
     return added
 
 
+def _taken_keys(books: OpenBooks, load: _Load, lines: DataFrame) -> DataFrame:
+    """The stored keys near these lines, and the keys whose last booked change is a delete."""
+    taken = load.stored_keys(books.near(load.table, lines))
+    if (changes := booked_changes(books, load.table)).exists():
+        deleted = changes.read(near=lines).where(F.col("op") == "delete")
+        taken = taken.union(load.stored_keys(deleted))
+    return taken
+
+
 def _before_and_after(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
     """The number of rows under each key in two states of a table."""
     states = before.select(*keys, F.lit(True).alias("is_before")).union(

@@ -15,12 +15,14 @@ from lotledger.functions.ids import parse_number, text_key, with_text_keys
 from lotledger.functions.money import money_sum
 from lotledger.schemas import LOT_KEY
 from lotledger.session import side_by_side
-from lotledger.sources.books import CountMismatch, OpenBooks
+from lotledger.sources.books import OPENING, CountMismatch, OpenBooks
+from lotledger.sources.tables import Version
 
 
 def clustered_write(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rebuild ``clustered_lots``, one folder per species in key order, and sum up each session."""
-    lots, _ = _current_layout(OpenBooks(spark, data_dir, out_dir))
+    books = OpenBooks(spark, data_dir, out_dir)
+    lots, _ = _layout(books, [*_lot_states(books)][-1])
     return lots.groupBy("species", "session_id").agg(
         F.count("*").alias("lots"),
         F.min("lot_no").alias("first_lot"),
@@ -33,14 +35,18 @@ def lot_lookup(
     spark: SparkSession,
     data_dir: str,
     *,
+    keys: Sequence[tuple[str, str]],
     out_dir: str | None = None,
-    keys: Sequence[tuple[str, str]] = (("C1619", "101"), ("S1620", "260")),
 ) -> DataFrame:
     """Fetch lots by session id and lot number, both given as text, from ``clustered_lots``.
 
-    The layout in ``out_dir`` is used if it is up to date, and built first if it isn't.
+    Lots that were added, changed or withdrawn since the layout in ``out_dir`` was written are taken
+    from those later writes. It is built only if there is none, or the whole table was rewritten.
     """
-    lots, ranges = _current_layout(OpenBooks(spark, data_dir, out_dir))
+    books = OpenBooks(spark, data_dir, out_dir)
+    states, layout = _lot_states(books), books.output("clustered_lots").newest()
+    label = layout.label if layout and layout.label in states else [*states][-1]
+    lots, ranges = _layout(books, label)
     # Only the arguments are respelled, so that the tests below reach the scan.
     wanted = [
         (text_key(F.lit(session)), F.lit(parse_number(number)).cast("bigint"))
@@ -49,16 +55,36 @@ def lot_lookup(
     may_hold = _any(F.struct(*key).between(F.col("first"), F.col("last")) for key in wanted)
     # A key lies in the range of one file of each species at most.
     files = [file.file_name for file in ranges.where(may_hold).collect()]
-    is_wanted = _any((lots.session_id == session) & (lots.lot_no == no) for session, no in wanted)
-    return lots.where(F.col("_metadata.file_name").isin(files) & is_wanted)
+    session_id, lot_no = map(F.col, LOT_KEY)
+    is_wanted = _any((session_id == session) & (lot_no == number) for session, number in wanted)
+    found = lots.where(F.col("_metadata.file_name").isin(files) & is_wanted)
+    if not states[label]:
+        return found
+    current = books.written("lots").replay(found, states[label])
+    return with_text_keys(current, "session_id").where(is_wanted)
 
 
-def _current_layout(books: OpenBooks) -> tuple[DataFrame, DataFrame]:
-    """The key-ordered lots and the key range of each file, written anew if the lots have changed.
+def _lot_states(books: OpenBooks) -> dict[str, list[Version]]:
+    """A label for each state that the lots can be worked out from, and the writes since then.
+
+    The present state comes last.
+    """
+    table = books.written("lots")
+    live = table.live_versions()
+    states = {}
+    if not live or live[0].label == OPENING:
+        states[books.run_label("layout", ["lots"])] = live[1:]
+    for done, version in enumerate(live, 1):
+        states[books.run_label("layout", [], table.path, version)] = live[done:]
+    return states
+
+
+def _layout(books: OpenBooks, label: str) -> tuple[DataFrame, DataFrame]:
+    """The key-ordered lots and the key range of each file, written unless they have this label.
 
     No two files of a species share a key, so all copies of one lot lie in one file.
     """
-    lots, label = books["lots"], books.state_label("layout", ["lots"])
+    lots = books["lots"]
 
     def verify(written: DataFrame) -> None:
         read, kept = side_by_side(books.spark, lots.count, written.count)

@@ -1,103 +1,28 @@
-"""Keep stored balances current by adding new sales to them, without reading the old lots."""
+"""Enter new lots, and keep the ledger current by adding them to it without reading the old lots."""
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lotledger.functions.money import add_amounts, booked_price
-from lotledger.operators.joins import attach
-from lotledger.period import PERIOD_CLOSE
-from lotledger.plans.attendance import recount
-from lotledger.plans.balances import SIDES, TOTALS, postings, totals_by_client, totals_by_number
+from pyspark.sql import DataFrame, SparkSession
+
+from lotledger.functions.ids import with_text_keys
+from lotledger.functions.money import booked_price
+from lotledger.jobs.balances import is_holder, is_number
+from lotledger.jobs.corrections import withdraw
+from lotledger.jobs.ledger import Ledger, Opening
+from lotledger.operators.changes import first_per_key
+from lotledger.operators.joins import with_keys_in
+from lotledger.period import or_now
+from lotledger.plans.balances import accounts_of_both_levels, totals_by_number
 from lotledger.plans.feeds import inserted_lots
-from lotledger.plans.parties import clients, registrations
-from lotledger.schemas import LOTS, MONEY, REGISTRATION_KEY, REGISTRATIONS, ddl
+from lotledger.plans.intake import lot_keys
+from lotledger.schemas import LOT_KEY, REGISTRATION_KEY
 from lotledger.session import side_by_side
-from lotledger.sources.books import OPENING, OpenBooks
-from lotledger.sources.tables import VersionedTable
-
-_CLIENT_ID = {"client_id": "string"}
-
-
-class Ledger:
-    """Running balances of registrations and of clients. Only accounts with a posting have a row."""
-
-    def __init__(self, books: OpenBooks, name: str):
-        self._books = books
-        self._postings = books.output(f"{name}_postings")
-        self._numbers = books.output(f"{name}_registration_balances")
-        self._people = books.output(f"{name}_client_balances")
-
-    def open(self) -> None:
-        """Post the stored lots as the opening balances, unless that has been done."""
-        if not self.has(OPENING):
-            self.post(self._books["lots"], OPENING)
-
-    def has(self, label: str) -> bool:
-        return self._numbers.has(label) and self._people.has(label)
-
-    def post(self, lots: DataFrame, label: str) -> None:
-        """Add the lots to both levels, writing only the accounts that move. A label counts once."""
-        amounts = self._postings.append(postings(lots, self._books), label)
-        side_by_side(
-            self._books.spark,
-            partial(_post, self._numbers, amounts, REGISTRATION_KEY, SIDES, label),
-            partial(_post, self._people, totals_by_client(amounts), ["client_id"], TOTALS, label),
-        )
-
-    def balances(self) -> DataFrame:
-        """Each registration's balances beside the totals of its client."""
-        numbers = self._numbers.read_or_empty(ddl(REGISTRATIONS | dict.fromkeys(SIDES, MONEY)))
-        people = self._people.read_or_empty(ddl(_CLIENT_ID | dict.fromkeys(TOTALS, MONEY)))
-        return attach(numbers, people, ["client_id"]).select(*REGISTRATIONS, *SIDES, *TOTALS)
+from lotledger.sources.books import OpenBooks
+from lotledger.sources.typed_lots import TypedLot, typed_lots
 
-
-class SalesDesk:
-    """Where new lots are entered: each is stored, posted to both parties, and they are recounted.
-
-    Every registration and client has an account, and all start blank.
-    """
-
-    def __init__(self, books: OpenBooks, as_of: datetime):
-        self._books = books
-        self._as_of = as_of
-        self._lots = books.output("lots")
-        self._numbers = books.output("registration_accounts")
-        self._people = books.output("client_accounts")
-
-    def open(self) -> None:
-        """Write the blank accounts and the copy of the lot table, unless that has been done."""
-        numbers = registrations(self._books).withColumns(_blank(SIDES))
-        never_attended = {"attended": F.lit(0).cast("bigint")}
-        people = clients(self._books).withColumns(_blank(TOTALS) | never_attended)
-        side_by_side(
-            self._books.spark,
-            partial(self._books.own_copy, "lots"),
-            partial(self._numbers.replace, numbers, OPENING),
-            partial(self._people.replace, people, OPENING),
-        )
-
-    def has(self, label: str) -> bool:
-        return all(table.has(label) for table in (self._lots, self._numbers, self._people))
-
-    def post(self, lots: DataFrame, label: str) -> None:
-        """Enter priced lots. A label counts once."""
-        books, key = self._books, ["client_id"]
-        amounts = books.output("recorded_postings").append(postings(lots, books), label)
-        posted = clients(books).join(totals_by_client(amounts), key)
-        moved = _added(self._people.read(before=label), posted, key, TOTALS)
-        side_by_side(
-            books.spark,
-            partial(self._lots.append, lots.select(*LOTS), label),
-            partial(_post, self._numbers, amounts, REGISTRATION_KEY, SIDES, label),
-            partial(self._people.upsert, recount(moved, books, self._as_of), key, label),
-        )
-
-    def client_accounts(self) -> DataFrame:
-        return self._people.read().drop("full_name")
+_TEXT_IDS = ("session_id", "agent_id", "auctioneer_id")
 
 
 def balances_incremental(
@@ -105,12 +30,11 @@ def balances_incremental(
 ) -> DataFrame:
     """Add the inserted lots to the stored balances, and return the accounts that they reach.
 
-    The first run opens ``running_registration_balances`` and ``running_client_balances`` from the
-    lot table. Later runs read those instead, and skip the inserts that were posted before.
+    A folder without a ledger opens one from the lot table. Inserts that any job has booked before
+    are skipped.
     """
     books = OpenBooks(spark, data_dir, out_dir)
-    ledger = Ledger(books, "running")
-    _post_new_inserts(books, "running_inserts", ledger)
+    ledger = _book_inserts(books, Opening.LOTS)
     reached = totals_by_number(inserted_lots(books["lot_changes"]))
     return ledger.balances().join(reached, REGISTRATION_KEY, "left_semi")
 
@@ -120,66 +44,99 @@ def record_inserted_sales(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    as_of: datetime = PERIOD_CLOSE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Append inserted lots, credit sellers, charge buyers and recount those clients' attendance.
 
-    Keeps ``lots``, ``registration_accounts`` and ``client_accounts``, and returns the last. Lots
-    that were stored earlier are not posted.
+    A folder without a ledger opens a blank one, so lots that were stored earlier are not posted.
+    Returns the clients' accounts.
     """
-    books = OpenBooks(spark, data_dir, out_dir)
-    desk = SalesDesk(books, as_of)
-    _post_new_inserts(books, "recorded_inserts", desk)
-    return desk.client_accounts()
+    ledger = _book_inserts(OpenBooks(spark, data_dir, out_dir), Opening.BLANK)
+    ledger.recount_parties(or_now(spark, as_of))
+    return ledger.people.read().drop("full_name")
 
 
 def enter_lots(
-    books: OpenBooks, lots: Sequence[tuple], as_of: datetime = PERIOD_CLOSE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lots: Sequence[TypedLot],
+    out_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Record lots typed in by hand, as values in column order, as ``record_inserted_sales`` would.
-
-    Repeating the same call enters nothing again. Returns the clients' accounts.
-    """
-    rows = books.spark.createDataFrame(lots, ddl(LOTS)).withColumn("lot_price", booked_price())
-    desk = SalesDesk(books, as_of)
-    desk.open()
-    desk.post(rows, books.run_label("entered_lots", [], lots))
-    return desk.client_accounts()
-
-
-def _post_new_inserts(books: OpenBooks, journal_name: str, accounts: Ledger | SalesDesk) -> None:
-    """Add the feed's unseen inserts to a journal, then post each batch that the accounts lack.
+    """Append lots that are typed in by hand, priced from their parts, and return the whole table.
 
-    An insert is posted only from the journal, where it is in exactly one batch. A batch that a stop
-    left half posted is thus finished even if the feed has moved on since.
+    Each gives the columns of ``lots`` by position, or on the command line as a line of CSV. One
+    whose key is taken is skipped. If the folder keeps a ledger, the others are posted to it and
+    their parties are recounted.
     """
-    journal = books.output(journal_name)
-    inserts = inserted_lots(books["lot_changes"]).distinct()
-    unseen = inserts.join(journal.read_or_empty(inserts.schema), "change_id", "left_anti")
-    label = books.run_label(journal_name, ["lot_changes"])
-    side_by_side(books.spark, accounts.open, partial(journal.append, unseen, label))
-    for batch in journal.versions:
-        if not accounts.has(batch.label):
-            accounts.post(journal.written(batch.label), batch.label)
-
-
-def _post(
-    table: VersionedTable, amounts: DataFrame, key: list[str], columns: Sequence[str], label: str
-) -> None:
-    stored = table.read_or_empty(amounts.schema, before=label)
-    table.upsert(_added(stored, amounts, key, columns), key, label)
+    books = OpenBooks(spark, data_dir, out_dir)
+    ledger, typed = Ledger(books), typed_lots(spark, lots)
+    ledger.journal.store_lots()
+    _enter(books, ledger, typed, books.state_label("entered_lots", ["lots"], lots))
+    if opening := ledger.opening():
+        ledger.open(opening)
+        ledger.post_journal()
+        ledger.recount_parties(or_now(spark, as_of))
+    return with_text_keys(books["lots"], *_TEXT_IDS)
 
 
-def _added(
-    stored: DataFrame, amounts: DataFrame, key: list[str], columns: Sequence[str]
+def keep_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    day_id: int | None = None,
+    client_nos: Sequence[int] = (),
+    withdrawn: Sequence[tuple[str, int]] = (),
+    entered: Sequence[TypedLot] = (),
+    out_dir: str | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """The rows of ``amounts``, with the stored balances of their keys added to ``columns``."""
-    earlier = stored.select(*key, F.struct(*columns).alias("earlier"))
-    # Spark can broadcast a small batch to a semi join, so the stored table need not be shuffled.
-    moved = earlier.join(amounts.select(*key), key, "left_semi")
-    sums = {name: add_amounts(F.col(f"earlier.{name}"), F.col(name)) for name in columns}
-    return amounts.join(moved, key, "left").withColumns(sums).select(*amounts.columns)
+    """Carry on the office's running figures: post the feed's inserts, then make a correction.
 
+    A folder without a ledger opens it with ``stored_balances`` and ``stored_totals``, drift and
+    all. The correction resets a day's ``client_nos`` and their holders, deletes the ``withdrawn``
+    lots without reversing them, and enters and posts the ``entered`` ones. The same correction is
+    made only once. Every client with a posting is recounted. Returns the accounts of both levels.
+    """
+    books, typed = OpenBooks(spark, data_dir, out_dir), typed_lots(spark, entered)
+    if client_nos and day_id is None:
+        raise ValueError("client_nos need a day_id")
+    ledger = _book_inserts(books, Opening.STORED)
 
-def _blank(columns: Sequence[str]) -> dict[str, Column]:
-    return dict.fromkeys(columns, F.lit(None).cast(MONEY))
+    label = books.run_label("correction", [], day_id, [*client_nos], [*withdrawn], [*entered])
+    if client_nos:
+        side_by_side(
+            spark,
+            partial(ledger.reset_registrations, is_number(day_id, client_nos), f"{label}-reset"),
+            partial(ledger.reset_clients, is_holder(books, day_id, client_nos), f"{label}-reset"),
+        )
+    for index, key in enumerate(withdrawn):
+        withdraw(books, *key, f"{label}-withdrawal{index}")
+    if entered:
+        _enter(books, ledger, typed, f"{label}-entry")
+        ledger.post_journal()
+    ledger.recount_parties(or_now(spark, as_of))
+    return accounts_of_both_levels(ledger.numbers.read(), ledger.people.read())
+
+
+def _book_inserts(books: OpenBooks, opening: Opening) -> Ledger:
+    """Journal the feed's unseen inserts, and bring the lot table and the ledger up to the journal."""
+    ledger = Ledger(books)
+    side_by_side(
+        books.spark,
+        partial(ledger.open, opening),
+        partial(books.own_copy, "lots"),
+        partial(ledger.journal.record_feed, books.run_label("inserts", ["lot_changes"])),
+    )
+    side_by_side(books.spark, ledger.journal.store_lots, ledger.post_journal)
+    return ledger
+
+
+def _enter(books: OpenBooks, ledger: Ledger, typed: DataFrame, label: str) -> None:
+    """Journal and store the first typed lot of each key that the lot table doesn't hold."""
+    priced = with_text_keys(typed, *_TEXT_IDS).withColumn("lot_price", booked_price())
+    taken = with_keys_in(lot_keys(books.near("lots", priced)), priced, LOT_KEY).distinct()
+    new = first_per_key(priced, LOT_KEY, ["position"]).join(taken, LOT_KEY, "left_anti")
+    ledger.journal.record(new, label)
+    ledger.journal.store_lots()

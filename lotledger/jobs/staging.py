@@ -1,5 +1,7 @@
 """Turn uploaded CSV files into typed staging rows, and set aside the lines that are unfit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lotledger.schemas import TABLES
 from lotledger.session import side_by_side
 from lotledger.sources.books import Books, CountMismatch, OpenBooks
 from lotledger.sources.files import Location
-from lotledger.sources.scratch import checkpoint
+from lotledger.sources.scratch import checkpoint, checkpoint_measured
 from lotledger.sources.uploads import (
     LAYOUTS,
     LINE_KEY,
@@ -67,18 +69,28 @@ def csv_read_sheep_lots_literal(spark: SparkSession, data_dir: str) -> DataFrame
 def csv_bad_rows(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Quarantine every invalid line with its place, its text and the first fault in it.
 
-    Writes ``accepted_lines`` and ``rejected_lines``, and fails unless they add up to the lines
-    of the files.
+    Writes ``accepted_lines`` and ``rejected_lines``. Neither is published unless they add up to
+    the lines of the files.
     """
     books = OpenBooks(spark, data_dir, out_dir)
     files = books["upload_files"]
-    judged = checkpoint(judge_lines(files, LAYOUTS))
-    accepted, rejected = books.publish(
-        accepted_lines=valid_lines(judged), rejected_lines=invalid_lines(judged)
-    ).values()
-    read, *written = side_by_side(spark, data_lines(files).count, accepted.count, rejected.count)
-    if sum(written) != read:
-        raise CountMismatch(f"read {read} lines but wrote {sum(written)}")
+    judged, counts = checkpoint_measured(
+        judge_lines(files, LAYOUTS), valid=F.count_if(F.isnull("reason")), invalid=F.count("reason")
+    )
+    read = data_lines(files).count()
+
+    def verify(written: DataFrame, others: int) -> None:
+        if (kept := written.count() + others) != read:
+            raise CountMismatch(f"read {read} lines but wrote {kept}")
+
+    def publish(name: str, lines: DataFrame, others: int) -> DataFrame:
+        return books.output(name).replace(lines, verify=partial(verify, others=others))
+
+    _, rejected = side_by_side(
+        spark,
+        partial(publish, "accepted_lines", valid_lines(judged), counts["invalid"]),
+        partial(publish, "rejected_lines", invalid_lines(judged), counts["valid"]),
+    )
     return rejected
 
 

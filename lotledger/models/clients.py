@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.ids import with_text_keys
 from lotledger.models.chances import with_probability
 from lotledger.operators.joins import attach
-from lotledger.period import PERIOD_CLOSE, TRAINING_END
+from lotledger.period import TRAINING_END, or_now
 from lotledger.plans.balances import totals_by_number
 from lotledger.plans.parties import (
     attendances,
@@ -36,14 +36,14 @@ _MARKET_PURCHASES = 30
 
 
 def client_return_model(
-    spark: SparkSession, data_dir: str, *, cutoff: date = PERIOD_CLOSE.date(), days: int = 180
+    spark: SparkSession, data_dir: str, *, cutoff: date | None = None, days: int = 180
 ) -> DataFrame:
     """Estimate the chance that each client attends again within some days of the cutoff.
 
     The model is trained by moving the cutoff back by those days, where the outcome is known without
-    looking past the real one. ``returned`` shows what happened.
+    looking past the real one. ``returned`` shows what happened. The cutoff is today by default.
     """
-    books = Books(spark, data_dir)
+    books, cutoff = Books(spark, data_dir), cutoff or or_now(spark, None).date()
     visits, on_file = attendances(books), clients(books).select("client_id")
     now, earlier = (
         _habits(visits, until, days).join(on_file, "client_id")

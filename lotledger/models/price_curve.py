@@ -1,29 +1,30 @@
 """A regression of log unit price on a lot's traits, the season and the trend, for each species.
 
 It is fitted to the median price of each month and combination of traits, weighted by the number of
-lots. Slipped decimal points can't pull a median, and the table of medians stays small however many
-lots there are.
+lots. Slipped decimal points can't pull a median. Traits are free text with any number of values, so
+their effects stay in Spark and are found by backfitting; only the timing is solved outside it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
-from math import tau
+from itertools import combinations_with_replacement
+from math import inf, tau
 
-import pyarrow as pa
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import month_number
 from lotledger.functions.ids import SPECIES
+from lotledger.operators.joins import attach, broadcast_if_small
 from lotledger.operators.medians import medians_of_counts
-from lotledger.sources.scratch import checkpoint_measured
+from lotledger.sources.scratch import LoopState
 
-# The commonest trait values get an effect of their own; any others are priced as average.
-MAX_EFFECTS = 2000
+# The fit has settled when a sweep removes less than this part of the squared error, or when the
+# error of a log price is far below a cent in the dollar anyway.
+_TOLERANCE = 1e-3
+_NEGLIGIBLE_ERROR = 1e-8
 
 # Effects are shrunk as if each had also been seen on this many lots of average price.
 _PRIOR_LOTS = 0.5
@@ -34,33 +35,20 @@ _LOWEST_PRICE, _HIGHEST_PRICE = 0.01, 999_999.99
 
 @dataclass(frozen=True)
 class PriceCurve:
-    """A fitted curve: a log price is the sum of a level, the timing and the traits' effects."""
+    """A fitted curve: a log price is the sum of the species' timing and the traits' effects."""
 
-    traits: Sequence[str]
     origin: date
-    levels: dict[str, float | None]
-    timing_weights: dict[str, float] = field(default_factory=dict)
-    effects: dict[str, float] = field(default_factory=dict)
+    timing_weights: dict[str, np.ndarray]
+    # For each trait: ``species``, the trait, and ``<trait>_effect``.
+    effects: dict[str, DataFrame]
 
     def with_expected_price(self, rows: DataFrame, day: str, name: str) -> DataFrame:
-        """Add a positive price for each row's species, traits and date. Traits may be unseen.
-
-        Looking the effects up is several times faster than building a feature vector for each row.
-        There are never more than ``MAX_EFFECTS`` of them to broadcast.
-        """
-        timing = _timing(day, self.origin)
-        parts = [timing[shape] * weight for shape, weight in self.timing_weights.items()]
-        effects = rows.sparkSession.createDataFrame(
-            pa.table({"term": [*self.effects], "effect": [*self.effects.values()]}),
-            "term string, effect double",
-        )
-        priced = rows
-        for trait in self.traits:
-            known = F.broadcast(effects.toDF(f"{trait}_term", f"{trait}_effect"))
-            priced = priced.join(known, _term(trait) == F.col(f"{trait}_term"), "left")
-            parts.append(F.coalesce(f"{trait}_effect", F.lit(0.0)))
-        price = F.exp(sum(parts, _level(self.levels)))
-        payable = F.least(F.greatest(price, F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
+        """Add a positive price for each row's species, traits and date. Traits may be unseen."""
+        priced, log_price = rows, _timed(self.timing_weights, day, self.origin)
+        for trait, effects in self.effects.items():
+            priced = attach(priced, effects, ["species", trait], "left")
+            log_price += F.coalesce(f"{trait}_effect", F.lit(0.0))
+        payable = F.least(F.greatest(F.exp(log_price), F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
         return priced.select(*rows.columns, payable.alias(name))
 
 
@@ -77,52 +65,77 @@ def monthly_prices(lots: DataFrame, traits: Sequence[str]) -> DataFrame:
 
 
 def fit_price_curve(medians: DataFrame, traits: Sequence[str], origin: date) -> PriceCurve:
-    """Learn from ``monthly_prices``. The trend is measured from ``origin``."""
-    log_price = F.log("median")
-    usual = {name: F.avg(F.when(F.col("species") == name, log_price)) for name in SPECIES}
-    cells, levels = checkpoint_measured(medians, lots=F.sum("lots"), **usual)
-    lots_seen = levels.pop("lots")
-    if not lots_seen:
-        return PriceCurve(traits, origin, levels)
-
-    timing = _timing("sale_month", origin)
-    examples = cells.withColumns(
-        {"terms": F.array(*map(_term, traits)), **timing, "label": log_price - _level(levels)}
+    """Learn from ``monthly_prices``. The trend is measured from ``origin``.
+
+    Each sweep fits the timing and then every trait to what the others leave unexplained.
+    """
+    state, no_effects = LoopState(), {f"{trait}_effect": F.lit(0.0) for trait in traits}
+    cells, _ = state.advance(medians.withColumns({"residual": F.log("median"), **no_effects}))
+    weights = {species: np.zeros(len(_shapes("sale_month", origin))) for species in SPECIES}
+    mean_error = F.sum(F.col("lots") * F.col("residual") ** 2) / F.sum("lots")
+    last_error = inf
+    while True:
+        steps = _timing_steps(cells, weights, origin)
+        weights = {species: weights[species] + steps.get(species, 0) for species in SPECIES}
+        cells = cells.withColumn("residual", F.col("residual") - _timed(steps, "sale_month", origin))
+        for trait in traits:
+            cells = _refitted(cells, trait)
+        cells, measured = state.advance(cells, error=mean_error)
+        error = measured["error"] or 0
+        if last_error - error <= _TOLERANCE * error + _NEGLIGIBLE_ERROR:
+            break
+        last_error = error
+    effects = {
+        trait: broadcast_if_small(
+            cells.groupBy("species", trait).agg(F.max(f"{trait}_effect").alias(f"{trait}_effect"))
+        )
+        for trait in traits
+    }
+    return PriceCurve(origin, weights, effects)
+
+
+def _timing_steps(
+    cells: DataFrame, weights: dict[str, np.ndarray], origin: date
+) -> dict[str, np.ndarray]:
+    """For each species, the change of its timing weights that best explains the residuals."""
+    terms = [*_shapes("sale_month", origin), F.col("residual")]
+    products = (F.sum(F.col("lots") * a * b) for a, b in combinations_with_replacement(terms, 2))
+    # All weights but the level are shrunk, which also keeps a single month solvable.
+    shrinkage = np.diag([0, *[_PRIOR_LOTS] * (len(terms) - 2)])
+    steps = {}
+    for species, *sums in cells.groupBy("species").agg(*products).collect():
+        moments = np.zeros((len(terms), len(terms)))
+        upper = np.triu_indices(len(terms))
+        moments[upper] = moments.T[upper] = sums
+        pull = moments[:-1, -1] - shrinkage @ weights[species]
+        steps[species] = np.linalg.solve(moments[:-1, :-1] + shrinkage, pull)
+    return steps
+
+
+def _refitted(cells: DataFrame, trait: str) -> DataFrame:
+    """Make each value's effect the shrunk mean of what the rest of the curve leaves unexplained.
+
+    Null is a value of its own.
+    """
+    effect = f"{trait}_effect"
+    unexplained = F.col("residual") + F.col(effect)
+    mean = F.sum(F.col("lots") * unexplained) / (F.sum("lots") + _PRIOR_LOTS)
+    means = cells.groupBy("species", trait).agg(mean.alias("mean"))
+    refitted = {"residual": unexplained - F.col("mean"), effect: F.col("mean")}
+    return attach(cells, means, ["species", trait]).withColumns(refitted).drop("mean")
+
+
+def _timed(weights: dict[str, np.ndarray], day: str, origin: date) -> Column:
+    """The part of a log price that is due to the species and the date; 0 for an unseen species."""
+    shapes = _shapes(day, origin)
+    by_species = (
+        F.when(F.col("species") == species, sum(a * b for a, b in zip(shapes, of.tolist())))
+        for species, of in weights.items()
     )
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="has_term", vocabSize=MAX_EFFECTS),
-        VectorAssembler(inputCols=[*timing, "has_term"], outputCol="features"),
-        LinearRegression(
-            weightCol="lots",
-            solver="normal",
-            regParam=_PRIOR_LOTS / lots_seen,
-            fitIntercept=False,
-            standardization=False,
-        ),
-    ]
-    terms, _, regression = Pipeline(stages=stages).fit(examples).stages
-    weights = regression.coefficients.toArray().tolist()
-    effects = dict(zip(terms.vocabulary, weights[len(timing) :]))
-    return PriceCurve(traits, origin, levels, dict(zip(timing, weights)), effects)
-
-
-def _level(levels: dict[str, float | None]) -> Column:
-    """The usual log price of a row's species, or 0 if none of it was seen."""
-    known = (F.when(F.col("species") == species, level) for species, level in levels.items())
-    return F.coalesce(*known, F.lit(0.0))
-
-
-def _term(trait: str) -> Column:
-    """Names a trait's value within a species. Null is a value of its own."""
-    return F.concat_ws("/", "species", F.lit(trait), F.col(trait).cast("string"))
-
-
-def _timing(day: str, origin: date) -> dict[str, Column]:
-    """For each species a shift, a straight trend and a yearly wave of any phase."""
+    return F.coalesce(*by_species, F.lit(0.0))
+
+
+def _shapes(day: str, origin: date) -> list[Column]:
+    """A level, a straight trend and a yearly wave of any phase."""
     years = (month_number(day) - month_number(F.lit(origin))) / 12
-    shapes = {"shift": 1.0, "trend": years, "sin": F.sin(years * tau), "cos": F.cos(years * tau)}
-    return {
-        f"{species}_{name}": F.when(F.col("species") == species, shape).otherwise(0.0)
-        for species in SPECIES
-        for name, shape in shapes.items()
-    }
+    return [F.lit(1.0), years, F.sin(years * tau), F.cos(years * tau)]

@@ -51,12 +51,12 @@ def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(changes, key, CHANGE_ORDER)
 
 
-def not_superseded(deciding: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of one change per key, those that are no older than the change already applied to it."""
+def not_yet_applied(deciding: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of one change per key, those that are newer than the last change applied to it."""
     order = F.struct(*CHANGE_ORDER)
     marks = with_keys_in(applied, deciding, key).select(*key, order.alias("_applied"))
     compared = deciding.join(marks, list(key), "left")
-    return delete_where(compared, order < F.col("_applied")).drop("_applied")
+    return delete_where(compared, order <= F.col("_applied")).drop("_applied")
 
 
 def merge(stored: DataFrame, deciding: DataFrame, key: Sequence[str]) -> DataFrame:

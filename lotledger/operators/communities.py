@@ -5,17 +5,16 @@ the smaller graph is treated alike. Weights are whole numbers and all choices ar
 the result doesn't depend on partitioning or on the order of rows.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
-from lotledger.sources.scratch import checkpoint, checkpoint_measured
-
-MAX_LEVELS = 20
-SWEEPS_PER_LEVEL = 4
+from lotledger.sources.scratch import LoopState, checkpoint, checkpoint_measured
 
-# A graph is settled when all the moves that are open would together add less modularity than this.
-TOLERANCE = 0.01
+# Modularity has stopped rising when a sweep, or a whole level, adds less than this.
+TOLERANCE = 0.005
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
@@ -28,37 +27,42 @@ def find_communities(edges: DataFrame) -> DataFrame:
     graph, measured = checkpoint_measured(both_ways, total=F.sum("weight"))
     members = _singletons(graph).withColumn("community", F.xxhash64("node"))
     links = graph.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
-    for level in range(MAX_LEVELS):
-        placed, was_settled = _move_nodes(links, measured["total"] or 1, level)
+    graphs = LoopState()
+    for level in count():
+        placed, rise = _move_nodes(links, measured["total"] or 1, level)
         members = _relabelled(members, "community", placed)
-        if was_settled:
+        if rise < TOLERANCE:
             break
         merged = _relabelled(_relabelled(links, "source", placed), "target", placed)
-        links = checkpoint(_summed(merged))
+        links, _ = graphs.advance(_summed(merged))
 
     members = checkpoint(members)
     names = members.groupBy("community").agg(F.min("node")).toDF("node", "community")
     return _relabelled(members, "community", names)
 
 
-def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, bool]:
-    """Place the nodes of one level, and tell whether they were best left on their own."""
-    nodes = checkpoint(_singletons(links))
-    open_gain = F.sum(F.col("gain").cast("decimal(28,3)"))
-    for sweep in range(SWEEPS_PER_LEVEL):
+def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, float]:
+    """Move the nodes of one level while modularity rises. Returns their places, and the rise.
+
+    Looking for the next moves also measures the present places, by what each node's is worth to it.
+    """
+    nodes, state = checkpoint(_singletons(links)), LoopState(kept=2)
+    sums = {name: F.sum(F.col(name).cast("decimal(28,3)")) for name in ("worth", "gain")}
+    scored = []
+    for sweep in count():
+        moves, measured = state.advance(_best_moves(links, nodes, total), **sums)
+        rise, open_gain = (float(measured[name] or 0) / total for name in sums)
+        scored = [*scored[-1:], (moves.select(*nodes.columns), rise)]
+        if 2 * open_gain < TOLERANCE or (sweep and rise - scored[0][1] < TOLERANCE):
+            return max(scored, key=lambda placement: placement[1])
         # A third of the nodes hold still in each sweep, or neighbours would swap places for ever.
         may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(3)) > 0
         chosen = F.when(may_move & (F.col("gain") > 0), F.col("best")).otherwise(F.col("community"))
-        moves = _best_moves(links, nodes, total).withColumn("community", chosen)
-        moved, measured = checkpoint_measured(moves, gain=open_gain)
-        nodes = moved.select(*nodes.columns)
-        if 2 * (measured["gain"] or 0) < TOLERANCE * total:
-            return nodes, sweep == 0
-    return nodes, False
+        nodes = moves.withColumn("community", chosen).select(*nodes.columns)
 
 
 def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """Each node with the ``best`` community for it, and the ``gain`` in weight over its own."""
+    """Each node with the ``worth`` of its community, the ``best`` one and the ``gain`` of that."""
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = attach(nodes, volumes, ["community"]).select("node", "community", "volume")
     # A link of no weight to itself makes a node's own community one of its options.
@@ -77,6 +81,7 @@ def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
         .groupBy(*nodes.columns)
         .agg(
             F.max_by("option", F.struct(worth, "option")).alias("best"),
+            F.max(F.when(is_own, worth)).alias("worth"),
             (F.max(worth) - F.max(F.when(is_own, worth))).alias("gain"),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
-from lotledger.sources.scratch import checkpoint, checkpoint_measured
+from lotledger.sources.scratch import LoopState, checkpoint, checkpoint_measured
 
 # Iterations in one plan share one shuffle of the edges, but a long plan is slow to optimise.
 _ITERATIONS_PER_CHECKPOINT = 10
@@ -21,13 +21,13 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     """
     is_path = F.col("source") != F.col("target")
     paths = edges.where(is_path).select("source", "target", F.lit(1).alias("hops"))
-    known_length = longest = 1
+    state, known_length, longest = LoopState(), 1, 1
     while longest == known_length:
         heads = paths.where(F.col("hops") == known_length).select("source", "target")
         longer = heads.toDF("source", "via").join(paths.toDF("via", "target", "hops"), "via")
         candidates = paths.union(longer.select("source", "target", F.col("hops") + known_length))
         shortest = candidates.where(is_path).groupBy("source", "target").min("hops")
-        paths, measured = checkpoint_measured(shortest.toDF(*paths.columns), hops=F.max("hops"))
+        paths, measured = state.advance(shortest.toDF(*paths.columns), hops=F.max("hops"))
         known_length, longest = 2 * known_length, measured["hops"]
     return paths
 
@@ -41,9 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    moved = True
+    state, moved = LoopState(), True
     while moved:
-        links, measured = checkpoint_measured(_star_step(links), moved=F.bool_or("moved"))
+        links, measured = state.advance(_star_step(links), moved=F.bool_or("moved"))
         moved = measured["moved"]
     roots = links.select("low", "low").distinct()
     return links.select("high", "low").union(roots).toDF("node", "component")
@@ -79,8 +79,9 @@ def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     found = starts.groupBy("node").agg(F.min("reached").alias("reached"))
     found = found.withColumn("improved", F.lit(True))
     earliest_news = F.min(F.when(F.col("improved"), F.col("reached")))
+    state = LoopState()
     while True:
-        found, measured = checkpoint_measured(found, since=earliest_news)
+        found, measured = state.advance(found, since=earliest_news)
         if measured["since"] is None:
             return found.drop("improved")
         in_play = edges.where(F.col("time") > measured["since"])

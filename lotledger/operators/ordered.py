@@ -2,7 +2,7 @@
 
 A window puts all rows of a key into one task. Here the sorted rows are cut into blocks of about
 equal size, the window runs inside each block, and what crosses a cut is worked out from the first
-and last row of every block. Those are two rows per shuffle partition whatever the data, so they
+and last row of every block. The number of blocks is bounded whatever the data, so those rows
 can be broadcast. Key and order columns must not be null.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotledger.operators.ranges import range_block
 from lotledger.sources.scratch import checkpoint
 
 
@@ -80,15 +81,13 @@ def with_neighbours(
 
 
 def _cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the ranges of a sort. The cuts come from a sample, so checkpoint before any reuse.
+    """Number the ranges of a sort, without shuffling. Checkpoint the result before any reuse.
 
     The input partition breaks ties, which lets even a flood of identical rows be divided.
     """
-    return (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_source")
-        .select(*rows.columns, F.spark_partition_id().alias("_block"))
-    )
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    block = range_block(sourced, [*keys, *order, "_source"])
+    return sourced.select(*rows.columns, block.alias("_block"))
 
 
 def _block_ends(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
 from lotledger.operators.ordered import running_totals
+from lotledger.session import shuffle_partitions
 from lotledger.sources.scratch import checkpoint
 
-# Items with one text are paired in tiles of about this many by this many, spread over all tasks.
+# Items with one text or one signature are paired in tiles of about this many, spread over all tasks.
 TILE_SIZE = 500
 
 _CHUNK_LENGTH = 512
 
+# Sets up to this size meet on pairs of tokens. Larger ones have too many pairs, and meet on tokens.
+_MAX_PAIRED_SIZE = 64
+
 
 def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` whose ``text`` is equal or one edit apart, with the ``distance``.
@@ -30,13 +34,7 @@ def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataF
     )
     link = ["text_id_a", "text_id_b", "tiles_a", "tiles_b", "distance"]
     equal = texts.select("text_id", "text_id", "tiles", "tiles", F.lit(0)).toDF(*link)
-    near = (
-        _one_edit_candidates(texts)
-        .join(_suffixed(texts, "a"), "text_id_a")
-        .join(_suffixed(texts, "b"), "text_id_b")
-        .where(_differ_only_after(F.col("before"), F.col("text_a"), F.col("text_b")))
-        .withColumn("distance", F.lit(1))
-    )
+    near = _one_edit_apart(texts).withColumn("distance", F.lit(1))
 
     pairs = equal.union(near.select(*link))
     for side in "ab":
@@ -49,6 +47,26 @@ def pairs_within_one_edit(items: DataFrame, tile_size: int = TILE_SIZE) -> DataF
     )
 
 
+def links_within_one_edit(items: DataFrame) -> DataFrame:
+    """Links, ``source`` and ``target``, that connect what ``pairs_within_one_edit`` connects.
+
+    Items with one text are linked only to the least of them, so a crowd of namesakes stays linear.
+    """
+    texts = checkpoint(items.groupBy("text").agg(F.min("id").alias("text_id")))
+    equal = attach(items, texts, ["text"]).where(F.col("id") != F.col("text_id"))
+    near = _one_edit_apart(texts).select("text_id_a", "text_id_b")
+    return equal.select("id", "text_id").union(near).toDF("source", "target")
+
+
+def _one_edit_apart(texts: DataFrame) -> DataFrame:
+    return (
+        _one_edit_candidates(texts)
+        .join(_suffixed(texts, "a"), "text_id_a")
+        .join(_suffixed(texts, "b"), "text_id_b")
+        .where(_differ_only_after(F.col("before"), F.col("text_a"), F.col("text_b")))
+    )
+
+
 def _one_edit_candidates(texts: DataFrame) -> DataFrame:
     """Texts that agree on all that lies before and after one place, compared by hash.
 
@@ -104,7 +122,9 @@ def _start_hash(chunks: str, length: Column) -> Column:
     return F.xxhash64(chunk.before, F.left(chunk.own, length % _CHUNK_LENGTH))
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, min_size: int = 1, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """Every pair of sets with enough Jaccard ``similarity``, and how many tokens are ``shared``.
 
     ``members`` has a row for each ``id`` and ``token``. Sets under ``min_size`` take no part. Only
@@ -119,7 +139,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     ranked = running_totals(counted, ["id"], ["frequency", "token"], {"rank": F.lit(1)})
 
     shared = (
-        _prefix_candidates(ranked, threshold, min_size)
+        _candidates(checkpoint(ranked), threshold, min_size, tile_size)
         .join(members.toDF("id_a", "token"), "id_a")
         .join(members.toDF("id_b", "token"), ["id_b", "token"])
         .groupBy("id_a", "id_b", "sizes")
@@ -133,25 +153,28 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     )
 
 
-def _prefix_candidates(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Pairs, smaller set first, that may be similar: prefix filtering after Xiao et al. (2008).
+def _candidates(ranked: DataFrame, threshold: Fraction, min_size: int, tile_size: int) -> DataFrame:
+    """Pairs, smaller set first, that share a signature and pass the cheap filters.
 
-    With tokens ranked from rare to common, the first token that two similar sets share must leave
-    enough tokens after it. Common tokens rank last, so they bring no sets together. The parity
-    words then rule out most chance meetings: each bit in which they differ is an unshared token.
+    The parity words rule out most chance meetings: each bit in which they differ is an unshared
+    token. The sets of a crowded signature meet in tiles, which are spread over all tasks.
     """
-    size = F.col("size")
-    ranked = ranked.withColumn("left", size - F.col("rank") + 1)
-    least_partner = F.greatest(F.lit(min_size), F.floor(size * float(threshold)))
-    as_smaller = ranked.where(_suffices(F.col("left"), 2 * size, threshold))
-    as_larger = ranked.where(_suffices(F.col("left"), size + least_partner, threshold))
+    signed = checkpoint(_signatures(ranked, threshold, min_size))
+    crowds = signed.groupBy("signature").agg(
+        F.ceil(F.count_if("as_smaller") / tile_size).alias("tiles"), F.count("*").alias("sets")
+    )
+    meeting = attach(signed, crowds.where("tiles > 0 AND sets > 1"), ["signature"])
+    own_tile = F.pmod(F.xxhash64("id"), F.col("tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    smaller = _suffixed(meeting.where("as_smaller").withColumn("tile", own_tile), "a")
+    larger = _suffixed(meeting.withColumn("tile", every_tile), "b")
 
     sizes = F.col("size_a") + F.col("size_b")
     unshared = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b")))
     most_shared = F.least("left_a", "left_b", F.shiftright(sizes - unshared, 1))
     return (
-        _suffixed(as_smaller, "a")
-        .join(_suffixed(as_larger, "b"), F.col("token_a") == F.col("token_b"))
+        _spread(smaller, "signature_a", "tile_a")
+        .join(larger.hint("merge"), F.expr("signature_a = signature_b AND tile_a = tile_b"))
         .where(F.struct("size_a", "id_a") < F.struct("size_b", "id_b"))
         .where(_suffices(most_shared, sizes, threshold))
         .select("id_a", "id_b", sizes.alias("sizes"))
@@ -159,6 +182,36 @@ def _prefix_candidates(ranked: DataFrame, threshold: Fraction, min_size: int) ->
     )
 
 
+def _signatures(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each set's signatures, of which two similar sets share one (Xiao 2008; Wang 2012).
+
+    With tokens ranked from rare to common, the first tokens that similar sets share must leave
+    enough after them; ``left`` is the most that can be shared. Common tokens rank last, so they
+    bring no sets together, and far fewer sets have two rare tokens in common than one. A signature
+    that leaves enough even for a larger partner is marked ``as_smaller``.
+    """
+    size, left = F.col("size"), F.col("size") - F.col("rank") + 1
+    with_least_partner = size + F.greatest(F.lit(min_size), F.floor(size * float(threshold)))
+    may_share_just_one = _suffices(F.lit(1), with_least_partner, threshold)
+    may_meet_large = size > int(_MAX_PAIRED_SIZE * threshold)
+    singles = ranked.where(may_share_just_one | may_meet_large).select(
+        "id", "size", "parity", F.xxhash64("token").alias("signature"), left.alias("left")
+    )
+    pairs = (
+        ranked.where((size <= _MAX_PAIRED_SIZE) & _suffices(left + 1, with_least_partner, threshold))
+        .groupBy("id", "size", "parity")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("prefix"))
+        .select("*", F.inline("prefix"))
+        .withColumn("first", F.explode(F.slice("prefix.token", 1, F.col("rank").cast("int") - 1)))
+        .select("id", "size", "parity", F.xxhash64("first", "token"), left + 1)
+    )
+    return (
+        singles.union(pairs)
+        .where(_suffices(F.col("left"), with_least_partner, threshold))
+        .withColumn("as_smaller", _suffices(F.col("left"), 2 * size, threshold))
+    )
+
+
 def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
     """Whether sets with these summed sizes are similar if they share so many tokens."""
     return shared * threshold.denominator >= (sizes - shared) * threshold.numerator
@@ -166,7 +219,7 @@ def _suffices(shared: Column, sizes: Column, threshold: Fraction) -> Column:
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that are about to multiply, over more tasks than their size would get."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _suffixed(rows: DataFrame, side: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""The standing reporting period: what jobs use when they are given no year or date."""
+"""The dates that reports and models use when they are given none."""
 
 from datetime import date, datetime
 
-REPORT_YEAR = 2020
+from pyspark.sql import SparkSession
 
-# The instants at which attendance was last stored and is now closed.
-PERIOD_OPEN = datetime(2020, 6, 30, 10)
-PERIOD_CLOSE = datetime(2020, 9, 27, 10)
+REPORT_YEAR = 2020
 
 # Models learn from sales before this date and are applied to the sales from it on.
 TRAINING_END = date(2020, 7, 1)
+
+
+def or_now(spark: SparkSession, as_of: datetime | None) -> datetime:
+    """The given instant, or else what the clock shows in the session's time zone."""
+    return as_of or spark.sql("SELECT localtimestamp()").first()[0]

@@ -9,14 +9,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.ids import with_text_keys
 from lotledger.functions.money import money_sum
+from lotledger.operators.changes import conform
 from lotledger.plans.parties import checked_registrations, clients, registrations
-from lotledger.schemas import REGISTRATION_KEY
+from lotledger.schemas import MONEY, REGISTRATION_KEY
 from lotledger.sources.books import Books
 
 SIDES = ("sold", "bought")
 TOTALS = ("total_sold", "total_bought")
 
+ACCOUNT_KEY = {"level": "string", "day_id": "bigint", "client_no": "bigint", "client_id": "string"}
+
 
 def totals_by_number(lots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``sold``, ``bought``, ``lots_sold`` and ``lots_bought`` for each day, number and ``by``.
@@ -37,15 +41,17 @@ def totals_by_number(lots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def postings(lots: DataFrame, books: Books) -> DataFrame:
-    """What these lots add to each registration that they reach."""
-    reached = totals_by_number(lots).join(registrations(books), REGISTRATION_KEY)
-    return reached.join(clients(books), "client_id").select(*REGISTRATION_KEY, "client_id", *SIDES)
+    """What these lots add to each registration that they reach, and who holds it."""
+    holders = with_text_keys(books.near("registrations", lots), "client_id")
+    reached = totals_by_number(lots).join(holders, REGISTRATION_KEY)
+    on_file = with_text_keys(books.near("yard_clients", reached), "client_id")
+    return reached.join(on_file, "client_id").select(*REGISTRATION_KEY, *on_file.columns, *SIDES)
 
 
-def totals_by_client(by_registration: DataFrame) -> DataFrame:
+def totals_by_client(by_registration: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Roll amounts for registrations up to ``total_sold`` and ``total_bought``."""
     totals = (money_sum(side).alias(total) for side, total in zip(SIDES, TOTALS))
-    return by_registration.groupBy("client_id").agg(*totals)
+    return by_registration.groupBy("client_id", *by).agg(*totals)
 
 
 def balances_of_registrations(lots: DataFrame, books: Books) -> DataFrame:
@@ -67,3 +73,12 @@ def client_totals(
     by_registration = totals_by_number(lots, by).join(registrations(books), REGISTRATION_KEY)
     sums = (money_sum(amount).alias(name) for name, amount in amounts.items())
     return clients(books).join(by_registration.groupBy("client_id").agg(*sums), "client_id", "left")
+
+
+def accounts_of_both_levels(by_registration: DataFrame, by_client: DataFrame) -> DataFrame:
+    """Accounts in one list, with ``sold``, ``bought`` and ``attended``. Foreign columns are null."""
+    columns = ACCOUNT_KEY | dict.fromkeys(SIDES, MONEY) | {"attended": "bigint"}
+    numbers = by_registration.drop("client_id").withColumn("level", F.lit("registration"))
+    people = with_text_keys(by_client, "client_id").withColumn("level", F.lit("client"))
+    people = people.withColumnsRenamed(dict(zip(TOTALS, SIDES)))
+    return conform(numbers, columns).union(conform(people, columns))

@@ -107,7 +107,8 @@ def lines_to_add(lines: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 def lines_skipped(lines: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
     """The valid lines that add nothing, for a ``known_key`` or a ``repeated_key``."""
-    winners = added.select(*key, F.struct(*LINE_KEY).alias("winner"))
+    firsts = lines.groupBy(*key).agg(F.min(F.struct(*LINE_KEY)).alias("winner"))
+    winners = firsts.join(added, list(key), "left_semi")
     reason = F.when(F.col("winner").isNull(), "known_key").otherwise("repeated_key")
     return (
         attach(lines, winners, key, "left")

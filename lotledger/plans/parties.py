@@ -39,6 +39,12 @@ def checked_registrations(books: Books) -> DataFrame:
     return registrations(books).join(on_file, "client_id", "left").fillna({"on_file": False})
 
 
+def compared_names(books: Books) -> DataFrame:
+    """Each client's ``id`` and the ``text`` of their name, if any, without case or extra spaces."""
+    name = F.regexp_replace(F.trim(F.lower("full_name")), " +", " ")
+    return clients(books).select("client_id", name).toDF("id", "text").where(F.col("text") != "")
+
+
 def attendances(books: Books) -> DataFrame:
     """The registrations that name a client, known or not, with their day's ``sale_date``."""
     return with_sale_date(registrations(books).where(F.col("client_id").isNotNull()), books)

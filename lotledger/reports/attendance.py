@@ -10,7 +10,7 @@ from lotledger.functions.dates import month_number, trailing_year
 from lotledger.functions.ids import is_id, with_text_keys
 from lotledger.operators.joins import attach
 from lotledger.operators.similarity import similar_sets
-from lotledger.period import PERIOD_CLOSE
+from lotledger.period import or_now
 from lotledger.plans.attendance import recent_attendances
 from lotledger.plans.feeds import merged_registrations
 from lotledger.plans.parties import attendances, clients, registrations, with_sale_date
@@ -23,17 +23,17 @@ def recent_registrations(
     data_dir: str,
     *,
     client_id: str | None = None,
-    as_of: datetime = PERIOD_CLOSE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """The registrations behind the trailing-year attendance of everyone, or of one client."""
-    recent = recent_attendances(Books(spark, data_dir), as_of)
+    recent = recent_attendances(Books(spark, data_dir), or_now(spark, as_of))
     if client_id is not None:
         recent = recent.where(is_id("client_id", client_id))
     return recent.select(*REGISTRATIONS, "sale_date")
 
 
 def attendance_refresh_literal(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = PERIOD_CLOSE
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Attendance as old books stored it: counted by number, and only after an update.
 
@@ -48,7 +48,7 @@ def attendance_refresh_literal(
     )
     uses = (
         with_sale_date(merged_registrations(books), books)
-        .where(F.col("sale_date").between(*trailing_year(as_of)))
+        .where(F.col("sale_date").between(*trailing_year(or_now(spark, as_of))))
         .groupBy(F.col("client_no").alias("counted_no"))
         .agg(F.count("*").alias("attended"))
     )

@@ -70,20 +70,18 @@ def trading_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.toDF("client_id", "lots", "community_id")
 
 
-def stock_movement_trace(
-    spark: SparkSession, data_dir: str, *, suspect_date: date = date(2020, 1, 1)
-) -> DataFrame:
+def stock_movement_trace(spark: SparkSession, data_dir: str, *, suspect_date: date) -> DataFrame:
     """Trace who may have received stock from the sales of a suspect date.
 
     A lot is suspect if it was sold on that date, or by someone who had bought a suspect lot of its
     species on an earlier date than its own.
     """
     books = Books(spark, data_dir)
-    by_numbers = sold_lots(books).groupBy("day_id", "species", "seller_no", "buyer_no").count()
-    bought = with_party_and_date(by_numbers, books, "buyer")
-    since = bought.where(F.col("sale_date") >= suspect_date)
+    since = with_sale_date(sold_lots(books), books).where(F.col("sale_date") >= suspect_date)
+    by_numbers = since.groupBy("day_id", "sale_date", "species", "seller_no", "buyer_no").count()
+    bought = with_party(by_numbers, books, "buyer")
     moves = checkpoint(
-        with_party(since, books, "seller", "left").select(
+        with_party(bought, books, "seller", "left").select(
             F.struct("species", F.col("seller_id").alias("client_id")).alias("source"),
             F.struct("species", F.col("buyer_id").alias("client_id")).alias("target"),
             F.col("sale_date").alias("time"),

@@ -44,7 +44,7 @@ def sold_reports_literal(
 
 
 def session_sold_lots(
-    spark: SparkSession, data_dir: str, *, session_ids: Sequence[str] = ("C1619", "S1619")
+    spark: SparkSession, data_dir: str, *, session_ids: Sequence[str]
 ) -> DataFrame:
     """The sold lots of some sessions as stored, traceable or not, to check a report against."""
     return sold_lots(Books(spark, data_dir)).where(is_id("session_id", *session_ids))

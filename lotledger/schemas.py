@@ -5,6 +5,8 @@ from collections.abc import Mapping
 MONEY = "decimal(18,2)"
 
 LOT_KEY = ["session_id", "lot_no"]
+# The same in SQL, for lots whose session is spelled as it was typed.
+STORED_LOT_KEY = ["upper(rtrim(session_id))", "lot_no"]
 REGISTRATION_KEY = ["day_id", "client_no"]
 
 LOTS = {
@@ -29,6 +31,9 @@ LOTS = {
 
 REGISTRATIONS = {"day_id": "bigint", "client_no": "bigint", "client_id": "string"}
 
+# As jobs write them: with the file or the change, if any, that set the row.
+WRITTEN_REGISTRATIONS = REGISTRATIONS | {"upload_id": "bigint", "change_id": "bigint"}
+
 _CHANGE_HEADER = {
     "change_id": "bigint",
     "op": "string",
@@ -87,7 +92,17 @@ ACCESS = {
     },
 }
 
-TABLES = {**BOOKS, **PENDING, **ACCESS}
+RUNNING_FIGURES = {
+    "stored_balances": {"day_id": "bigint", "client_no": "bigint", "sold": MONEY, "bought": MONEY},
+    "stored_totals": {
+        "client_id": "string",
+        "total_sold": MONEY,
+        "total_bought": MONEY,
+        "attended": "bigint",
+    },
+}
+
+TABLES = {**BOOKS, **PENDING, **ACCESS, **RUNNING_FIGURES}
 
 
 def ddl(columns: Mapping[str, str]) -> str:

@@ -8,15 +8,31 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotledger.schemas import TABLES, ddl
+from lotledger.schemas import STORED_LOT_KEY, TABLES, ddl
 from lotledger.session import side_by_side
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_folder
-from lotledger.sources.tables import VersionedTable
+from lotledger.sources.tables import FOLD, Partitioning, VersionedTable
 
 # Labels the write that gives a table its starting rows.
 OPENING = "opening"
 
+# The tables that small batches look into: what a large one is partitioned by, and the input table
+# that it is about as large as.
+_PARTITIONED = {
+    "lots": (STORED_LOT_KEY[0], "lots"),
+    "registrations": ("day_id", "registrations"),
+    "sale_days": ("day_id", "sale_days"),
+    "yard_clients": ("upper(rtrim(client_id))", "yard_clients"),
+    "stored_balances": ("day_id", "registrations"),
+    "stored_totals": ("client_id", "yard_clients"),
+    "last_changes_to_lots": ("session_id", "lot_changes"),
+    "last_changes_to_registrations": ("day_id", "registration_changes"),
+    "live_lot_states": ("session_id", "lot_changes"),
+    "live_registration_changes": ("day_id", "registration_changes"),
+    "live_visits": ("principal", "access_log"),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table's columns or types are not the declared ones."""
@@ -40,10 +56,15 @@ class Books:
         self._delivered: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.near(name, None)
+
+    def near(self, name: str, batch: DataFrame | None) -> DataFrame:
+        """A table, of which only the partitions that the batch's keys lead to need be there."""
         if name in self._stand_ins:
             return self._stand_ins[name]
-        written = self._written(name)
-        return written.read().select(*TABLES[name]) if written.exists() else self.delivered(name)
+        if not (written := self.written(name)).exists():
+            return self.delivered(name)
+        return written.read(near=batch).select(*TABLES[name])
 
     def with_tables(self, **stand_ins: DataFrame) -> Self:
         """The same books with these DataFrames in place of the stored tables of their names."""
@@ -66,12 +87,23 @@ class Books:
         """Refuse tables whose files don't have exactly the declared columns and types."""
         side_by_side(self.spark, *(partial(self._check, name) for name in names))
 
-    def _written(self, name: str) -> VersionedTable:
+    def written(self, name: str) -> VersionedTable:
         """The table as a job has written it, if one has."""
-        return VersionedTable(self.spark, f"{self.data_dir}/{name}")
+        return self._table(self.data_dir, name)
+
+    def _table(self, folder: str, name: str) -> VersionedTable:
+        partitioning = None
+        if name in _PARTITIONED:
+            key, like = _PARTITIONED[name]
+            partitioning = Partitioning(key, partial(self._input_bytes, like))
+        return VersionedTable(self.spark, f"{folder}/{name}", partitioning)
+
+    def _input_bytes(self, name: str) -> int:
+        paths = (self.path(name), f"{self.data_dir}/{name}")
+        return max(Location(self.spark, path).size() for path in paths)
 
     def _check(self, name: str) -> None:
-        if self._written(name).exists():
+        if self.written(name).exists():
             return
         stored = self.spark.read.parquet(self.path(name), mergeSchema=True)
         declared, found = TABLES[name], dict(stored.dtypes)
@@ -99,7 +131,7 @@ class OpenBooks(Books):
     def output(self, name: str) -> VersionedTable:
         """A table of the output folder, written or not."""
         if name not in self._outputs:
-            self._outputs.setdefault(name, VersionedTable(self.spark, f"{self.out_dir}/{name}"))
+            self._outputs.setdefault(name, self._table(self.out_dir, name))
         return self._outputs[name]
 
     def has_written(self, label: str) -> bool:
@@ -126,7 +158,7 @@ class OpenBooks(Books):
 
     def state_label(self, job: str, tables: Sequence[str], *parameters: object) -> str:
         """A label for what is derived from these tables: it changes whenever one of them does."""
-        newest = {name: self._written(name).versions[-1:] for name in tables}
+        newest = {name: self.written(name).newest() for name in tables}
         delivered = [name for name in tables if not newest[name]]
         return self.run_label(job, delivered, newest, *parameters)
 
@@ -136,8 +168,11 @@ class OpenBooks(Books):
         The run's own writes leave it as it is, so a resumed run carries out the decision that it
         had made. If another run has written to them in between, it changes and so decides afresh.
         """
-        earlier = (write for name in tables for write in self.output(name).versions_before(label))
-        return f"{label}-after{sum(write.label != OPENING for write in earlier)}"
-
-    def _written(self, name: str) -> VersionedTable:
-        return self.output(name) if self.output(name).exists() else super()._written(name)
+        newest = []
+        for name in tables:
+            earlier = self.output(name).history(before=label)
+            newest.append(next((it.number for it in earlier if it.label not in (OPENING, FOLD)), 0))
+        return f"{label}-after{sum(newest)}"
+
+    def written(self, name: str) -> VersionedTable:
+        return self.output(name) if self.output(name).exists() else super().written(name)

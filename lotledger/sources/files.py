@@ -13,6 +13,7 @@ class Location:
         self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -25,11 +26,18 @@ class Location:
         children = self._files.listStatus(self._path) if self.exists() else []
         return [child.getPath().getName() for child in children]
 
-    def stamp(self) -> tuple[int, int, int]:
-        """File count, size and time of change: enough to tell a new delivery from the last."""
-        content = self._files.getContentSummary(self._path)
-        changed = self._files.getFileStatus(self._path).getModificationTime()
-        return content.getFileCount(), content.getLength(), changed
+    def size(self) -> int:
+        """The bytes of all files; none if the path doesn't exist."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def stamp(self) -> list[tuple[str, int, int]]:
+        """Each file's path, size and time of change, which tell a new delivery from the last."""
+        stamps = []
+        files = self._files.listFiles(self._path, True) if self.exists() else None
+        while files and files.hasNext():
+            file = files.next()
+            stamps.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return sorted(stamps)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -57,3 +65,11 @@ class Location:
         if self.exists() or not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self.path}")
         self._files.deleteOnExit(self._path)
+        self._is_own = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder early. Only the object that created it may do so."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not created here")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

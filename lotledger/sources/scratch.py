@@ -19,9 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    folder = f"{shared_folder(spark)}/lotledger-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
-    return folder
+    return _new_folder(spark).path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -30,14 +28,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.checkpoint``, a Parquet table can be pruned and has a true size. That method
     keeps the estimate of the plan before it, which a loop of joins multiplies without end.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows, _new_folder(rows.sparkSession), {})[0]
 
 
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Checkpoint the rows and take the named aggregates over them in the same pass."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return _store(rows, _new_folder(rows.sparkSession), measures)
+
+
+class LoopState:
+    """The checkpoints of a loop's state. All but the ``kept`` newest are removed as it goes on."""
+
+    def __init__(self, kept: int = 1):
+        self._kept = kept
+        self._folders: list[Location] = []
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """Store the next state, as ``checkpoint_measured`` does."""
+        self._folders.append(_new_folder(rows.sparkSession))
+        stored = _store(rows, self._folders[-1], measures)
+        if len(self._folders) > self._kept:
+            self._folders.pop(0).remove_temporary_folder()
+        return stored
+
+
+def _new_folder(spark: SparkSession) -> Location:
+    folder = Location(spark, f"{shared_folder(spark)}/lotledger-{uuid.uuid4().hex}")
+    folder.create_temporary_folder()
+    return folder
+
+
+def _store(rows: DataFrame, folder: Location, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation, path = Observation(), f"{folder.path}/rows"
+    if measures:
+        rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored, observation.get if measures else {}

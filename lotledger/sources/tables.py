@@ -8,32 +8,48 @@ A table takes one writer at a time.
 import json
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotledger.operators.changes import delete_where, holds
 from lotledger.sources.files import Location
 
 logger = logging.getLogger(__name__)
 
 COMMIT_FILE = "_commit.json"
 
-# After this many upserts the table is written out whole, which bounds what a reader must merge.
-MAX_UPSERTS = 16
+# After this many appends and upserts they are folded into one write, which carries this label.
+MAX_INCREMENTS = 16
+FOLD = "fold"
+
+# A row of an upsert in which this column is true only removes the stored rows with its key.
+GONE = "_gone"
+
+# The session setting for the size at which a table is split into partitions, and its default.
+PARTITION_BYTES = "spark.lotledger.partitionBytes"
+_DEFAULT_PARTITION_BYTES = 256 << 20
+_MAX_PARTITIONS = 1 << 14
 
 # Inspects rows that are written but not yet committed, and raises to keep them out of the table.
 Check = Callable[[DataFrame], None]
 
-_FOLDER_NAME = re.compile(r"([0-9]+)-(full|append|upsert)-(.*)")
+_FOLDER_NAME = re.compile(r"([0-9]+)-(full|append|upsert|folded)-([^/]*)")
+
+
+class ConcurrentWrite(RuntimeError):
+    """Another job has written to a table since this one opened it."""
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write: a ``full`` table, rows to ``append`` to it, or rows to ``upsert`` by key."""
+    """One write: a ``full`` table, rows to ``append`` to it, or rows to ``upsert`` by key.
+
+    A ``folded`` write stands for all appends and upserts since the last full one.
+    """
 
     number: int
     kind: str
@@ -44,6 +60,24 @@ class Version:
         return f"{self.number:06d}-{self.kind}-{self.label}"
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """The SQL expression by whose hash a large table is split, and a guess at its first size."""
+
+    key: str
+    expected_bytes: Callable[[], int]
+
+    def partition(self, partitions: int) -> Column:
+        return F.pmod(F.xxhash64(F.expr(self.key)), F.lit(partitions))
+
+
+@dataclass(frozen=True)
+class _Commit:
+    schema: StructType
+    key: list[str]
+    partitions: int = 1
+
+
 class VersionedTable:
     """A table made of committed writes.
 
@@ -52,55 +86,84 @@ class VersionedTable:
     are stored under it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning | None = None):
         self.spark = spark
         self.path = path
-        names = (_FOLDER_NAME.fullmatch(name) for name in Location(spark, path).child_names())
-        begun = sorted(Version(int(name[1]), name[2], name[3]) for name in names if name)
-        self._last_number = begun[-1].number if begun else 0
-        self.versions = [version for version in begun if self._commit_file(version).exists()]
+        self._partitioning = partitioning
+        self._begun = self._list_versions()
+        self._commits: dict[Version, _Commit | None] = {}
 
-    def exists(self) -> bool:
-        return bool(self.versions)
+    def exists(self, before: str = "") -> bool:
+        return any(self.history(before))
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was committed."""
         return self._labelled(label) is not None
 
-    def versions_before(self, label: str) -> list[Version]:
-        """The writes that came before the one with this label; all of them if there is none."""
-        limit = self._labelled(label)
-        return [version for version in self.versions if limit is None or version < limit]
+    def history(self, before: str = "", labelled: str = "") -> Iterator[Version]:
+        """The writes whose labels start so, newest first, from before the write ``before``."""
+        limit = self._labelled(before)
+        earlier = (version for version in self._begun[::-1] if limit is None or version < limit)
+        return (it for it in earlier if it.label.startswith(labelled) and self._commit(it))
+
+    def newest(self) -> Version | None:
+        return next(self.history(), None)
+
+    def live_versions(self, before: str = "") -> list[Version]:
+        """The writes that make up the table, oldest first: a full one and what came after it."""
+        live = []
+        for version in self.history(before):
+            if version.kind == "full":
+                return [version, *live]
+            if not live or live[0].kind != "folded":
+                live.insert(0, version)
+        return []
 
     def folder(self, version: Version) -> str:
         return f"{self.path}/{version.folder_name}"
 
-    def read(self, before: str = "") -> DataFrame:
-        """The table as it is now, or as it stood before the write labelled ``before``."""
-        live = self._live_versions(before)
+    def read(self, before: str = "", near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it stood before the write labelled ``before``.
+
+        With ``near``, only the partitions to which those rows would belong are opened.
+        """
+        live = self.live_versions(before)
         if not live:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema, key = self._description(live[-1])
-        rows = self._scan([version for version in live if version.kind != "upsert"], schema)
-        upserts = [
-            self._scan([version], schema).withColumn("_version", F.lit(version.number))
-            for version in live
-            if version.kind == "upsert"
-        ]
-        return _overlay(rows, upserts, key) if upserts else rows
-
-    def read_or_empty(self, schema: StructType | str, before: str = "") -> DataFrame:
+        base, *later = live
+        schema = self._commit(live[-1]).schema
+        partitions = max(self._commit(version).partitions for version in live)
+        if near is None or self._partitioning is None or partitions == 1:
+            return self.replay(self._scan([base], schema), later)
+        partition = self._partitioning.partition(partitions)
+        touched = [row[0] for row in near.select(partition).distinct().collect()]
+        rows = self.replay(self._scan([base], schema, touched), later, touched)
+        return rows.where(partition.isin(touched))
+
+    def read_or_empty(
+        self, schema: StructType | str, before: str = "", near: DataFrame | None = None
+    ) -> DataFrame:
         """As ``read``, but without rows if nothing had been written yet."""
-        if self._live_versions(before):
-            return self.read(before)
-        return self.spark.createDataFrame([], schema).limit(0)
+        return self.read(before, near) if self.exists(before) else self._empty(schema)
+
+    def replay(
+        self, rows: DataFrame, increments: Sequence[Version], touched: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Apply these appends and upserts to rows that were taken from the table before them."""
+        if not increments:
+            return rows
+        key, changes = self._key(increments), self._net_changes(increments, rows.schema, touched)
+        if key:
+            marks, same_key = _marks(changes, key)
+            rows = rows.join(marks, same_key, "left_anti")
+        return rows.union(delete_where(changes, F.col(GONE)).select(*rows.columns))
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         version = self._labelled(label)
         if version is None:
             raise FileNotFoundError(f"{self.path} has no write labelled {label!r}")
-        return self._scan([version], self._description(version)[0])
+        return self._scan([version], self._commit(version).schema)
 
     def replace(
         self, rows: DataFrame, label: str = "", *, verify: Check | None = None
@@ -112,17 +175,22 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows without touching the stored ones."""
-        if self.has(label):
-            return self.written(label)
-        return self._write(rows, "append" if self.exists() else "full", label)
+        if self.has(label) or not self.exists():
+            return self.replace(rows, label)
+        self._fold_if_due()
+        return self._write(rows, "append", label)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str = "") -> DataFrame:
-        """Let the rows replace all stored rows with their keys. Only they are written."""
-        if self.has(label):
-            return self.written(label)
-        if len(self._live_versions()) > MAX_UPSERTS:
-            self.replace(self.read())
-        return self._write(rows, "upsert" if self.exists() else "full", label, key=key)
+        """Let the rows replace all stored rows with their keys. Only they are written.
+
+        The key is a list of SQL expressions. The rows may have a column ``GONE``.
+        """
+        if GONE not in rows.columns:
+            rows = rows.withColumn(GONE, F.lit(False))
+        if self.has(label) or not self.exists():
+            return self.replace(delete_where(rows, F.col(GONE)).drop(GONE), label)
+        self._fold_if_due()
+        return self._write(rows.withColumn("_replaces", F.lit(True)), "upsert", label, key=key)
 
     def refresh(
         self,
@@ -133,10 +201,21 @@ class VersionedTable:
         verify: Check | None = None,
     ) -> DataFrame:
         """Replace a derived table, unless its newest write already has this label."""
-        if label and self.exists() and self.versions[-1].label == label:
+        if label and self.exists() and self.newest().label == label:
             return self.written(label)
         return self._write(rows, "full", label, partition_by=partition_by, verify=verify)
 
+    def _fold_if_due(self) -> None:
+        """Bound what a reader must merge. The whole is rewritten only if much of it has changed."""
+        base, *later = self.live_versions()
+        if len(later) < MAX_INCREMENTS:
+            return
+        if 4 * self._bytes(later) > self._bytes([base]):
+            self._write(self.read(), "full", FOLD)
+        else:
+            changes = self._net_changes(later, self._commit(later[-1]).schema)
+            self._write(changes.drop("_version"), "folded", FOLD, key=self._key(later))
+
     def _write(
         self,
         rows: DataFrame,
@@ -147,45 +226,108 @@ class VersionedTable:
         partition_by: Sequence[str] = (),
         verify: Check | None = None,
     ) -> DataFrame:
-        self._last_number += 1
-        version = Version(self._last_number, kind, label)
+        if self._list_versions() != self._begun:
+            raise ConcurrentWrite(f"another job is writing to {self.path}")
+        commit = _Commit(rows.drop(GONE, "_replaces").schema, list(key), self._partitions(kind))
+        version = Version(self._begun[-1].number + 1 if self._begun else 1, kind, label)
+        self._commits[version] = None
+        self._begun.append(version)
+        if commit.partitions > 1:
+            rows = rows.withColumn("_partition", self._partitioning.partition(commit.partitions))
+            rows, partition_by = rows.hint("rebalance", "_partition"), ["_partition"]
         rows.write.partitionBy(*partition_by).parquet(self.folder(version))
-        written = self._scan([version], rows.schema)
+        written = self.spark.read.schema(commit.schema).parquet(self.folder(version))
+        written = written.select(*commit.schema.names)
         if verify:
             verify(written)
-        description = {"schema": rows.schema.jsonValue(), "key": list(key)}
+        description = vars(commit) | {"schema": commit.schema.jsonValue()}
         self._commit_file(version).create_text(json.dumps(description))
-        self.versions.append(version)
+        self._commits[version] = commit
         logger.info("committed %s", self.folder(version))
         return written
 
-    def _labelled(self, label: str) -> Version | None:
-        matches = [version for version in self.versions if label and version.label == label]
-        return matches[-1] if matches else None
+    def _partitions(self, kind: str) -> int:
+        """Into how many parts to split a write. As powers of two, those of any two writes nest."""
+        if self._partitioning is None or kind not in ("full", "folded"):
+            return 1
+        live = self.live_versions()
+        if kind == "full":
+            size = max(self._bytes(live), self._partitioning.expected_bytes())
+        else:
+            size = self._bytes(live[1:])
+        target = int(self.spark.conf.get(PARTITION_BYTES, None) or _DEFAULT_PARTITION_BYTES)
+        return min(1 << (size // target).bit_length(), _MAX_PARTITIONS)
+
+    def _net_changes(
+        self, increments: Sequence[Version], schema: StructType, touched: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The rows of these writes, with their flags, that no later one of them has replaced."""
+        flagged = StructType([*schema]).add(GONE, "boolean").add("_replaces", "boolean")
+        if not self._folders(increments, touched):
+            return self._empty(flagged.add("_version", "long"))
+        place = rf".*/{_FOLDER_NAME.pattern}/"
+        version = F.regexp_extract("_metadata.file_path", place, 1).cast("bigint")
+        changes = self._scan(increments, flagged, touched).withColumn("_version", version)
+        if len(increments) == 1 or not (key := self._key(increments)):
+            return changes
+        marks, same_key = _marks(changes, key)
+        return changes.join(marks, [*same_key, F.col("_version") < F.col("_marked")], "left_anti")
+
+    def _scan(
+        self, versions: Sequence[Version], schema: StructType, touched: Sequence[int] | None = None
+    ) -> DataFrame:
+        if not (folders := self._folders(versions, touched)):
+            return self._empty(schema)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders, recursiveFileLookup=len(folders) > 1).select(*schema.names)
+
+    def _folders(self, versions: Sequence[Version], touched: Sequence[int] | None) -> list[str]:
+        folders = []
+        for version in versions:
+            folder, partitions = self.folder(version), self._commit(version).partitions
+            if touched is None or partitions == 1:
+                folders.append(folder)
+                continue
+            wanted = {f"_partition={partition % partitions}" for partition in touched}
+            present = wanted.intersection(Location(self.spark, folder).child_names())
+            folders += [f"{folder}/{name}" for name in sorted(present)]
+        return folders
+
+    def _list_versions(self) -> list[Version]:
+        names = map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).child_names())
+        return sorted(Version(int(name[1]), name[2], name[3]) for name in names if name)
 
-    def _live_versions(self, before: str = "") -> list[Version]:
-        """The last full version and those after it."""
-        versions = self.versions_before(before)
-        starts = [index for index, version in enumerate(versions) if version.kind == "full"]
-        return versions[starts[-1] :] if starts else []
+    def _labelled(self, label: str) -> Version | None:
+        named = (version for version in self._begun[::-1] if label and version.label == label)
+        return next(filter(self._commit, named), None)
+
+    def _commit(self, version: Version) -> _Commit | None:
+        """What a write's commit file says, or None without one. It is read only when needed."""
+        if version not in self._commits:
+            file, commit = self._commit_file(version), None
+            if file.exists():
+                said = json.loads(file.read_text())
+                commit = _Commit(**said | {"schema": StructType.fromJson(said["schema"])})
+            self._commits[version] = commit
+        return self._commits[version]
 
     def _commit_file(self, version: Version) -> Location:
         return Location(self.spark, f"{self.folder(version)}/{COMMIT_FILE}")
 
-    def _description(self, version: Version) -> tuple[StructType, list[str]]:
-        description = json.loads(self._commit_file(version).read_text())
-        return StructType.fromJson(description["schema"]), description["key"]
+    def _key(self, versions: Sequence[Version]) -> list[str]:
+        return next(filter(None, (self._commit(version).key for version in versions)), [])
+
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return sum(Location(self.spark, self.folder(version)).size() for version in versions)
 
-    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*map(self.folder, versions))
-        return rows.select(*schema.names)
+    def _empty(self, schema: StructType | str) -> DataFrame:
+        return self.spark.createDataFrame([], schema).limit(0)
 
 
-def _overlay(rows: DataFrame, upserts: list[DataFrame], key: list[str]) -> DataFrame:
-    """For each key the rows of the newest upsert that has it, or else the stored ones."""
-    changed = reduce(DataFrame.union, upserts)
-    untouched = rows.join(changed, key, "left_anti")
-    if len(upserts) > 1:
-        age = F.rank().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
-        changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-    return untouched.select(*rows.columns).union(changed.select(*rows.columns))
+def _marks(changes: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The keys that these changes replace, and the conditions on which a row joins its mark."""
+    parts = {f"_key{index}": F.expr(part) for index, part in enumerate(key)}
+    marks = changes.where(holds(F.col("_replaces"))).select(
+        F.col("_version").alias("_marked"), *(part.alias(name) for name, part in parts.items())
+    )
+    return marks, [part == F.col(name) for name, part in parts.items()]

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import slot_start
-from lotledger.operators.joins import with_keys_in
 from lotledger.plans.policy import logged_events, with_verdict
+from lotledger.sources.scratch import LoopState
+from lotledger.sources.tables import GONE
 from lotledger.streaming.runner import StreamJob
 
 _WRITES = ("INSERT", "UPDATE", "DELETE")
+_VISITS = (
+    "principal string, started_at timestamp_ntz, ended_at timestamp_ntz, events long, writes long"
+)
 
 
 def stream_access_denials(
@@ -43,42 +47,55 @@ def stream_account_visits(
 ) -> DataFrame:
     """Group each account's actions into spells of work in ``live_visits``; a long gap ends one.
 
-    Events are counted in fixed slots as long as the gap, each of which lies within one visit. An
-    account's visits are rebuilt from its slots, so a late event can join two of them, and the
-    calendar bounds the work for even the busiest account.
+    A batch is merged with only those stored visits that lie within a gap of it, so a late event
+    can join two of them. Its events are first counted in fixed slots as long as the gap, each of
+    which lies within one visit, so the calendar bounds the work for even the busiest account.
     """
     job = StreamJob("account_visits", spark, data_dir, out_dir, follow)
-    slots, visits = job.books.output("live_activity_slots"), job.books.output("live_visits")
+    visits, gap = job.books.output("live_visits"), timedelta(minutes=gap_minutes)
+    latest = LoopState()
 
-    def update_visits(changed: DataFrame, label: str) -> None:
-        their_slots = with_keys_in(slots.read(), changed, ["principal"])
-        visits.upsert(_join_into_visits(their_slots, gap_minutes), ["principal"], label)
+    def update_visits(events: DataFrame, label: str) -> None:
+        slots, _ = latest.advance(_slots(events, gap_minutes))
+        reach = slots.groupBy("principal").agg(
+            (F.min("started_at") - gap).alias("earliest"), (F.max("ended_at") + gap).alias("latest")
+        )
+        nearby = (
+            visits.read_or_empty(_VISITS, near=slots)
+            .join(reach, "principal")
+            .where("ended_at >= earliest AND started_at <= latest")
+            .select(*slots.columns)
+        )
+        visits.upsert(_join_into_visits(nearby, slots, gap), ["principal", "started_at"], label)
 
-    key = ["principal", "slot"]
-    activity = (
-        _account_events(job)
-        .withColumn("slot", slot_start("logged_at", gap_minutes))
-        .groupBy(*key)
+    job.for_each_batch(_account_events(job), update_visits)
+    return visits.read_or_empty(_VISITS)
+
+
+def _account_events(job: StreamJob) -> DataFrame:
+    return logged_events(job.feed("access_log").where(F.col("principal").isNotNull()))
+
+
+def _slots(events: DataFrame, minutes: int) -> DataFrame:
+    return (
+        events.groupBy("principal", slot_start("logged_at", minutes).alias("slot"))
         .agg(
             F.min("logged_at").alias("started_at"),
             F.max("logged_at").alias("ended_at"),
             F.count("*").alias("events"),
             F.count_if(F.col("action_name").isin(*_WRITES)).alias("writes"),
         )
+        .drop("slot")
     )
-    all_slots = job.maintain(slots, activity, key, then=update_visits)
-    return visits.read_or_empty(_join_into_visits(all_slots, gap_minutes).schema)
 
 
-def _account_events(job: StreamJob) -> DataFrame:
-    return logged_events(job.feed("access_log").where(F.col("principal").isNotNull()))
-
-
-def _join_into_visits(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_order = Window.partitionBy("principal").orderBy("slot")
-    gap = F.col("started_at") - F.lag("ended_at").over(in_order)
-    return (
-        slots.withColumn("is_new_visit", gap > timedelta(minutes=gap_minutes))
+def _join_into_visits(stored: DataFrame, slots: DataFrame, gap: timedelta) -> DataFrame:
+    """The visits that stored ones and new slots make together, and the stored ones as ``GONE``."""
+    in_order = Window.partitionBy("principal").orderBy("started_at")
+    ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    joined = (
+        stored.union(slots)
+        .withColumn("is_new_visit", F.col("started_at") - ended_before > gap)
         .withColumn("visit", F.count_if("is_new_visit").over(in_order))
         .groupBy("principal", "visit")
         .agg(
@@ -89,3 +106,4 @@ def _join_into_visits(slots: DataFrame, gap_minutes: int) -> DataFrame:
         )
         .drop("visit")
     )
+    return joined.withColumn(GONE, F.lit(False)).union(stored.withColumn(GONE, F.lit(True)))

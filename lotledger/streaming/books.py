@@ -6,17 +6,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.ids import SPECIES
-from lotledger.jobs.postings import Ledger
-from lotledger.operators.joins import with_keys_in
-from lotledger.period import PERIOD_CLOSE
-from lotledger.plans.attendance import recount, with_attendance
-from lotledger.plans.feeds import last_registration_changes, merged_registrations
-from lotledger.plans.intake import lines_to_add, lot_keys, presale_lots, with_session
-from lotledger.plans.parties import clients, registrations
-from lotledger.schemas import REGISTRATION_KEY
+from lotledger.functions.ids import SPECIES, with_text_keys
+from lotledger.jobs.intake import taken_lot_keys
+from lotledger.jobs.ledger import Ledger, Opening
+from lotledger.period import or_now
+from lotledger.plans.attendance import recent_attendances
+from lotledger.plans.feeds import last_registration_changes
+from lotledger.plans.intake import lines_to_add, presale_lots, with_session
+from lotledger.schemas import REGISTRATION_KEY, REGISTRATIONS
 from lotledger.session import side_by_side
-from lotledger.sources.books import OPENING
+from lotledger.sources.books import Books
 from lotledger.sources.uploads import invalid_lines, judge_lines, layouts_of, valid_lines
 from lotledger.streaming.runner import StreamJob
 
@@ -28,10 +27,15 @@ def stream_balances(
 ) -> DataFrame:
     """Post sold lots to registrations and clients as they arrive, however late.
 
-    Keeps ``live_registration_balances`` and ``live_client_balances``, and returns them joined.
+    Keeps ``stored_balances`` and ``stored_totals``, and returns the accounts with a posting. The
+    stream delivers every lot, so it refuses a ledger that was opened with figures of its own.
     """
     job = StreamJob("balances", spark, data_dir, out_dir, follow)
-    ledger = Ledger(job.books, "live")
+    ledger = Ledger(job.books)
+    if ledger.opening() not in (None, Opening.BLANK):
+        raise ValueError(f"the ledger in {out_dir} holds the lots already: use a new output folder")
+    job.copy_for_lookups("registrations", "yard_clients")
+    ledger.open(Opening.BLANK)
     job.for_each_batch(job.feed("lots"), ledger.post)
     return ledger.balances()
 
@@ -42,31 +46,28 @@ def stream_attendance(
     *,
     out_dir: str | None = None,
     follow: bool = False,
-    as_of: datetime = PERIOD_CLOSE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Keep ``live_attendance`` current as registration changes arrive, in any order.
+    """Keep the attendance in ``stored_totals`` current as registration changes arrive, in any order.
 
-    The stream's state holds the newest change to each number, deletes included, so an older one
-    that arrives later can't override it. A batch recounts the numbers' former and new holders.
+    The year ends at ``as_of``, or else at the stream's first start, for as long as ``out_dir`` is
+    used. The stream's state holds the newest change to each number, deletes included, so an older
+    one that arrives later can't override it. A batch takes one from each number's former holder
+    and adds one to its new holder.
     """
     job = StreamJob("attendance", spark, data_dir, out_dir, follow)
-    books, key = job.books, REGISTRATION_KEY
-    stored, client_ids = registrations(books), clients(books).select("client_id")
-    deciding = books.output("live_registration_changes")
-    attendance = books.output("live_attendance")
-    attendance.replace(with_attendance(client_ids, books, as_of), OPENING)
-
-    def recount_holders(changed: DataFrame, label: str) -> None:
-        earlier = deciding.read_or_empty(changed.schema, before=label).select(*stored.columns)
-        former = stored.union(earlier).join(changed, key, "left_semi")
-        holders = former.select("client_id").union(changed.select("client_id"))
-        touched = with_keys_in(client_ids, holders, ["client_id"])
-        now = books.with_tables(registrations=merged_registrations(books, deciding.read()))
-        attendance.upsert(recount(touched, now, as_of), ["client_id"], label)
+    as_of = datetime.fromisoformat(job.setting("as_of", or_now(spark, as_of).isoformat()))
+    ledger, deciding = Ledger(job.books), job.books.output("live_registration_changes")
+    job.copy_for_lookups("registrations", "sale_days")
+    ledger.count_attendance(as_of, "stream")
+
+    def move_counts(changed: DataFrame, label: str) -> None:
+        earlier = deciding.read_or_empty(changed.schema, before=label, near=changed)
+        ledger.move_attendance(_attendance_steps(changed, earlier, job.books, as_of), label)
 
     changes = last_registration_changes(job.feed("registration_changes"))
-    job.maintain(deciding, changes, key, then=recount_holders)
-    return attendance.read()
+    job.maintain(deciding, changes, REGISTRATION_KEY, then=move_counts)
+    return ledger.people.read().select("client_id", "attended")
 
 
 def stream_catalogue_intake(
@@ -85,7 +86,7 @@ def stream_catalogue_intake(
 
     def load(files: DataFrame, label: str) -> None:
         judged = staged.append(with_session(judge_lines(files, layouts_of(*SPECIES))), label)
-        new_lines = lines_to_add(valid_lines(judged), lot_keys(lots.read(before=label)))
+        new_lines = lines_to_add(valid_lines(judged), taken_lot_keys(job.books, judged))
         added, _ = side_by_side(
             spark,
             partial(lots.append, presale_lots(new_lines), label),
@@ -98,6 +99,22 @@ def stream_catalogue_intake(
     return counted.groupBy("session_id").pivot("counted", [*_INTAKE_COUNTS]).sum("count").fillna(0)
 
 
+def _attendance_steps(
+    changed: DataFrame, earlier: DataFrame, books: Books, as_of: datetime
+) -> DataFrame:
+    """The ``step`` by which changes move each client's attendance, given the earlier changes."""
+
+    def holders(changes: DataFrame) -> DataFrame:
+        return changes.where(F.col("op") != "delete").select(*REGISTRATIONS)
+
+    stored = with_text_keys(books.near("registrations", changed), "client_id")
+    stored, earlier = (it.join(changed, REGISTRATION_KEY, "left_semi") for it in (stored, earlier))
+    former = stored.join(earlier, REGISTRATION_KEY, "left_anti").union(holders(earlier))
+    moves = former.withColumn("step", F.lit(-1)).union(holders(changed).withColumn("step", F.lit(1)))
+    dated = books.with_tables(registrations=moves, sale_days=books.near("sale_days", changed))
+    return recent_attendances(dated, as_of).groupBy("client_id").agg(F.sum("step").alias("step"))
+
+
 def _intake_tally(files: DataFrame, judged: DataFrame, added: DataFrame) -> DataFrame:
     verdict = F.when(F.col("reason").isNull(), "valid_lines").otherwise("bad_lines")
     return (

@@ -12,7 +12,7 @@ from lotledger.operators.changes import CHANGE_ORDER, last_changes
 from lotledger.operators.joins import with_keys_in
 from lotledger.plans.feeds import priced_changes
 from lotledger.schemas import LOT_KEY
-from lotledger.streaming.runner import StreamJob
+from lotledger.streaming.runner import StreamJob, state_partitions
 
 
 def stream_sale_board(
@@ -26,7 +26,7 @@ def stream_sale_board(
     states, board = job.books.output("live_lot_states"), job.books.output("live_sale_board")
 
     def update_board(changed: DataFrame, label: str) -> None:
-        their_lots = with_keys_in(states.read(), changed, ["session_id"])
+        their_lots = with_keys_in(states.read(near=changed), changed, ["session_id"])
         board.upsert(_session_totals(their_lots), ["session_id"], label)
 
     changes = priced_changes(job.feed("lot_changes"))
@@ -69,16 +69,16 @@ def stream_walk_in_purchases(
     out_dir: str | None = None,
     follow: bool = False,
     hours: int = 12,
-    salts: int = 8,
 ) -> DataFrame:
     """Pair purchases with walk-in registrations of the buyer's number, whichever arrives first.
 
     The two must be keyed in within some hours of each other. Each pair is appended once to
     ``live_walk_in_purchases``. A stream's join is not adaptive, so one buyer's purchases are spread
-    over ``salts`` keys by hand; that number must stay the same for the life of ``out_dir``.
+    by hand over as many salts as the state had partitions at the stream's first start.
     """
     job = StreamJob("walk_in_purchases", spark, data_dir, out_dir, follow)
     leeway = timedelta(hours=hours)
+    salts = int(job.setting("salts", str(state_partitions(spark))))
     purchases = _purchases(job.feed("lot_changes"), salts)
     walk_ins = _walk_ins(job.feed("registration_changes"), leeway, salts)
     delay = F.col("registered_at") - F.col("bought_at")
@@ -128,7 +128,7 @@ def _walk_ins(registration_changes: DataFrame, leeway: timedelta, salts: int) ->
         )
         .dropDuplicates(["registration_change_id"])
         .withColumn("bought_on", F.explode(F.sequence(first, last)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
 
 

@@ -1,13 +1,14 @@
 """What all streaming jobs share: file feeds, a checkpoint, and sinks that take a batch once."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.schemas import TABLES, ddl
-from lotledger.session import configured, is_local
-from lotledger.sources.books import OpenBooks
+from lotledger.session import configured, is_local, shuffle_partitions, side_by_side
+from lotledger.sources.books import OPENING, OpenBooks
 from lotledger.sources.files import Location
 from lotledger.sources.tables import VersionedTable
 
@@ -58,6 +59,16 @@ class StreamJob:
         per_batch = min(max(files // MIN_BACKLOG_BATCHES, 1), MAX_FILES_PER_BATCH)
         return spark.readStream.schema(schema).load(folder, "parquet", maxFilesPerTrigger=per_batch)
 
+    def copy_for_lookups(self, *tables: str) -> None:
+        """Copy tables to the output folder once, where a batch can open just its keys' partitions."""
+        side_by_side(self.books.spark, *(partial(self.books.own_copy, name) for name in tables))
+
+    def setting(self, name: str, first_value: str) -> str:
+        """A setting that the stream's state depends on: the value given at its first start."""
+        table = self.books.output(f"{self.name}_{name}")
+        value = self.books.spark.range(1, numPartitions=1).select(F.lit(first_value).alias(name))
+        return table.replace(value, OPENING).first()[name]
+
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
         """Run the query, passing each micro-batch to the handler."""
         progress = Location(self.books.spark, f"{self.books.out_dir}/checkpoints/{self.name}")
@@ -110,7 +121,12 @@ class StreamJob:
         rows = self.books.delivered(table)
         files = MIN_BACKLOG_BATCHES * max(rows.rdd.getNumPartitions(), 1)
         copy.replace(rows.repartition(files), label)
-        return copy.folder(copy.versions[-1])
+        return copy.folder(copy.newest())
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a stream that starts now would spread its state."""
+    return int(_state_defaults(spark).get("spark.sql.shuffle.partitions", shuffle_partitions(spark)))
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:

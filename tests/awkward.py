@@ -78,7 +78,7 @@ CLIENT_FIELDS = [
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """All twelve tables. The same seed gives the same rows."""
+    """All tables. The same seed gives the same rows."""
     draw = _Draws(seed)
     days = [*DAYS, *UNOPENED_DAYS[:2]]
     return {
@@ -105,7 +105,18 @@ def awkward_tables(seed: int) -> dict[str, list]:
             [draw.registration_change(number) for number in range(120)]
         ),
         "access_grants": draw.with_repeats(GRANTS),
-        "access_log": draw.with_repeats([draw.event(number) for number in range(500)]),
+        "access_log": draw.with_repeats([draw.event(number) for number in range(500)])
+        + draw.with_repeats([draw.load_call(number) for number in range(500, 530)]),
+        "stored_balances": [
+            (day, number, draw.amount(), draw.amount())
+            for day in days
+            for number in (1, 2, 56, 57, 99)
+            if draw.random() < 0.8
+        ],
+        "stored_totals": [
+            (draw.respelled(id_), draw.amount(), draw.amount(), draw.randrange(9))
+            for id_ in [*CLIENTS[1:], "Gone0"]
+        ],
     }
 
 
@@ -198,6 +209,16 @@ class _Draws(random.Random):
         choices = (unfit if unfit and self.random() < 0.06 else fit for fit, unfit in fields)
         return ",".join(map(self.choice, choices))
 
+    def amount(self) -> str | None:
+        return self.one_of("100.50", "-100.50", "42.00", "0", None)
+
+    def load_call(self, number: int) -> tuple:
+        routine = self.one_of("load_registrations", "Load_Presale_Lots", "load_presale_lots")
+        day = self.one_of("7", " 008 ", "1619", "1619", "5", "+9", "9\n", "9" * 19, "", None)
+        lot_type = self.one_of("both", "Cattle ", "SHEEP", " both", "clients", None)
+        args = self.one_of(*[[day, lot_type]] * 5, [day, lot_type, "x"], [day], [], None)
+        return number, self.instant(), self.choice(ACCOUNTS), "Execute", routine, args
+
     def event(self, number: int) -> tuple:
         action = self.one_of("SELECT", "update", "Insert", "execute", "EXECUTE", "ALL", "ROLE")
         target = self.one_of("cattle_lots", "SHEEP_lots", "Seller_Total", "buyer_total", "*", None)

@@ -1,21 +1,56 @@
-"""The queries that run on a folder alone, by ``package/name``, and those that SQL can state."""
+"""The queries that run on a folder, by ``package/name``, and those that SQL can state."""
 
-import inspect
+from datetime import date, datetime
+from functools import partial
 from importlib.resources import files
 
 from lotledger import audits, jobs, models, reports, streaming
+from lotledger.sources.typed_lots import parse_lot
+from tests.support import AS_OF
 
+RESET_NUMBERS = {"day_id": 1619, "client_nos": [56, 57]}
+TYPED_LOT = parse_lot("C1619,889,1619,cattle,57,P_Jan,P_Jan,Angus,B,2,14,1023.00,,56,3.17,,")
 
-def _needs_only_a_folder(query) -> bool:
-    options = list(inspect.signature(query).parameters.values())[2:]
-    return all(option.default is not option.empty for option in options)
+# The options for which the SQL statements are written.
+OPTIONS = {
+    "attendance_refresh": {"stored_as_of": datetime(2020, 6, 30, 10), "as_of": AS_OF},
+    "attendance_refresh_literal": {"as_of": AS_OF},
+    "attendance_trailing_year": {"as_of": AS_OF},
+    "book_deliveries": {"cutoffs": [datetime(2020, 10, 1), datetime(2021, 1, 1)]},
+    "client_return_model": {"cutoff": AS_OF.date()},
+    "close_books": {"as_of": AS_OF},
+    "enter_lots": {"lots": [TYPED_LOT], "as_of": AS_OF},
+    "keep_ledger": {
+        **RESET_NUMBERS,
+        "withdrawn": [("c1619", 889)],
+        "entered": [TYPED_LOT],
+        "as_of": AS_OF,
+    },
+    "lot_lookup": {"keys": [("C1619", "101"), ("S1620", "260")]},
+    "open_sale_day": {
+        "days": [(date(2020, 9, 27), 1621, "both"), (date(2020, 9, 27), 1600, "both")],
+        "as_of": AS_OF,
+    },
+    "recent_registrations": {"as_of": AS_OF},
+    "record_inserted_sales": {"as_of": AS_OF},
+    "reset_balances": RESET_NUMBERS,
+    "reset_client_totals": RESET_NUMBERS,
+    "session_sold_lots": {"session_ids": ["C1619", "S1619"]},
+    "stock_movement_trace": {"suspect_date": date(2020, 1, 1)},
+    "stream_attendance": {"as_of": AS_OF},
+    "withdraw_lot": {"session_id": "C1619", "lot_no": 101},
+}
 
+# These need a statement or an inbox besides the folder.
+_NOT_QUERIES = {"ask_books", "receive_files"}
 
 QUERIES = {
-    f"{package.__name__.rpartition('.')[2]}/{name}": getattr(package, name)
+    f"{package.__name__.rpartition('.')[2]}/{name}": partial(
+        getattr(package, name), **OPTIONS.get(name, {})
+    )
     for package in (jobs, reports, audits, models, streaming)
     for name in package.__all__
-    if _needs_only_a_folder(getattr(package, name))
+    if name not in _NOT_QUERIES
 }
 
 STATED = [

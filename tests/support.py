@@ -21,6 +21,7 @@ from lotledger.sources.tables import VersionedTable
 from lotledger.statements import statement
 
 NOON = datetime(2020, 9, 1, 12)
+AS_OF = datetime(2020, 9, 27, 10)
 
 _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
@@ -111,6 +112,19 @@ def stopping_before_commit(table: str, label_part: str = "") -> Iterator[None]:
             yield
 
 
+def ruin_partitions_without(out_dir: str, table: str, column: str, *values: object) -> int:
+    """Spoil on purpose each partition that holds none of the values, so that opening it fails."""
+    ruined = 0
+    for partition in Path(out_dir, table).glob("*/_partition=*"):
+        files = list(partition.glob("*.parquet"))
+        held = {value for file in files for value in pq.read_table(file)[column].to_pylist()}
+        if held.isdisjoint(values):
+            ruined += 1
+            for file in files:
+                file.write_bytes(bytes(file.stat().st_size))
+    return ruined
+
+
 def stored(spark, out_dir: Path | str, name: str) -> DataFrame:
     """An output table as a new reader finds it."""
     return VersionedTable(spark, f"{out_dir}/{name}").read()
