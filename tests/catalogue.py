@@ -27,6 +27,7 @@ OPTIONS = {
         "as_of": AS_OF,
     },
     "lot_lookup": {"keys": [("C1619", "101"), ("S1620", "260")]},
+    "merge_duplicate_clients": {"as_of": AS_OF},
     "open_sale_day": {
         "days": [(date(2020, 9, 27), 1621, "both"), (date(2020, 9, 27), 1600, "both")],
         "as_of": AS_OF,

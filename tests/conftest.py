@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lotledger.session import build_session, configured
 from tests.awkward import awkward_tables
@@ -10,8 +11,9 @@ from tests.yard import YARD
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         # A zone with clock changes shows up any expression that depends on the zone.
@@ -26,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dirs() -> dict[str, str]:
     """The folders of sample books, by size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     root = Path(os.environ["TEST_DATA_DIR"])
     scales = {"small": "sf0.001", "medium": "sf0.01", "large": "sf0.1"}
     return {size: str(root / scale) for size, scale in scales.items()}
@@ -51,3 +55,16 @@ def many_partitions(spark):
     """Keep Spark from merging tiny shuffle partitions, so that small rows still span several."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Gathers every DataFrame that is written, checkpoints included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        frames.append(writer._df)
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames

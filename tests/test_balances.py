@@ -6,15 +6,9 @@ from decimal import Decimal
 import pytest
 
 from lotledger import jobs
-from lotledger.jobs.postings import enter_lots
-from lotledger.sources.books import OpenBooks
-from tests.support import change, lines_of, lot, stopping_before_commit, stored, write_books
-from tests.yard import YARD
-
-
-def gus_sells_to_mia(change_id: int, price: str) -> dict:
-    sale = lot("C1619", 900, seller_no=57, buyer_no=56, lot_price=price)
-    return change(change_id, "insert", sale)
+from tests.catalogue import OPTIONS, RESET_NUMBERS
+from tests.support import AS_OF, change, lines_of, stopping_before_commit, stored, write_books
+from tests.yard import YARD, gus_sells_to_mia
 
 
 def test_a_clients_totals_span_their_numbers_and_are_null_without_trade(spark, yard_dir):
@@ -33,10 +27,10 @@ def test_cattle_only_balances_miss_the_sheep(spark, yard_dir, out_dir):
     assert lines_of(by_number) == ["1619 40 KIT03 1000.50 -", "1620 40 GUS01 - -"]
 
 
-@pytest.mark.parametrize("table", ["running_registration_balances", "running_client_balances"])
+@pytest.mark.parametrize("table", ["stored_balances", "stored_totals"])
 def test_a_half_posted_batch_is_finished_once_without_the_old_lots(spark, tmp_path, out_dir, table):
     first = write_books(tmp_path / "first", **YARD, lot_changes=[gus_sells_to_mia(1, "0.06")])
-    with stopping_before_commit(table, "running_inserts"):
+    with stopping_before_commit(table, "inserts"):
         jobs.balances_incremental(spark, first, out_dir=out_dir)
 
     feed = [gus_sells_to_mia(1, "0.06"), gus_sells_to_mia(2, "0.20"), gus_sells_to_mia(2, "0.20")]
@@ -50,26 +44,28 @@ def test_a_half_posted_batch_is_finished_once_without_the_old_lots(spark, tmp_pa
 
 def test_an_insert_is_recorded_once_despite_a_stop(spark, tmp_path, out_dir):
     data_dir = write_books(tmp_path / "in", **YARD, lot_changes=[gus_sells_to_mia(1, "5.00")])
-    with stopping_before_commit("client_accounts", "recorded_inserts"):
-        jobs.record_inserted_sales(spark, data_dir, out_dir=out_dir)
-    accounts = jobs.record_inserted_sales(spark, data_dir, out_dir=out_dir)
+    with stopping_before_commit("stored_totals", "inserts"):
+        jobs.record_inserted_sales(spark, data_dir, out_dir=out_dir, as_of=AS_OF)
+    accounts = jobs.record_inserted_sales(spark, data_dir, out_dir=out_dir, as_of=AS_OF)
     assert lines_of(accounts) == ["GUS01 5.00 - 2", "KIT03 - - 0", "MIA02 - 5.00 2", "NEW04 - - 0"]
     assert stored(spark, out_dir, "lots").count() == 6
-    numbers = stored(spark, out_dir, "registration_accounts").where("day_id = 1619").drop("day_id")
+    numbers = stored(spark, out_dir, "stored_balances").where("day_id = 1619").drop("day_id")
     assert lines_of(numbers) == ["40 KIT03 - -", "56 MIA02 - 5.00", "57 GUS01 5.00 -"]
 
 
 def test_a_lot_entered_by_hand_is_priced_and_posted(spark, yard_dir, out_dir):
     entry = ("C1619", 900, 1619, "cattle", 57, "P_Ann", "P_Ann", "Dun", "B", 2, 14)
     result = (Decimal("1023.00"), None, 56, Decimal("3.17"), None, None)
-    accounts = enter_lots(OpenBooks(spark, yard_dir, out_dir), [entry + result])
+    jobs.record_inserted_sales(spark, yard_dir, out_dir=out_dir, as_of=AS_OF)
+    jobs.enter_lots(spark, yard_dir, out_dir=out_dir, lots=[entry + result], as_of=AS_OF)
+    accounts = stored(spark, out_dir, "stored_totals").drop("full_name")
     assert lines_of(accounts.where("attended > 0")) == ["GUS01 45400.74 - 2", "MIA02 - 45400.74 2"]
 
 
 def test_resets_build_on_the_stored_balances_and_a_stopped_one_is_void(spark, yard_dir, out_dir):
-    jobs.reset_balances(spark, yard_dir, out_dir=out_dir)
-    with stopping_before_commit("registration_balances"):
-        jobs.reset_balances(spark, yard_dir, out_dir=out_dir, client_nos=[40])
+    jobs.reset_balances(spark, yard_dir, out_dir=out_dir, **RESET_NUMBERS)
+    with stopping_before_commit("stored_balances"):
+        jobs.reset_balances(spark, yard_dir, out_dir=out_dir, day_id=1619, client_nos=[40])
     balances = jobs.reset_balances(spark, yard_dir, out_dir=out_dir, day_id=1618, client_nos=[57])
     assert lines_of(balances.where("day_id < 1620").drop("client_id")) == [
         "1618 56 - 2000.00 False",
@@ -90,17 +86,18 @@ def test_attendance_ends_now_unless_told_otherwise(spark, tmp_path):
     data_dir = write_books(tmp_path, **YARD | {"sale_days": days})
 
     def attended(**options) -> list[str]:
-        return lines_of(jobs.publish_attendance(spark, data_dir, **options).drop("client_id"))
+        return lines_of(jobs.attendance_trailing_year(spark, data_dir, **options))
 
-    assert attended() == ["Gus 1", "Kit 1", "Mia 1", "Noor 0"]
-    assert attended(as_of=datetime(2020, 9, 27)) == ["Gus 0", "Kit 1", "Mia 1", "Noor 0"]
+    assert attended() == ["GUS01 1", "KIT03 1", "MIA02 1", "NEW04 0"]
+    assert attended(as_of=datetime(2020, 9, 27)) == ["GUS01 0", "KIT03 1", "MIA02 1", "NEW04 0"]
 
 
 def test_a_refresh_recounts_the_old_and_the_new_holder_only(spark, tmp_path, out_dir):
     moved = change(1, "update", {"day_id": 1619, "client_no": 40, "client_id": "new04"})
     data_dir = write_books(tmp_path / "in", **YARD, registration_changes=[moved])
+    instants = OPTIONS["attendance_refresh"]
     for _ in range(2):
-        assert lines_of(jobs.attendance_refresh(spark, data_dir, out_dir=out_dir)) == [
+        assert lines_of(jobs.attendance_refresh(spark, data_dir, out_dir=out_dir, **instants)) == [
             "GUS01 0 False 0",
             "KIT03 1 True 0",
             "MIA02 1 False 1",

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotledger import jobs
+from lotledger.sources.typed_lots import parse_lot
 from tests.support import (
     NOON,
     assert_matches_statement,
@@ -46,7 +47,7 @@ def test_a_straggler_in_a_later_run_neither_overrides_nor_revives(spark, tmp_pat
 
 
 def test_a_stopped_merge_leaves_the_previous_version(spark, awkward_dir, out_dir):
-    jobs.withdraw_lot(spark, awkward_dir, out_dir=out_dir)
+    jobs.withdraw_lot(spark, awkward_dir, out_dir=out_dir, session_id="C1619", lot_no=101)
     with stopping_before_commit("lots"):
         jobs.record_sale_results(spark, awkward_dir, out_dir=out_dir)
     assert_matches_statement(stored(spark, out_dir, "lots"), awkward_dir, "jobs/withdraw_lot")
@@ -92,6 +93,25 @@ def test_a_lookup_reuses_the_layout_and_opens_one_file(
     assert "EqualTo(session_id,C1619), EqualTo(lot_no,889)" in capsys.readouterr().out
 
 
+def test_a_lookup_follows_single_changes_without_any_file_being_rewritten(spark, yard_dir, out_dir):
+    def files() -> dict[Path, int]:
+        return {file: file.stat().st_mtime_ns for file in Path(out_dir).rglob("*.parquet")}
+
+    jobs.withdraw_lot(spark, yard_dir, out_dir=out_dir, session_id="C1618", lot_no=1)
+    jobs.clustered_write(spark, yard_dir, out_dir=out_dir)
+    earlier = files()
+
+    entry = parse_lot("s1620,261,1620,sheep,40,,,Dun,E,2,3,,,65,10.50,,")
+    jobs.enter_lots(spark, yard_dir, out_dir=out_dir, lots=[entry])
+    jobs.withdraw_lot(spark, yard_dir, out_dir=out_dir, session_id="C1619 ", lot_no=889)
+    keys = [("C1618", "1"), ("C1619", "101"), ("C1619", "889"), ("S1620", "261")]
+    found = jobs.lot_lookup(spark, yard_dir, out_dir=out_dir, keys=keys)
+    assert lines_of(found.select("lot_no", "lot_price")) == ["101 1000.50", "261 31.50"]
+
+    assert earlier.items() <= files().items()
+    assert max(pq.read_metadata(file).num_rows for file in files().keys() - earlier) == 1
+
+
 @pytest.mark.parametrize("keys", [[], [("C1619", "889.0")], [("C1619", "500"), ("X1", "1")]])
 def test_keys_that_match_nothing_give_no_rows(spark, yard_dir, keys):
     assert jobs.lot_lookup(spark, yard_dir, keys=keys).isEmpty()

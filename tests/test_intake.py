@@ -1,6 +1,7 @@
 """Opening days, loading files and closing the books, with stops and reruns on the way."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from lotledger import jobs, reports
 from lotledger.jobs.intake import INTAKE_TABLES
 from tests.support import (
+    AS_OF,
     NOON,
     assert_matches_statement,
     change,
@@ -20,6 +22,8 @@ from tests.support import (
 )
 from tests.yard import YARD
 
+close_books = partial(jobs.close_books, as_of=AS_OF)
+
 SALE = {"seller_no": 1, "buyer_no": 2, "agent_id": "P_Ann", "auctioneer_id": "P_Ann"}
 
 # The junk lines are made up for the tests.
@@ -91,12 +95,16 @@ def test_a_stopped_run_adds_nothing_that_another_has_added_since(
 
 def test_a_day_opened_by_hand_exists_from_then_on(spark, yard_dir, out_dir):
     def open_day(lot_type: str) -> list[str]:
-        day = {"day_id": 1621, "sale_date": date(2020, 9, 27), "lot_type": lot_type}
-        outcome = jobs.open_sale_day(spark, yard_dir, out_dir=out_dir, **day)
+        day = (date(2020, 9, 27), 1621, lot_type)
+        days = jobs.open_sale_day(spark, yard_dir, out_dir=out_dir, days=[day], as_of=AS_OF)
+        assert lines_of(days.where("day_id = 1621")) == ["1621 2020-09-27 S1621 sheep 10:00:00"]
+        outcome = stored(spark, out_dir, "request_outcomes")
         return lines_of(outcome.select("outcome", "cattle_session", "sheep_session"))
 
     assert open_day("SHEEP") == ["created - S1621"]
     assert open_day("cattle") == ["exists - -"]
+    with pytest.raises(ValueError, match="unknown lot type"):
+        open_day("goat")
 
 
 def test_every_client_line_is_added_rejected_or_skipped(spark, data_dir, out_dir):
@@ -139,12 +147,12 @@ def test_closing_survives_a_stop_at_every_stage_and_a_rerun(spark, data_dir, out
         ("lots", "intake"),
         ("registrations", "feeds"),
         ("sheep_sold_report", ""),
-        ("client_balances", ""),
+        ("stored_totals", ""),
     ]
     for table, stage in stops:
         with stopping_before_commit(table, stage):
-            jobs.close_books(spark, data_dir, out_dir=out_dir)
-    closed = lines_of(jobs.close_books(spark, data_dir, out_dir=out_dir))
+            close_books(spark, data_dir, out_dir=out_dir)
+    closed = lines_of(close_books(spark, data_dir, out_dir=out_dir))
     assert closed == [
         "GUS01 Gus 47355.74 - 3",
         "KIT03 Kit 3000.50 - 1",
@@ -157,13 +165,13 @@ def test_closing_survives_a_stop_at_every_stage_and_a_rerun(spark, data_dir, out
     assert lines_of(reports.sheep_sold_report(spark, out_dir)) == sheep_sold
 
     files = set(Path(out_dir).rglob("*"))
-    assert lines_of(jobs.close_books(spark, data_dir, out_dir=out_dir)) == closed
+    assert lines_of(close_books(spark, data_dir, out_dir=out_dir)) == closed
     assert set(Path(out_dir).rglob("*")) == files
 
 
 def test_the_next_close_needs_only_what_is_new(spark, data_dir, tmp_path, out_dir):
-    jobs.close_books(spark, data_dir, out_dir=out_dir)
+    close_books(spark, data_dir, out_dir=out_dir)
     news = YARD | dict.fromkeys(INTAKE_TABLES)
     news["lot_changes"] = [change(3, "delete", lot("S1621", 1))]
-    closed = jobs.close_books(spark, write_books(tmp_path / "news", **news), out_dir=out_dir)
+    closed = close_books(spark, write_books(tmp_path / "news", **news), out_dir=out_dir)
     assert lines_of(closed)[::3] == ["GUS01 Gus 46400.74 - 3", "NEW04 Noor - - 1"]

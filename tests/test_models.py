@@ -11,8 +11,11 @@ import pytest
 from lotledger import models, reports
 from lotledger.session import configured
 from lotledger.statements import statement
+from tests.catalogue import QUERIES
 from tests.support import NOON, rows_of, run_sql, write_books
 
+client_return_model = QUERIES["models/client_return_model"]
+
 LATER = "day_id IN (SELECT day_id FROM sale_days WHERE sale_date >= '2020-07-01')"
 
 
@@ -66,7 +69,7 @@ def test_lots_that_are_passed_in_get_higher_chances(spark, data_dir):
 
 
 def test_clients_who_return_get_higher_chances(spark, data_dir):
-    clients = table(models.client_return_model(spark, data_dir)).set_index("client_id")
+    clients = table(client_return_model(spark, data_dir)).set_index("client_id")
     visits = select(data_dir, "plans/attendances", "on_file AND sale_date <= '2021-03-26'")
     is_earlier = visits.sale_date <= date(2020, 9, 27)
     assert dict(clients.last_seen) == dict(visits[is_earlier].groupby("client_id").sale_date.max())
@@ -138,10 +141,11 @@ def test_an_allowed_but_strange_day_scores_highest(spark, tmp_path):
 def test_models_give_finite_answers_on_awkward_books_and_none_on_empty_ones(
     spark, awkward_dir, tmp_path, name
 ):
-    answers = table(getattr(models, name)(spark, awkward_dir))
+    model = QUERIES[f"models/{name}"]
+    answers = table(model(spark, awkward_dir))
     figures = answers.drop(columns="actual_price", errors="ignore").select_dtypes("number")
     assert len(answers) and np.isfinite(figures).all(axis=None)
-    assert getattr(models, name)(spark, write_books(tmp_path)).isEmpty()
+    assert model(spark, write_books(tmp_path)).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -161,7 +165,7 @@ def test_models_give_finite_answers_on_awkward_books_and_none_on_empty_ones(
             "NOT passed_in AS passed_in, NULL AS unit_price, NULL AS avg_weight",
         ),
         (
-            models.client_return_model,
+            client_return_model,
             "probability",
             "sale_days",
             "if(sale_date > '2020-09-27', NULL, sale_date) AS sale_date",

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 import pytest
 
 from lotledger import models
-from tests.support import lines_of, lot, rows_of, write_books
+from tests.support import AS_OF, lines_of, lot, rows_of, write_books
 
 MONTHS = [date(2018 + month // 12, month % 12 + 1, 1) for month in range(39)]
 FIRST_LATER_MONTH = MONTHS.index(date(2020, 7, 1))
@@ -58,6 +58,19 @@ def test_forecasts_carry_the_trend_on(spark, market_dir):
         assert forecast == pytest.approx(actual, rel=0.02)
 
 
+def test_each_of_thousands_of_breeds_is_priced_at_its_own_level(spark, tmp_path):
+    draw = random.Random(1)
+    levels = [round(2 ** draw.uniform(0, 6), 2) for _ in range(5000)]
+    lots = [
+        lot(f"C{month}", breed, breed=f"Breed {breed}", unit_price=str(level))
+        for breed, level in enumerate(levels)
+        for month in range(FIRST_LATER_MONTH - 20, FIRST_LATER_MONTH + 1)
+    ]
+    data_dir = write_books(tmp_path, sale_days=enumerate(MONTHS), lots=lots)
+    predicted = rows_of(models.price_model(spark, data_dir).select("lot_no", "predicted_price"))
+    assert [price for _, price in predicted] == pytest.approx(levels, rel=0.06)
+
+
 def test_a_reserve_over_the_fair_price_is_expected_to_be_passed_in(spark, market_dir):
     lots = rows_of(models.pass_in_model(spark, market_dir).select("passed_in", "probability"))
     assert len(lots) == 9 * 27
@@ -78,7 +91,7 @@ def test_regulars_are_expected_back_and_those_long_gone_are_not(spark, tmp_path)
         yard_clients=[(client, None) for client in [*last_weeks, "LATE", "NEVER"]],
         registrations=[*visits, (114, 98, "LATE"), (200, 1, "NEVER"), (1, 99, None)],
     )
-    clients = rows_of(models.client_return_model(spark, data_dir))
+    clients = rows_of(models.client_return_model(spark, data_dir, cutoff=AS_OF.date()))
     assert {client for client, *_ in clients} == set(last_weeks)
     for client, _, returned, chance in clients:
         assert returned == client.startswith("R") == (chance > 0.5)

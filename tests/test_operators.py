@@ -1,7 +1,7 @@
 """The general operators against slow but obvious versions of themselves."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations, pairwise, permutations, product
@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lotledger.operators import similarity
 from lotledger.operators.communities import find_communities
 from lotledger.operators.graphs import (
     connected_components,
@@ -21,7 +22,11 @@ from lotledger.operators.graphs import (
 )
 from lotledger.operators.medians import medians
 from lotledger.operators.ordered import running_totals, with_neighbours
-from lotledger.operators.similarity import pairs_within_one_edit, similar_sets
+from lotledger.operators.similarity import (
+    links_within_one_edit,
+    pairs_within_one_edit,
+    similar_sets,
+)
 from tests.support import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -115,6 +120,17 @@ def test_communities_are_the_cliques_of_a_necklace(frame):
     assert rows_of(found) == [(node, node // 8 * 8) for node in range(40)]
 
 
+def test_communities_keep_merging_along_a_ring_until_modularity_is_near_its_best(frame):
+    nodes = 900
+    ring = [(node, (node + 1) % nodes, 1) for node in range(nodes)]
+    found = find_communities(frame(ring, "source", "target", "weight")).select("node", "community")
+    community = dict(rows_of(found))
+    inside = sum(community[a] == community[b] for a, b, _ in ring) / nodes
+    by_chance = sum((size / nodes) ** 2 for size in Counter(community.values()).values())
+    # The best is thirty arcs of thirty nodes.
+    assert inside - by_chance > 1 - 2 / 30 - 0.015
+
+
 def _edit_distance(a: str, b: str) -> int:
     if not a or not b:
         return len(a + b)
@@ -130,6 +146,12 @@ def test_one_edit_pairs_among_all_short_texts_and_a_crowd_of_equal_ones(frame):
     assert rows_of(found) == [pair for pair in distances if pair[2] <= 1]
 
 
+def test_a_crowd_of_namesakes_is_linked_by_one_row_each(frame):
+    items = enumerate(["ann"] * 500 + ["anne", "bob"])
+    links = rows_of(links_within_one_edit(frame(items, "id", "text")))
+    assert sorted(map(sorted, links)) == [[0, other] for other in range(1, 501)]
+
+
 def test_an_edit_is_found_anywhere_in_a_long_text(frame):
     text = "".join(random.Random(1).choices("abcdefgh", k=200 * 512))
     variants = [text, "x" + text, text[:1024] + "y" + text[1025:], text[:-1], "zz" + text[2:]]
@@ -151,3 +173,27 @@ def test_similar_sets_misses_no_pair(frame, threshold, min_size):
     members = frame(rows, "id", "token")
     assert expected
     assert rows_of(similar_sets(members, Fraction(threshold), min_size)) == expected
+
+
+def test_sets_in_a_crowd_meet_few_others_and_planted_pairs_are_found(frame, monkeypatch):
+    draw, crowd = random.Random(1), 3000
+    sets = [set(draw.sample(range(200), 8)) for _ in range(crowd)]
+    planted = [(own, crowd + own, 6, 0.6) for own in range(40)]
+    for own, *_ in planted:
+        others = draw.sample(sorted(set(range(200)) - sets[own]), 2)
+        sets.append({*draw.sample(sorted(sets[own]), 6), *others})
+    rows = [(number, token) for number, tokens in enumerate(sets) for token in tokens]
+
+    signed, sign = [], similarity._signatures
+
+    def note_signatures(*arguments):
+        signed.append(sign(*arguments))
+        return signed[-1]
+
+    monkeypatch.setattr(similarity, "_signatures", note_signatures)
+    found = similar_sets(frame(rows, "id", "token"), Fraction(1, 2), min_size=5, tile_size=4)
+    assert rows_of(found) == planted
+
+    # More than a quarter of all pairs share a token.
+    meetings = signed[0].groupBy("signature").agg(F.count_if("as_smaller") * F.count("*"))
+    assert sum(pairs for _, pairs in rows_of(meetings)) < 0.01 * crowd**2

@@ -69,6 +69,12 @@ def test_identical_rows_of_one_key_are_summed_in_many_tasks(spark, as_if_huge):
     assert totals.select("total").distinct().collect() == [(HOT_ROWS,)]
 
 
+def test_running_totals_shuffle_their_rows_once(spark, as_if_huge, written):
+    rows = spark.range(100).selectExpr("id % 3 AS key", "id")
+    running_totals(rows, ["key"], ["id"], {"total": F.lit(1)})
+    assert [plan_of(stored).count("Exchange") for stored in written] == [1]
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_only_rows_that_prove_small_are_broadcast(spark, as_if_huge, max_bytes, is_broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id")

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.catalogue import QUERIES, STATED
 from tests.support import assert_matches_statement, plan_of
@@ -12,19 +11,6 @@ from tests.support import assert_matches_statement, plan_of
 HAZARDS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-@pytest.fixture
-def written(monkeypatch) -> list[DataFrame]:
-    """Gathers every DataFrame that is written, checkpoints included."""
-    frames, write = [], DataFrameWriter.parquet
-
-    def note_and_write(writer: DataFrameWriter, path: str) -> None:
-        frames.append(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
-    return frames
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_matches_on_awkward_books(spark, awkward_dir, written, name):
     result = QUERIES[name](spark, awkward_dir)

@@ -5,8 +5,10 @@ from datetime import timedelta
 import pytest
 
 from lotledger import streaming
+from lotledger.session import configured
 from lotledger.sources.tables import VersionedTable
 from tests.awkward import awkward_tables
+from tests.catalogue import QUERIES
 from tests.support import (
     NOON,
     assert_matches_statement,
@@ -21,8 +23,8 @@ from tests.support import (
 
 # Each stream with its feeds, and the last table that a batch of it writes.
 STREAMS = [
-    (streaming.stream_balances, ["lots"], "live_client_balances"),
-    (streaming.stream_attendance, ["registration_changes"], "live_attendance"),
+    (streaming.stream_balances, ["lots"], "stored_totals"),
+    (streaming.stream_attendance, ["registration_changes"], "stored_totals"),
     (streaming.stream_catalogue_intake, ["upload_files"], "live_intake_counts"),
     (streaming.stream_sale_board, ["lot_changes"], "live_sale_board"),
     (streaming.stream_entry_rate, ["lot_changes"], "live_entry_rate"),
@@ -47,13 +49,13 @@ def test_a_stream_resumes_mid_batch_and_picks_up_later_files(
         for feed in feeds:
             write_file(tmp_path / f"in/{feed}.parquet/{part}.parquet", feed, tables[feed][part::3])
 
+    name = f"streaming/{stream.__name__}"
     land(0)
     land(1)
     with stopping_before_commit(last_table, "-1"):
-        stream(spark, data_dir, out_dir=out_dir)
+        QUERIES[name](spark, data_dir, out_dir=out_dir)
     land(2)
-    result = stream(spark, data_dir, out_dir=out_dir)
-    assert_matches_statement(result, data_dir, f"streaming/{stream.__name__}")
+    assert_matches_statement(QUERIES[name](spark, data_dir, out_dir=out_dir), data_dir, name)
 
 
 def test_a_late_event_joins_two_written_visits(spark, tmp_path, out_dir):
@@ -73,13 +75,26 @@ def test_a_backfill_runs_in_several_batches_and_must_not_change(spark, tmp_path,
     for _ in range(2):
         counts = streaming.stream_entry_rate(spark, data_dir, out_dir=out_dir)
         assert lines_of(counts) == ["C1 2020-09-01 12:00:00 9 0 0 0"]
-        assert len(VersionedTable(spark, f"{out_dir}/live_entry_rate").versions) == 3
+        assert len([*VersionedTable(spark, f"{out_dir}/live_entry_rate").history()]) == 3
 
     write_books(tmp_path / "in", lot_changes=changes[:1])
     with pytest.raises(ValueError, match="changed after its backfill began"):
         streaming.stream_entry_rate(spark, data_dir, out_dir=out_dir)
 
 
+def test_walk_ins_keep_their_salts_when_the_cluster_changes(spark, tmp_path, out_dir):
+    data_dir = write_books(tmp_path / "in", lot_changes=None, registration_changes=None)
+    walk_in = change(1, "insert", {"day_id": 1, "client_no": 7, "client_id": "new04"})
+    write_file(tmp_path / "in/registration_changes.parquet/0", "registration_changes", [walk_in])
+    for start, partitions in enumerate(("2", "64")):
+        purchases = [change(9 * start + n, "insert", lot("C1", n, buyer_no=7)) for n in range(9)]
+        write_file(tmp_path / f"in/lot_changes.parquet/{start}", "lot_changes", purchases)
+        with configured(spark, {"spark.sql.shuffle.partitions": partitions}):
+            pairs = streaming.stream_walk_in_purchases(spark, data_dir, out_dir=out_dir)
+    assert pairs.count() == 18
+    assert lines_of(stored(spark, out_dir, "walk_in_purchases_salts")) == ["2"]
+
+
 def test_tables_without_their_checkpoint_are_not_added_to(spark, yard_dir, out_dir):
     VersionedTable(spark, f"{out_dir}/live_entry_rate").replace(spark.range(1), "entry_rate-0")
     with pytest.raises(FileNotFoundError, match="is lost"):

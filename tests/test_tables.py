@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from lotledger.audits import lots_profile
 from lotledger.sources import tables
 from lotledger.sources.books import Books, SchemaMismatch
-from lotledger.sources.scratch import checkpoint, shared_folder
-from lotledger.sources.tables import VersionedTable
+from lotledger.sources.files import Location
+from lotledger.sources.scratch import LoopState, checkpoint, shared_folder
+from lotledger.sources.tables import GONE, ConcurrentWrite, VersionedTable
 from tests.support import lines_of, stopping_before_commit, stored
 
 
@@ -52,19 +53,38 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out_dir, table, things):
 
 
 def test_upserts_are_folded_in_before_they_pile_up(table, things, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
     table.replace(things("1a", "2a"))
     for name in "bcd":
         table.upsert(things(f"2{name}"), ["id"], name)
-    assert [version.kind for version in table.versions[-2:]] == ["full", "upsert"]
+    assert [version.kind for version in table.live_versions()] == ["full", "upsert"]
     assert lines_of(table.read()) == ["1 a", "2 d"]
     assert lines_of(table.read(before="d")) == ["1 a", "2 c"]
 
 
+def test_small_changes_to_a_large_table_are_folded_without_it(spark, table, things, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_INCREMENTS", 3)
+    table.replace(spark.range(5000).selectExpr("int(id) AS id", "md5(string(id)) AS name"))
+    table.append(things("1a", "3a"))
+    table.upsert(things("1x", "2x").withColumn(GONE, F.lit(True)), ["id"])
+    table.append(things("2b"))
+    table.upsert(things("4c"), ["id"])
+    assert [version.kind for version in table.live_versions()] == ["full", "folded", "upsert"]
+    changed = table.read().where("id BETWEEN 1 AND 4").select("id", F.length("name"))
+    assert lines_of(changed) == ["2 1", "3 1", "3 32", "4 1"]
+
+
+def test_a_second_writer_is_refused(spark, table, things):
+    rival = VersionedTable(spark, table.path)
+    table.append(things("1a"))
+    with pytest.raises(ConcurrentWrite):
+        rival.append(things("2b"))
+
+
 def test_a_refresh_is_skipped_only_while_it_is_the_newest_write(table, things):
     for label, text in (("x", "1a"), ("x", "2b"), ("y", "3c"), ("x", "4d")):
         table.refresh(things(text), label)
-    assert len(table.versions) == 3
+    assert len([*table.history()]) == 3
     assert lines_of(table.read()) == ["4 d"]
 
 
@@ -103,6 +123,21 @@ def test_checkpoints_lie_in_the_shared_folder(spark):
     assert all(file.startswith(folder) for file in checkpoint(spark.range(3)).inputFiles())
 
 
+def test_a_loop_releases_each_state_once_the_next_is_written(spark):
+    state = LoopState()
+    first, _ = state.advance(spark.range(3, numPartitions=1))
+    (file,) = first.inputFiles()
+    second, measured = state.advance(first.where("id > 0"), rows=F.count("*"))
+    assert not Location(spark, file).exists()
+    assert second.count() == measured["rows"] == 2
+
+
+def test_a_folder_that_was_named_rather_than_made_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Location(spark, str(tmp_path)).remove_temporary_folder()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lotledger import jobs
 from lotledger.functions.csv_fields import split_line
-from lotledger.sources.books import Books
+from lotledger.jobs import staging
+from lotledger.sources.books import Books, CountMismatch
 from lotledger.sources.uploads import LAYOUTS, judge_lines
 from tests.support import NOON, lines_of, rows_of, stored, upload, write_books
 
@@ -67,6 +68,27 @@ def test_lines_end_in_lf_or_crlf_and_empty_ones_keep_their_number(spark, tmp_pat
     assert lines_of(jobs.csv_bad_rows(spark, data_dir)) == ["1 6 clients client_no ef,3\r"]
 
 
+def test_lines_that_do_not_add_up_are_not_published(spark, tmp_path, out_dir, monkeypatch):
+    def lose_a_line(files, layouts):
+        return judge_lines(files, layouts).where("line_no > 2")
+
+    monkeypatch.setattr(staging, "judge_lines", lose_a_line)
+    data_dir = write_books(tmp_path / "in", upload_files=[upload(1, 7, "sheep", SHEEP, SHEEP, "?")])
+    with pytest.raises(CountMismatch, match="read 3 lines but wrote 2"):
+        jobs.csv_bad_rows(spark, data_dir, out_dir=out_dir)
+    for name in ("accepted_lines", "rejected_lines"):
+        with pytest.raises(FileNotFoundError):
+            stored(spark, out_dir, name)
+
+
+def test_the_wide_sheep_layout_takes_thirteen_fields_and_ignores_four(spark, tmp_path):
+    wide = cattle_line(avg_weight="heavy", buyer_no="?", unit_price="?", passed_in="?")
+    lines = [SHEEP, wide, cattle_line(reserve="1000"), cattle_line(lot_no="123456")]
+    files = [upload(1, 7, "sheep", *lines), upload(2, 7, "cattle", CATTLE)]
+    read = jobs.csv_read_sheep_lots_literal(spark, write_books(tmp_path, upload_files=files))
+    assert lines_of(read) == ["1 3 7 1 56 P_ANN P_ANN Dun S 2 14 2.50"]
+
+
 def test_a_strict_kind_stages_nothing_from_a_file_with_a_bad_line(spark, tmp_path, out_dir):
     files = [
         upload(1, 7, "cattle", CATTLE, "junk"),

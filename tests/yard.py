@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from tests.support import lot
+from tests.support import change, lot
 
 
 def _sale(session_id, lot_no, seller_no, buyer_no, quantity, avg_weight, unit_price, lot_price):
@@ -21,6 +21,12 @@ def _sale(session_id, lot_no, seller_no, buyer_no, quantity, avg_weight, unit_pr
     )
 
 
+def gus_sells_to_mia(change_id: int, price: str) -> dict:
+    """An insert for the feed of lot changes."""
+    sale = lot("C1619", 900, seller_no=57, buyer_no=56, lot_price=price)
+    return change(change_id, "insert", sale)
+
+
 YARD = {
     "sale_days": [(1618, date(2019, 9, 27)), (1619, date(2020, 9, 13)), (1620, date(2020, 9, 20))],
     "sale_sessions": [
