@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from lotledger.session import is_local
 from lotledger.sources.files import Location
 
+_TO_RELEASE: ContextVar[list[Location]] = ContextVar("checkpoints to release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,6 +41,19 @@ def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return _store(rows, _new_folder(rows.sparkSession), measures)
 
 
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Remove, as the block ends, the checkpoints that this thread has written inside it."""
+    folders: list[Location] = []
+    outer = _TO_RELEASE.set(folders)
+    try:
+        yield
+    finally:
+        _TO_RELEASE.reset(outer)
+        for folder in folders:
+            folder.remove_temporary_folder()
+
+
 class LoopState:
     """The checkpoints of a loop's state. All but the ``kept`` newest are removed as it goes on."""
 
@@ -58,7 +76,8 @@ def _new_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def _store(rows: DataFrame, folder: Location, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+def _store(rows: DataFrame, folder: Location, measures: dict) -> tuple[DataFrame, dict]:
+    _TO_RELEASE.get([]).append(folder)
     observation, path = Observation(), f"{folder.path}/rows"
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
