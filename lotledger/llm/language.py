@@ -2,6 +2,7 @@
 
 Each language has its own probability for every piece. A text's likelihood under a language is the
 sum over all of its segmentations, so no language suffers from a segmentation made for another.
+One more model, in which all pieces are equally likely, stands for every language not learned.
 """
 
 import uuid
@@ -32,13 +33,19 @@ MAX_LANGUAGES = 512
 # language has shown equally unlikely in each, however little text a language had.
 _SHARED_MASS = 0.01
 
+# The odds that a text is in none of the learned languages, before it is read.
+_UNLEARNED_ODDS = 0.001
+
 _LETTER = r"\p{L}"
 _LATTICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, the log of its share of documents and of its probability for each piece."""
+    """Per language, the log of its share of documents and of its probability for each piece.
+
+    Both have one more entry, the last, for all other languages.
+    """
 
     vocabulary: bytes = field(compare=False, repr=False)
     languages: tuple[str, ...]
@@ -73,16 +80,19 @@ def train_language_model(
     words = checkpoint(_word_counts(sample, vocabulary))
     for _ in range(iterations):
         counts = _expected_counts(words, vocabulary, _smoothed(counts))
-    log_priors = np.log(documents / documents.sum())
-    return LanguageModel(vocabulary, tuple(sizes), log_priors, _smoothed(counts))
+    log_priors = np.log([*documents / documents.sum(), _UNLEARNED_ODDS])
+    indifferent = np.full(len(counts), -np.log(len(counts)))
+    log_probabilities = np.column_stack([_smoothed(counts), indifferent])
+    return LanguageModel(vocabulary, tuple(sizes), log_priors, log_probabilities)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's ``doc_id``, likeliest language ``lang_pred``, and its probability ``score``.
 
     Only the text decides. One that is null or has no letter is ``und`` with score 0, as is every
-    text if the model knows no language. A tie goes to the first language in alphabetical order.
-    Rows are judged one by one, also if their id is null or repeated.
+    text if the model knows no language. A text in a language that was not learned gets the nearest
+    one, with a score near 0. A tie goes to the first language in alphabetical order. Rows are
+    judged one by one, also if their id is null or repeated.
     """
     return _judged(docs, F.struct("doc_id"), model).select("kept.doc_id", "lang_pred", "score")
 
@@ -100,8 +110,9 @@ def _judged(docs: DataFrame, kept: Column, model: LanguageModel) -> DataFrame:
         best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
         if model.languages:
             has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
-            posterior = _posterior(model, Ragged.of_bytes(batch["text"]))[has_letter]
-            best[has_letter], score[has_letter] = posterior.argmax(axis=1), posterior.max(axis=1)
+            learned = _log_posterior(model, Ragged.of_bytes(batch["text"]))[has_letter, :-1]
+            best[has_letter] = learned.argmax(axis=1)
+            score[has_letter] = np.exp(learned.max(axis=1))
         names = pa.array([*model.languages, UNDETERMINED])
         return {"kept": batch["kept"], "lang_pred": names.take(best), "score": score}
 
@@ -111,17 +122,16 @@ def _judged(docs: DataFrame, kept: Column, model: LanguageModel) -> DataFrame:
     return map_batches(rows, judge, schema, sized_by="text")
 
 
-def _posterior(model: LanguageModel, texts: Ragged) -> np.ndarray:
-    """For each text, the probability of each language."""
+def _log_posterior(model: LanguageModel, texts: Ragged) -> np.ndarray:
+    """For each text, the log-probability of each language, and last that of any other."""
     words, occurrences = shared_vocabulary(model.vocabulary).words(texts)
-    by_word = _word_likelihoods(model).look_up(words).values.reshape(-1, len(model.languages))
+    by_word = _word_likelihoods(model).look_up(words).values.reshape(-1, len(model.log_priors))
     evidence = np.tile(model.log_priors, (len(texts), 1))
     filled = np.flatnonzero(occurrences.lengths)
     for language, likelihoods in enumerate(np.ascontiguousarray(by_word.T, float)):
         in_order = likelihoods.take(occurrences.values)
         evidence[filled, language] += np.add.reduceat(in_order, occurrences.starts[filled])
-    odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
+    return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
 @lru_cache(maxsize=1)
@@ -131,7 +141,7 @@ def _word_likelihoods(model: LanguageModel) -> WordCache:
     def forward(words: Ragged) -> Ragged:
         lattice = Lattice(shared_vocabulary(model.vocabulary), words)
         likelihoods = lattice.log_likelihoods(model.log_probabilities).astype(np.float32)
-        return Ragged(likelihoods.ravel(), len(model.languages) * np.arange(len(words) + 1))
+        return Ragged(likelihoods.ravel(), len(model.log_priors) * np.arange(len(words) + 1))
 
     return WordCache(forward, np.dtype(np.float32))
 
