@@ -6,7 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import broadcast_if_small
+from lotledger.operators.joins import attach, broadcast_if_small
+
+# What leads from a decision back to its row, even where an id is used twice.
+ROW_KEY = ["doc_id", "text_hash"]
 
 _SAMPLE_RESOLUTION = 1 << 52
 
@@ -20,7 +23,7 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in ``folder``, or else in the one named by ``TOKENIZER_DIR``."""
+    """The path of a vocabulary file in ``folder``, or else in that named by ``TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError(f"pass the folder that holds {file_name}, or set TOKENIZER_DIR")
@@ -32,6 +35,10 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit("")).alias("text")
 
 
+def text_hash() -> Column:
+    return F.xxhash64(whole_text()).alias("text_hash")
+
+
 def in_sample(fraction: Column | float) -> Column:
     """Whether a document is among this fraction of all. Its id decides, not its partition."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_SAMPLE_RESOLUTION))
@@ -39,18 +46,17 @@ def in_sample(fraction: Column | float) -> Column:
 
 
 def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that ``decisions`` (``doc_id``, ``kept``) let stay.
+    """The documents, with all their columns, that ``decisions`` (``ROW_KEY``, ``kept``) let stay.
 
-    An id stays if any of its rows is kept; of its rows with the same text, one is left. The texts
-    are not shuffled as long as the ids that lose a row are few enough to broadcast.
+    If only some of the rows with one id and text are kept, one of them is left. The texts are not
+    shuffled as long as the rows that go are few enough to broadcast.
     """
-    verdicts = decisions.groupBy(F.col("doc_id").alias("id")).agg(
+    verdicts = decisions.groupBy(*ROW_KEY).agg(
         F.bool_or("kept").alias("stays"), F.bool_and("kept").alias("untouched")
     )
     touched = broadcast_if_small(verdicts.where(~F.col("untouched")).drop("untouched"))
-    untouched = docs.join(touched, docs["doc_id"].eqNullSafe(touched["id"]), "left_anti")
-    repeated = touched.where("stays")
-    if repeated.isEmpty():
-        return untouched
-    thinned = docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["id"]), "left_semi")
-    return untouched.union(thinned.dropDuplicates(["doc_id", "text"]))
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("document"))
+    kept, repeated = attach(rows, touched, ROW_KEY, "left_anti"), touched.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(attach(rows, repeated, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY))
+    return kept.select("document.*")

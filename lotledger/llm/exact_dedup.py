@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import keep_documents, whole_text
+from lotledger.llm.corpus import ROW_KEY, keep_documents, text_hash, whole_text
 from lotledger.operators.joins import attach, broadcast_if_small
 from lotledger.sources.scratch import checkpoint
 
@@ -27,12 +27,22 @@ def exact_duplicates(docs: DataFrame, rows_per_salt: int = 512) -> DataFrame:
     A null text equals the empty one. A null id ranks after all others. Repeated rows each count
     and are each returned, and exactly one row of a group is kept.
     """
-    texts = docs.select("doc_id", normalised_text().alias("content"))
+    return _decisions(docs, rows_per_salt).drop("text_hash")
+
+
+def drop_exact_duplicates(docs: DataFrame, rows_per_salt: int = 512) -> DataFrame:
+    """The documents, with all their columns, that ``exact_duplicates`` keeps."""
+    return keep_documents(docs, _decisions(docs, rows_per_salt))
+
+
+def _decisions(docs: DataFrame, rows_per_salt: int) -> DataFrame:
+    texts = docs.select("doc_id", text_hash(), normalised_text().alias("content"))
     texts = texts.withColumn("digest", _digest(F.col("content")))
     salted = checkpoint(_salted_groups(texts, rows_per_salt))
     members = _combine_salts(salted).select("*", F.posexplode("members").alias("place", "member"))
     return members.select(
         "member.doc_id",
+        "member.text_hash",
         "keep_id",
         "group_size",
         (F.col("holds_keeper") & (F.col("place") == 0)).alias("kept"),
@@ -40,11 +50,6 @@ def exact_duplicates(docs: DataFrame, rows_per_salt: int = 512) -> DataFrame:
     )
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that ``exact_duplicates`` keeps."""
-    return keep_documents(docs, exact_duplicates(docs))
-
-
 def _digest(content: Column) -> Column:
     return F.sha2(content, 256)
 
@@ -58,7 +63,7 @@ def _salted_groups(texts: DataFrame, rows_per_salt: int) -> DataFrame:
     needed = texts.groupBy("digest").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
     split = broadcast_if_small(needed.where(F.col("salts") > 1))
     salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("salts")), F.lit(-1)).alias("salt")
-    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     return (
         texts.join(split, "digest", "left")
         .groupBy("digest", salt, "content")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lotledger.llm import chosen_path
-from lotledger.llm.corpus import keep_documents, whole_text
+from lotledger.llm.corpus import ROW_KEY, keep_documents, text_hash, whole_text
 from lotledger.llm.neighbourhoods import confirmed_links
 from lotledger.llm.shingles import distinct, shingle_hashes, signature
 from lotledger.llm.workers import Columns, map_batches
@@ -27,7 +27,7 @@ def near_duplicates(
     small_node: int = 24,
     tile_members: int = 1024,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
+    """Each document's ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``text_hash``.
 
     Two documents are linked if the Jaccard similarity of their sets of shingles is at least
     ``similarity``. A component is named after its smallest id, and that document is kept. No link
@@ -40,8 +40,7 @@ def near_duplicates(
     """
     if shingle_words < 1 or not 0.5 <= similarity <= 1 or not 0 < recall < 1:
         raise ValueError("needs shingle_words >= 1, 0.5 <= similarity <= 1 and 0 < recall < 1")
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text(), text_hash())
     sets = checkpoint(_sketched(texts, shingle_words, chosen_path.trees_for(similarity, recall)))
     copies = broadcast_if_small(_equal_sets(sets))
     originals = sets.join(copies, F.col("vertex") == F.col("source"), "left_anti")
@@ -116,15 +115,15 @@ def _neighbourhoods(candidates: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _with_texts(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each member's text. The other texts stay where they are if the members are few."""
-    wanted = members.join(sets.select("vertex", "doc_id", "text_hash"), "vertex")
-    found = attach(texts, broadcast_if_small(wanted), ["doc_id", "text_hash"])
+    wanted = members.join(sets.select("vertex", *ROW_KEY), "vertex")
+    found = attach(texts, broadcast_if_small(wanted), ROW_KEY)
     return found.select(*members.columns, "text").dropDuplicates(["vertex"])
 
 
 def _named_components(sets: DataFrame, copies: DataFrame, components: DataFrame) -> DataFrame:
     rows = (
         sets.join(copies, F.col("vertex") == F.col("source"), "left")
-        .select("doc_id", "n_shingles", "vertex", F.coalesce("target", "vertex").alias("node"))
+        .select(*ROW_KEY, "n_shingles", "vertex", F.coalesce("target", "vertex").alias("node"))
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
@@ -135,4 +134,5 @@ def _named_components(sets: DataFrame, copies: DataFrame, components: DataFrame)
         "n_shingles",
         F.col("keeper.doc_id").alias("component_id"),
         (F.col("keeper.vertex") == F.col("vertex")).alias("kept"),
+        "text_hash",
     )

@@ -120,7 +120,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near copies, at 85 % similarity of three-word shingles."""
-    return near_duplicates(read_documents(spark, data_dir), shingle_words=3, similarity=0.85)
+    groups = near_duplicates(read_documents(spark, data_dir), shingle_words=3, similarity=0.85)
+    return groups.drop("text_hash")
 
 
 def _count_of(kind: str) -> Column:
