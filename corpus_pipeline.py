@@ -2,12 +2,15 @@
 
 Each stage works on all that the one before it kept. Its result is written as Parquet and read
 again, so a lost executor never repeats more than a part of one stage.
+
+All stages read texts whole, however long, and give no rows for an empty table. All but the last
+return the columns that they were given, whatever their names and whatever is null in them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import read_documents, vocabulary_path
+from lotledger.llm.corpus import read_documents, vocabulary_path, whole_text
 from lotledger.llm.exact_dedup import drop_exact_duplicates
 from lotledger.llm.language import keep_identified, train_language_model
 from lotledger.llm.near_dedup import drop_near_duplicates
@@ -15,32 +18,50 @@ from lotledger.llm.packing import cut_into_pieces, pack_pieces
 from lotledger.llm.queries import PIECE_MODEL, SEQUENCE_TOKENS, WORD_TOKENIZER
 from lotledger.llm.randomness import corpus_samples, train_randomness_model
 from lotledger.llm.secret_scan import redact_secrets
-from lotledger.sources.scratch import scratch_folder
+from lotledger.sources.scratch import releasing_checkpoints, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are clearly in none."""
+    """Learn the languages from the labelled documents, and keep those that are clearly in one.
+
+    A row with a null ``lang`` teaches nothing but is judged like any other. A text that is null or
+    has no letter goes, and so do all if none is labelled. Repeated rows stay or go together.
+    """
     return keep_identified(docs, train_language_model(docs, vocabulary_path(PIECE_MODEL)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in their white space, keep the one with the smallest id."""
+    """Of texts that differ only in their white space, keep the one with the smallest id.
+
+    A null text equals the empty one, a null id ranks last, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80 % of their five-word shingles, keep the smallest id."""
+    """Of each group linked by 80 % of their five-word shingles, keep the smallest id.
+
+    Texts that are null or have no words all stay. A null id ranks last, and of other repeated rows
+    one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret, and count the characters anew."""
-    redacted = redact_secrets(docs, train_randomness_model(corpus_samples(docs)))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put a marker in place of every secret, and move ``n_chars`` by the change in length.
+
+    Every row stays, and one without a secret, such as a null or empty text, stays as it is.
+    """
+    model, length = train_randomness_model(corpus_samples(docs)), F.length(whole_text())
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), model)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document, with its token ids, a place in a training sequence."""
+    """Give each piece of each document, with its token ids, a place in a training sequence.
+
+    A null or empty text is one piece that holds the end id. Repeated rows are each placed.
+    """
     pieces = cut_into_pieces(docs, vocabulary_path(WORD_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -62,7 +83,8 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
     out_dir = out_dir or scratch_folder(spark)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{out_dir}/{name}")
+        with releasing_checkpoints():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{out_dir}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{out_dir}/{name}")
     return docs
