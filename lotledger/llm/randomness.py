@@ -27,22 +27,25 @@ _PLAIN_WORD = rf"(?<![={TOKEN_CHARACTERS}])[A-Za-z][a-z]{{1,39}}(?![={TOKEN_CHAR
 class RandomnessModel:
     """For each pair of successive characters, how much likelier it is in a random string, in nats.
 
-    A string is random if its pairs add up to ``min_evidence``, and to ``min_evidence_per_character``
-    for each of its characters.
+    A string is random if its pairs add up to ``min_evidence``, and to ``min_evidence_per_pair`` on
+    average. A pair counts once however often it recurs, so rulers and padding prove nothing.
     """
 
     log_ratios: tuple[float, ...]
     min_evidence: float = 10.0
-    min_evidence_per_character: float = 0.4
-
-    def evidence(self, token: Column) -> Column:
-        """The log-likelihood ratio of a string of ``TOKEN_CHARACTERS``: random against ordinary."""
-        ratios = constant_array(self.log_ratios, "double")
-        return F.aggregate(_transitions(token), F.lit(0.0), lambda sum_, step: sum_ + ratios[step])
+    min_evidence_per_pair: float = 0.4
 
     def is_random(self, token: Column) -> Column:
-        by_length = F.length(token) * self.min_evidence_per_character
-        return self.evidence(token) >= F.greatest(F.lit(self.min_evidence), by_length)
+        """Whether the log-likelihood ratio of a string of ``TOKEN_CHARACTERS`` is high enough."""
+
+        def suffices(pairs: Column, ratios: Column) -> Column:
+            evidence = F.aggregate(pairs, F.lit(0.0), lambda so_far, pair: so_far + ratios[pair])
+            by_length = F.size(pairs) * self.min_evidence_per_pair
+            return evidence >= F.greatest(F.lit(self.min_evidence), by_length)
+
+        pairs = F.array_distinct(_transitions(token)).alias("pairs")
+        ratios = constant_array(self.log_ratios, "double").alias("ratios")
+        return let(F.struct(pairs, ratios), lambda it: suffices(it["pairs"], it["ratios"]))
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -66,11 +69,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
         return RandomnessModel((0.0,) * _STATES**2)
 
     chances = zip(_chances(counts[True]), _chances(counts[False]))
-    ratios = [round(log(random / ordinary), 2) for random, ordinary in chances]
-    # Rulers, padding and masks repeat a character, so a repeat never speaks for randomness.
-    for repeat in range(0, _STATES**2, _STATES + 1):
-        ratios[repeat] = min(ratios[repeat], 0.0)
-    return RandomnessModel(tuple(ratios))
+    return RandomnessModel(tuple(round(log(random / ordinary), 2) for random, ordinary in chances))
 
 
 def corpus_samples(docs: DataFrame, documents: int = 1000, per_document: int = 40) -> DataFrame:
