@@ -34,7 +34,7 @@ CUES = [
 
 
 class Rule(NamedTuple):
-    """A licence, and the identifiers of the sentences that state it. ``?`` marks an optional one."""
+    """A licence, and the names of the sentences that state it. ``?`` marks an optional one."""
 
     license: str
     category: str
@@ -47,6 +47,7 @@ _GRANT = (
     r"\b(?:(?:licensed|released|distributed|published|available|provided|offered|modify it) under"
     r"|governed by|covered by|subject to) (?:\w+ ){0,10}?"
 )
+_TAG = r"spdx license identifier (?:(?:\w+ ){1,6}(?:or|and) )?"
 _GNU_VERSION = r" ?(?:as published by the free software foundation )?(?:either )?(?:version |v ?)?"
 
 # The wording of the standard notices and licence texts.
@@ -72,8 +73,8 @@ _STANDARD_SENTENCES = {
     "gnu_see": r"see the gnu (?:\w+ )?general public license for more details",
     "gnu_copy": r"you should have received a copy of the gnu",
     "unlicense": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?<!not )(?<!software )\b(?:dedicated to|released into|placed in|work is in)"
-    r" the public domain",
+    "public_domain": r"(?<!not )(?<!software )\b"
+    r"(?:dedicated to|released into|placed in|work is in) the public domain",
 }
 
 # Licences that one sentence can grant by name: the name as it is written, and the category.
@@ -139,9 +140,14 @@ def _grant_of(license_: str) -> str:
     return "grant_" + re.sub(r"\W", "_", license_.lower())
 
 
+def _granting(license_: str, name: str) -> str:
+    """A sentence that grants the licence by its name, or a tag with its identifier."""
+    identifier = re.sub(r"\W", " ", license_.lower())
+    return rf"{_GRANT}{name}|{_TAG}{identifier}\b"
+
+
 SENTENCES = _STANDARD_SENTENCES | {
-    _grant_of(license_): rf"(?:{_GRANT}|spdx license identifier (?:(?:\w+ ){{1,6}}(?:or|and) )?){name}"
-    for license_, name in _ALL_NAMES.items()
+    _grant_of(license_): _granting(license_, name) for license_, name in _ALL_NAMES.items()
 }
 
 _BSD_OPENING = "bsd_permission bsd_source bsd_binary"

@@ -30,13 +30,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """Each document's ``doc_id``, ``sentence_ids``, ``licenses`` and ``category``.
 
     Sentences that speak of licensing are normalised and named, ``unknown`` if no known sentence
-    fits. The ordered rules then turn runs of those names into licences, listed as they first appear.
-    An unknown sentence interrupts a run, so a licence with an added condition isn't taken for the
-    standard one. "All rights reserved" counts only where nothing is granted.
+    fits. The ordered rules then turn runs of those names into licences, listed in order. An unknown
+    sentence interrupts a run, so a licence with an added condition isn't taken for the standard
+    one. "All rights reserved" counts only where nothing is granted.
 
     The category is that of the strictest licence, ``unknown`` if known sentences make none, and
-    else ``none``, as for a null or empty text. Rows are scanned one by one, also if their id is null
-    or repeated.
+    else ``none``, as for a null or empty text. Rows are scanned one by one, also if their id is
+    null or repeated.
     """
     text = whole_text()
     sentences = F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_CUE))
@@ -56,14 +56,15 @@ def _normalised(sentence: Column) -> Column:
 
 
 def _sentence_ids(sentence: Column) -> Column:
-    """The known sentences in this one, in order. Lines without a full stop can run several together."""
-    places = F.array(
-        *(
-            F.struct(F.regexp_instr(sentence, F.lit(pattern)).alias("at"), F.lit(name).alias("id"))
-            for name, pattern in SENTENCES.items()
-        )
-    )
-    found = F.sort_array(F.filter(places, lambda place: place["at"] > 0))["id"]
+    """The known sentences in this one, as they end. Without full stops several can run together."""
+
+    def place(name: str, pattern: str) -> Column:
+        start = F.regexp_instr(sentence, F.lit(pattern))
+        end = F.when(start > 0, start + F.length(F.regexp_extract(sentence, pattern, 0)))
+        return F.struct(end.alias("end"), F.lit(name).alias("id"))
+
+    places = F.array(*(place(*known) for known in SENTENCES.items()))
+    found = F.sort_array(F.filter(places, lambda it: it["end"].isNotNull()))["id"]
     return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
 
 
