@@ -40,7 +40,7 @@ ODD_ROWS = [
     (-2, ""),
     (-3, " \t\r\n"),
     (-4, "12 + 34"),
-    (-5, "﻿É 中文 😀▁x\x00 <|endoftext|> <s> <0x41>"),
+    (-5, "\ufeffÉ\u00a0中文 😀▁x\x00 <|endoftext|> <s> <0x41>"),
     (-6, LONG_TEXT),
     (-7, "ka" * 5_000),
     (-8, "kakita tomura"),

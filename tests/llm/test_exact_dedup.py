@@ -12,7 +12,7 @@ from lotledger.llm.queries import exact_copies
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, nulls_last
 from tests.support import assert_matches_statement, rows_of
 
-SPACINGS = [" ", "  ", "\t", "\r\n", " \x0b\x0c", " ", "\x1f", ""]
+SPACINGS = [" ", "  ", "\t", "\r\n", " \x0b\x0c", "\u00a0", "\x1f", ""]
 ROWS = [
     *ODD_ROWS,
     *((number, f"a{SPACINGS[number % len(SPACINGS)]}b") for number in range(160)),
