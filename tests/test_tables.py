@@ -127,9 +127,9 @@ def test_a_loop_releases_each_state_once_the_next_is_written(spark):
     state = LoopState()
     first, _ = state.advance(spark.range(3, numPartitions=1))
     (file,) = first.inputFiles()
-    second, measured = state.advance(first.where("id > 0"), rows=F.count("*"))
+    second, measured = state.advance(first.where("id > 0"), kept=F.count("*"))
     assert not Location(spark, file).exists()
-    assert second.count() == measured["rows"] == 2
+    assert second.count() == measured["kept"] == 2
 
 
 def test_a_folder_that_was_named_rather_than_made_is_never_removed(spark, tmp_path):
