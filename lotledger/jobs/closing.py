@@ -40,7 +40,7 @@ def close_books(
     ``out_dir`` ends up with a complete set of books, which any report can take as its input, with
     the ledger restated, and with the year's two sold reports. ``as_of`` is now and ``year`` is that
     of ``as_of``, unless they are given. A stopped run resumes at its first unfinished write.
-    Returns each client's balances and attendance.
+    Returns each client's balances and attendance, which are written last.
     """
     books, as_of = OpenBooks(spark, data_dir, out_dir), or_now(spark, as_of)
     books.check(*BOOKS, *PENDING)
@@ -48,12 +48,9 @@ def close_books(
 
     take_in(books, f"{label}-intake")
     side_by_side(spark, partial(_merge_feeds, books, label), partial(_copy_directories, books))
-    accounts, _ = side_by_side(
-        spark,
-        partial(Ledger(books).restate, as_of),
-        partial(_publish_reports, books, year or as_of.year),
-    )
-    return accounts
+    ledger, publish_reports = Ledger(books), partial(_publish_reports, books, year or as_of.year)
+    side_by_side(spark, ledger.restate_registrations, publish_reports)
+    return ledger.restate(as_of)
 
 
 def book_deliveries(
@@ -124,4 +121,5 @@ def _day_totals(books: Books) -> DataFrame:
         F.count("lot_price").alias("lots_sold"),
         F.sum("lot_price").alias("turnover"),
     )
-    return people.join(sales, "day_id", "full").fillna(0).withColumn("turnover", or_zero("turnover"))
+    days = people.join(sales, "day_id", "full")
+    return days.fillna(0).withColumn("turnover", or_zero("turnover"))

@@ -45,11 +45,15 @@ _COUNTED = "-counted"
 
 
 class Opening(StrEnum):
-    """Where a ledger's amounts start: at the lots' sums, at the office's figures, or at null."""
+    """Where a ledger's amounts start: at the lots' sums, at the office's figures, or at null.
+
+    A blank ledger lacks the lots that were stored before it. A streamed one is sent them all.
+    """
 
     LOTS = "lots"
     STORED = "stored"
     BLANK = "blank"
+    STREAMED = "streamed"
 
 
 class _Basis(NamedTuple):
@@ -80,15 +84,14 @@ class Ledger:
         return basis.opening if basis else None
 
     def open(self, opening: Opening) -> None:
-        """Open whichever table isn't open yet. If one is, the other starts as that one did."""
-        books, opening = self._books, self.opening() or opening
+        """Open whichever table isn't open yet. If one is, the other starts as that one did.
+
+        Asked to open from the lots, a blank ledger takes in those that it lacks.
+        """
+        if (self.opening(), opening) != (Opening.BLANK, Opening.LOTS):
+            opening = self.opening() or opening
         if opening is Opening.LOTS:
-            if not _basis(self.numbers):
-                self.restate_registrations()
-            if not _basis(self.people):
-                label = _basis(self.numbers).label
-                totals = balances_of_clients(self.numbers.written(label), books)
-                self.people.replace(self._with_kept_attendance(totals), label)
+            self._open_from_lots()
             return
         label = f"from-{opening}-0"
         if not _basis(self.numbers):
@@ -129,12 +132,16 @@ class Ledger:
         side_by_side(self._books.spark, *(partial(_add, *level, label) for level in due))
 
     def post_journal(self) -> None:
-        """Post the journal's batches that the accounts lack, half-posted ones of any job too."""
+        """Post the journal's batches that the accounts lack, half-posted ones of any job too.
+
+        They reach the lot table first, so that restating from it never loses a posted sale.
+        """
 
         def is_posted(batch: Version) -> bool:
-            tables = (self.numbers, self.people)
-            return all(it.has(batch.label) or batch.number <= _basis(it).last_batch for it in tables)
+            both = (self.numbers, self.people)
+            return all(it.has(batch.label) or batch.number <= _basis(it).last_batch for it in both)
 
+        self.journal.store_lots()
         for batch in self.journal.batches_after(is_posted):
             self.post(self.journal.lots(batch), batch.label, batch.number)
 
@@ -186,6 +193,17 @@ class Ledger:
         joined = attach(numbers, self.people.read(), _CLIENT_KEY)
         return joined.select(*REGISTRATIONS, *SIDES, *TOTALS)
 
+    def _open_from_lots(self) -> None:
+        def lacks_lots(table: VersionedTable) -> bool:
+            return not _basis(table) or _basis(table).opening is Opening.BLANK
+
+        if lacks_lots(self.numbers):
+            self.restate_registrations()
+        if lacks_lots(self.people):
+            label = _basis(self.numbers).label
+            totals = balances_of_clients(self.numbers.written(label), self._books)
+            self.people.replace(self._with_kept_attendance(totals), label)
+
     def _opening_balances(self, opening: Opening) -> DataFrame:
         accounts = registrations(self._books)
         if opening is Opening.STORED:
@@ -193,7 +211,7 @@ class Ledger:
         return conform(accounts, REGISTRATION_ACCOUNTS)
 
     def _opening_totals(self, opening: Opening) -> DataFrame:
-        if opening is Opening.BLANK:
+        if opening is not Opening.STORED:
             return self._with_kept_attendance(clients(self._books))
         totals = with_text_keys(self._input["stored_totals"], "client_id")
         return conform(totals.join(clients(self._books), _CLIENT_KEY, "left"), CLIENT_ACCOUNTS)

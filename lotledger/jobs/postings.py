@@ -30,8 +30,8 @@ def balances_incremental(
 ) -> DataFrame:
     """Add the inserted lots to the stored balances, and return the accounts that they reach.
 
-    A folder without a ledger opens one from the lot table. Inserts that any job has booked before
-    are skipped.
+    A folder with no ledger, or a blank one, opens it from the lot table. Inserts that any job has
+    booked before are skipped.
     """
     books = OpenBooks(spark, data_dir, out_dir)
     ledger = _book_inserts(books, Opening.LOTS)
@@ -121,7 +121,7 @@ def keep_ledger(
 
 
 def _book_inserts(books: OpenBooks, opening: Opening) -> Ledger:
-    """Journal the feed's unseen inserts, and bring the lot table and the ledger up to the journal."""
+    """Journal the feed's unseen inserts, and bring the lot table and the ledger up to date."""
     ledger = Ledger(books)
     side_by_side(
         books.spark,
@@ -129,7 +129,7 @@ def _book_inserts(books: OpenBooks, opening: Opening) -> Ledger:
         partial(books.own_copy, "lots"),
         partial(ledger.journal.record_feed, books.run_label("inserts", ["lot_changes"])),
     )
-    side_by_side(books.spark, ledger.journal.store_lots, ledger.post_journal)
+    ledger.post_journal()
     return ledger
 
 

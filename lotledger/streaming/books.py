@@ -32,10 +32,10 @@ def stream_balances(
     """
     job = StreamJob("balances", spark, data_dir, out_dir, follow)
     ledger = Ledger(job.books)
-    if ledger.opening() not in (None, Opening.BLANK):
+    if ledger.opening() in (Opening.LOTS, Opening.STORED):
         raise ValueError(f"the ledger in {out_dir} holds the lots already: use a new output folder")
     job.copy_for_lookups("registrations", "yard_clients")
-    ledger.open(Opening.BLANK)
+    ledger.open(Opening.STREAMED)
     job.for_each_batch(job.feed("lots"), ledger.post)
     return ledger.balances()
 
@@ -48,7 +48,7 @@ def stream_attendance(
     follow: bool = False,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Keep the attendance in ``stored_totals`` current as registration changes arrive, in any order.
+    """Keep the attendance in ``stored_totals`` current as registration changes arrive in any order.
 
     The year ends at ``as_of``, or else at the stream's first start, for as long as ``out_dir`` is
     used. The stream's state holds the newest change to each number, deletes included, so an older
@@ -110,7 +110,7 @@ def _attendance_steps(
     stored = with_text_keys(books.near("registrations", changed), "client_id")
     stored, earlier = (it.join(changed, REGISTRATION_KEY, "left_semi") for it in (stored, earlier))
     former = stored.join(earlier, REGISTRATION_KEY, "left_anti").union(holders(earlier))
-    moves = former.withColumn("step", F.lit(-1)).union(holders(changed).withColumn("step", F.lit(1)))
+    moves = former.withColumn("step", F.lit(-1)).union(holders(changed).select("*", F.lit(1)))
     dated = books.with_tables(registrations=moves, sale_days=books.near("sale_days", changed))
     return recent_attendances(dated, as_of).groupBy("client_id").agg(F.sum("step").alias("step"))
 

@@ -12,6 +12,8 @@ from tests.yard import YARD, gus_sells_to_mia
 
 POSTING_JOBS = [jobs.balances_incremental, partial(jobs.record_inserted_sales, as_of=AS_OF)]
 
+POSTED_ONCE = ["45405.74 -", "- 46406.24", "46405.74 -", "- 49406.24"]
+
 # The office's figures: Kit's are right, Gus's have drifted, and Mia has none.
 OFFICE = {
     "stored_balances": [(1619, 40, "1000.50", None), (1619, 57, "7.00", "0.00"), (9, 9, "1", None)],
@@ -46,16 +48,24 @@ def test_a_lot_entered_after_a_reset_is_all_that_its_four_balances_show(spark, y
 
 @pytest.mark.parametrize("order", [POSTING_JOBS, POSTING_JOBS[::-1]])
 def test_either_order_of_the_posting_jobs_posts_a_sale_once(spark, data_dir, out_dir, order):
-    for job in (jobs.registration_balances, *order):
+    for job in order:
         job(spark, data_dir, out_dir=out_dir)
-    assert gus_and_mia(spark, out_dir) == ["45405.74 -", "- 46406.24", "46405.74 -", "- 49406.24"]
+    assert gus_and_mia(spark, out_dir) == POSTED_ONCE
     assert stored(spark, out_dir, "lots").count() == 6
 
 
 def test_a_merged_insert_is_not_posted_on_top_of_the_lots_that_hold_it(spark, data_dir, out_dir):
     jobs.record_sale_results(spark, data_dir, out_dir=out_dir)
     jobs.balances_incremental(spark, data_dir, out_dir=out_dir)
-    assert gus_and_mia(spark, out_dir) == ["45405.74 -", "- 46406.24", "46405.74 -", "- 49406.24"]
+    assert gus_and_mia(spark, out_dir) == POSTED_ONCE
+
+
+def test_restating_after_a_stopped_posting_loses_no_sale(spark, data_dir, out_dir):
+    with stopping_before_commit("lots", "inserts"):
+        jobs.balances_incremental(spark, data_dir, out_dir=out_dir)
+    jobs.client_balances(spark, data_dir, out_dir=out_dir)
+    jobs.balances_incremental(spark, data_dir, out_dir=out_dir)
+    assert gus_and_mia(spark, out_dir) == POSTED_ONCE
 
 
 def test_postings_carry_on_from_a_reset(spark, data_dir, out_dir):
