@@ -7,21 +7,20 @@ One more model, in which all pieces are equally likely, stands for every languag
 
 import uuid
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.llm.corpus import in_sample, whole_text
 from lotledger.llm.expressions import constant_array
-from lotledger.llm.lattice import Lattice, shared_vocabulary
+from lotledger.llm.lattice import Lattice, Vocabulary, shared_vocabulary
 from lotledger.llm.ragged import Ragged
 from lotledger.llm.words import WordCache
-from lotledger.llm.workers import Columns, map_batches
+from lotledger.llm.workers import Columns, map_batches, resident
 from lotledger.sources.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -94,17 +93,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     one, with a score near 0. A tie goes to the first language in alphabetical order. Rows are
     judged one by one, also if their id is null or repeated.
     """
-    return _judged(docs, F.struct("doc_id"), model).select("kept.doc_id", "lang_pred", "score")
+    return _judged(docs.select("doc_id", whole_text()), ["doc_id"], model)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The documents, with all their columns unchanged, whose language is at least this certain."""
-    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return _judged(docs, F.struct("*"), model).where(is_known).select("kept.*")
+    rows = docs.select(F.struct("*").withField("text", F.lit("")).alias("rest"), whole_text())
+    return (
+        _judged(rows, rows.columns, model)
+        .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+        .select(F.col("rest").withField("text", F.col("text")).alias("document"))
+        .select("document.*")
+    )
 
 
-def _judged(docs: DataFrame, kept: Column, model: LanguageModel) -> DataFrame:
-    """The struct ``kept`` of each document, with ``lang_pred`` and ``score``."""
+def _judged(rows: DataFrame, returned: list[str], model: LanguageModel) -> DataFrame:
+    """The ``returned`` columns of each row, with the ``lang_pred`` and ``score`` of its text."""
 
     def judge(batch: pa.RecordBatch) -> Columns:
         best, score = np.full(len(batch), len(model.languages)), np.zeros(len(batch))
@@ -114,18 +118,20 @@ def _judged(docs: DataFrame, kept: Column, model: LanguageModel) -> DataFrame:
             best[has_letter] = learned.argmax(axis=1)
             score[has_letter] = np.exp(learned.max(axis=1))
         names = pa.array([*model.languages, UNDETERMINED])
-        return {"kept": batch["kept"], "lang_pred": names.take(best), "score": score}
+        verdicts = {"lang_pred": names.take(best), "score": score}
+        return {name: batch[name] for name in returned} | verdicts
 
-    has_letter = whole_text().rlike(_LETTER).alias("has_letter")
-    rows = docs.select(kept.alias("kept"), whole_text(), has_letter)
-    schema = StructType([rows.schema["kept"]]).add("lang_pred", "string").add("score", "double")
-    return map_batches(rows, judge, schema, sized_by="text")
+    schema = StructType([rows.schema[name] for name in returned])
+    schema.add("lang_pred", "string").add("score", "double")
+    flagged = rows.withColumn("has_letter", F.col("text").rlike(_LETTER))
+    return map_batches(flagged, judge, schema, sized_by="text")
 
 
 def _log_posterior(model: LanguageModel, texts: Ragged) -> np.ndarray:
     """For each text, the log-probability of each language, and last that of any other."""
-    words, occurrences = shared_vocabulary(model.vocabulary).words(texts)
-    by_word = _word_likelihoods(model).look_up(words).values.reshape(-1, len(model.log_priors))
+    vocabulary, known_words = _word_likelihoods(model)
+    words, occurrences = vocabulary.words(texts)
+    by_word = known_words.look_up(words).values.reshape(-1, len(model.log_priors))
     evidence = np.tile(model.log_priors, (len(texts), 1))
     filled = np.flatnonzero(occurrences.lengths)
     for language, likelihoods in enumerate(np.ascontiguousarray(by_word.T, float)):
@@ -134,16 +140,17 @@ def _log_posterior(model: LanguageModel, texts: Ragged) -> np.ndarray:
     return evidence - np.logaddexp.reduce(evidence, axis=1, keepdims=True)
 
 
-@lru_cache(maxsize=1)
-def _word_likelihoods(model: LanguageModel) -> WordCache:
-    """Each word's log-likelihood in every language, remembered from task to task."""
+@resident
+def _word_likelihoods(model: LanguageModel) -> tuple[Vocabulary, WordCache]:
+    """The pieces, and each word's log-likelihood in every language once it has been met."""
+    vocabulary = Vocabulary(model.vocabulary)
 
     def forward(words: Ragged) -> Ragged:
-        lattice = Lattice(shared_vocabulary(model.vocabulary), words)
+        lattice = Lattice(vocabulary, words)
         likelihoods = lattice.log_likelihoods(model.log_probabilities).astype(np.float32)
         return Ragged(likelihoods.ravel(), len(model.log_priors) * np.arange(len(words) + 1))
 
-    return WordCache(forward, np.dtype(np.float32))
+    return vocabulary, WordCache(forward, np.dtype(np.float32))
 
 
 def _word_counts(sample: DataFrame, vocabulary: bytes) -> DataFrame:

@@ -5,7 +5,6 @@ exactly those over the segmentations of its words.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -14,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lotledger.llm.ragged import Ragged, offsets_of
 from lotledger.llm.words import split_words
+from lotledger.llm.workers import resident
 
 # How SentencePiece writes a space inside a piece.
 SPACE_MARK = "▁"
@@ -93,7 +93,7 @@ class Vocabulary:
         self._piece_of_state[finals] = list(pieces)
 
 
-@lru_cache(maxsize=1)
+@resident
 def shared_vocabulary(model: bytes) -> Vocabulary:
     """One vocabulary per process, which serves task after task."""
     return Vocabulary(model)

@@ -86,9 +86,9 @@ class Ragged:
         return np.repeat(np.arange(len(self)), self.lengths)
 
     def take(self, rows: np.ndarray) -> Self:
-        starts = self.offsets[rows]
-        lengths = self.offsets[rows + 1] - starts
-        return type(self)(self.values[ranges(starts, lengths)], offsets_of(lengths))
+        """These rows. Arrow copies each whole, where numpy would need an index for every value."""
+        taken, dtype = self.of_bytes(self.to_binaries().take(rows)), self.values.dtype
+        return type(self)(taken.values.view(dtype), taken.offsets // dtype.itemsize)
 
     def spell(self, references: Self) -> Self:
         """For each row of ``references``, the rows that it names, joined into one."""

@@ -23,7 +23,7 @@ from lotledger.llm.addressable_codes import AddressableCode
 from lotledger.llm.corpus import whole_text
 from lotledger.llm.ragged import Ragged, offsets_of, runs
 from lotledger.llm.tokenizer import text_encoder
-from lotledger.llm.workers import BATCH_BYTES, Columns, map_batches, ship_library
+from lotledger.llm.workers import BATCH_BYTES, Columns, map_batches, prepare_workers
 from lotledger.operators.joins import broadcast_if_small
 
 _SEGMENTS = "offset bigint, doc_ids array<bigint>, lengths array<bigint>, code binary"
@@ -46,7 +46,7 @@ def write_token_store(
     """
     spark = docs.sparkSession
     encode = text_encoder(tokenizer_path, end_id)
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     (
         docs.select(F.col("doc_id").cast("bigint"), whole_text())
         .repartitionByRange("doc_id")

@@ -1,7 +1,6 @@
 """Token ids from a ``tokenizers`` definition, with each distinct word encoded only once."""
 
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -11,6 +10,7 @@ from tokenizers import Tokenizer
 
 from lotledger.llm.ragged import Ragged, offsets_of
 from lotledger.llm.words import WordCache, split_words
+from lotledger.llm.workers import resident
 
 # Token ids are stored and exchanged as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -76,7 +76,7 @@ class CachingTokenizer:
         return Ragged(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
 
 
-@lru_cache(maxsize=1)
+@resident
 def _shared_tokenizer(definition: str) -> CachingTokenizer:
     """One tokenizer per worker process, whose cache serves task after task."""
     return CachingTokenizer(definition)

@@ -1,11 +1,13 @@
 """Running numpy code on the executors, in batches of bounded size."""
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
-from functools import cache
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from functools import cache, wraps
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +22,12 @@ from lotledger.sources.scratch import scratch_folder
 # Working on a text takes some tens of times its size in memory.
 BATCH_BYTES = 4 << 20
 
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Columns = Mapping[str, object]
+Model = TypeVar("Model")
+
+_resident: dict[Hashable, object] = {}
 
 
 def map_batches(
@@ -43,7 +50,7 @@ def map_batches(
             for run in runs(sizes, batch_bytes) if sized_by else [slice(None)]:
                 yield pa.record_batch(dict(convert(batch[run])))
 
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert_all, schema)
 
 
@@ -56,13 +63,41 @@ def map_groups(
         (batch,) = group.combine_chunks().to_batches()
         return pa.table(dict(convert(batch)))
 
-    ship_library(rows.sparkSession.sparkContext)
+    prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(convert_group, schema)
 
 
+def resident(build: Callable[[Hashable], Model]) -> Callable[[Hashable], Model]:
+    """Keep what ``build`` makes for the later tasks of a process, until any other model is needed.
+
+    A worker serves operator after operator, and would otherwise hoard the models of them all.
+    """
+
+    @wraps(build)
+    def shared(definition: Hashable) -> Model:
+        if (build, definition) not in _resident:
+            _resident.clear()
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            _resident[build, definition] = build(definition)
+        return _resident[build, definition]
+
+    return shared
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this library, and have them pass rows to Python a batch at a time.
+
+    By default both the JVM and the worker buffer many batches' worth. A session that has set its
+    own limit keeps it.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        spark.conf.set(_TRANSFER_BYTES, str(BATCH_BYTES))
+    _ship_library(spark.sparkContext)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
-    """Make this library importable on executors that don't have it installed."""
+def _ship_library(context: SparkContext) -> None:
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as writer:
         for name, source in _modules(files("lotledger"), "lotledger"):
