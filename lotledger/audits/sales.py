@@ -135,8 +135,8 @@ def balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     figures = []
     for side in SIDES:
-        drift = or_zero(amount("stored", side)) - or_zero(amount("fresh", side))
-        figures += [*(amount(state, side) for state in states), or_zero(drift).alias(f"{side}_drift")]
+        kept, due = (amount(state, side) for state in states)
+        figures += [kept, due, or_zero(or_zero(kept) - or_zero(due)).alias(f"{side}_drift")]
     compared = stored.union(fresh).groupBy(*ACCOUNT_KEY).agg(*figures)
     as_stored, afresh = (F.array(*(f"{state}_{side}" for side in SIDES)) for state in states)
     return compared.where(as_stored != afresh)

@@ -6,13 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import partial
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from lotledger import audits, jobs, models, reports, streaming
 from lotledger.session import build_session
 from lotledger.sources.typed_lots import TypedLot, parse_lot
 
+_PACKAGES = (jobs, reports, audits, models, streaming)
+
 _READERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
@@ -20,9 +22,11 @@ _READERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, then show its first rows or save all of them."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, packages: Sequence[ModuleType] = _PACKAGES
+) -> None:
+    """Run one of the commands that the packages export, and show its first rows or save all."""
+    options = vars(build_parser(packages).parse_args(arguments))
     command, data_dir, save, rows = map(options.pop, ("command", "data_dir", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("lotledger").setLevel(logging.INFO)
@@ -33,10 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lotledger", description=__doc__)
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for package in (jobs, reports, audits, models, streaming):
+    for package in packages:
         for name in package.__all__:
             command = getattr(package, name)
             about = inspect.getdoc(command).replace("``", "")

@@ -134,7 +134,7 @@ def withdraw_lot(
 ) -> DataFrame:
     """Delete every copy of one lot, however its session is spelled, and return the other lots.
 
-    Only the key is written; no stored file is read or rewritten. Balances are not reversed.
+    Once ``out_dir`` holds the lots, only the key is written. Balances are not reversed.
     """
     books = OpenBooks(spark, data_dir, out_dir)
     withdraw(books, session_id, lot_no)

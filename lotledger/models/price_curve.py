@@ -77,7 +77,8 @@ def fit_price_curve(medians: DataFrame, traits: Sequence[str], origin: date) ->
     while True:
         steps = _timing_steps(cells, weights, origin)
         weights = {species: weights[species] + steps.get(species, 0) for species in SPECIES}
-        cells = cells.withColumn("residual", F.col("residual") - _timed(steps, "sale_month", origin))
+        explained = _timed(steps, "sale_month", origin)
+        cells = cells.withColumn("residual", F.col("residual") - explained)
         for trait in traits:
             cells = _refitted(cells, trait)
         cells, measured = state.advance(cells, error=mean_error)

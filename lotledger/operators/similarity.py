@@ -10,7 +10,7 @@ from lotledger.operators.ordered import running_totals
 from lotledger.session import shuffle_partitions
 from lotledger.sources.scratch import checkpoint
 
-# Items with one text or one signature are paired in tiles of about this many, spread over all tasks.
+# Items with one text or one signature meet in tiles of about this many, spread over all tasks.
 TILE_SIZE = 500
 
 _CHUNK_LENGTH = 512
@@ -197,8 +197,9 @@ def _signatures(ranked: DataFrame, threshold: Fraction, min_size: int) -> DataFr
     singles = ranked.where(may_share_just_one | may_meet_large).select(
         "id", "size", "parity", F.xxhash64("token").alias("signature"), left.alias("left")
     )
+    may_be_second = _suffices(left + 1, with_least_partner, threshold)
     pairs = (
-        ranked.where((size <= _MAX_PAIRED_SIZE) & _suffices(left + 1, with_least_partner, threshold))
+        ranked.where((size <= _MAX_PAIRED_SIZE) & may_be_second)
         .groupBy("id", "size", "parity")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "token"))).alias("prefix"))
         .select("*", F.inline("prefix"))

@@ -76,7 +76,7 @@ def client_totals(
 
 
 def accounts_of_both_levels(by_registration: DataFrame, by_client: DataFrame) -> DataFrame:
-    """Accounts in one list, with ``sold``, ``bought`` and ``attended``. Foreign columns are null."""
+    """Accounts in one list, with ``sold``, ``bought`` and ``attended``, null where foreign."""
     columns = ACCOUNT_KEY | dict.fromkeys(SIDES, MONEY) | {"attended": "bigint"}
     numbers = by_registration.drop("client_id").withColumn("level", F.lit("registration"))
     people = with_text_keys(by_client, "client_id").withColumn("level", F.lit("client"))

@@ -259,7 +259,10 @@ class VersionedTable:
         return min(1 << (size // target).bit_length(), _MAX_PARTITIONS)
 
     def _net_changes(
-        self, increments: Sequence[Version], schema: StructType, touched: Sequence[int] | None = None
+        self,
+        increments: Sequence[Version],
+        schema: StructType,
+        touched: Sequence[int] | None = None,
     ) -> DataFrame:
         """The rows of these writes, with their flags, that no later one of them has replaced."""
         flagged = StructType([*schema]).add(GONE, "boolean").add("_replaces", "boolean")

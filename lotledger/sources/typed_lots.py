@@ -16,7 +16,12 @@ TypedLot = NewType("TypedLot", tuple)
 
 _REQUIRED = ("session_id", "lot_no", "day_id", "species")
 _SMALL_NUMBERS = ("age", "quantity")
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "boolean": pa.bool_()}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "string": pa.string(),
+}
 
 
 def typed_lots(spark: SparkSession, lots: Sequence[TypedLot]) -> DataFrame:

@@ -61,7 +61,7 @@ class StreamJob:
         return spark.readStream.schema(schema).load(folder, "parquet", maxFilesPerTrigger=per_batch)
 
     def copy_for_lookups(self, *tables: str) -> None:
-        """Copy tables to the output folder once, where a batch can open just its keys' partitions."""
+        """Copy tables to the output folder once, where a batch opens just its partitions."""
         side_by_side(self.books.spark, *(partial(self.books.own_copy, name) for name in tables))
 
     def setting(self, name: str, first_value: str) -> str:
@@ -127,7 +127,8 @@ class StreamJob:
 
 def state_partitions(spark: SparkSession) -> int:
     """Over how many partitions a stream that starts now would spread its state."""
-    return int(_state_defaults(spark).get("spark.sql.shuffle.partitions", shuffle_partitions(spark)))
+    default = _state_defaults(spark).get("spark.sql.shuffle.partitions")
+    return int(default or shuffle_partitions(spark))
 
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:

@@ -32,7 +32,7 @@ def test_a_price_is_derived_only_where_none_is_stored(spark, tmp_path, out_dir):
     assert lines_of(stored(spark, out_dir, "lots")[prices]) == lines_of(report[prices])
 
 
-def test_corrections_list_a_total_that_turns_from_null_to_zero_but_not_one_put_back(spark, tmp_path):
+def test_corrections_list_a_total_gone_from_null_to_zero_but_not_one_put_back(spark, tmp_path):
     feed = [
         change(1, "update", lot("C1618", 1, seller_no=57, buyer_no=56, lot_price="2000"), NOON),
         change(2, "delete", lot("C1618", 1), NOON - HOUR),

@@ -9,7 +9,7 @@ import pytest
 from lotledger import audits, reports
 from lotledger.cli import main
 from lotledger.functions.ids import SPECIES
-from tests.support import lines_of, rows_of, run_sql
+from tests.support import AS_OF, lines_of, rows_of, run_sql
 
 
 def test_sold_reports_name_all_four_parties(spark, yard_dir):
@@ -82,7 +82,7 @@ def test_one_clients_recent_registrations(spark, yard_dir):
         recent = reports.recent_registrations(spark, yard_dir, client_id="kit03 ", **options)
         return lines_of(recent.select("day_id"))
 
-    assert days() == ["1619"]
+    assert days(as_of=AS_OF) == ["1619"]
     assert days(as_of=datetime(2020, 9, 27)) == ["1618", "1619"]
 
 
