@@ -36,7 +36,7 @@ _SHARED_MASS = 0.01
 _UNLEARNED_ODDS = 0.001
 
 _LETTER = r"\p{L}"
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -147,7 +147,7 @@ def _word_likelihoods(model: LanguageModel) -> tuple[Vocabulary, WordCache]:
 
     def forward(words: Ragged) -> Ragged:
         lattice = Lattice(vocabulary, words)
-        likelihoods = lattice.log_likelihoods(model.log_probabilities).astype(np.float32)
+        likelihoods = lattice.log_likelihoods(model.log_probabilities)
         return Ragged(likelihoods.ravel(), len(model.log_priors) * np.arange(len(words) + 1))
 
     return vocabulary, WordCache(forward, np.dtype(np.float32))

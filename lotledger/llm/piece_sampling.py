@@ -43,7 +43,7 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
 
     doc_id = F.col("doc_id").cast("bigint")
     rows = docs.select(doc_id, whole_text(), F.xxhash64(doc_id, F.lit(seed)).alias("seed"))
-    return map_batches(rows, encode, _ENCODED, sized_by="text", batch_bytes=BATCH_BYTES // 2)
+    return map_batches(rows, encode, _ENCODED, sized_by="text")
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:

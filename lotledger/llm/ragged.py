@@ -8,6 +8,8 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+_BYTE = np.dtype(np.uint8)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of the rows with these lengths starts, and where the last one ends."""
@@ -47,13 +49,13 @@ class Ragged:
     offsets: np.ndarray
 
     @classmethod
-    def of_bytes(cls, column: pa.Array) -> Self:
-        """The bytes of strings or binaries without nulls. They are not copied."""
+    def of_bytes(cls, column: pa.Array, dtype: np.dtype = _BYTE) -> Self:
+        """Strings or binaries without nulls, read as bytes or wider values. They are not copied."""
         column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
-        values = np.frombuffer(data or b"", np.uint8)
-        return cls(values[offsets[0] : offsets[-1]], offsets - offsets[0])
+        values = np.frombuffer(data or b"", _BYTE)[offsets[0] : offsets[-1]]
+        return cls(values.view(dtype), (offsets - offsets[0]) // dtype.itemsize)
 
     @classmethod
     def of_lists(cls, column: pa.Array) -> Self:
@@ -87,8 +89,10 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Self:
         """These rows. Arrow copies each whole, where numpy would need an index for every value."""
-        taken, dtype = self.of_bytes(self.to_binaries().take(rows)), self.values.dtype
-        return type(self)(taken.values.view(dtype), taken.offsets // dtype.itemsize)
+        return self.of_bytes(self.to_binaries().take(rows), self.values.dtype)
+
+    def astype(self, dtype: np.dtype) -> Self:
+        return type(self)(self.values.astype(dtype, copy=False), self.offsets)
 
     def spell(self, references: Self) -> Self:
         """For each row of ``references``, the rows that it names, joined into one."""

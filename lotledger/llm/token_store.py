@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from lotledger.llm.addressable_codes import AddressableCode
 from lotledger.llm.corpus import whole_text
 from lotledger.llm.ragged import Ragged, offsets_of, runs
 from lotledger.llm.tokenizer import text_encoder
-from lotledger.llm.workers import BATCH_BYTES, Columns, map_batches, prepare_workers
+from lotledger.llm.workers import Columns, bounded, map_batches, prepare_workers
 from lotledger.operators.joins import broadcast_if_small
 
 _SEGMENTS = "offset bigint, doc_ids array<bigint>, lengths array<bigint>, code binary"
@@ -126,20 +125,19 @@ def _segments(
 ) -> Iterator[pa.RecordBatch]:
     """Encode the sorted documents of one part, counting its tokens along the way."""
     written = 0
-    for batch in batches:
-        for run in runs(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-            ids = encode(batch["text"][run])
-            firsts = [segment.start for segment in runs(ids.lengths, segment_tokens)]
-            cuts = pa.array([*firsts, len(ids)], pa.int32())
-            segments = Ragged(ids.values, ids.offsets[cuts.to_numpy()])
-            columns = {
-                "offset": written + segments.starts,
-                "doc_ids": pa.ListArray.from_arrays(cuts, batch["doc_id"][run]),
-                "lengths": pa.ListArray.from_arrays(cuts, pa.array(ids.lengths)),
-                "code": pa.array(map(addressable_codes.encode, segments), pa.binary()),
-            }
-            yield pa.record_batch(columns)
-            written += len(ids.values)
+    for batch in bounded(batches, "text"):
+        ids = encode(batch["text"])
+        firsts = [segment.start for segment in runs(ids.lengths, segment_tokens)]
+        cuts = pa.array([*firsts, len(ids)], pa.int32())
+        segments = Ragged(ids.values, ids.offsets[cuts.to_numpy()])
+        columns = {
+            "offset": written + segments.starts,
+            "doc_ids": pa.ListArray.from_arrays(cuts, batch["doc_id"]),
+            "lengths": pa.ListArray.from_arrays(cuts, pa.array(ids.lengths)),
+            "code": pa.array(map(addressable_codes.encode, segments), pa.binary()),
+        }
+        yield pa.record_batch(columns)
+        written += len(ids.values)
 
 
 def _read_segments(spark: SparkSession, path: str) -> DataFrame:

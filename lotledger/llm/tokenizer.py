@@ -45,7 +45,8 @@ class CachingTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = True
-        self._cache = WordCache(self._encode_words, ID_TYPE)
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self._cache = WordCache(self._encode_words, np.min_scalar_type(largest_id))
         self.by_word = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -67,7 +68,7 @@ class CachingTokenizer:
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         data = Ragged.of_bytes(texts)
         words, occurrences = split_words(data, _safe_cuts(data.values))
-        return self._cache.look_up(words).spell(occurrences)
+        return self._cache.look_up(words).astype(ID_TYPE).spell(occurrences)
 
     def _encode_words(self, words: Ragged) -> Ragged:
         strings = words.to_binaries().cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

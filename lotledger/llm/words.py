@@ -1,8 +1,10 @@
 """Doing work once per distinct word instead of once per occurrence."""
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 
 from lotledger.llm.ragged import Ragged, runs
@@ -10,7 +12,8 @@ from lotledger.llm.ragged import Ragged, runs
 # What one worker process may spend on remembering words and their results.
 CACHE_BYTES = 48 << 20
 
-_BYTES_PER_COMPUTATION = 1 << 16
+_BYTES_PER_SLOT = 12
+_BYTES_PER_COMPUTATION = 1 << 15
 
 
 def split_words(texts: Ragged, cuts: np.ndarray) -> tuple[Ragged, Ragged]:
@@ -29,38 +32,66 @@ def split_words(texts: Ragged, cuts: np.ndarray) -> tuple[Ragged, Ragged]:
 
 
 class WordCache:
-    """Remembers the row that ``compute`` gives for each word, within ``max_bytes``.
+    """Remembers the row that ``compute`` gives for each word, in about ``max_bytes``.
 
-    A full cache starts afresh, which changes no result and lets it follow a drifting corpus.
+    A word's hash picks a slot, which names the last word that was stored there. A full cache keeps
+    its older half, where the common words are. What is forgotten changes no result.
     """
 
     def __init__(
         self, compute: Callable[[Ragged], Ragged], dtype: np.dtype, max_bytes: int = CACHE_BYTES
     ):
         self._compute = compute
-        self._dtype = dtype
         self._max_bytes = max_bytes
-        self._forget()
+        self._slots = np.zeros(max_bytes // _BYTES_PER_SLOT, np.int32)
+        self._words, self._results = _Binaries(), _Binaries()
+        self._dtype = dtype
 
     def look_up(self, words: Ragged) -> Ragged:
-        """The row of each of these distinct words."""
-        kept = (self._words, self._results)
-        if sum(part.values.nbytes + part.offsets.nbytes for part in kept) > self._max_bytes:
-            self._forget()
-        # Probing a table of the few asked words is faster than building one of all known words.
-        asked = pc.index_in(self._words.to_binaries(), words.to_binaries()).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked >= 0)
-        places = np.full(len(words), -1)
-        places[asked[known]] = known
-
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        portions = runs(words.lengths[missing], _BYTES_PER_COMPUTATION)
-        if new_words := [words.take(missing[portion]) for portion in portions]:
-            results = Ragged.stack([self._results, *map(self._compute, new_words)])
-            self._words, self._results = Ragged.stack([self._words, *new_words]), results
-        return self._results.take(places)
-
-    def _forget(self) -> None:
-        self._words = Ragged(np.empty(0, np.uint8), np.zeros(1, np.int64))
-        self._results = Ragged(np.empty(0, self._dtype), np.zeros(1, np.int64))
+        """The row of each of these distinct, non-empty words."""
+        if self._slots.nbytes + self._words.nbytes + self._results.nbytes > self._max_bytes:
+            self._forget_from(len(self._words) // 2 + 1)
+        spellings = words.to_binaries()
+        hashes = np.fromiter(map(hash, spellings.to_numpy(zero_copy_only=False)), np.int64)
+        slots = hashes % len(self._slots)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), spellings))
+        for portion in runs(words.lengths[missing], _BYTES_PER_COMPUTATION):
+            new_words = words.take(missing[portion])
+            self._results.extend(self._compute(new_words).astype(self._dtype))
+            entries[missing[portion]] = len(self._words) + np.arange(len(new_words))
+            self._words.extend(new_words)
+        self._slots[slots[missing]] = entries[missing]
+        return Ragged.of_bytes(self._results.take(entries), self._dtype)
+
+    def _forget_from(self, entry: int) -> None:
+        self._slots[self._slots >= entry] = 0
+        self._words.truncate(entry)
+        self._results.truncate(entry)
+
+
+class _Binaries:
+    """Byte strings that grow in place. The first is empty, so an unused slot matches no word."""
+
+    def __init__(self):
+        self._content = bytearray()
+        self._offsets = array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, rows: Ragged) -> None:
+        ends = len(self._content) + rows.values.itemsize * rows.offsets[1:]
+        self._offsets.frombytes(ends.astype(np.int32).tobytes())
+        self._content += rows.values.tobytes()
+
+    def truncate(self, length: int) -> None:
+        del self._content[self._offsets[length] :], self._offsets[length + 1 :]
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(numbers)

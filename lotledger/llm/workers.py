@@ -20,7 +20,7 @@ from lotledger.sources.files import Location
 from lotledger.sources.scratch import scratch_folder
 
 # Working on a text takes some tens of times its size in memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -45,15 +45,24 @@ def map_batches(
     """
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            sizes = pc.binary_length(batch[sized_by]).to_numpy() if sized_by else None
-            for run in runs(sizes, batch_bytes) if sized_by else [slice(None)]:
-                yield pa.record_batch(dict(convert(batch[run])))
+        for batch in bounded(batches, sized_by, batch_bytes):
+            yield pa.record_batch(dict(convert(batch)))
 
     prepare_workers(rows.sparkSession)
     return rows.mapInArrow(convert_all, schema)
 
 
+def bounded(
+    batches: Iterator[pa.RecordBatch], sized_by: str | None, batch_bytes: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in the batches of ``map_batches``. Its working memory is then given back."""
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch[sized_by]).to_numpy() if sized_by else None
+        for run in runs(sizes, batch_bytes) if sized_by else [slice(None)]:
+            yield batch[run]
+    _give_memory_back()
+
+
 def map_groups(
     rows: DataFrame, keys: list[str], convert: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -78,8 +87,8 @@ def resident(build: Callable[[Hashable], Model]) -> Callable[[Hashable], Model]:
         if (build, definition) not in _resident:
             _resident.clear()
             gc.collect()
-            pa.default_memory_pool().release_unused()
             _resident[build, definition] = build(definition)
+            _give_memory_back()
         return _resident[build, definition]
 
     return shared
@@ -96,6 +105,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _ship_library(spark.sparkContext)
 
 
+def _give_memory_back() -> None:
+    """Arrow's allocator and that of numpy each keep what was freed, unless they are told not to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     archive = io.BytesIO()

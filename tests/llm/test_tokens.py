@@ -48,18 +48,19 @@ def test_a_tokenizer_that_joins_words_is_given_whole_texts():
     assert CachingTokenizer(joining.to_str()).encode(pa.array(["e e"])).values.tolist() == [2, 0]
 
 
-def test_a_full_word_cache_starts_afresh_with_the_same_answers():
+def test_a_word_cache_saves_work_and_gives_the_same_answers_when_it_overflows():
     computed = []
 
     def doubled(words: Ragged) -> Ragged:
         computed.extend(word.tobytes() for word in words)
         return Ragged(words.values.repeat(2), 2 * words.offsets)
 
-    words = WordCache(doubled, np.dtype(np.uint8), max_bytes=70)
-    for asked in ([b"a", b"bc"], [b"bc", b"d"], [b"a"]):
-        found = words.look_up(Ragged.of_bytes(pa.array(asked)))
+    words = WordCache(doubled, np.dtype(np.uint8), max_bytes=2000)
+    flood = [b"%d" % number for number in range(500)]
+    for asked in ([b"a"], [], [b"a"], flood, flood[::-1], flood[::3]):
+        found = words.look_up(Ragged.of_bytes(pa.array(asked, pa.binary())))
         assert [row[::2].tobytes() for row in found] == asked
-    assert computed == [b"a", b"bc", b"d", b"a"]
+    assert (computed.count(b"a"), computed.count(flood[-1])) == (1, 2)
 
 
 @settings(deadline=None, database=None)
