@@ -24,7 +24,7 @@ MAGIC = b"DAC1"
 _WORDS_PER_RANK = 8
 _BITS_PER_RANK = 64 * _WORDS_PER_RANK
 
-# What going on to another level costs each number of a level: its bit and its part of the directory.
+# What another level costs each number of this one: its bit and its part of the directory.
 _CONTINUATION_BITS = 1 + 32 / _BITS_PER_RANK
 
 
@@ -54,10 +54,11 @@ def best_widths(numbers: np.ndarray) -> list[int]:
     best: dict[int, tuple[float, list[int]]] = {top: (0, [])}
     for start in reversed(range(top)):
         reaching = np.count_nonzero(numbers >= 1 << start) if start else len(numbers)
-        best[start] = min(
-            (cost + reaching * (end - start + _CONTINUATION_BITS * (end < top)), [end - start, *rest])
-            for end, (cost, rest) in best.items()
-        )
+        options = []
+        for end, (cost, later_widths) in best.items():
+            bits = end - start + _CONTINUATION_BITS * (end < top)
+            options.append((cost + reaching * bits, [end - start, *later_widths]))
+        best[start] = min(options)
     return best[0][1]
 
 

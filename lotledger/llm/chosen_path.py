@@ -32,7 +32,7 @@ _PAIRS_PER_STEP = 1 << 14
 
 
 def trees_for(similarity: float, recall: float) -> int:
-    """How many trees keep a pair of this similarity together to the deepest level, with this chance.
+    """How many trees keep a pair this similar together to the deepest level, with this chance.
 
     More similar pairs, and pairs that reach a small node earlier, are found more surely.
     """

@@ -139,7 +139,7 @@ class Lattice:
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the sum over its segmentations of their pieces' product.
 
-        ``log_weights`` has one entry per piece, or one row with an entry for each of several models.
+        ``log_weights`` has one entry per piece, or a row with an entry for each of several models.
         """
         return self._forward(log_weights)[self.last_nodes]
 

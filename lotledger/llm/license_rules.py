@@ -69,7 +69,8 @@ _STANDARD_SENTENCES = {
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_as_is": r"distributed under the license is distributed on an as is basis",
     "apache_see": r"see the license for the specific language governing permissions",
-    "gnu_no_warranty": r"is distributed in the hope that it will be useful but without any warranty",
+    "gnu_no_warranty": r"is distributed in the hope that it will be useful"
+    r" but without any warranty",
     "gnu_see": r"see the gnu (?:\w+ )?general public license for more details",
     "gnu_copy": r"you should have received a copy of the gnu",
     "unlicense": r"free and unencumbered software released into the public domain",

@@ -97,7 +97,7 @@ def _differences(members: DataFrame, width: int) -> DataFrame:
 
 
 def _contenders(differences: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members that may have a link besides the centre, with the differences that are ``shared``.
+    """The members that may have a link besides the centre, with their ``shared`` differences.
 
     A difference that no other member has separates its owner from all of them. With too many such,
     a member is similar to none: this clears texts that only have a long passage in common.
@@ -140,9 +140,11 @@ def _compare(tile: pa.RecordBatch, threshold: Fraction) -> Columns:
     block, vertex, size, distance = (
         tile[name].to_numpy() for name in ("block", "vertex", "size", "distance")
     )
-    low, high = (np.flatnonzero(block == tile[end][0].as_py()) for end in ("low_block", "high_block"))
+    low = np.flatnonzero(block == tile["low_block"].to_numpy())
+    high = np.flatnonzero(block == tile["high_block"].to_numpy())
     shared = Ragged.of_lists(tile["shared"])
-    apart = distance[low, None] + distance[high] - 2 * _overlaps(shared.take(low), shared.take(high))
+    overlaps = _overlaps(shared.take(low), shared.take(high))
+    apart = distance[low, None] + distance[high] - 2 * overlaps
     rows, columns = np.nonzero(_is_similar(size[low, None] + size[high], apart, threshold))
     return spanning_links(vertex[low[rows]], vertex[high[columns]])
 

@@ -1,4 +1,4 @@
-"""Sampled SentencePiece segmentations for subword regularisation (Kudo, 2018), and their decoding."""
+"""Sampled SentencePiece segmentations for subword regularisation (Kudo, 2018), and decoding."""
 
 from pathlib import Path
 
@@ -21,7 +21,7 @@ def sample_pieces(docs: DataFrame, model_path: str, alpha: float = 0.5, seed: in
 
     Every segmentation can be drawn, in proportion to its probability to the power ``alpha``: 0
     makes all equally likely, and a large value nearly always gives the best. The draw depends only
-    on the text, its ``doc_id`` and ``seed``, so a retry repeats it and a new seed gives a new epoch.
+    on the text, its ``doc_id`` and ``seed``, so a retry repeats it and a new seed is a new epoch.
     ``lossless`` tells that decoding the ids gave back the text.
 
     A null or empty text has no pieces. Rows are encoded one by one, also if their id is null, and
@@ -78,7 +78,9 @@ def log_probabilities(vocabulary: Vocabulary) -> np.ndarray:
     return np.log(frequencies / frequencies.sum())
 
 
-def _sample(vocabulary: Vocabulary, weights: np.ndarray, texts: Ragged, seeds: np.ndarray) -> Ragged:
+def _sample(
+    vocabulary: Vocabulary, weights: np.ndarray, texts: Ragged, seeds: np.ndarray
+) -> Ragged:
     """Filter forward over the distinct words, then sample backward from each occurrence's end."""
     words, occurrences = vocabulary.words(texts)
     lattice = Lattice(vocabulary, words)
@@ -105,7 +107,7 @@ def _sample(vocabulary: Vocabulary, weights: np.ndarray, texts: Ragged, seeds: n
 
 
 def _cumulative_chances(lattice: Lattice, weights: np.ndarray) -> np.ndarray:
-    """Each edge's chance plus those of the earlier edges into its node. The last makes exactly 1."""
+    """Each edge's chance plus those of the earlier edges into its node. The last is exactly 1."""
     chances = lattice.last_piece_chances(weights)
     edges, lasts = lattice.first_edges[:-1], lattice.first_edges[1:] - 1
     closing = lasts[lasts >= edges]

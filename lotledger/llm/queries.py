@@ -20,6 +20,19 @@ from lotledger.llm.token_store import read_token_documents, write_token_store
 from lotledger.llm.top_k import quantised, top_inner_products
 from lotledger.sources.scratch import scratch_folder
 
+__all__ = [
+    "document_languages",
+    "document_licenses",
+    "document_secrets",
+    "exact_copies",
+    "near_copies",
+    "nearest_embeddings",
+    "packing_manifest",
+    "sampled_segmentations",
+    "shard_manifest",
+    "token_store_manifest",
+]
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"

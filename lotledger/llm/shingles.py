@@ -55,7 +55,7 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The least hash under each permutation. Two sets agree on one with their Jaccard similarity."""
+    """The least hash under each permutation. Sets agree on one with their Jaccard similarity."""
     least = np.full(SIGNATURE_SIZE, np.iinfo(np.uint32).max, np.uint32)
     short = hashes.astype(np.uint32)
     for start in range(0, len(short), _SHINGLES_PER_STEP):

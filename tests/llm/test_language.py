@@ -25,7 +25,7 @@ def model(documents, piece_model):
 
 
 def test_unseen_short_texts_get_their_language_whatever_their_label(documents, model):
-    rows = [(number, prose(("new", number), 4, LANGUAGES[number % 3]), "ka") for number in range(90)]
+    rows = [(n, prose(("new", n), 4, LANGUAGES[n % 3]), "ka") for n in range(90)]
     judged = rows_of(identify_languages(documents(rows), model))
     assert [lang for _, lang, _ in judged] == LANGUAGES * 30
     assert all(0.99 < score <= 1 for *_, score in judged)

@@ -90,7 +90,10 @@ def test_the_sample_corpus_is_grouped_exactly(spark, sample_dirs):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("aAbÉé \t\n\x0b\x1c\u00a0\x00", max_size=30), min_size=1), st.integers(1, 5))
+@given(
+    st.lists(st.text("aAbÉé \t\n\x0b\x1c\u00a0\x00", max_size=30), min_size=1),
+    st.integers(1, 5),
+)
 def test_hashed_and_spelled_shingles_are_the_same_sets(texts, width):
     expected = [len(shingles(text, width)) for text in texts]
     assert [len(distinct(row)) for row in shingle_hashes(pa.array(texts), width)] == expected

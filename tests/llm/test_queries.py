@@ -1,6 +1,7 @@
 """What holds for all corpus queries: their columns, empty input, and the shape of their plans."""
 
 import re
+import runpy
 
 import pytest
 
@@ -45,3 +46,11 @@ def test_an_empty_corpus_gives_no_rows_under_the_usual_columns(spark, corpus_dir
 def test_no_row_passes_through_python(spark, corpus_dir, written, query):
     result = query(spark, corpus_dir([(1, "some words")]))
     assert not any(re.search("Python|Pandas|Arrow", plan_of(rows)) for rows in [*written, result])
+
+
+def test_each_query_is_a_command(spark, corpus_dir, out_dir, monkeypatch):
+    data_dir = corpus_dir([(1, "one"), (2, "two")])
+    arguments = ["shard_manifest", data_dir, "--shards", "2", "--save", out_dir]
+    monkeypatch.setattr("sys.argv", ["lotledger.llm", *arguments])
+    runpy.run_module("lotledger.llm", run_name="__main__")
+    assert sorted(spark.read.parquet(out_dir)["doc_id", "shard"].collect()) == [(1, 0), (2, 1)]

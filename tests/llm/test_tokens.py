@@ -23,7 +23,8 @@ from tests.llm.corpus import ODD_ROWS, prose
 from tests.support import rows_of
 
 # What tokenizers treat specially, and what may stand beside it.
-FRAGMENTS = [*" \n\r\t.,'!1aZéΣ中😀\u0301\u00a0\u2003\u3000\x1c\x85", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t.,'!1aZéΣ中😀\u0301\u00a0\u2003\u3000\x1c\x85"]
+FRAGMENTS += ["  ", "'s", "the", "<|endoftext|>"]
 
 numbers = st.lists(st.integers(0, 32).flatmap(lambda bits: st.integers(0, 2**bits - 1)))
 
