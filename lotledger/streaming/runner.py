@@ -76,12 +76,9 @@ class StreamJob:
         if self.books.has_written(f"{self.name}-0") and not progress.exists():
             # Numbering would start again, and new batches would be taken for ones already stored.
             raise FileNotFoundError(f"{progress.path} is lost: start afresh in a new output folder")
-        writer = (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", progress.path)
-            .foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
-        )
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress.path)
         with _STARTING, configured(self.books.spark, _state_defaults(self.books.spark)):
+            writer.foreachBatch(lambda batch, number: handle(batch, f"{self.name}-{number}"))
             query = (writer if self._follow else writer.trigger(availableNow=True)).start()
         try:
             query.awaitTermination()

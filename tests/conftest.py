@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,26 @@ from tests.awkward import awkward_tables
 from tests.support import write_books
 from tests.yard import YARD
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Run all selected cases of a ``concurrent`` test at once, with the fixtures of the first.
+
+    A job on small tables keeps one core busy at most. Each case still reports its own outcome.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -137,17 +137,19 @@ def test_an_allowed_but_strange_day_scores_highest(spark, tmp_path):
     assert strangest.score > 10 > 1 > max(day.score for day in others)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", models.__all__)
 def test_models_give_finite_answers_on_awkward_books_and_none_on_empty_ones(
-    spark, awkward_dir, tmp_path, name
+    spark, awkward_dir, tmp_path_factory, name
 ):
     model = QUERIES[f"models/{name}"]
     answers = table(model(spark, awkward_dir))
     figures = answers.drop(columns="actual_price", errors="ignore").select_dtypes("number")
     assert len(answers) and np.isfinite(figures).all(axis=None)
-    assert model(spark, write_books(tmp_path)).isEmpty()
+    assert model(spark, write_books(tmp_path_factory.mktemp("empty"))).isEmpty()
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("model", "estimate", "name", "altered"),
     [
@@ -173,9 +175,9 @@ def test_models_give_finite_answers_on_awkward_books_and_none_on_empty_ones(
     ],
 )
 def test_estimates_ignore_later_outcomes(
-    spark, sample_dirs, tmp_path, model, estimate, name, altered
+    spark, sample_dirs, tmp_path_factory, model, estimate, name, altered
 ):
-    data_dir = sample_dirs["small"]
+    data_dir, tmp_path = sample_dirs["small"], tmp_path_factory.mktemp("altered")
     later_rows = f"SELECT * REPLACE ({altered}) FROM {name} WHERE {LATER}"
     rows = f"FROM {name} WHERE NOT {LATER} UNION ALL {later_rows}"
     for file in Path(data_dir).glob("*.parquet"):

@@ -54,6 +54,7 @@ def test_running_totals_span_blocks_and_ties_across_cuts(spark):
     assert rows_of(found) == rows_of(rows.withColumn("total", expected))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("size", [1, 9, 2000])
 def test_neighbours_span_blocks(spark, size):
     rows = spark.range(size).selectExpr(
@@ -96,6 +97,7 @@ def test_an_arrival_by_a_longer_but_earlier_path_opens_more_edges(frame):
     assert rows_of(found) == [("a", 0), ("b", 1), ("c", 2), ("d", 3), ("e", 4)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("iterations", [0, 1, 12])
 def test_page_rank_equals_the_textbook_iteration(frame, iterations):
     weights = {0: {1: 3, 2: 1}, 1: {0: 2, 3: 5}, 2: {}, 3: {}, 4: {0: 1}}
@@ -159,6 +161,7 @@ def test_an_edit_is_found_anywhere_in_a_long_text(frame):
     assert rows_of(found) == [(0, 1, 1), (0, 2, 1), (0, 3, 1)]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("threshold", "min_size"), [("1/2", 5), ("3/10", 1), ("1", 2)])
 def test_similar_sets_misses_no_pair(frame, threshold, min_size):
     draw = random.Random(1)

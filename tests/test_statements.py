@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.catalogue import QUERIES, STATED
 from tests.support import assert_matches_statement, plan_of
@@ -11,14 +12,28 @@ from tests.support import assert_matches_statement, plan_of
 HAZARDS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
+@pytest.fixture
+def refusing_hazards(monkeypatch) -> None:
+    """Makes every write fail, checkpoints included, whose plan has a hazard."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer: DataFrameWriter, path: str) -> None:
+        assert not HAZARDS.search(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STATED)
-def test_matches_on_awkward_books(spark, awkward_dir, written, name):
+def test_matches_on_awkward_books(spark, awkward_dir, refusing_hazards, name):
     result = QUERIES[name](spark, awkward_dir)
     compared = assert_matches_statement(result, awkward_dir, name)
     assert compared > 0
-    assert not any(HAZARDS.search(plan_of(rows)) for rows in [*written, result])
+    assert not HAZARDS.search(plan_of(result))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STATED)
 def test_matches_on_sample_books(spark, sample_dirs, name):
     data_dir = sample_dirs["medium"]

@@ -10,7 +10,7 @@ from lotledger.audits import lots_profile
 from lotledger.sources import tables
 from lotledger.sources.books import Books, SchemaMismatch
 from lotledger.sources.files import Location
-from lotledger.sources.scratch import LoopState, checkpoint, shared_folder
+from lotledger.sources.scratch import LoopState, checkpoint, releasing_checkpoints, shared_folder
 from lotledger.sources.tables import GONE, ConcurrentWrite, VersionedTable
 from tests.support import lines_of, stopping_before_commit, stored
 
@@ -132,6 +132,14 @@ def test_a_loop_releases_each_state_once_the_next_is_written(spark):
     assert second.count() == measured["kept"] == 2
 
 
+def test_a_block_releases_its_own_checkpoints_only(spark):
+    earlier = checkpoint(spark.range(3, numPartitions=1))
+    with releasing_checkpoints():
+        (file,) = checkpoint(earlier).inputFiles()
+    assert not Location(spark, file).exists()
+    assert earlier.count() == 3
+
+
 def test_a_folder_that_was_named_rather_than_made_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Location(spark, str(tmp_path)).remove_temporary_folder()
