@@ -7,6 +7,7 @@ from collections.abc import Callable, Hashable, Iterator, Mapping
 from functools import cache, wraps
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,9 @@ BATCH_BYTES = 1 << 20
 
 _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Spark refuses a second file of the same name, so two threads must not both send the library.
+_SHIPPING = Lock()
+
 Columns = Mapping[str, object]
 Model = TypeVar("Model")
 
@@ -102,7 +106,8 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(_TRANSFER_BYTES, None) is None:
         spark.conf.set(_TRANSFER_BYTES, str(BATCH_BYTES))
-    _ship_library(spark.sparkContext)
+    with _SHIPPING:
+        _ship_library(spark.sparkContext)
 
 
 def _give_memory_back() -> None:
