@@ -49,7 +49,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add each piece's ``sequence_id`` and its ``offset`` there, using as few sequences as possible.
+    """Add each piece's ``sequence_id`` and its ``offset`` there, in as few sequences as it can.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is refused. All columns are returned, except those named like an added one. Repeated rows are
@@ -75,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its joined ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Each sequence with its joined ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
     piece = F.struct("offset", "doc_id", "length", "ids")
     sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
     return sequences.select(
@@ -101,7 +101,8 @@ def _best_fit(items: DataFrame, capacity: int) -> DataFrame:
         waiting, gaps = _histograms(unsettled, capacity)
         if not waiting.any():
             return reduce(DataFrame.unionByName, placed)
-        lacking = _sequences_lacking(waiting, gaps)
+        # Items over half the capacity each open a sequence, and the others wait for their gaps.
+        lacking = int(waiting[capacity // 2 + 1 :].sum()) or _sequences_lacking(waiting, gaps)
         empty = items.sparkSession.range(opened, opened + lacking).select(
             F.col("id").alias("sequence_id"), F.lit(capacity).cast("bigint").alias("size")
         )
@@ -140,7 +141,8 @@ def _sequences_lacking(waiting: np.ndarray, gaps: np.ndarray) -> int:
     lacking = 0
     for size in np.flatnonzero(waiting):
         homeless = items_from[size] - gaps_from[size::size].sum()
-        lacking = max(lacking, -(-excess_from[size] // capacity), -(-homeless // (capacity // size)))
+        by_size, by_number = -(-excess_from[size] // capacity), -(-homeless // (capacity // size))
+        lacking = max(lacking, by_size, by_number)
     return int(lacking)
 
 

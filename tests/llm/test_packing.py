@@ -56,6 +56,7 @@ def test_only_texts_over_the_capacity_are_cut_and_every_row_is_placed(
     assert sequences_in(packed, 2048) == best_fit_decreasing(lengths, 2048)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     "draw_length",
     [
@@ -73,6 +74,12 @@ def test_sweeps_need_no_more_sequences_than_placing_one_by_one(spark, draw_lengt
     assert sequences_in(packed, 200) <= 1.002 * best_fit_decreasing(lengths, 200)
 
 
+def test_the_sample_corpus_fills_as_few_sequences_as_its_tokens_allow(spark, sample_dirs):
+    packed = packing_manifest(spark, sample_dirs["medium"])
+    (tokens,) = packed.groupBy().sum("length").first()
+    assert sequences_in(packed, 2048) == -(-tokens // 2048)
+
+
 def test_each_piece_takes_its_tightest_gap_whatever_the_partitioning(spark):
     pieces = pieces_of(spark, [9, 8, 7, 6, 4, 3, 2, 1] * 3)
     packed = pack_pieces(pieces, 10)
