@@ -35,7 +35,7 @@ _STRETCH = 1 << 18
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, segment_tokens: int = 1 << 12
+    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, segment_tokens: int = 1 << 16
 ) -> None:
     """Tokenize every text, append ``end_id``, and write the ids to a new store at ``path``.
 
