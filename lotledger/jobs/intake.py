@@ -133,9 +133,7 @@ def load_presale_lots(
     species = LOT_TYPES[parse_lot_type(lot_type)]
     books = _with_chosen_files(OpenBooks(spark, data_dir, out_dir), species, day_id)
     label = books.run_label("load_presale_lots", ["upload_files"], species, day_id)
-    added = catalogue_lots(books, label)
-    count_lots(books, added, label)
-    return added
+    return _load(books, label, _CATALOGUE_LOAD, lambda added: count_lots(books, added, label))
 
 
 def sale_day_intake(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -217,15 +215,22 @@ def _with_chosen_files(books: OpenBooks, kinds: Sequence[str], day_id: int | Non
     return books.with_tables(upload_files=files)
 
 
-def _load(books: OpenBooks, label: str, load: _Load) -> DataFrame:
-    """Stage the lines of new files, and send each to the table, the rejected or the skipped."""
+def _load(
+    books: OpenBooks, label: str, load: _Load, tally: Callable[[DataFrame], None] = lambda _: None
+) -> DataFrame:
+    """Stage the lines of new files, and send each to the table, the rejected or the skipped.
+
+    ``tally`` is given the added rows as soon as they are stored.
+    """
     booked = books.output(f"booked_{load.name}_files")
     files = books["upload_files"].where(F.col("kind").isin(*load.kinds))
     if booked.exists(before=label):
         files = files.join(booked.read(before=label), _RECEIPT, "left_anti")
         first_new = files.agg(F.min("upload_id")).first()[0]
         if first_new is None:
-            return books[load.table].limit(0)
+            nothing = books[load.table].limit(0)
+            tally(nothing)
+            return nothing
         # This bound reaches the scan, so that the text of old files is mostly left unread.
         files = files.where(F.col("upload_id") >= first_new)
 
@@ -250,6 +255,7 @@ def _load(books: OpenBooks, label: str, load: _Load) -> DataFrame:
         books.spark,
         partial(report, "skipped", lines_skipped(lines, added, taken.columns)),
         partial(booked.append, files.select(*_RECEIPT), label),
+        partial(tally, added),
     )
     return added
 

@@ -26,19 +26,22 @@ class InsertJournal:
         self._books = books
         self._table = books.output("booked_inserts")
 
-    def record(self, lots: DataFrame, label: str) -> None:
-        """Add a batch of priced lots. A label counts once."""
-        self._table.append(conform(lots, {"change_id": "bigint"} | LOTS), label)
+    def record(self, lots: DataFrame, label: str) -> DataFrame:
+        """Add a batch of priced lots, and return it as stored. A label counts once."""
+        return self._table.append(conform(lots, {"change_id": "bigint"} | LOTS), label)
 
-    def record_feed(self, label: str, *, merged: bool = False) -> None:
-        """Add the feed's unseen inserts. If ``merged``, the caller puts them into the lot table."""
+    def record_feed(self, label: str, *, merged: bool = False) -> DataFrame | None:
+        """Add the feed's unseen inserts, and return the new batch if there is one.
+
+        If ``merged``, the caller puts them into the lot table.
+        """
         label = f"{_MERGED}{label}" if merged else label
         inserts = inserted_lots(self._books["lot_changes"]).distinct()
         if self._table.exists():
             inserts = inserts.join(self._table.read(), "change_id", "left_anti")
             if self._table.has(label) or inserts.isEmpty():
-                return
-        self.record(inserts, label)
+                return None
+        return self.record(inserts, label)
 
     def store_lots(self) -> None:
         """Append to the lot table the batches that it lacks."""

@@ -123,7 +123,7 @@ class Ledger:
         A posting opens an account that is absent. If the lots are a ``batch`` of the journal, a
         level that has been restated since is left as it is.
         """
-        amounts = self._postings.append(postings(lots, self._books), label)
+        amounts = self._amounts(lots, label)
         levels = [
             (self.numbers, amounts, REGISTRATION_KEY, SIDES),
             (self.people, totals_by_client(amounts, by=["full_name"]), _CLIENT_KEY, TOTALS),
@@ -131,6 +131,11 @@ class Ledger:
         due = (level for level in levels if batch > _basis(level[0]).last_batch)
         side_by_side(self._books.spark, *(partial(_add, *level, label) for level in due))
 
+    def receive_feed(self, label: str) -> None:
+        """Journal the feed's unseen inserts and work out what they add. No account need be open."""
+        if (lots := self.journal.record_feed(label)) is not None:
+            self._amounts(lots, label)
+
     def post_journal(self) -> None:
         """Post the journal's batches that the accounts lack, half-posted ones of any job too.
 
@@ -177,8 +182,7 @@ class Ledger:
     def recount_parties(self, as_of: datetime) -> None:
         """Recount the clients who are party to a journal batch that hasn't had its recount."""
         for batch in self.journal.batches_after(lambda it: self.people.has(f"{it.label}-parties")):
-            amounts = postings(self.journal.lots(batch), self._books)
-            parties = self._postings.append(amounts, batch.label)
+            parties = self._amounts(self.journal.lots(batch), batch.label)
             self.recount(parties, self._books, as_of, f"{batch.label}-parties")
 
     def move_attendance(self, steps: DataFrame, label: str) -> None:
@@ -193,6 +197,12 @@ class Ledger:
         joined = attach(numbers, self.people.read(), _CLIENT_KEY)
         return joined.select(*REGISTRATIONS, *SIDES, *TOTALS)
 
+    def _amounts(self, lots: DataFrame, label: str) -> DataFrame:
+        """What the lots add to each registration, worked out once and kept in ``postings``."""
+        if self._postings.has(label):
+            return self._postings.written(label)
+        return self._postings.append(postings(lots, self._books), label)
+
     def _open_from_lots(self) -> None:
         def lacks_lots(table: VersionedTable) -> bool:
             return not _basis(table) or _basis(table).opening is Opening.BLANK

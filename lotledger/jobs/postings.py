@@ -127,7 +127,7 @@ def _book_inserts(books: OpenBooks, opening: Opening) -> Ledger:
         books.spark,
         partial(ledger.open, opening),
         partial(books.own_copy, "lots"),
-        partial(ledger.journal.record_feed, books.run_label("inserts", ["lot_changes"])),
+        partial(ledger.receive_feed, books.run_label("inserts", ["lot_changes"])),
     )
     ledger.post_journal()
     return ledger
