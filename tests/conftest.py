@@ -15,23 +15,32 @@ _OUTCOME = pytest.StashKey[Future]()
 
 
 def pytest_pyfunc_call(pyfuncitem) -> bool | None:
-    """Run all selected cases of a ``concurrent`` test at once, with the fixtures of the first.
+    """Run at once all selected tests of a module that have the same ``concurrent`` mark.
 
-    A job on small tables keeps one core busy at most. Each case still reports its own outcome.
+    A job on small tables keeps one core busy at most. Each test still reports its own outcome.
     """
-    if not pyfuncitem.get_closest_marker("concurrent"):
+    if not (mark := pyfuncitem.get_closest_marker("concurrent")):
         return None
     if _OUTCOME not in pyfuncitem.stash:
-        test = pyfuncitem.function
-        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        neighbours = (it for it in pyfuncitem.session.items if it.module is pyfuncitem.module)
+        group = [it for it in neighbours if it.get_closest_marker("concurrent") == mark]
+        arguments = [_arguments(test, pyfuncitem._request) for test in group]
         with ThreadPoolExecutor(min(os.cpu_count(), 6)) as pool:
-            for case in pyfuncitem.session.items:
-                if case.function is test:
-                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+            for test, given in zip(group, arguments):
+                test.stash[_OUTCOME] = pool.submit(test.function, **given)
     pyfuncitem.stash[_OUTCOME].result()
     return True
 
 
+def _arguments(test: pytest.Function, request: pytest.FixtureRequest) -> dict:
+    """A test's parameters, folders of its own, and the other fixtures as the group shares them."""
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("concurrent")
+    own = {"tmp_path": folder, "out_dir": str(folder / "out")}
+    own |= test.callspec.params if hasattr(test, "callspec") else {}
+    names = signature(test.function).parameters
+    return {name: own[name] if name in own else request.getfixturevalue(name) for name in names}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

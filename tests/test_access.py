@@ -2,10 +2,14 @@
 
 from datetime import timedelta
 
+import pytest
+
 from lotledger import audits
 from tests.awkward import GRANTS
 from tests.support import NOON, lines_of, write_books
 
+pytestmark = pytest.mark.concurrent
+
 
 def test_privileges_come_by_the_shortest_chain_through_a_loop_of_roles(spark, tmp_path):
     data_dir = write_books(tmp_path, access_grants=GRANTS)

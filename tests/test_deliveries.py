@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 
+import pytest
+
 from lotledger import jobs
 from tests.support import (
     AS_OF,
@@ -24,6 +26,7 @@ NOOR = {"day_id": 1620, "client_no": 9, "client_id": "new04"}
 FILES = [upload(1, 1620, "clients", "new04,9"), upload(2, 1620, "sheep", "7,9,,,,,,,,,,", "?")]
 
 
+@pytest.mark.concurrent
 def test_a_file_replaced_by_another_of_the_same_size_is_loaded(spark, tmp_path, out_dir):
     data_dir = write_books(tmp_path / "in", upload_files=None)
     part, sizes = tmp_path / "in/upload_files.parquet/part-0.parquet", set()
@@ -36,6 +39,7 @@ def test_a_file_replaced_by_another_of_the_same_size_is_loaded(spark, tmp_path,
     assert lines_of(loaded) == ["1 5 GUS01 1", "2 5 GUS01 2"]
 
 
+@pytest.mark.concurrent
 def test_old_files_are_not_parsed_again_and_bring_no_deleted_row_back(spark, tmp_path, out_dir):
     first = {
         "upload_files": FILES,
@@ -52,6 +56,7 @@ def test_old_files_are_not_parsed_again_and_bring_no_deleted_row_back(spark, tmp
     assert lines_of(stored(spark, out_dir, "staged_lot_lines").select("upload_id")) == ["3", "3"]
 
 
+@pytest.mark.concurrent
 def test_a_load_after_a_merge_still_names_each_rows_file(spark, tmp_path, out_dir):
     moved = change(1, "update", NOOR | {"client_no": 40})
     data_dir = write_books(tmp_path, **YARD, upload_files=FILES, registration_changes=[moved])
@@ -62,6 +67,7 @@ def test_a_load_after_a_merge_still_names_each_rows_file(spark, tmp_path, out_di
     assert lines_of(loaded.where("client_id = 'NEW04'")) == ["1620 9 NEW04 1", "1620 40 NEW04 -"]
 
 
+@pytest.mark.concurrent
 def test_one_day_is_loaded_and_the_others_wait_for_their_turn(spark, tmp_path, out_dir):
     files = [upload(day_id, day_id, "sheep", "7,,,,,,,,,,,") for day_id in (1, 2, 3)]
     load = partial(jobs.load_presale_lots, spark, write_books(tmp_path, upload_files=files))
@@ -69,6 +75,7 @@ def test_one_day_is_loaded_and_the_others_wait_for_their_turn(spark, tmp_path, o
     assert lines_of(load(out_dir=out_dir).select("session_id")) == ["S1", "S3"]
 
 
+@pytest.mark.concurrent
 def test_logged_calls_load_only_what_they_name_and_only_once(spark, tmp_path, out_dir):
     calls = [
         ("load_presale_lots", ["1620"]),

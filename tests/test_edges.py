@@ -2,10 +2,14 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from lotledger import audits, jobs, reports
 from tests.support import AS_OF, NOON, change, lines_of, lot, stored, upload, write_books
 from tests.yard import YARD
 
+pytestmark = pytest.mark.concurrent
+
 HOUR = timedelta(hours=1)
 
 

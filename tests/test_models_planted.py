@@ -8,6 +8,8 @@ import pytest
 from lotledger import models
 from tests.support import AS_OF, lines_of, lot, rows_of, write_books
 
+pytestmark = pytest.mark.concurrent
+
 MONTHS = [date(2018 + month // 12, month % 12 + 1, 1) for month in range(39)]
 FIRST_LATER_MONTH = MONTHS.index(date(2020, 7, 1))
 BREEDS = {("C", "DUN"): 3.0, ("C", "ROAN"): 4.0, ("S", "DUN"): 100.0}

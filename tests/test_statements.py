@@ -24,7 +24,7 @@ def refusing_hazards(monkeypatch) -> None:
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
 
 
-@pytest.mark.concurrent
+@pytest.mark.concurrent("awkward")
 @pytest.mark.parametrize("name", STATED)
 def test_matches_on_awkward_books(spark, awkward_dir, refusing_hazards, name):
     result = QUERIES[name](spark, awkward_dir)
@@ -33,7 +33,7 @@ def test_matches_on_awkward_books(spark, awkward_dir, refusing_hazards, name):
     assert not HAZARDS.search(plan_of(result))
 
 
-@pytest.mark.concurrent
+@pytest.mark.concurrent("sample")
 @pytest.mark.parametrize("name", STATED)
 def test_matches_on_sample_books(spark, sample_dirs, name):
     data_dir = sample_dirs["medium"]
