@@ -66,12 +66,14 @@ def planted_rows() -> list[tuple]:
     return [*enumerate(texts), *ODD_ROWS]
 
 
+@pytest.mark.concurrent
 def test_chains_crowds_and_odd_rows_are_grouped_exactly_even_in_tiny_tiles(documents):
     rows = planted_rows()
     found = near_duplicates(documents(rows), 3, 0.85, small_node=4, tile_members=16)
-    assert Counter(rows_of(found)) == by_all_pairs(rows, 3, "0.85")
+    assert Counter(rows_of(found.drop("text_hash"))) == by_all_pairs(rows, 3, "0.85")
 
 
+@pytest.mark.concurrent
 def test_a_pair_just_at_the_threshold_is_linked_and_one_just_under_it_is_not(documents):
     first, second = ([f"{letter}{n}" for n in range(104)] for letter in "ab")
     texts = map(" ".join, [first, first[:84], second, second[:83]])
@@ -82,6 +84,7 @@ def test_a_pair_just_at_the_threshold_is_linked_and_one_just_under_it_is_not(doc
     assert set(kept) <= set(rows_of(docs))
 
 
+@pytest.mark.concurrent
 def test_the_sample_corpus_is_grouped_exactly(spark, sample_dirs):
     data_dir = sample_dirs["small"]
     expected = by_all_pairs(sample_texts(data_dir), 3, "0.85")
