@@ -39,6 +39,14 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def origin() -> Column:
+    """The partition that a row comes from, by which a flood of identical rows can be divided.
+
+    Unlike a row's number, it stays the same if a retried task meets its rows in another order.
+    """
+    return F.spark_partition_id().alias("origin")
+
+
 def in_sample(fraction: Column | float) -> Column:
     """Whether a document is among this fraction of all. Its id decides, not its partition."""
     draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(_SAMPLE_RESOLUTION))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.corpus import ROW_KEY, keep_documents, text_hash, whole_text
+from lotledger.llm.corpus import ROW_KEY, keep_documents, origin, text_hash, whole_text
 from lotledger.operators.joins import attach, broadcast_if_small
 from lotledger.sources.scratch import checkpoint
 
@@ -36,7 +36,7 @@ def drop_exact_duplicates(docs: DataFrame, rows_per_salt: int = 512) -> DataFram
 
 
 def _decisions(docs: DataFrame, rows_per_salt: int) -> DataFrame:
-    texts = docs.select("doc_id", text_hash(), normalised_text().alias("content"))
+    texts = docs.select("doc_id", text_hash(), origin(), normalised_text().alias("content"))
     texts = texts.withColumn("digest", _digest(F.col("content")))
     salted = checkpoint(_salted_groups(texts, rows_per_salt))
     members = _combine_salts(salted).select("*", F.posexplode("members").alias("place", "member"))
@@ -58,11 +58,13 @@ def _salted_groups(texts: DataFrame, rows_per_salt: int) -> DataFrame:
     """The sorted ``members`` of each text and salt. A digest has as many salts as its rows need.
 
     The partial aggregation is the local stage: a task sends each text once per salt. The text is
-    kept for the next stage only if its digest has more than one salt.
+    kept for the next stage only if its digest has more than one salt. Rows that repeat an id
+    are salted by where they come from, so a flood of them is divided as the input was.
     """
     needed = texts.groupBy("digest").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
     split = broadcast_if_small(needed.where(F.col("salts") > 1))
-    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("salts")), F.lit(-1)).alias("salt")
+    draw = F.xxhash64("doc_id", "origin")
+    salt = F.coalesce(F.pmod(draw, F.col("salts")), F.lit(-1)).alias("salt")
     member = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
     return (
         texts.join(split, "digest", "left")

@@ -40,6 +40,13 @@ def test_a_large_group_is_split_over_salts_and_keeps_one_row(documents, written)
     assert written[-1].agg(F.max(F.size("members"))).first()[0] <= 15
 
 
+def test_a_flood_of_identical_rows_is_split_over_salts_too(spark, written):
+    docs = spark.range(0, 1600, 1, 16).selectExpr("7L AS doc_id", "'a copy' AS text")
+    found = exact_duplicates(docs, rows_per_salt=5)
+    assert Counter(rows_of(found)) == by_dictionary([(7, "a copy")] * 1600)
+    assert written[-1].agg(F.max(F.size("members"))).first()[0] <= 200
+
+
 def test_colliding_digests_merge_no_different_texts(documents, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: (F.length(text) % 2).cast("string"))
     found = exact_duplicates(documents(ROWS), rows_per_salt=40).drop("text_sha256")
