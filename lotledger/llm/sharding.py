@@ -11,11 +11,11 @@ from lotledger.sources.scratch import checkpoint
 # What a record takes besides its text: the id.
 RECORD_OVERHEAD = 8
 
-_ORDER = ["doc_id", "size", "text_hash"]
+_ROW_ORDER = ["doc_id", "size", "text_hash"]
 _ADDED = ["size", "start_byte", "shard", "slot"]
 
 
-def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int, *, repeats_per_task: int = 4096) -> DataFrame:
     """Add each document's ``size``, ``start_byte``, ``shard`` and ``slot`` in the shard, from 0.
 
     The documents are laid end to end in the order of their ids, and that line is cut at equal
@@ -24,7 +24,9 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
 
     The size is that of the text in UTF-8, none if null, plus ``RECORD_OVERHEAD``. Null ids come
     first, and every repeated row gets a slot of its own. All columns are returned, except those
-    named like an added one. The texts are shuffled once.
+    named like an added one. The texts are shuffled once. If a row occurs more than
+    ``repeats_per_task`` times, all rows are first numbered and stored, so that its copies can be
+    divided among tasks.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -35,8 +37,11 @@ def assign_shards(docs: DataFrame, shards: int) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         F.lit(1).alias("rows"),
     )
-    sizes = checkpoint(sized.drop("document"))
-    sums = PrefixSums(sizes, _ORDER, ["size", "rows"])
+    sizes, order = checkpoint(sized.drop("document")), _ROW_ORDER
+    if not sizes.groupBy(*order).count().where(F.col("count") > repeats_per_task).isEmpty():
+        sized = checkpoint(sized.withColumn("copy", F.monotonically_increasing_id()))
+        sizes, order = sized.drop("document"), [*order, "copy"]
+    sums = PrefixSums(sizes, order, ["size", "rows"])
     twice_middle = (2 * F.col("size_before") + F.col("size")).cast("decimal(20,0)")
     twice_total = F.lit(max(2 * sums.total("size"), 1))
     shard = F.call_function("div", twice_middle * shards, twice_total).cast("int")

@@ -39,6 +39,14 @@ def test_each_row_lies_where_its_middle_falls_however_odd_or_repeated(spark, cor
         filled[shard] += 1
 
 
+def test_a_flood_of_identical_rows_is_divided_among_tasks(spark, many_partitions):
+    docs = spark.range(0, 6000, 1, 2).selectExpr("bigint(NULL) AS doc_id", "'ab' AS text")
+    assigned = assign_shards(docs, 3).select("shard", "slot", "start_byte", F.spark_partition_id())
+    rows = sorted(assigned.collect())
+    assert [row[:3] for row in rows] == [(*divmod(n, 2000), 10 * n) for n in range(6000)]
+    assert max(Counter(row[3] for row in rows).values()) < 6000 / 3
+
+
 def test_shards_are_written_in_order_with_all_other_columns(spark, documents, out_dir):
     write_shards(documents([(n, "x" * 92) for n in range(6)]), out_dir, shards=3)
     shard = spark.read.parquet(f"{out_dir}/shard=1")
