@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm import addressable_codes
 from lotledger.llm.addressable_codes import AddressableCode
-from lotledger.llm.corpus import whole_text
+from lotledger.llm.corpus import origin, text_hash, whole_text
 from lotledger.llm.ragged import Ragged, offsets_of, runs
 from lotledger.llm.tokenizer import text_encoder
 from lotledger.llm.workers import Columns, bounded, map_batches, prepare_workers
@@ -40,16 +40,18 @@ def write_token_store(
     """Tokenize every text, append ``end_id``, and write the ids to a new store at ``path``.
 
     A null or empty text is stored as the end id alone. Null ids come first, and rows that repeat
-    an id are all stored, in the order of their texts. A segment holds about ``segment_tokens``
-    ids, or more if a document does.
+    an id are all stored, shorter texts first, by as many tasks as they need. A segment holds about
+    ``segment_tokens`` ids, or more if a document does.
     """
     spark = docs.sparkSession
     encode = text_encoder(tokenizer_path, end_id)
+    order = ["doc_id", F.octet_length("text"), "text_hash"]
     prepare_workers(spark)
     (
-        docs.select(F.col("doc_id").cast("bigint"), whole_text())
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        docs.select(F.col("doc_id").cast("bigint"), whole_text(), text_hash(), origin())
+        .repartitionByRange(*order, "origin")
+        .sortWithinPartitions(*order)
+        .select("doc_id", "text")
         .mapInArrow(lambda batches: _segments(batches, encode, segment_tokens), _SEGMENTS)
         .withColumn("part", F.spark_partition_id())
         .write.option("parquet.enable.dictionary", "false")

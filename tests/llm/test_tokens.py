@@ -16,7 +16,7 @@ from lotledger.llm.addressable_codes import AddressableCode, best_widths, encode
 from lotledger.llm.corpus import vocabulary_path
 from lotledger.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, token_store_manifest
 from lotledger.llm.ragged import Ragged
-from lotledger.llm.token_store import read_tokens_at
+from lotledger.llm.token_store import read_token_documents, read_tokens_at, write_token_store
 from lotledger.llm.tokenizer import CachingTokenizer
 from lotledger.llm.words import WordCache
 from tests.llm.corpus import ODD_ROWS, prose
@@ -91,7 +91,7 @@ def test_a_store_gives_back_every_document_and_any_single_token(
     rows = [*ODD_ROWS, *((number, prose(number, 3 * number)) for number in range(200))]
     manifest = token_store_manifest(spark, corpus_dir(rows), out_dir=out_dir)
 
-    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
+    rows.sort(key=lambda row: (row[0] is not None, row[0] or 0, len(row[1] or "")))
     ids = [np.array([*plain_encoder(BYTE_TOKENIZER)(text), 2], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
     expected = [(row[0], start, len(own), crc32(own)) for row, start, own in zip(rows, starts, ids)]
@@ -102,3 +102,19 @@ def test_a_store_gives_back_every_document_and_any_single_token(
     asked = spark.createDataFrame(pa.table({"position": [*inside, 0, None, -1, len(stream)]}))
     found = read_tokens_at(asked, f"{out_dir}/tokens")
     assert rows_of(found) == [(position, *stream[position]) for position in inside]
+
+
+@pytest.mark.parametrize("text", ["'a copy'", "concat('text ', id)"])
+def test_a_flood_of_one_id_is_stored_by_many_tasks(
+    spark, out_dir, plain_encoder, many_partitions, text
+):
+    docs = spark.range(0, 800, 1, 16).selectExpr("bigint(NULL) AS doc_id", f"{text} AS text")
+    write_token_store(docs, out_dir, vocabulary_path(BYTE_TOKENIZER), end_id=2)
+
+    stored = read_token_documents(spark, out_dir).orderBy("start").collect()
+    expected = sorted([*plain_encoder(BYTE_TOKENIZER)(row.text), 2] for row in docs.collect())
+    assert sorted(np.frombuffer(row.ids, "<u4").tolist() for row in stored) == expected
+    *starts, total = accumulate((row.n_tokens for row in stored), initial=0)
+    assert [row.start for row in stored] == starts
+    parts = spark.read.parquet(f"{out_dir}/parts").collect()
+    assert max(part.n_tokens for part in parts) <= total / 4
