@@ -43,7 +43,7 @@ def model(spark, sample_dirs):
 
 def by_regular_expressions(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(FORMS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -81,7 +81,12 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, sample_dirs, model)
 
 def test_a_random_string_is_added_unless_a_known_form_has_its_span(documents, model):
     docs = documents([(1, f"😀 {KEY}, secret={KEY}")])
-    assert scan_secrets(docs, model).first().spans == [("random", 2, 30), ("assign", 39, 67)]
+    assert scan_secrets(docs, model).first().spans == [("random", 2, 30), ("assign", 32, 67)]
+
+
+def test_an_assignment_spans_its_keyword_and_comes_before_the_forms_in_its_value(documents, model):
+    docs = documents([(1, f"token=short Api_Key': '{HEX}'")])
+    assert scan_secrets(docs, model).first().spans == [("assign", 12, 47), ("hex", 23, 47)]
 
 
 def test_redaction_joins_overlapping_secrets_and_touches_nothing_else(documents, model):
