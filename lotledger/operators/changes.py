@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.joins import attach, with_keys_in
+from lotledger.operators.joins import are_many, with_keys_in, without_keys
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 
@@ -61,7 +61,8 @@ def not_yet_applied(deciding: DataFrame, applied: DataFrame, key: Sequence[str])
 
 def merge(stored: DataFrame, deciding: DataFrame, key: Sequence[str]) -> DataFrame:
     """Apply one change per key: it removes the key's rows and, unless a delete, adds its own."""
-    untouched = attach(stored, deciding.select(*key), key, "left_anti")
+    parts, changed = [F.col(name) for name in key], deciding.select(*key)
+    untouched = without_keys(stored, parts, changed, many=are_many(changed), equal=F.equal_null)
     return untouched.union(deciding.where(F.col("op") != "delete").select(*stored.columns))
 
 

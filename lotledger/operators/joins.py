@@ -1,14 +1,24 @@
 """Joins of many rows to one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_, eq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.sources.scratch import checkpoint, checkpoint_measured
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# The session setting for the most keys that a merge or a load may broadcast, and its default.
+BROADCAST_KEYS = "spark.lotledger.broadcastKeys"
+_DEFAULT_BROADCAST_KEYS = 100_000
+
+# A sieve has at most this many rows of so many 64-bit words, however many keys it stands for.
+_SIEVE_ROW_BITS = 19
+_SIEVE_WORDS = 4
+
 
 def attach(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,6 +41,63 @@ def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return attach(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def max_broadcast_keys(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_KEYS, None) or _DEFAULT_BROADCAST_KEYS)
+
+
+def are_many(rows: DataFrame) -> bool:
+    """Whether there are too many rows to broadcast their keys.
+
+    Spark would judge by the size of their files, where keys take far less room than in memory.
+    """
+    return rows.count() > max_broadcast_keys(rows.sparkSession)
+
+
+def sieve(rows: DataFrame, key: Sequence[Column], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among ``keys``, and the others, whose key certainly isn't.
+
+    The rows are not shuffled: they look into a broadcast Bloom filter of bounded size. The fuller
+    it is, the more of them it lets through, so an exact join must follow.
+    """
+    slot, one = F.shiftrightunsigned("_digest", 64 - _SIEVE_ROW_BITS), F.lit(1).cast("bigint")
+    places = (F.shiftright("_digest", 6 * at).bitwiseAND(63) for at in range(_SIEVE_WORDS))
+    bits = {
+        f"_word{at}": F.call_function("shiftleft", one, place.cast("int"))
+        for at, place in enumerate(places)
+    }
+    words = (
+        keys.select(F.xxhash64(*keys.columns).alias("_digest"))
+        .groupBy(slot.alias("_slot"))
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    )
+    digest = F.xxhash64(*(part.try_cast(field.dataType) for part, field in zip(key, keys.schema)))
+    hashed = rows.withColumn("_digest", digest)
+    looked_up = hashed.join(F.broadcast(words), slot == F.col("_slot"), "left")
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items()))
+    passes = F.coalesce(all_set, F.lit(False))
+    return tuple(looked_up.where(side).select(*rows.columns) for side in (passes, ~passes))
+
+
+def without_keys(
+    rows: DataFrame,
+    key: Sequence[Column],
+    keys: DataFrame,
+    *,
+    many: bool,
+    equal: Callable[[Column, Column], Column] = eq,
+) -> DataFrame:
+    """The rows whose key is not among ``keys``.
+
+    If those are ``many``, they are not broadcast, and only the rows that may match are shuffled.
+    """
+    keys = keys.toDF(*(f"_unwanted{at}" for at in range(len(key))))
+    same_key = [equal(part, F.col(name)) for part, name in zip(key, keys.columns)]
+    if not many:
+        return rows.join(keys, same_key, "left_anti")
+    doubtful, clear = sieve(rows, key, keys)
+    return clear.union(doubtful.join(keys.hint("merge"), same_key, "left_anti"))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute and measure the rows, and mark them for broadcast only if they prove small.
 

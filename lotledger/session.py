@@ -1,8 +1,10 @@
 """A Spark session with the settings that suit these jobs, and ways to share it."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +26,10 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# How many running blocks rely on a default that was put in for a session's setting.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_BORROWING = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,6 +66,26 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def defaulting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a value to a setting that the session has not chosen, until no thread needs it."""
+    setting = spark, name
+    with _BORROWING:
+        borrows = setting in _BORROWERS or spark.conf.get(name, None) is None
+        if borrows:
+            spark.conf.set(name, value)
+            _BORROWERS[setting] += 1
+    try:
+        yield
+    finally:
+        if borrows:
+            with _BORROWING:
+                _BORROWERS[setting] -= 1
+                if not _BORROWERS[setting]:
+                    del _BORROWERS[setting]
+                    spark.conf.unset(name)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's last tasks don't leave the cluster idle.
 

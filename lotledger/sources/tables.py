@@ -9,6 +9,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.changes import delete_where, holds
+from lotledger.session import defaulting
 from lotledger.sources.files import Location
 
 logger = logging.getLogger(__name__)
@@ -34,6 +36,11 @@ PARTITION_BYTES = "spark.lotledger.partitionBytes"
 _DEFAULT_PARTITION_BYTES = 256 << 20
 _MAX_PARTITIONS = 1 << 14
 
+# A task fills up to this many partitions at once, so that its rows need no shuffle and no sort.
+# With more partitions its files would be too small, and the rows are gathered first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 32
+
 # Inspects rows that are written but not yet committed, and raises to keep them out of the table.
 Check = Callable[[DataFrame], None]
 
@@ -232,10 +239,16 @@ class VersionedTable:
         version = Version(self._begun[-1].number + 1 if self._begun else 1, kind, label)
         self._commits[version] = None
         self._begun.append(version)
+        open_files = nullcontext()
         if commit.partitions > 1:
             rows = rows.withColumn("_partition", self._partitioning.partition(commit.partitions))
-            rows, partition_by = rows.hint("rebalance", "_partition"), ["_partition"]
-        rows.write.partitionBy(*partition_by).parquet(self.folder(version))
+            partition_by = ["_partition"]
+            # Spark turns to sorting as soon as a task reaches the limit, so that is one higher.
+            open_files = defaulting(rows.sparkSession, _OPEN_FILES, str(_MAX_OPEN_FILES + 1))
+        if commit.partitions > _MAX_OPEN_FILES:
+            rows = rows.hint("rebalance", "_partition")
+        with open_files:
+            rows.write.partitionBy(*partition_by).parquet(self.folder(version))
         written = self.spark.read.schema(commit.schema).parquet(self.folder(version))
         written = written.select(*commit.schema.names)
         if verify:
