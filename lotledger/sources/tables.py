@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.operators.changes import delete_where, holds
+from lotledger.operators.joins import are_many, max_broadcast_keys, without_keys
 from lotledger.session import defaulting
 from lotledger.sources.files import Location
 
@@ -99,6 +100,7 @@ class VersionedTable:
         self._partitioning = partitioning
         self._begun = self._list_versions()
         self._commits: dict[Version, _Commit | None] = {}
+        self._many: dict[tuple[Version, ...], bool] = {}
 
     def exists(self, before: str = "") -> bool:
         return any(self.history(before))
@@ -161,8 +163,10 @@ class VersionedTable:
             return rows
         key, changes = self._key(increments), self._net_changes(increments, rows.schema, touched)
         if key:
-            marks, same_key = _marks(changes, key)
-            rows = rows.join(marks, same_key, "left_anti")
+            parts = [F.expr(part) for part in key]
+            written = self._flagged(increments, rows.schema, touched)
+            replaced = written.where(holds(F.col("_replaces"))).select(*parts)
+            rows = without_keys(rows, parts, replaced, many=self._replace_many(increments))
         return rows.union(delete_where(changes, F.col(GONE)).select(*rows.columns))
 
     def written(self, label: str) -> DataFrame:
@@ -278,16 +282,33 @@ class VersionedTable:
         touched: Sequence[int] | None = None,
     ) -> DataFrame:
         """The rows of these writes, with their flags, that no later one of them has replaced."""
+        changes = self._flagged(increments, schema, touched)
+        if not (key := self._key(increments[1:])):
+            return changes
+        marks, same_key = _marks(self._flagged(increments[1:], schema, touched), key)
+        if self._replace_many(increments[1:]):
+            marks = marks.hint("merge")
+        return changes.join(marks, [*same_key, F.col("_version") < F.col("_marked")], "left_anti")
+
+    def _replace_many(self, increments: Sequence[Version]) -> bool:
+        """Whether these writes replace too many keys to broadcast. Tiny ones are not counted."""
+        keyed = tuple(version for version in increments if self._commit(version).key)
+        if keyed not in self._many:
+            is_tiny = self._bytes(keyed) <= max_broadcast_keys(self.spark)
+            schema = self._commit(keyed[-1]).schema
+            self._many[keyed] = not is_tiny and are_many(self._scan(keyed, schema))
+        return self._many[keyed]
+
+    def _flagged(
+        self, increments: Sequence[Version], schema: StructType, touched: Sequence[int] | None
+    ) -> DataFrame:
+        """All rows of these writes, with their flags and the number of their write."""
         flagged = StructType([*schema]).add(GONE, "boolean").add("_replaces", "boolean")
         if not self._folders(increments, touched):
             return self._empty(flagged.add("_version", "long"))
         place = rf".*/{_FOLDER_NAME.pattern}/"
         version = F.regexp_extract("_metadata.file_path", place, 1).cast("bigint")
-        changes = self._scan(increments, flagged, touched).withColumn("_version", version)
-        if len(increments) == 1 or not (key := self._key(increments)):
-            return changes
-        marks, same_key = _marks(changes, key)
-        return changes.join(marks, [*same_key, F.col("_version") < F.col("_marked")], "left_anti")
+        return self._scan(increments, flagged, touched).withColumn("_version", version)
 
     def _scan(
         self, versions: Sequence[Version], schema: StructType, touched: Sequence[int] | None = None

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.audits import lots_profile
+from lotledger.operators.joins import BROADCAST_KEYS
+from lotledger.session import configured
 from lotledger.sources import tables
 from lotledger.sources.books import Books, SchemaMismatch
 from lotledger.sources.files import Location
 from lotledger.sources.scratch import LoopState, checkpoint, releasing_checkpoints, shared_folder
 from lotledger.sources.tables import GONE, ConcurrentWrite, VersionedTable
-from tests.support import lines_of, stopping_before_commit, stored
+from tests.support import lines_of, plan_of, stopping_before_commit, stored
 
 
 @pytest.fixture
@@ -52,6 +54,18 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, out_dir, table, things):
     assert lines_of(stored(spark, out_dir, "things")) == ["1 c", "2 c", "2 d", "3 a", "4 a"]
 
 
+def test_large_upserts_are_read_through_a_sieve(spark, table, things):
+    table.replace(things("1a", "1A", "2a", "3a"))
+    key = ["id", "upper(name)"]
+    table.upsert(things("1a", "4a"), key)
+    table.append(things("2A", "5a"))
+    table.upsert(things("2a", "4A").withColumn(GONE, F.lit(True)), key)
+    with configured(spark, {BROADCAST_KEYS: "1"}):
+        rows = table.read()
+    assert "bit_or" in plan_of(rows)
+    assert lines_of(rows) == ["1 a", "3 a", "5 a"]
+
+
 def test_upserts_are_folded_in_before_they_pile_up(table, things, monkeypatch):
     monkeypatch.setattr(tables, "MAX_INCREMENTS", 2)
     table.replace(things("1a", "2a"))
