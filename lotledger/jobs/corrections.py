@@ -18,6 +18,7 @@ from lotledger.operators.changes import (
     not_yet_applied,
     update_where,
 )
+from lotledger.operators.joins import are_many
 from lotledger.plans.feeds import (
     last_lot_changes,
     last_registration_changes,
@@ -33,6 +34,7 @@ from lotledger.schemas import (
 )
 from lotledger.session import side_by_side
 from lotledger.sources.books import Books, CountMismatch, OpenBooks
+from lotledger.sources.scratch import checkpoint, releasing_checkpoints
 from lotledger.sources.tables import FOLD, GONE, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -190,11 +192,16 @@ def _book_feed(books: OpenBooks, feed: _Feed, label: str) -> None:
     """Record the changes that are newer than those booked, and then apply them."""
     _apply_last_recorded(books, feed)
     booked, deciding = booked_changes(books, feed.table), feed.last_changes(books[feed.name])
-    if booked.exists():
-        deciding = not_yet_applied(deciding, booked.read(), feed.key)
-        if booked.has(label) or deciding.isEmpty():
-            return
-    booked.upsert(deciding, feed.key, label)
+    if booked.has(label):
+        return
+    with releasing_checkpoints():
+        if booked.exists():
+            many = are_many(books[feed.name])
+            newer = not_yet_applied(deciding, booked.read(), feed.key, many=many)
+            deciding = checkpoint(newer)
+            if deciding.isEmpty():
+                return
+        booked.upsert(deciding, feed.key, label)
     _apply_last_recorded(books, feed)
 
 

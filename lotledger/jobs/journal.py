@@ -36,12 +36,12 @@ class InsertJournal:
         If ``merged``, the caller puts them into the lot table.
         """
         label = f"{_MERGED}{label}" if merged else label
-        inserts = inserted_lots(self._books["lot_changes"]).distinct()
+        inserts = inserted_lots(self._books["lot_changes"])
         if self._table.exists():
             inserts = inserts.join(self._table.read(), "change_id", "left_anti")
             if self._table.has(label) or inserts.isEmpty():
                 return None
-        return self.record(inserts, label)
+        return self.record(inserts.distinct(), label)
 
     def store_lots(self) -> None:
         """Append to the lot table the batches that it lacks."""

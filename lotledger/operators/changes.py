@@ -51,10 +51,16 @@ def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_per_key(changes, key, CHANGE_ORDER)
 
 
-def not_yet_applied(deciding: DataFrame, applied: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Of one change per key, those that are newer than the last change applied to it."""
+def not_yet_applied(
+    deciding: DataFrame, applied: DataFrame, key: Sequence[str], *, many: bool = False
+) -> DataFrame:
+    """Of one change per key, those that are newer than the last change applied to it.
+
+    Unless they are ``many``, the applied changes are cut down to their keys before any shuffle.
+    """
     order = F.struct(*CHANGE_ORDER)
-    marks = with_keys_in(applied, deciding, key).select(*key, order.alias("_applied"))
+    near = applied.hint("merge") if many else with_keys_in(applied, deciding, key)
+    marks = near.select(*key, order.alias("_applied"))
     compared = deciding.join(marks, list(key), "left")
     return delete_where(compared, order <= F.col("_applied")).drop("_applied")
 

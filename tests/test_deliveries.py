@@ -8,12 +8,15 @@ from pathlib import Path
 import pytest
 
 from lotledger import jobs
+from lotledger.operators.joins import BROADCAST_KEYS
+from lotledger.session import configured
 from tests.support import (
     AS_OF,
     NOON,
     change,
     lines_of,
     lot,
+    plan_of,
     stopping_before_commit,
     stored,
     upload,
@@ -100,6 +103,19 @@ def test_logged_calls_load_only_what_they_name_and_only_once(spark, tmp_path, ou
     assert stored(spark, out_dir, "lots").count() == 6
 
 
+def test_a_long_feed_meets_the_booked_changes_in_one_join(spark, tmp_path, out_dir, written):
+    first = [change(number, "update", lot("C1", number, lot_price="5.00")) for number in (1, 2)]
+    straggler = change(3, "delete", lot("C1", 1), NOON - timedelta(hours=1))
+    second = [*first, straggler, change(4, "update", lot("c1", 2, lot_price="6.00"))]
+    with configured(spark, {BROADCAST_KEYS: "3"}):
+        for name, feed in (("first", first), ("second", second)):
+            written.clear()
+            data_dir = write_books(tmp_path / name, lot_changes=feed)
+            lots = jobs.record_sale_results(spark, data_dir, out_dir=out_dir)
+    assert lines_of(lots.select("lot_no", "lot_price")) == ["1 5.00", "2 6.00"]
+    assert [plan.count("Join") for plan in map(plan_of, written) if "max_by" in plan] == [1]
+
+
 def test_deliveries_resume_after_a_stop_and_then_change_nothing(spark, tmp_path, out_dir):
     cutoff, hour = datetime(2020, 10, 1), timedelta(hours=1)
     late = {"received_at": cutoff}
