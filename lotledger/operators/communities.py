@@ -5,9 +5,12 @@ the smaller graph is treated alike. Weights are whole numbers and all choices ar
 the result doesn't depend on partitioning or on the order of rows.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.joins import attach
@@ -16,6 +19,32 @@ from lotledger.sources.scratch import LoopState, checkpoint, checkpoint_measured
 # Modularity has stopped rising when a sweep, or a whole level, adds less than this.
 TOLERANCE = 0.005
 
+# A task gets at least the first number of links if that leaves cores idle, and at most the second.
+_LINKS_PER_TASK = (20_000, 500_000)
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How a level's rows are dealt out by node. Those of a hub are divided into shares."""
+
+    partitions: int
+    hubs: list[int]
+
+    def dealt(self, rows: DataFrame, node: str, other: str) -> DataFrame:
+        """The rows partitioned by their node and ``share``, which the other column decides."""
+        share = F.when(self._is_hub(node), F.pmod(other, F.lit(self.partitions))).otherwise(0)
+        shared = rows.withColumn("share", share.cast("int"))
+        return shared.repartition(self.partitions, node, "share")
+
+    def joined(self, dealt: DataFrame, per_node: DataFrame, node: str) -> DataFrame:
+        """Bring each node's row to the dealt rows, which stay where they are."""
+        last = F.when(self._is_hub(node), self.partitions - 1).otherwise(0)
+        copies = per_node.withColumn("share", F.explode(F.sequence(F.lit(0), last)))
+        return dealt.join(copies.hint("shuffle_hash"), [node, "share"])
+
+    def _is_hub(self, node: str) -> Column:
+        return F.col(node).isin(self.hubs)
+
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, its ``degree``, and its ``community``'s least node.
@@ -27,9 +56,12 @@ def find_communities(edges: DataFrame) -> DataFrame:
     graph, measured = checkpoint_measured(both_ways, total=F.sum("weight"))
     members = _singletons(graph).withColumn("community", F.xxhash64("node"))
     links = graph.withColumns({end: F.xxhash64(end) for end in ("source", "target")})
-    graphs = LoopState()
+    graphs, total = LoopState(), measured["total"] or 1
     for level in count():
-        placed, rise = _move_nodes(links, measured["total"] or 1, level)
+        nodes = checkpoint(_singletons(links))
+        layout = _layout(links, nodes, total)
+        with _held_by_target(links, layout) as held:
+            placed, rise = _move_nodes(held, nodes, layout, total, level)
         members = _relabelled(members, "community", placed)
         if rise < TOLERANCE:
             break
@@ -41,16 +73,43 @@ def find_communities(edges: DataFrame) -> DataFrame:
     return _relabelled(members, "community", names)
 
 
-def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, float]:
+def _layout(links: DataFrame, nodes: DataFrame, total: int) -> _Layout:
+    """Partitions of bounded size. A node that outweighs one is a hub, so hubs are no more."""
+    size, (least, most) = links.count(), _LINKS_PER_TASK
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    # Spark would shuffle a single partition again for every join.
+    partitions = max(min(size // least, cores), size // most + 1, 2)
+    busiest = nodes.orderBy(F.desc("degree"), "node").take(partitions)
+    # The busiest node always counts: a constant share would be optimised out of the partitioning.
+    hubs = [it for it in busiest if it.degree * partitions > total] or busiest[:1]
+    return _Layout(partitions, [hub.node for hub in hubs])
+
+
+@contextmanager
+def _held_by_target(links: DataFrame, layout: _Layout) -> Iterator[DataFrame]:
+    """The links between different nodes, partitioned once for all sweeps of a level."""
+    between = links.where(F.col("source") != F.col("target"))
+    held = layout.dealt(between, "target", "source").persist()
+    try:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
+def _move_nodes(
+    links: DataFrame, nodes: DataFrame, layout: _Layout, total: int, level: int
+) -> tuple[DataFrame, float]:
     """Move the nodes of one level while modularity rises. Returns their places, and the rise.
 
     Looking for the next moves also measures the present places, by what each node's is worth to it.
     """
-    nodes, state = checkpoint(_singletons(links)), LoopState(kept=2)
+    state = LoopState(kept=2)
     sums = {name: F.sum(F.col(name).cast("decimal(28,3)")) for name in ("worth", "gain")}
     scored = []
     for sweep in count():
-        moves, measured = state.advance(_best_moves(links, nodes, total), **sums)
+        moves, measured = state.advance(_best_moves(links, nodes, layout, total), **sums)
         rise, open_gain = (float(measured[name] or 0) / total for name in sums)
         scored = [*scored[-1:], (moves.select(*nodes.columns), rise)]
         if 2 * open_gain < TOLERANCE or (sweep and rise - scored[0][1] < TOLERANCE):
@@ -61,23 +120,27 @@ def _move_nodes(links: DataFrame, total: int, level: int) -> tuple[DataFrame, fl
         nodes = moves.withColumn("community", chosen).select(*nodes.columns)
 
 
-def _best_moves(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """Each node with the ``worth`` of its community, the ``best`` one and the ``gain`` of that."""
+def _best_moves(links: DataFrame, nodes: DataFrame, layout: _Layout, total: int) -> DataFrame:
+    """Each node with the ``worth`` of its community, the ``best`` one and the ``gain`` of that.
+
+    The links are shuffled once, to take the community of each target to the source.
+    """
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
     placed = attach(nodes, volumes, ["community"]).select("node", "community", "volume")
     # A link of no weight to itself makes a node's own community one of its options.
-    stays = nodes.select("node", "node", F.lit(0))
-    reaches = links.where(F.col("source") != F.col("target")).union(stays)
+    stays = placed.withColumn("weight", F.lit(0))
+    reaches = layout.joined(links, placed.withColumnRenamed("node", "target"), "target")
+    offers = reaches.select("source", "community", "volume", "weight").union(stays)
     options = (
-        attach(reaches, placed.withColumnRenamed("node", "target"), ["target"])
-        .groupBy(F.col("source").alias("node"), F.col("community").alias("option"), "volume")
+        layout.dealt(offers.toDF("node", "option", "volume", "weight"), "node", "option")
+        .groupBy("node", "share", "option", "volume")
         .agg(F.sum("weight").alias("weight"))
     )
     is_own = F.col("option") == F.col("community")
     others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
     worth = F.col("weight") - F.col("degree") * (others / total)
     return (
-        attach(options, nodes, ["node"])
+        layout.joined(options, nodes, "node")
         .groupBy(*nodes.columns)
         .agg(
             F.max_by("option", F.struct(worth, "option")).alias("best"),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger import reports
+from lotledger.operators import communities
 from lotledger.operators.joins import attach, broadcast_if_small
 from lotledger.operators.ordered import running_totals
 from lotledger.plans.feeds import merged_lots
@@ -47,6 +48,16 @@ def split_joins(rows) -> list[str]:
     return [line for line in plan_of(rows).splitlines() if "skew=true" in line]
 
 
+def shuffles_above(plan: str, leaf: str) -> int:
+    """How many shuffles lie between the first such leaf of a plan and its root."""
+    depth, shuffles = len(plan), 0
+    for line in plan[: plan.index(leaf)].splitlines()[::-1]:
+        step = line.lstrip(" :+-")
+        if len(line) - len(step) < depth:
+            depth, shuffles = len(line) - len(step), shuffles + step.startswith("Exchange")
+    return shuffles
+
+
 def test_a_join_back_to_an_aggregate_can_split_its_hot_key(spark, as_if_huge):
     rows = checkpoint(spark.range(0, HOT_ROWS, 1, 8).selectExpr("if(id % 9 > 0, 0, id) key", "id"))
     sizes = rows.groupBy("key").count()
@@ -75,6 +86,25 @@ def test_running_totals_shuffle_their_rows_once(spark, as_if_huge, written):
     assert [plan_of(stored).count("Exchange") for stored in written] == [1]
 
 
+def test_a_sweep_for_communities_shuffles_the_links_once(spark, as_if_huge, monkeypatch):
+    shuffles, best_moves = [], communities._best_moves
+
+    def count_shuffles(*arguments):
+        moves = best_moves(*arguments)
+        shuffles.append(shuffles_above(plan_of(moves), "InMemoryTableScan"))
+        return moves
+
+    monkeypatch.setattr(communities, "_best_moves", count_shuffles)
+    monkeypatch.setattr(communities, "_LINKS_PER_TASK", (100, 100))
+    cliques = [(a, b, 1) for b in range(40) for a in range(b // 8 * 8, b)]
+    threads = [(start + 7, (start + 8) % 40, 1) for start in range(0, 40, 8)]
+    edges = spark.createDataFrame(cliques + threads, "source long, target long, weight long")
+    found = communities.find_communities(edges).select("node", "community")
+    assert sorted(found.collect()) == [(node, node // 8 * 8) for node in range(40)]
+    # One shuffle carries the links, and one the best move of each node.
+    assert set(shuffles) == {2}
+
+
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
 def test_only_rows_that_prove_small_are_broadcast(spark, as_if_huge, max_bytes, is_broadcast):
     joined = spark.range(1000).join(broadcast_if_small(spark.range(100), max_bytes), "id")
