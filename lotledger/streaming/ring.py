@@ -69,16 +69,20 @@ def stream_walk_in_purchases(
     out_dir: str | None = None,
     follow: bool = False,
     hours: int = 12,
+    max_salts: int = 4,
 ) -> DataFrame:
     """Pair purchases with walk-in registrations of the buyer's number, whichever arrives first.
 
     The two must be keyed in within some hours of each other. Each pair is appended once to
     ``live_walk_in_purchases``. A stream's join is not adaptive, so one buyer's purchases are spread
-    by hand over as many salts as the state had partitions at the stream's first start.
+    by hand over up to ``max_salts`` salts, as fixed at the stream's first start. The state holds
+    each walk-in once for every salt, so their number must not grow with the cluster or the feed.
     """
+    if max_salts < 1:
+        raise ValueError("max_salts must be at least 1")
     job = StreamJob("walk_in_purchases", spark, data_dir, out_dir, follow)
     leeway = timedelta(hours=hours)
-    salts = int(job.setting("salts", str(state_partitions(spark))))
+    salts = int(job.setting("salts", str(min(state_partitions(spark), max_salts))))
     purchases = _purchases(job.feed("lot_changes"), salts)
     walk_ins = _walk_ins(job.feed("registration_changes"), leeway, salts)
     delay = F.col("registered_at") - F.col("bought_at")

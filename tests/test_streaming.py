@@ -95,6 +95,18 @@ def test_walk_ins_keep_their_salts_when_the_cluster_changes(spark, tmp_path, out
     assert lines_of(stored(spark, out_dir, "walk_in_purchases_salts")) == ["2"]
 
 
+def test_walk_ins_are_not_copied_to_every_partition(spark, tmp_path, out_dir):
+    data_dir = write_books(tmp_path / "in", lot_changes=None, registration_changes=None)
+    walk_in = change(1, "insert", {"day_id": 1, "client_no": 7, "client_id": "new04"})
+    purchases = [change(n, "insert", lot("C1", n, buyer_no=7)) for n in range(30)]
+    write_file(tmp_path / "in/registration_changes.parquet/0", "registration_changes", [walk_in])
+    write_file(tmp_path / "in/lot_changes.parquet/0", "lot_changes", purchases)
+    with configured(spark, {"spark.sql.shuffle.partitions": "9"}):
+        pairs = streaming.stream_walk_in_purchases(spark, data_dir, out_dir=out_dir)
+    assert pairs.count() == 30
+    assert lines_of(stored(spark, out_dir, "walk_in_purchases_salts")) == ["4"]
+
+
 def test_tables_without_their_checkpoint_are_not_added_to(spark, yard_dir, out_dir):
     VersionedTable(spark, f"{out_dir}/live_entry_rate").replace(spark.range(1), "entry_rate-0")
     with pytest.raises(FileNotFoundError, match="is lost"):
