@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import time_of_day
 from lotledger.functions.ids import SPECIES, lot_type_of, session_id, with_text_keys
 from lotledger.operators.changes import conform, first_per_key
-from lotledger.operators.joins import attach, with_keys_in
+from lotledger.operators.joins import are_many, attach, sieve, with_keys_in
 from lotledger.plans.parties import sessions
 from lotledger.schemas import LOT_KEY, LOTS
 from lotledger.sources.books import Books
@@ -98,17 +98,26 @@ def lines_to_add(lines: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """For each key that is not stored yet, its first line in the earliest file.
 
     The stored keys are first cut down to those in the files. A day's files are small enough to be
-    broadcast for that, so the table that they are loaded into is scanned but not shuffled.
+    broadcast for that, and a backlog of files is stood in for by a sieve of bounded size. Either
+    way, the table that they are loaded into is scanned but not shuffled.
     """
     key = stored_keys.columns
-    taken = with_keys_in(stored_keys, lines, key).distinct()
+    if are_many(lines):
+        near, _ = sieve(stored_keys, [F.col(name) for name in key], lines.select(*key))
+        taken = near.distinct().hint("merge")
+    else:
+        taken = with_keys_in(stored_keys, lines, key).distinct()
     return first_per_key(lines, key, LINE_KEY).join(taken, key, "left_anti")
 
 
 def lines_skipped(lines: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
     """The valid lines that add nothing, for a ``known_key`` or a ``repeated_key``."""
     firsts = lines.groupBy(*key).agg(F.min(F.struct(*LINE_KEY)).alias("winner"))
-    winners = firsts.join(added, list(key), "left_semi")
+    if are_many(lines):
+        # Each added key is there once. A semi join would be moved below the aggregate.
+        winners = firsts.join(added.select(*key).hint("merge"), list(key)).hint("merge")
+    else:
+        winners = firsts.join(added, list(key), "left_semi")
     reason = F.when(F.col("winner").isNull(), "known_key").otherwise("repeated_key")
     return (
         attach(lines, winners, key, "left")
