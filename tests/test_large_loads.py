@@ -31,3 +31,9 @@ def test_the_keys_of_many_catalogue_lines_are_not_broadcast(spark, backlog_dir,
     assert lines_of(added.select("session_id", "lot_no")) == ["S1620 261"]
     skipped = stored(spark, out_dir, "skipped_lot_lines")
     assert lines_of(skipped) == ["2 2 S1620 260 known_key", "2 4 S1620 261 repeated_key"]
+
+
+def test_a_large_intake_broadcasts_neither_lots_nor_numbers(spark, backlog_dir, out_dir, written):
+    counts = jobs.sale_day_intake(spark, backlog_dir, out_dir=out_dir)
+    assert not broadcasts_by("lot_no", written) + broadcasts_by("client_no", written)
+    assert lines_of(counts.where("day_id = 1620")) == ["1620 known 2 2 3 0 0 1 2"]
