@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import time_of_day
 from lotledger.functions.ids import SPECIES, lot_type_of, session_id, with_text_keys
 from lotledger.operators.changes import conform, first_per_key
+from lotledger.operators.dealing import Dealer
 from lotledger.operators.joins import are_many, attach, sieve, with_keys_in
 from lotledger.plans.parties import sessions
 from lotledger.schemas import LOT_KEY, LOTS
@@ -104,23 +105,35 @@ def lines_to_add(lines: DataFrame, stored_keys: DataFrame) -> DataFrame:
     key = stored_keys.columns
     if are_many(lines):
         near, _ = sieve(stored_keys, [F.col(name) for name in key], lines.select(*key))
-        taken = near.distinct().hint("merge")
+        dealer = Dealer(lines, key)
+        firsts = dealer.firsts(lines, LINE_KEY)
+        taken = dealer.deal(near.distinct()).hint("merge")
     else:
+        firsts = first_per_key(lines, key, LINE_KEY)
         taken = with_keys_in(stored_keys, lines, key).distinct()
-    return first_per_key(lines, key, LINE_KEY).join(taken, key, "left_anti")
+    return firsts.join(taken, key, "left_anti")
 
 
 def lines_skipped(lines: DataFrame, added: DataFrame, key: Sequence[str]) -> DataFrame:
     """The valid lines that add nothing, for a ``known_key`` or a ``repeated_key``."""
-    firsts = lines.groupBy(*key).agg(F.min(F.struct(*LINE_KEY)).alias("winner"))
-    if are_many(lines):
-        # Each added key is there once. A semi join would be moved below the aggregate.
-        winners = firsts.join(added.select(*key).hint("merge"), list(key)).hint("merge")
-    else:
-        winners = firsts.join(added, list(key), "left_semi")
     reason = F.when(F.col("winner").isNull(), "known_key").otherwise("repeated_key")
     return (
-        attach(lines, winners, key, "left")
+        _with_winners(lines.select(*LINE_KEY, *key), added.select(*key))
         .where(~F.col("winner").eqNullSafe(F.struct(*LINE_KEY)))
         .select(*LINE_KEY, *key, reason.alias("reason"))
     )
+
+
+def _with_winners(lines: DataFrame, added_keys: DataFrame) -> DataFrame:
+    """Give each line whose key was added the place of that key's first line, as ``winner``."""
+    key, place = added_keys.columns, F.struct(*LINE_KEY)
+    if not are_many(lines):
+        firsts = lines.groupBy(*key).agg(F.min(place).alias("winner"))
+        return attach(lines, firsts.join(added_keys, key, "left_semi"), key, "left")
+    dealer = Dealer(lines, key)
+    firsts = dealer.firsts(lines, LINE_KEY).select(*key, place.alias("winner"))
+    # Each added key is there once. A semi join would be moved below the aggregate.
+    winners = firsts.join(added_keys.hint("merge"), key).hint("merge")
+    if dealer.has_hot_key:
+        return attach(lines, winners, key, "left")
+    return dealer.deal(lines).join(winners, key, "left")

@@ -1,13 +1,22 @@
 """A backlog of files is loaded without any task holding all of its keys."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger import jobs
+from lotledger.operators import dealing
+from lotledger.operators.changes import first_per_key
 from lotledger.operators.joins import BROADCAST_KEYS
+from lotledger.plans.intake import lines_skipped, lines_to_add
 from lotledger.session import configured
-from tests.support import lines_of, plan_of, stored, upload, write_books
+from tests.support import lines_of, plan_of, rows_of, stored, upload, write_books
 from tests.yard import YARD
 
+ROWS_PER_TASK = 300
+
 FILES = [
     upload(1, 1620, "clients", "new04,9", "new04,40", "kit03,9"),
     upload(2, 1620, "sheep", *(f"{lot_no},,,,,,,,,,," for lot_no in (260, 261, 261))),
@@ -20,6 +29,29 @@ def backlog_dir(spark, tmp_path):
         yield write_books(tmp_path / "in", **YARD, upload_files=FILES)
 
 
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "_ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(dealing, "_BUCKETS", 128)
+    with configured(spark, {BROADCAST_KEYS: "2"}):
+        yield
+
+
+def staged_lines(spark, lot_no: str) -> DataFrame:
+    """6,000 lines of 60 files in one partition, last first, numbered by this SQL over ``id``."""
+    columns = "id div 100 AS upload_id", "id % 100 AS line_no", f"{lot_no} AS lot_no"
+    return spark.range(5999, -1, -1, 1).selectExpr(*columns)
+
+
+def fullest_task(rows: DataFrame) -> int:
+    return max(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+
+
+def sorts_as_read(rows: DataFrame) -> bool:
+    """Whether a task sorts all the rows that it reads, with no shuffle in between."""
+    return bool(re.search(r"Sort \[((?!Exchange).)*Range", plan_of(rows), re.DOTALL))
+
+
 def broadcasts_by(column: str, written: list) -> list[str]:
     steps = (line for rows in written for line in plan_of(rows).splitlines())
     return [step for step in steps if "BroadcastHashJoin" in step and column in step]
@@ -37,3 +69,39 @@ def test_a_large_intake_broadcasts_neither_lots_nor_numbers(spark, backlog_dir,
     counts = jobs.sale_day_intake(spark, backlog_dir, out_dir=out_dir)
     assert not broadcasts_by("lot_no", written) + broadcasts_by("client_no", written)
     assert lines_of(counts.where("day_id = 1620")) == ["1620 known 2 2 3 0 0 1 2"]
+
+
+def test_a_backlog_in_one_partition_is_sorted_by_many_small_tasks(spark, small_tasks):
+    lines, known = staged_lines(spark, "id % 4000"), spark.range(500).toDF("lot_no")
+    added = lines_to_add(lines, known)
+    for rows in (added, lines_skipped(lines, added, ["lot_no"])):
+        assert fullest_task(rows) <= ROWS_PER_TASK
+        assert not sorts_as_read(rows)
+
+
+def test_no_task_sorts_all_lines_of_a_hot_key(spark, small_tasks, monkeypatch):
+    sorted_rows = []
+
+    def note_and_find(rows: DataFrame, *arguments) -> DataFrame:
+        sorted_rows.append(fullest_task(rows))
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(dealing, "first_per_key", note_and_find)
+    added = lines_to_add(staged_lines(spark, "greatest(id, 5998)"), spark.range(9).toDF("lot_no"))
+    assert lines_of(added) == ["5998 0 0", "5999 59 99"]
+    assert sorted_rows and max(sorted_rows) <= 3 * ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("lot_no", ["id % 4000", "if(id % 3 = 1, 777, id)", "if(id > 99, 7, id)"])
+def test_the_first_line_of_each_new_key_wins_in_a_backlog_sent_twice(spark, small_tasks, lot_no):
+    once, known = staged_lines(spark, lot_no), spark.range(500).toDF("lot_no")
+    lines, firsts, skipped = once.union(once), {}, []
+    for line in rows_of(lines):
+        if line[2] < 500:
+            skipped.append((*line, "known_key"))
+        elif firsts.setdefault(line[2], line) != line:
+            skipped.append((*line, "repeated_key"))
+
+    added = lines_to_add(lines, known)
+    assert rows_of(added.select(*lines.columns)) == list(firsts.values())
+    assert rows_of(lines_skipped(lines, added, ["lot_no"])) == skipped
